@@ -30,10 +30,15 @@ def build_marts(staging: Mapping[str, DataFrame], warehouse: Warehouse, test: bo
     draft = warehouse.draft()
     tables = write_models(draft, staging)
     if test:
-        require_passed(data_tests.report(tables), F.concat_ws(".", "table_name", "test_name"))
+        require_tests_passed(data_tests.report(tables))
     return model_summary(draft.publish())
 
 
+def require_tests_passed(report: DataFrame) -> None:
+    """Raise `ChecksFailed` if any test of a `data_tests.report` failed."""
+    require_passed(report, F.concat_ws(".", "table_name", "test_name"))
+
+
 def model_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per model and market, the number of rows and the first and last date."""
     dated = {name: tables[name].select(MARKET, F.expr(model.date).alias("date")) for name, model in MODELS.items()}

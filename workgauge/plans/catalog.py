@@ -75,8 +75,14 @@ class Catalog(Mapping[str, DataFrame]):
 
     @classmethod
     def of_tables(cls, tables: Mapping[str, DataFrame]) -> "Catalog":
-        """Staging is taken by name from `tables`, such as a warehouse release."""
-        return cls(lambda dataset: tables[dataset.table])
+        """Stored tables, such as a warehouse release. Models that they lack are derived from them."""
+
+        def unpublished(dataset: Dataset) -> DataFrame:
+            raise NotFound(f"staging table {dataset.table} has not been published")
+
+        catalog = cls(unpublished)
+        catalog._planned = {name: tables[name] for name in catalog if name in tables}
+        return catalog
 
     def materialize(self, names: Iterable[str]) -> "Catalog":
         """Compute these tables now, so that everything asked for later shares them. Returns the catalog."""

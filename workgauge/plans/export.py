@@ -55,7 +55,7 @@ def export_result(result: DataFrame, name: str, warehouse: Warehouse) -> Exporte
         raise InvalidInput("a result without columns cannot be exported")
     draft, observation = warehouse.draft(), Observation()
     draft.write(extract_table(name), result.observe(observation, F.count("*").alias("rows")), "csv")
-    (folder,) = draft.publish().tables[extract_table(name)].folders
+    (folder,) = draft.publish().folders(extract_table(name))
     return Exported(folder, observation.get["rows"], len(result.columns))
 
 

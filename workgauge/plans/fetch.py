@@ -22,7 +22,7 @@ def fetch_snapshots(pages: DataFrame, warehouse: Warehouse, allow_empty: bool =
     draft = warehouse.draft()
     reached = follow_downloads(pages)
     outcomes = draft.write(OUTCOMES, download_outcomes(pages, reached))
-    wanted = outcomes.where(F.col("outcome").isin([WRITTEN, EMPTY] if allow_empty else [WRITTEN]))
+    wanted = worth_archiving(outcomes, allow_empty)
     if SNAPSHOT_INDEX in draft.base:
         wanted = wanted.join(draft.base[SNAPSHOT_INDEX], "request_id", "left_anti")
     lines = to_json_lines(assemble_snapshots(pages, reached.join(wanted, "request_id", "left_semi")))
@@ -37,6 +37,11 @@ def fetch_snapshots(pages: DataFrame, warehouse: Warehouse, allow_empty: bool =
     return outcomes
 
 
+def worth_archiving(outcomes: DataFrame, allow_empty: bool) -> DataFrame:
+    """The requests that deserve a snapshot."""
+    return outcomes.where(F.col("outcome").isin([WRITTEN, EMPTY] if allow_empty else [WRITTEN]))
+
+
 def archived_snapshots(warehouse: Warehouse) -> DataFrame:
     """The archive as a table like `raw_snapshots`."""
     return from_json_lines(warehouse.read(SNAPSHOTS))

@@ -70,10 +70,17 @@ class Release(Mapping[str, DataFrame]):
         self.number = number
         self.tables = tables
 
-    def __getitem__(self, name: str) -> DataFrame:
+    def folders(self, name: str) -> list[str]:
+        """Where other tools find the files of a table that is written whole or appended to."""
+        return self._table(name).folders
+
+    def _table(self, name: str) -> Table:
         if name not in self.tables:
             raise NotFound(f"table {name} has not been published")
-        return self.tables[name].read(self.spark)
+        return self.tables[name]
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._table(name).read(self.spark)
 
     def __contains__(self, name: object) -> bool:
         return name in self.tables

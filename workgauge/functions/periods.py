@@ -87,6 +87,11 @@ def month_number(day: Column | str) -> Column:
     return F.month(day).cast("long").alias("month_number")
 
 
+def year_month(day: str) -> Column:
+    """The `year_month` column of a date, like 2021-07."""
+    return F.col(day).cast("string").substr(1, 7).alias("year_month")
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of a date's month."""
     return F.trunc(day, "month")

@@ -16,13 +16,18 @@ from workgauge.datasets import MARKET, RETRIEVED
 FIRST_RETRIEVED = "first_retrieved_at_utc"
 
 
-def latest_rows(deliveries: DataFrame) -> DataFrame:
-    """The rows of each market's latest delivery, repeated rows included.
+def rows_of_deliveries(deliveries: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of the deliveries that `chosen` names by market and retrieval time.
 
-    The join is on market and retrieval time, which spreads a busy market over its deliveries.
+    Joining on both spreads a busy market over its deliveries. Should one delivery have been stored
+    countless times, Spark's adaptive skew handling can split it, as nothing depends on this partitioning.
     """
-    latest = deliveries.groupBy(MARKET).agg(F.max(RETRIEVED).alias(RETRIEVED))
-    return deliveries.join(latest, [MARKET, RETRIEVED], "left_semi").select(*deliveries.columns)
+    return deliveries.join(chosen, [MARKET, RETRIEVED], "left_semi").select(*deliveries.columns)
+
+
+def latest_rows(deliveries: DataFrame) -> DataFrame:
+    """The rows of each market's latest delivery, repeated rows included."""
+    return rows_of_deliveries(deliveries, deliveries.groupBy(MARKET).agg(F.max(RETRIEVED).alias(RETRIEVED)))
 
 
 def latest_delivery(deliveries: DataFrame, date: str = "period") -> DataFrame:

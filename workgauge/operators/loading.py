@@ -14,6 +14,7 @@ from workgauge.datasets import MARKET, STATUSES, Dataset
 from workgauge.functions.columns import all_of, any_of, first_that_applies, is_true, once
 from workgauge.functions.csv_values import split_fields, split_lines, typed_field
 from workgauge.operators.frames import newest, union_all
+from workgauge.operators.skew import spread_if_small
 
 FILE = ["file_id", MARKET, "dataset", "landed_at"]
 BREACHES = ["malformed_lines", "null_lines", "check_lines", "duplicate_dates", "duplicate_source_periods"]
@@ -22,7 +23,7 @@ BREACHES = ["malformed_lines", "null_lines", "check_lines", "duplicate_dates", "
 def data_lines(files: DataFrame) -> DataFrame:
     """The non-empty lines after each file's header. A file without any has one row with a null line."""
     lines = F.filter(split_lines("csv_text"), lambda line, index: (index > 0) & (line != ""))
-    return files.select(*FILE, F.explode_outer(lines).alias("line"))
+    return spread_if_small(files, "file_id").select(*FILE, F.explode_outer(lines).alias("line"))
 
 
 def type_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
@@ -57,7 +58,7 @@ def breaks_check(dataset: Dataset) -> Column:
 
 
 def contract_report(typed: dict[Dataset, DataFrame]) -> DataFrame:
-    """Per file, how many of its `type_lines` break each kind of rule, and whether it is `loadable`."""
+    """Per file, how many of its `type_lines` break each kind of rule, and the `reason` if it is not `loadable`."""
     sound = F.col("well_formed")
     lines = union_all(
         rows.select(
@@ -80,12 +81,13 @@ def contract_report(typed: dict[Dataset, DataFrame]) -> DataFrame:
         F.min("date").alias("first_period"),
         F.max("date").alias("last_period"),
     )
-    return counts.withColumn("loadable", _refusal().isNull())
+    refusals = {"no_data_lines": F.col("data_lines") == 0, **{name: F.col(name) > 0 for name in BREACHES}}
+    return counts.withColumn("reason", first_that_applies(refusals)).withColumn("loadable", F.isnull("reason"))
 
 
 def rejected_files(report: DataFrame) -> DataFrame:
     """The files of a `contract_report` that cannot be loaded, with the first `reason` and all counts."""
-    return report.where(~F.col("loadable")).select(*FILE, _refusal().alias("reason"), "data_lines", *BREACHES)
+    return report.where(~F.col("loadable")).select(*FILE, "reason", "data_lines", *BREACHES)
 
 
 def files_to_load(report: DataFrame) -> DataFrame:
@@ -98,7 +100,3 @@ def replace_markets(stored: DataFrame, typed: DataFrame, chosen: DataFrame, colu
     """The stored rows, with those of each market that has a `chosen` file replaced by that file's rows."""
     loaded = typed.join(chosen, "file_id", "left_semi").select(MARKET, *columns, "file_id")
     return union_all([loaded, stored.join(chosen, MARKET, "left_anti")])
-
-
-def _refusal() -> Column:
-    return first_that_applies({"no_data_lines": F.col("data_lines") == 0, **{name: F.col(name) > 0 for name in BREACHES}})

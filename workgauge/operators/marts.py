@@ -23,7 +23,15 @@ from workgauge.datasets import (
 from workgauge.functions.columns import is_true
 from workgauge.functions.exact import rounded_difference, rounded_mean
 from workgauge.functions.indicators import percent_change, real_wage_growth, tightness, tightness_direction
-from workgauge.functions.periods import MONTH, QUARTER, calendar_quarter, calendar_year, month_number, month_start
+from workgauge.functions.periods import (
+    MONTH,
+    QUARTER,
+    calendar_quarter,
+    calendar_year,
+    month_number,
+    month_start,
+    year_month,
+)
 from workgauge.operators.frames import align, newest, union_all
 
 # Columns that several staging tables have, and that take the name of their side in a join.
@@ -68,7 +76,7 @@ def dim_month(unemployment: DataFrame, vacancies: DataFrame, wages: DataFrame, c
         month_number("month_start"),
         F.date_format("month_start", "MMMM").alias("month_name"),
         calendar_quarter("month_start"),
-        F.date_format("month_start", "yyyy-MM").alias("year_month"),
+        year_month("month_start"),
         (F.month("month_start") % 3 == 0).alias("is_quarter_end_month"),
         QUARTER.date_of(QUARTER.ordinal("month_start")).alias("quarter_end"),
     )
@@ -130,7 +138,8 @@ def fct_vacancies(vacancies: DataFrame, unemployment: DataFrame) -> DataFrame:
 def fct_labour_market_periodic(unemployment: DataFrame, wages: DataFrame, cpi: DataFrame) -> DataFrame:
     """Every unemployment month on the calendar, with wages, prices and real wage growth where they exist."""
     months = _side(unemployment, "unemployment").where(MONTH.on_boundary("period"))
-    return _add_wages_and_prices(months, wages, cpi).select(
+    joined = align(align(months, _side(wages, "wage"), how="left"), _side(cpi, "cpi"), how="left")
+    return joined.withColumn(REAL_GROWTH, real_wage_growth(WAGE_GROWTH, INFLATION)).select(
         MARKET,
         "period",
         calendar_year("period"),
@@ -163,18 +172,48 @@ def agg_wages_prices_annual(wages_prices: DataFrame) -> DataFrame:
 
 
 def dashboard_monthly_trends(
-    calendar: DataFrame, unemployment: DataFrame, wages: DataFrame, cpi: DataFrame
+    unemployment: DataFrame, vacancies: DataFrame, wages: DataFrame, cpi: DataFrame
 ) -> DataFrame:
-    """The monthly chart data on the gapless calendar, with flags for the sources that cover each month."""
-    months = calendar.withColumnRenamed("month_start", "period")
-    observed = unemployment.select(MARKET, "period", UNEMPLOYED, UNEMPLOYMENT_RATE, F.lit(True).alias("observed"))
-    return _add_wages_and_prices(align(months, observed, how="left"), wages, cpi).select(
+    """The monthly chart data for every month of `dim_month`, with flags for the sources that cover it.
+
+    Joining the calendar to its own sources would read each of them twice. Instead the sources are laid
+    side by side, and every date brings along the calendar months since the date before it.
+    """
+    sources = union_all(
+        [
+            unemployment.select(MARKET, "period", UNEMPLOYED, UNEMPLOYMENT_RATE, F.lit(True).alias("observed")),
+            vacancies.select(MARKET, F.col("quarter_end").alias("period")),
+            wages.select(MARKET, "period", WAGE_GROWTH, "is_provisional"),
+            cpi.select(MARKET, "period", INFLATION, "is_provisional"),
+        ]
+    )
+    figures = sources.columns[2:]
+    market, month = Window.partitionBy(MARKET), F.col("month")
+    dates = (
+        sources.groupBy(MARKET, "period")
+        .agg(*[F.max(name).alias(name) for name in figures])
+        .withColumn("month", MONTH.ordinal("period"))
+        .withColumn("before", F.lag(month).over(market.orderBy("period")))
+        .withColumn("opening", F.min(F.when(F.col("observed"), month)).over(market))
+    )
+    first_new = F.greatest(F.col("before") + 1, "opening")
+    months = (
+        dates.where(F.isnotnull("opening") & (first_new <= month))
+        .withColumn("month", F.explode(F.sequence(first_new, month)))
+        .withColumn("month_start", MONTH.date_of(month))
+        .select(
+            MARKET,
+            F.col("month_start").alias("period"),
+            *[F.when(F.col("period") == F.col("month_start"), F.col(name)).alias(name) for name in figures],
+        )
+    )
+    return months.withColumn(REAL_GROWTH, real_wage_growth(WAGE_GROWTH, INFLATION)).select(
         MARKET,
         "period",
-        "calendar_year",
-        "month_number",
-        "calendar_quarter",
-        "year_month",
+        calendar_year("period"),
+        month_number("period"),
+        calendar_quarter("period"),
+        year_month("period"),
         UNEMPLOYED,
         UNEMPLOYMENT_RATE,
         WAGE_GROWTH,
@@ -184,7 +223,7 @@ def dashboard_monthly_trends(
         F.isnotnull(WAGE_GROWTH).alias("has_wage_growth"),
         F.isnotnull(INFLATION).alias("has_inflation"),
         F.isnotnull(REAL_GROWTH).alias("has_real_wage_growth"),
-        _either_provisional(),
+        is_true("is_provisional").alias("is_provisional"),
     )
 
 
@@ -244,10 +283,5 @@ def _side(staging: DataFrame, side: str) -> DataFrame:
     return staging.withColumnsRenamed({name: f"{side}_{name}" for name in _SHARED_COLUMNS})
 
 
-def _add_wages_and_prices(months: DataFrame, wages: DataFrame, cpi: DataFrame) -> DataFrame:
-    joined = align(align(months, _side(wages, "wage"), how="left"), _side(cpi, "cpi"), how="left")
-    return joined.withColumn(REAL_GROWTH, real_wage_growth(WAGE_GROWTH, INFLATION))
-
-
 def _either_provisional() -> Column:
     return is_true(F.col("wage_is_provisional") | F.col("cpi_is_provisional")).alias("is_provisional")

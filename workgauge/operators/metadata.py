@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from workgauge.datasets import DATASETS, FIGURES_RESOURCE, METADATA_RESOURCE, STATUSES, Dataset
+from workgauge.datasets import DATASETS, FIGURES_RESOURCE, METADATA_RESOURCE, RETRIEVED, STATUSES, Dataset
 from workgauge.functions.columns import all_that_apply, is_true
 from workgauge.functions.json_values import as_text, untyped_fields
 from workgauge.operators.records import envelopes, explode_records
@@ -75,13 +75,9 @@ def metadata_tables(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def own_envelope_rules() -> dict[str, Column]:
-    """The faults that a row of `envelopes` shows by itself."""
-    return {
-        "no_records": F.col("record_count") == 0,
-        "no_table_id": ~is_true(F.col("table_id") != ""),
-        "no_retrieval_time": F.isnull("retrieved_at_utc"),
-    }
+def provenance_rules() -> dict[str, Column]:
+    """The faults of an envelope that does not say where or when its records were retrieved."""
+    return {"no_table_id": ~is_true(F.col("table_id") != ""), "no_retrieval_time": F.isnull(RETRIEVED)}
 
 
 def pairing_rules() -> dict[str, Column]:
@@ -97,7 +93,8 @@ def envelope_audit(snapshots: DataFrame) -> DataFrame:
     """Every fault of every envelope and of all period metadata. No figure is parsed."""
     own_faults = metadata_faults(snapshots.where(F.col("resource_name") == METADATA_RESOURCE))
     rules = {
-        **own_envelope_rules(),
+        **provenance_rules(),
+        "no_records": F.col("record_count") == 0,
         "count_mismatch": ~F.col("row_count").eqNullSafe(F.col("record_count")),
         **pairing_rules(),
         **{name: F.col(name) for name in own_faults.columns if name != METADATA_ID},

@@ -12,6 +12,7 @@ from workgauge.functions.json_values import as_number, as_text, is_missing, pars
 from workgauge.functions.periods import Grain
 from workgauge.operators.chains import SMALL_GROUP, walk
 from workgauge.operators.frames import newest
+from workgauge.operators.skew import spread_if_small
 from workgauge.sources.scratch import materialize
 
 # The two spellings of a page's link to the next one, in order of preference.
@@ -55,7 +56,7 @@ def parse_pages(pages: DataFrame, fields: Sequence[str] = (PERIOD_FIELD,)) -> Da
         "link_is_not_text": any_of(~is_missing(link) & as_text(link).isNull() for link in links),
     }
     return (
-        pages.withColumn("page", parse_object("body", untyped_fields(["value", *LINK_FIELDS])))
+        _with_page(pages)
         .withColumn("entries", once(F.col("page.value").try_cast(f"array<{untyped_fields(fields)}>")))
         .withColumn("link", F.coalesce(*[F.nullif(as_text(link), F.lit("")) for link in links]))
         .withColumn("fault", first_that_applies(faults))
@@ -208,9 +209,16 @@ def assemble_snapshots(pages: DataFrame, reached: DataFrame, pages_per_part: int
     ).select("snapshot_id", "part", "first_page.*", RETRIEVED, "row_count", "records_before", F.inline("pages"))
 
     envelope = [name for name in placed.columns if name not in ("page_id", "position")]
-    bodies = parse_pages(pages.select("page_id", "body").join(placed, "page_id"))
-    in_order = F.sort_array(F.collect_list(F.struct("position", _entry_texts().alias("records"))))
-    return bodies.groupBy(*envelope).agg(F.flatten(in_order["records"]).alias("records")).drop("part")
+    texts = _with_page(pages).select("page_id", _entry_texts().alias("records"))
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("position", "records")))["records"])
+    # Bodies are many times larger than their files, so they must not be the side that is held in memory.
+    joined = texts.join(placed.hint("shuffle_hash"), "page_id")
+    return joined.groupBy(*envelope).agg(in_order.alias("records")).drop("part")
+
+
+def _with_page(pages: DataFrame) -> DataFrame:
+    page = parse_object("body", untyped_fields(["value", *LINK_FIELDS]))
+    return spread_if_small(pages, "page_id").withColumn("page", page)
 
 
 def _entry_texts() -> Column:

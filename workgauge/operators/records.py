@@ -7,6 +7,7 @@ from workgauge.datasets import DATASETS, FIGURES_RESOURCE, PERIOD_FIELD
 from workgauge.functions.columns import any_of, first_that_applies
 from workgauge.functions.json_values import ANY_FIELDS, as_text, json_type, parse_object, untyped_fields
 from workgauge.functions.periods import MONTH, QUARTER
+from workgauge.operators.skew import spread_if_small
 
 # An optional snapshot column. A very large snapshot spans several rows with the same envelope, and
 # this says how many of its records come before a row's own.
@@ -21,7 +22,8 @@ def explode_records(snapshots: DataFrame, shape: str) -> DataFrame:
     """
     before = F.col(RECORDS_BEFORE) if RECORDS_BEFORE in snapshots.columns else F.lit(0)
     return (
-        snapshots.select("*", F.posexplode("records").alias("index", "record_text"))
+        spread_if_small(snapshots, "snapshot_id")
+        .select("*", F.posexplode("records").alias("index", "record_text"))
         .withColumn("record_number", (before + F.col("index") + 1).cast("long"))
         .drop("records", RECORDS_BEFORE, "index")
         .withColumn("record", parse_object("record_text", shape))

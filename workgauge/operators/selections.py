@@ -7,7 +7,7 @@ first totalled per market and year, and the selections of a popular market are s
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from workgauge.datasets import (
@@ -23,6 +23,7 @@ from workgauge.datasets import (
 from workgauge.functions.columns import is_true
 from workgauge.functions.exact import exact_sum
 from workgauge.functions.indicators import NEGATIVE, NON_NEGATIVE, real_wage_direction
+from workgauge.functions.periods import month_start
 from workgauge.operators.frames import stack
 from workgauge.operators.skew import hot_keys, spread_join
 
@@ -30,14 +31,25 @@ SELECTION = ["selection_id", MARKET]
 SELECTIONS_PER_SLICE = 10_000
 
 
+def selectable_quarters(quarterly: DataFrame, unemployment: DataFrame) -> DataFrame:
+    """The quarterly chart data as selections see it.
+
+    Years are picked on the monthly calendar, which opens with the first unemployment month and reaches
+    every later quarter. A quarter that is not on it belongs to no `calendar_year`.
+    """
+    openings = unemployment.groupBy(MARKET).agg(month_start(F.min("period")).alias("opening"))
+    year = F.when(F.col("quarter_month_start") >= F.col("opening"), F.col("calendar_year"))
+    return quarterly.join(openings.hint("merge"), MARKET, "left").withColumn("calendar_year", year).drop("opening")
+
+
 def slice_report(selections: DataFrame, monthly: DataFrame, quarterly: DataFrame, kpis: DataFrame) -> DataFrame:
-    """The chart and headline rows that each selection keeps."""
+    """The monthly rows, `selectable_quarters` and headline row that each selection keeps."""
     parts = stack(
         {
             "monthly": _with_direction(monthly).select(
                 MARKET, "period", "calendar_year", "real_wage_direction", UNEMPLOYMENT_RATE, REAL_GROWTH
             ),
-            "quarterly": _with_selectable_year(quarterly, monthly).select(
+            "quarterly": quarterly.select(
                 MARKET, F.col("quarter_end").alias("period"), "calendar_year", UNEMPLOYMENT_RATE, TIGHTNESS
             ),
             "headline": kpis.select(
@@ -76,10 +88,10 @@ def monthly_measures(selections: DataFrame, monthly: DataFrame) -> DataFrame:
     )
 
 
-def quarterly_measures(selections: DataFrame, quarterly: DataFrame, monthly: DataFrame) -> DataFrame:
-    """Each selection's means over its quarters. Tightness is a mean of ratios, not a ratio of sums."""
+def quarterly_measures(selections: DataFrame, quarterly: DataFrame) -> DataFrame:
+    """Each selection's means over its `selectable_quarters`. Tightness is a mean of ratios, not a ratio of sums."""
     columns = [TIGHTNESS, OPEN_VACANCIES, "tightness_change_qoq"]
-    years = _with_selectable_year(quarterly, monthly).groupBy(MARKET, "calendar_year")
+    years = quarterly.groupBy(MARKET, "calendar_year")
     totals = years.agg(F.count("*").alias("quarters"), *map(_total, columns))
     measures = {"quarters_selected": _count("quarters"), **{column: _mean(column) for column in columns}}
     return _evaluate(selections, totals, _in_years(), measures)
@@ -143,18 +155,10 @@ def _with_direction(monthly: DataFrame) -> DataFrame:
     return monthly.withColumn("real_wage_direction", real_wage_direction(F.col(REAL_GROWTH)))
 
 
-def _month_groups(monthly: DataFrame):
+def _month_groups(monthly: DataFrame) -> GroupedData:
     return _with_direction(monthly).groupBy(MARKET, "calendar_year", "real_wage_direction")
 
 
-def _with_selectable_year(quarterly: DataFrame, monthly: DataFrame) -> DataFrame:
-    """Years are picked on the monthly calendar, so a quarter that is not on it belongs to no year."""
-    spans = monthly.groupBy(MARKET).agg(F.min("period").alias("first_month"), F.max("period").alias("last_month"))
-    on_calendar = F.col("quarter_month_start").between(F.col("first_month"), F.col("last_month"))
-    placed = quarterly.join(spans.hint("merge"), MARKET, "left")
-    return placed.withColumn("calendar_year", F.when(on_calendar, F.col("calendar_year")))
-
-
 def _in_years() -> Column:
     all_years = ~is_true(F.array_size("selected_years") > 0)
     return all_years | F.array_contains("selected_years", F.col("calendar_year").cast("int"))

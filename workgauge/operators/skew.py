@@ -1,4 +1,4 @@
-"""Joins and time-ordered comparisons that stay balanced when one key holds a large share of the rows."""
+"""Keeping tasks evenly loaded, above all when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -12,6 +12,20 @@ from workgauge.functions.periods import utc_hour
 MAX_HOT_KEYS = 1000
 MAX_SLICES = 4096
 
+_SMALL_INPUT_BYTES = 32 * 1024 * 1024
+
+
+def spread_if_small(documents: DataFrame, key: str) -> DataFrame:
+    """Deal a small table of texts to all cores before it is parsed. A large one is not shuffled.
+
+    Texts compress so well that a few megabytes, which Spark scans in one task, take seconds to parse.
+    """
+    if documents.isStreaming:
+        return documents
+    if documents._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > _SMALL_INPUT_BYTES:
+        return documents
+    return documents.repartition(documents.sparkSession.sparkContext.defaultParallelism, key)
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_slice: int) -> DataFrame:
     """The keys with more rows than one task should take, and in how many `_slices` to cut each.

@@ -184,14 +184,13 @@ def _judge_singly(snapshots: DataFrame, starts: StartPeriods, period_metadata: D
 
 def _judge_envelopes(snapshots: DataFrame, starts: StartPeriods, period_metadata: DataFrame | None) -> DataFrame:
     figures = _figure_snapshots(snapshots, list(starts))
-    judged, rules = envelopes(figures), metadata.own_envelope_rules()
-    # A snapshot without records has no period in scope. Leaving it to that rule saves reading the lists.
-    del rules["no_records"]
+    judged, rules = envelopes(figures), metadata.provenance_rules()
     if period_metadata is not None:
         faults = metadata.metadata_faults(period_metadata)
         facts = metadata.metadata_tables(period_metadata).join(faults, metadata.METADATA_ID, "left")
         judged = metadata.join_metadata(judged, facts, figures)
-        rules |= metadata.pairing_rules() | {name: F.col(name) for name in ("bad_metadata_record", "duplicate_key")}
+        rules |= metadata.pairing_rules()
+        rules |= {name: metadata.needs_metadata() & F.col(name) for name in ("bad_metadata_record", "duplicate_key")}
     violation = first_that_applies(rules).alias("violation")
     return judged.select("snapshot_id", MARKET, "dataset", F.lit(0).alias("record_number"), violation)
 

@@ -37,6 +37,7 @@ BASE_MODELS = {
     "fct_labour_market_periodic": Model(
         marts.fct_labour_market_periodic, (UNEMPLOYMENT.table, WAGES.table, CPI.table), "period"
     ),
+    "dashboard_monthly_trends": Model(marts.dashboard_monthly_trends, tuple(STAGING), "period"),
 }
 
 # Models that also need those above.
@@ -44,9 +45,6 @@ DEPENDENT_MODELS = {
     "agg_wages_prices_annual": Model(
         marts.agg_wages_prices_annual, ("fct_wages_prices",), "make_date(calendar_year, 1, 1)"
     ),
-    "dashboard_monthly_trends": Model(
-        marts.dashboard_monthly_trends, ("dim_month", UNEMPLOYMENT.table, WAGES.table, CPI.table), "period"
-    ),
     "dashboard_quarterly_tightness": Model(marts.dashboard_quarterly_tightness, ("fct_vacancies",), "quarter_end"),
     "dashboard_kpis": Model(
         marts.dashboard_kpis, (UNEMPLOYMENT.table, "fct_vacancies", "fct_wages_prices"), "unemployment_period"

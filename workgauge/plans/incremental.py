@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from workgauge.datasets import MARKET, RETRIEVED, Dataset
-from workgauge.operators.deliveries import latest_delivery, standing_rows
+from workgauge.datasets import CPI, MARKET, RETRIEVED, WAGES, Dataset
+from workgauge.operators.deliveries import latest_delivery, rows_of_deliveries, standing_rows
 from workgauge.operators.frames import stack, union_all
 from workgauge.operators.marts import fct_wages_prices
 from workgauge.session import run_together
-from workgauge.sources.scratch import materialize_and_measure
+from workgauge.sources.scratch import materialize, materialize_and_measure
 from workgauge.sources.warehouse import REMOVED, Warehouse
 
 WAGE_PRICE_MART = "wage_price_mart"
@@ -23,13 +23,13 @@ def refresh_wage_price_mart(wages: DataFrame, cpi: DataFrame, warehouse: Warehou
     the late half of a delivery, and mark their rows as `refreshed`. Without changes nothing is published.
     """
     draft = warehouse.draft()
-    inputs = (
-        stack({"wages": wages.select(MARKET, RETRIEVED), "cpi": cpi.select(MARKET, RETRIEVED)}, "dataset")
+    inputs = materialize(
+        stack({WAGES.name: wages.select(MARKET, RETRIEVED), CPI.name: cpi.select(MARKET, RETRIEVED)}, "dataset")
         .groupBy(MARKET, "dataset")
         .agg(F.count("*").alias("rows"), F.max(RETRIEVED).alias(RETRIEVED))
     )
     if WAGE_PRICE_MART not in draft.base:
-        draft.write_all({WAGE_PRICE_MART: _mart(wages, cpi, refreshed=False), WAGE_PRICE_INPUTS: inputs})
+        draft.write_all({WAGE_PRICE_MART: _mart(wages, cpi, inputs, refreshed=False), WAGE_PRICE_INPUTS: inputs})
         return draft.publish()[WAGE_PRICE_MART]
 
     both_runs = inputs.unionByName(draft.base[WAGE_PRICE_INPUTS]).groupBy(*inputs.columns).count()
@@ -37,7 +37,7 @@ def refresh_wage_price_mart(wages: DataFrame, cpi: DataFrame, warehouse: Warehou
         both_runs.where(F.col("count") == 1).select(MARKET).distinct(), markets=F.count("*")
     )
     if counted["markets"]:
-        rebuilt = _mart(*(rows.join(changed, MARKET, "left_semi") for rows in (wages, cpi)), refreshed=True)
+        rebuilt = _mart(wages, cpi, inputs.join(changed, MARKET, "left_semi"), refreshed=True)
         # Naming every changed market also clears one whose new deliveries no longer share a month.
         changes = union_all([rebuilt.withColumn(REMOVED, F.lit(False)), changed.withColumn(REMOVED, F.lit(True))])
         run_together(
@@ -81,5 +81,10 @@ def replace_histories(batch: DataFrame, dataset: Dataset, warehouse: Warehouse)
     return draft.publish()[dataset.table]
 
 
-def _mart(wages: DataFrame, cpi: DataFrame, refreshed: bool) -> DataFrame:
-    return fct_wages_prices(latest_delivery(wages), latest_delivery(cpi)).withColumn("refreshed", F.lit(refreshed))
+def _mart(wages: DataFrame, cpi: DataFrame, latest: DataFrame, refreshed: bool) -> DataFrame:
+    """The mart of the deliveries that `latest` names."""
+    current = [
+        rows_of_deliveries(rows, latest.where(F.col("dataset") == dataset.name)).dropDuplicates([MARKET, "period"])
+        for dataset, rows in ((WAGES, wages), (CPI, cpi))
+    ]
+    return fct_wages_prices(*current).withColumn("refreshed", F.lit(refreshed))

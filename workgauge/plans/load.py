@@ -23,26 +23,20 @@ def load_lines(lines: DataFrame, dataset: Dataset, warehouse: Warehouse, initial
     """Replace each market's staging rows with those of its newest valid file.
 
     Sources revise old figures, so a file replaces its market's whole history. A market without a valid
-    file keeps its rows: those published before or, on the first load, those in `initial`.
+    file keeps its rows: those published before or, on the first load, those in `initial`. What was found
+    in every file is published together with the table.
     """
     draft = warehouse.draft()
     typed = materialize(loading.type_lines(lines, dataset))
-    report = materialize(loading.contract_report({dataset: typed}))
+    report = draft.write(f"{dataset.name}_file_report", loading.contract_report({dataset: typed}))
     chosen = loading.files_to_load(report)
     if dataset.table in draft.base:
         stored = draft.base[dataset.table]
     else:
         stored = typed.select(MARKET, *dataset.columns).limit(0) if initial is None else initial
-
-    written = draft.write_all(
-        {
-            dataset.table: loading.replace_markets(stored, typed, chosen, list(dataset.columns)),
-            f"{dataset.name}_loaded_markets": chosen,
-            f"{dataset.name}_rejected_files": loading.rejected_files(report),
-        }
-    )
+    table = draft.write(dataset.table, loading.replace_markets(stored, typed, chosen, list(dataset.columns)))
     draft.publish()
-    return Loaded(*written.values())
+    return Loaded(table, chosen, loading.rejected_files(report))
 
 
 def load_files(files: DataFrame, dataset: Dataset, warehouse: Warehouse, initial: DataFrame | None = None) -> Loaded:

@@ -1,6 +1,7 @@
 """The DuckDB SQL that states a query's result, independently of how Spark computes it.
 
-A file's first line may be `-- uses: a, b`. Those files then become tables of the same names for it.
+A file may begin with lines like `-- uses: a, b as c`. File `a` then becomes a table of its own name,
+and file `b` takes the place of table `c` for everything that is listed after it.
 """
 
 import re
@@ -16,13 +17,17 @@ def definition_of(query: Callable) -> str | None:
 
 def definition(name: str) -> str:
     """The SQL file `name` as one statement, with everything that it uses."""
-    parts = ",\n".join(f"{part} AS (\n{_files()[part]})" for part in dict.fromkeys(_in_order(name)))
+    parts = ",\n".join(f"{table} AS (\n{text})" for table, text in _tables(name).items())
     return f"WITH {parts}\nSELECT * FROM {name}"
 
 
-def _in_order(name: str) -> list[str]:
-    uses = re.match(r"-- uses: (.*)", _files()[name])
-    return [part for used in (uses[1].split(", ") if uses else []) for part in _in_order(used)] + [name]
+def _tables(use: str) -> dict[str, str]:
+    name, _, alias = use.partition(" as ")
+    tables = {}
+    for line in re.findall(r"^-- uses: (.*)", _files()[name], re.MULTILINE):
+        for used in line.split(", "):
+            tables |= _tables(used)
+    return tables | {alias or name: _files()[name]}
 
 
 @cache

@@ -71,7 +71,7 @@ def enforce_table_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per staging file, the lines that break the table's types, required columns, ranges and keys."""
     lines = loading.data_lines(read_table(spark, data_dir, "staging_files"))
     report = loading.contract_report({dataset: loading.type_lines(lines, dataset) for dataset in DATASETS})
-    return report.drop("landed_at", "first_period", "last_period")
+    return report.drop("landed_at", "first_period", "last_period", "reason")
 
 
 def load_unemployment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from workgauge.datasets import UNEMPLOYMENT
 from workgauge.operators import report, selections
-from workgauge.plans.catalog import Catalog
+from workgauge.plans.catalog import STAGING, Catalog
 from workgauge.sources.tables import read_table
 
 _MONTHLY, _QUARTERLY, _KPIS = "dashboard_monthly_trends", "dashboard_quarterly_tightness", "dashboard_kpis"
@@ -34,7 +34,8 @@ def briefing_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def slice_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report rows that each saved selection keeps."""
     saved, tables = _selections_and_tables(spark, data_dir)
-    return selections.slice_report(saved, tables[_MONTHLY], tables[_QUARTERLY], tables[_KPIS])
+    tables.materialize(STAGING)
+    return selections.slice_report(saved, tables[_MONTHLY], _quarters(tables), tables[_KPIS])
 
 
 def monthly_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def monthly_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarterly_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tightness gauge and the other quarterly averages under each saved selection."""
     saved, tables = _selections_and_tables(spark, data_dir)
-    return selections.quarterly_measures(saved, tables[_QUARTERLY], tables[_MONTHLY])
+    return selections.quarterly_measures(saved, _quarters(tables))
 
 
 def real_wage_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,5 +62,9 @@ def coverage_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return selections.coverage_notes(saved, tables[_MONTHLY])
 
 
+def _quarters(tables: Catalog) -> DataFrame:
+    return selections.selectable_quarters(tables[_QUARTERLY], tables[UNEMPLOYMENT.table])
+
+
 def _selections_and_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Catalog]:
     return read_table(spark, data_dir, "report_selections"), Catalog.of_deliveries(spark, data_dir)

@@ -36,21 +36,10 @@ SCHEMAS = {
     "report_selections": "selection_id bigint, market_id bigint, selected_years array<int>, direction string",
 }
 
-# Tables of whole documents, with their ids. They compress so well that a few megabytes, which Spark
-# would scan in one task, take seconds to parse.
-_DOCUMENT_IDS = {"api_pages": "page_id", "raw_snapshots": "snapshot_id", "staging_files": "file_id"}
-_SMALLEST_SPLIT = 4 * 1024 * 1024
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table with its declared schema. Documents too few to occupy every core are spread out."""
-    path = files.require(spark, f"{folder}/{name}.parquet")
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    if name in _DOCUMENT_IDS:
-        cores = spark.sparkContext.defaultParallelism
-        if files.size_in_bytes(spark, path) < cores * _SMALLEST_SPLIT:
-            return table.repartition(cores, _DOCUMENT_IDS[name])
-    return table
+    """Read a table with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(files.require(spark, f"{folder}/{name}.parquet"))
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> dict[Dataset, DataFrame]:

@@ -37,7 +37,7 @@ _PATCH_NUMBER = "_patch"
 
 @dataclass(frozen=True)
 class Table:
-    """Where a table's rows are. Each patch replaces all earlier rows of the `keys` that it holds."""
+    """Where below the root a table's rows are. Each patch replaces all earlier rows of the `keys` in it."""
 
     format: str
     schema: dict
@@ -45,16 +45,17 @@ class Table:
     keys: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, warehouse: "Warehouse") -> DataFrame:
         """The table's rows."""
-        schema = StructType.fromJson(self.schema)
+        spark, schema = warehouse.spark, StructType.fromJson(self.schema)
+        folders = [warehouse.path(folder) for folder in self.folders]
         if self.format == "csv":
-            return csv_format.read_csv(spark, self.folders, schema)
-        rows = spark.read.schema(schema).format(self.format).load(self.folders)
+            return csv_format.read_csv(spark, folders, schema)
+        rows = spark.read.schema(schema).format(self.format).load(folders)
         if not self.patches:
             return rows
         patch_schema = StructType.fromJson(self.schema).add(REMOVED, "boolean").add(_PATCH_NUMBER, "integer")
-        patches = spark.read.schema(patch_schema).parquet(*self.patches)
+        patches = spark.read.schema(patch_schema).parquet(*map(warehouse.path, self.patches))
         kept = rows.join(patches, self.keys, "left_anti")
         if len(self.patches) > 1:
             newest = patches.groupBy(*self.keys).agg(F.max(_PATCH_NUMBER).alias(_PATCH_NUMBER))
@@ -65,14 +66,14 @@ class Table:
 class Release(Mapping[str, DataFrame]):
     """The tables of a warehouse at one moment. Later publications do not change what it reads."""
 
-    def __init__(self, spark: SparkSession, number: int, tables: dict[str, Table]):
-        self.spark = spark
+    def __init__(self, warehouse: "Warehouse", number: int, tables: dict[str, Table]):
+        self.warehouse = warehouse
         self.number = number
         self.tables = tables
 
     def folders(self, name: str) -> list[str]:
         """Where other tools find the files of a table that is written whole or appended to."""
-        return self._table(name).folders
+        return [self.warehouse.path(folder) for folder in self._table(name).folders]
 
     def _table(self, name: str) -> Table:
         if name not in self.tables:
@@ -80,7 +81,7 @@ class Release(Mapping[str, DataFrame]):
         return self.tables[name]
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._table(name).read(self.spark)
+        return self._table(name).read(self.warehouse)
 
     def __contains__(self, name: object) -> bool:
         return name in self.tables
@@ -108,7 +109,7 @@ class Warehouse:
         """The newest release; an empty one if nothing has been published."""
         number = self._newest_number()
         listed = json.loads(files.read_text(self.spark, self.release_path(number))) if number else {}
-        return Release(self.spark, number, {name: Table(**entry) for name, entry in listed.items()})
+        return Release(self, number, {name: Table(**entry) for name, entry in listed.items()})
 
     def read(self, name: str) -> DataFrame:
         """A table as it is published now."""
@@ -118,9 +119,13 @@ class Warehouse:
         """Start the next release. Drafts with the same `run_id` reuse each other's finished writes."""
         return Draft(self, run_id or uuid.uuid4().hex)
 
+    def path(self, relative: str) -> str:
+        """A place below the root."""
+        return f"{self.root}/{relative}"
+
     def release_path(self, number: int) -> str:
         """Where the release with this number is listed."""
-        return f"{self.root}/_releases/{number:010d}.json"
+        return self.path(f"_releases/{number:010d}.json")
 
     def _newest_number(self) -> int:
         # Releases are numbered without gaps, so a few probes find the last one without a listing.
@@ -170,14 +175,14 @@ class Draft:
         patch = self._save(name, changes.withColumn(_PATCH_NUMBER, F.lit(len(table.patches))), "parquet", "patch-")
         patched = replace(table, keys=list(keys), patches=[*table.patches, patch])
         if len(patched.patches) >= MAX_PATCHES:
-            return self.write(name, patched.read(self.spark))
+            return self.write(name, patched.read(self._warehouse))
         return self._set(name, patched)
 
     def publish(self) -> Release:
         """Make every change visible at once. A draft without changes publishes nothing."""
         if not self._changed:
             return self.base
-        release = Release(self.spark, self.base.number + 1, {**self.base.tables, **self._changed})
+        release = Release(self._warehouse, self.base.number + 1, {**self.base.tables, **self._changed})
         listing = json.dumps({name: asdict(table) for name, table in sorted(release.tables.items())})
         if not files.create_text(self.spark, self._warehouse.release_path(release.number), listing):
             raise PublishConflict(f"release {release.number} of {self._warehouse.root} already exists")
@@ -185,21 +190,22 @@ class Draft:
 
     def _set(self, name: str, table: Table) -> DataFrame:
         self._changed[name] = table
-        return table.read(self.spark)
+        return table.read(self._warehouse)
 
     def _save(self, name: str, rows: DataFrame, format: str, prefix: str = "") -> str:
         if name in self._changed:
             raise InvalidInput(f"table {name} is already part of this release")
         for attempt in itertools.count(1):
-            folder = f"{self._warehouse.root}/{_folder_name(name)}/{prefix}{self._run_id}-{attempt}"
-            if not files.exists(self.spark, folder):
+            folder = f"{_folder_name(name)}/{prefix}{self._run_id}-{attempt}"
+            path = self._warehouse.path(folder)
+            if not files.exists(self.spark, path):
                 break
-            if files.exists(self.spark, f"{folder}/_SUCCESS"):
+            if files.exists(self.spark, f"{path}/_SUCCESS"):
                 return folder
         if format == "csv":
-            csv_format.write_csv(rows, folder)
+            csv_format.write_csv(rows, path)
         else:
-            rows.write.format(format).save(folder)
+            rows.write.format(format).save(path)
         return folder
 
 

@@ -26,7 +26,7 @@ def ingest_pages(pages: DataFrame, warehouse: Warehouse, every: str | None = Non
     Both are partitions of one file sink, so each page is parsed once and committed exactly once.
     """
     flattened = flatten_pages(pages).withColumn("kind", F.when(F.isnull("fault"), "record").otherwise("quarantined"))
-    writer = flattened.writeStream.format("parquet").partitionBy("kind").option("path", f"{warehouse.root}/{INGESTED}")
+    writer = flattened.writeStream.format("parquet").partitionBy("kind").option("path", warehouse.path(INGESTED))
     return sinks.start(writer, warehouse, INGESTED, every)
 
 
@@ -61,5 +61,5 @@ def monitor_fetches(pages: DataFrame, warehouse: Warehouse, every: str | None =
 
 
 def _ingested(warehouse: Warehouse, kind: str) -> DataFrame:
-    committed = warehouse.spark.read.schema(_INGESTED_SCHEMA).parquet(f"{warehouse.root}/{INGESTED}")
+    committed = warehouse.spark.read.schema(_INGESTED_SCHEMA).parquet(warehouse.path(INGESTED))
     return committed.where(F.col("kind") == kind)

@@ -14,7 +14,7 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str
     Offsets and state are kept inside the warehouse, so they stay with the tables that they describe.
     """
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return triggered.option("checkpointLocation", f"{warehouse.root}/_streams/{name}").start()
+    return triggered.option("checkpointLocation", warehouse.path(f"_streams/{name}")).start()
 
 
 def apply_batches(

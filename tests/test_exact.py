@@ -47,6 +47,13 @@ def test_known_values(spark):
     assert evaluate(spark, exact_difference("a", "b"), (4.3, 4.1)) == [0.2]
 
 
+def test_sums_are_exact_for_large_and_for_fine_figures(spark):
+    assert evaluate(spark, rounded_mean("a", 1), (987654321.1, 0), (123456789.2, 0)) == [555555555.2]
+    assert evaluate(spark, rounded_mean("a", 1), (-36500000.3, 0), (-0.4, 0)) == [-18250000.4]
+    assert evaluate(spark, exact_mean("a"), (0.1, 0), (0.2, 0), (-0.3, 0)) == [0.0]
+    assert evaluate(spark, exact_mean("a"), (0.000000001, 0), (0.000000003, 0)) == [0.000000002]
+
+
 def test_undefined_ratios_are_null(spark):
     assert evaluate(spark, real_wage_growth("a", "b"), (1, -100), (1, -120), (None, 1), (1, None)) == [None] * 4
     assert evaluate(spark, tightness("a", "b"), (1, 0), (0, 0), (1, -0.0)) == [None] * 3

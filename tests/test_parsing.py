@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from workgauge.errors import InvalidInput
 from workgauge.functions.csv_values import split_fields, split_lines, typed_field
-from workgauge.functions.json_values import as_number, as_text, json_type, parse_object, untyped_fields
+from workgauge.functions.json_values import as_number, as_text, json_type, parse_figures, parse_object, untyped_fields
 from workgauge.functions.periods import MONTH, QUARTER
 
 
@@ -36,12 +36,17 @@ def test_an_invalid_start_key_is_refused(key):
         MONTH.require_key(key)
 
 
-def test_only_one_whole_object_is_an_object(spark):
+@pytest.mark.parametrize(
+    "parse",
+    [lambda: parse_object("text", untyped_fields(["a"])), lambda: parse_figures("text", ["b"], ["a"])],
+    ids=["object", "figures"],
+)
+def test_only_one_whole_object_is_an_object(spark, parse):
     objects = ["{}", ' {"a": 1}\n', '{"A": 1}', '{"b": {"c": [1, {}]}}', '{"a": 1, "a": 2}']
     others = ['{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]}', '{"a":1,}', "{'a':1}", '{"a":NaN}', '{"b":01}']
-    others += ['{"b":"tab\there"}', '{"a":"cut', '[{"a":1}]', '"{}"', "null", "1", "", None]
+    others += ['{"b":"tab\there"}', '{"a":"cut', '[{"a":1}]', '"{}"', "null", "null }", "[]}", "}", "1", "", None]
     table = frame(spark, "text string", [(text,) for text in objects + others])
-    parsed = table.withColumn("object", parse_object("text", untyped_fields(["a"])))
+    parsed = table.withColumn("object", parse())
     assert parsed.count() == len(objects + others)
     assert [row.text for row in parsed.where(F.isnotnull("object")).select("text").collect()] == objects
 
@@ -64,6 +69,14 @@ def test_values_keep_the_type_they_were_written_in(spark):
     assert parsed.select(json_type(value), as_number(value), as_text(value)).collect() == list(cases.values())
 
 
+def test_figures_read_the_same_from_flat_and_from_nested_records(spark):
+    values = {"4.1": "4.1", "7": "7.0", "1.25E1": "12.5", "1e999": "inf", "null": "None"}
+    values |= dict.fromkeys(['"4.1"', '"NaN"', '"Infinity"', '""', "true", "[1]", "{}"], "nan")
+    texts = [(f'{{"code": "x ", "a": {value}, "more": {more}}}',) for more in ("1", "{}") for value in values]
+    parsed = frame(spark, "text string", texts).select(parse_figures("text", ["code"], ["a"]))
+    assert [(row[0].code, repr(row[0].a)) for row in parsed.collect()] == [("x ", read) for read in values.values()] * 2
+
+
 def test_fields_survive_a_round_trip_through_the_csv_module(spark):
     chance, cases = random.Random(3), {}
     for _ in range(1000):

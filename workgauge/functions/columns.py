@@ -1,7 +1,7 @@
 """Small combinators over column expressions."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -39,6 +39,11 @@ def lookup(table: Mapping[str, str], key: Column) -> Column:
     return F.try_element_at(F.create_map(*[F.lit(text) for entry in table.items() for text in entry]), key)
 
 
+def bind(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(costly)`, evaluating `costly` once however often `use` mentions it."""
+    return F.get(F.transform(F.array(costly), use), 0)
+
+
 def once(costly: Column) -> Column:
     """Evaluate an expression once per row. Use it as a whole column of a projection.
 

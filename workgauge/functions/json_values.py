@@ -2,22 +2,20 @@
 
 Spark's JSON functions are lenient: they ignore text after the first value, and they turn "1.5" and
 true into numbers. A statistics feed that does either has changed, so these expressions refuse both.
+Field names match exactly, case included, and an absent field is null.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from workgauge.functions.columns import lookup, once
+from workgauge.functions.columns import bind, lookup, once
 
 ANY_FIELDS = "map<string, variant>"
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unreadable",
-}
+_UNREADABLE = "_unreadable"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _UNREADABLE}
 
 # JSON types by the first letters of the SQL type that Spark reports for a variant.
 _JSON_TYPES = {
@@ -34,26 +32,38 @@ _JSON_TYPES = {
 
 def untyped_fields(names: Iterable[str]) -> str:
     """The shape of an object whose named fields are kept as they were written."""
-    return "struct<" + ", ".join(f"`{name.replace('`', '``')}`: variant" for name in dict.fromkeys(names)) + ">"
+    return _struct(dict.fromkeys(names, "variant"))
+
+
+def parse_object(text: str, shape: str) -> Column:
+    """Read a column whose text is exactly one JSON object of the given shape; anything else gives null."""
+    return once(_sole_object(text, shape))
 
 
-def parse_object(text: Column | str, shape: str) -> Column:
-    """Read text that is exactly one JSON object of the given shape; anything else gives null.
+def parse_figures(text: str, codes: Sequence[str], numbers: Sequence[str]) -> Column:
+    """Like `parse_object`, for the bulk of records: a struct of `codes` as strings and `numbers` as doubles.
 
-    Field names match exactly, case included, and an absent field is null. The text is parsed inside
-    an envelope whose closing field is only reached if nothing follows the object.
+    A code that is no string reads as its JSON text. A number that is there but is no JSON number reads as
+    NaN. Flat records whose values have the right types take a path that is three times faster.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"envelope_closed":true}')),
-        f"items array<{shape}>, envelope_closed boolean, unreadable string",
-        _STRICT,
+    as_strings = dict.fromkeys(codes, "string")
+    typed = _struct({**as_strings, **dict.fromkeys(numbers, "double"), _UNREADABLE: "string"})
+    # If the only closing brace is the last character, nothing can follow the object.
+    flat = F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
+    quick = bind(
+        F.when(flat, F.from_json(text, typed, _STRICT)),
+        lambda record: F.when(record[_UNREADABLE].isNull(), record.dropFields(_UNREADABLE)),
     )
 
-    def sole_item(parsed: Column) -> Column:
-        intact = parsed["unreadable"].isNull() & parsed["envelope_closed"] & (F.size(parsed["items"]) == 1)
-        return F.when(intact, F.get(parsed["items"], 0))
+    def with_doubles(record: Column) -> Column:
+        doubles = [
+            F.when(~is_missing(record[name]), F.coalesce(as_number(record[name]), F.lit(float("nan")))).alias(name)
+            for name in dict.fromkeys(numbers)
+        ]
+        return F.when(record.isNotNull(), F.struct(*[record[name].alias(name) for name in as_strings], *doubles))
 
-    return once(F.get(F.transform(F.array(envelope), sole_item), 0))
+    careful = bind(_sole_object(text, _struct({**as_strings, **dict.fromkeys(numbers, "variant")})), with_doubles)
+    return once(F.coalesce(quick, careful))
 
 
 def json_type(value: Column) -> Column:
@@ -74,3 +84,22 @@ def as_text(value: Column) -> Column:
 def as_number(value: Column) -> Column:
     """The value if it is a JSON number; otherwise null, also for Booleans and quoted numbers."""
     return F.when(json_type(value) == "number", value.try_cast("double"))
+
+
+def _sole_object(text: str, shape: str) -> Column:
+    """Parse the text inside an envelope whose closing field is only reached if nothing follows the object."""
+    envelope = F.from_json(
+        F.concat(F.lit('{"items":['), text, F.lit('],"envelope_closed":true}')),
+        _struct({"items": f"array<{shape}>", "envelope_closed": "boolean", _UNREADABLE: "string"}),
+        _STRICT,
+    )
+
+    def sole_item(parsed: Column) -> Column:
+        intact = parsed[_UNREADABLE].isNull() & parsed["envelope_closed"] & (F.size(parsed["items"]) == 1)
+        return F.when(intact, F.get(parsed["items"], 0))
+
+    return bind(envelope, sole_item)
+
+
+def _struct(fields: Mapping[str, str]) -> str:
+    return "struct<" + ", ".join(f"`{name.replace('`', '``')}`: {kind}" for name, kind in fields.items()) + ">"

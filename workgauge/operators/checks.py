@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from workgauge.datasets import MARKET
-from workgauge.functions.columns import all_that_apply
+from workgauge.functions.columns import all_that_apply, any_of
 from workgauge.functions.exact import exact
 from workgauge.functions.periods import Grain
 from workgauge.operators.frames import align, stack
@@ -15,7 +15,7 @@ from workgauge.operators.frames import align, stack
 
 def failing_rows(table: DataFrame, rules: Mapping[str, Column], label: str) -> DataFrame:
     """Each row once for every rule that is true of it, behind a `label` column with the rule's name."""
-    return table.select(F.explode(all_that_apply(rules)).alias(label), "*")
+    return table.where(any_of(rules.values())).select(F.explode(all_that_apply(rules)).alias(label), "*")
 
 
 def null_rows(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -25,8 +25,10 @@ def null_rows(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def repeated_values(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The values that occur more than once within a market, for each column that should be unique."""
-    counted = _cells(table, columns, "repeated_value").groupBy("column_name", MARKET, "repeated_value")
-    return counted.agg(F.count("*").alias("occurrences")).where(F.col("occurrences") > 1)
+    counted = table.groupingSets([[MARKET, name] for name in columns], MARKET, *columns).count()
+    return _cells(counted.where(F.col("count") > 1), columns, "repeated_value", "count").select(
+        "column_name", MARKET, "repeated_value", F.col("count").alias("occurrences")
+    )
 
 
 def unaccepted_values(table: DataFrame, columns: Sequence[str], accepted: Sequence[str]) -> DataFrame:
@@ -102,6 +104,7 @@ def not_single_row(table: DataFrame, markets: DataFrame) -> DataFrame:
     return row_counts({"row_count": table, "listed": markets}).where(F.col("row_count") != 1).drop("listed")
 
 
-def _cells(table: DataFrame, columns: Sequence[str], value: str) -> DataFrame:
+def _cells(table: DataFrame, columns: Sequence[str], value: str, *kept: str) -> DataFrame:
+    """One row per non-null cell of the columns, as text in `value` beside its `column_name`."""
     texts = [F.col(name).cast("string").alias(name) for name in columns]
-    return table.unpivot(MARKET, texts, "column_name", value).where(F.isnotnull(value))
+    return table.unpivot([MARKET, *kept], texts, "column_name", value).where(F.isnotnull(value))

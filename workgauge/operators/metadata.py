@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from workgauge.datasets import DATASETS, FIGURES_RESOURCE, METADATA_RESOURCE, RETRIEVED, STATUSES, Dataset
 from workgauge.functions.columns import all_that_apply, is_true
-from workgauge.functions.json_values import as_text, untyped_fields
+from workgauge.functions.json_values import as_text, parse_object, untyped_fields
 from workgauge.operators.records import envelopes, explode_records
 from workgauge.operators.skew import hot_keys, spread_join
 from workgauge.sources.scratch import materialize
@@ -107,7 +107,9 @@ def envelope_audit(snapshots: DataFrame) -> DataFrame:
 
 
 def _metadata_records(metadata: DataFrame) -> DataFrame:
-    return explode_records(metadata, untyped_fields(["Key", "Status"])).select(
+    record = parse_object("record_text", untyped_fields(["Key", "Status"]))
+    records = explode_records(metadata).withColumn("record", record)
+    return records.select(
         F.col("snapshot_id").alias(METADATA_ID),
         "record_number",
         as_text(F.col("record.Key")).alias("source_period"),

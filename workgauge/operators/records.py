@@ -14,19 +14,14 @@ from workgauge.operators.skew import spread_if_small
 RECORDS_BEFORE = "records_before"
 
 
-def explode_records(snapshots: DataFrame, shape: str) -> DataFrame:
-    """One row per record, with its snapshot's envelope.
-
-    `record_number` counts from 1, `record_text` is unchanged, and `record` is the text read as
-    `shape`, or null if the text is not a JSON object.
-    """
+def explode_records(snapshots: DataFrame) -> DataFrame:
+    """One row per record, with its snapshot's envelope, its `record_number` from 1 and its `record_text`."""
     before = F.col(RECORDS_BEFORE) if RECORDS_BEFORE in snapshots.columns else F.lit(0)
     return (
         spread_if_small(snapshots, "snapshot_id")
         .select("*", F.posexplode("records").alias("index", "record_text"))
         .withColumn("record_number", (before + F.col("index") + 1).cast("long"))
         .drop("records", RECORDS_BEFORE, "index")
-        .withColumn("record", parse_object("record_text", shape))
     )
 
 
@@ -43,7 +38,8 @@ def field_profile(snapshots: DataFrame) -> DataFrame:
     """How often each top-level field occurs with each JSON type, which reveals drift in the source's schema."""
     kind = ["dataset", "resource_name", "field_name", "json_type"]
     fields = (
-        explode_records(snapshots, ANY_FIELDS)
+        explode_records(snapshots)
+        .withColumn("record", parse_object("record_text", ANY_FIELDS))
         .select("snapshot_id", "dataset", "resource_name", F.explode("record").alias("field_name", "value"))
         .withColumn("json_type", F.coalesce(json_type(F.col("value")), F.lit("null")))
     )
@@ -53,8 +49,10 @@ def field_profile(snapshots: DataFrame) -> DataFrame:
 def period_keys(snapshots: DataFrame) -> DataFrame:
     """Every period key in the figures, with its grain, its date and whether its dataset keeps it."""
     figures = snapshots.where(F.col("resource_name") == FIGURES_RESOURCE)
-    keyed = explode_records(figures, untyped_fields([PERIOD_FIELD])).withColumn(
-        "source_period", as_text(F.col("record")[PERIOD_FIELD])
+    keyed = (
+        explode_records(figures)
+        .withColumn("record", parse_object("record_text", untyped_fields([PERIOD_FIELD])))
+        .withColumn("source_period", as_text(F.col("record")[PERIOD_FIELD]))
     )
     # Keys repeat heavily, so they are counted first and each distinct one is decoded once.
     counted = _count_occurrences(keyed, ["dataset", "source_period"]).where(F.isnotnull("source_period"))

@@ -17,7 +17,7 @@ from workgauge.datasets import (
     Dataset,
 )
 from workgauge.functions.columns import any_of, first_that_applies
-from workgauge.functions.exact import exact, exact_difference, exact_sum, rounded, rounded_quotient
+from workgauge.functions.exact import decimal_sum, exact_difference, exact_sum, rounded, rounded_quotient
 from workgauge.functions.indicators import real_wage_growth
 from workgauge.functions.periods import MONTH, calendar_year, utc_date, utc_hour
 from workgauge.operators.frames import newest, stack, union_all
@@ -142,7 +142,7 @@ def first_release_bias(wages: DataFrame, markets: DataFrame) -> DataFrame:
         .agg(
             *[F.sum(name).alias(name) for name in ("figures", "revised_up", "revised_down")],
             *[
-                rounded_quotient(F.sum(total) / figures, F.try_sum(exact(total)), figures, 4).alias(name)
+                rounded_quotient(F.sum(total) / figures, decimal_sum(total), figures, 4).alias(name)
                 for name, total in means.items()
             ],
             rounded(F.max("largest"), 4).alias("max_abs_revision_pp"),

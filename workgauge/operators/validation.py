@@ -27,7 +27,7 @@ from workgauge.datasets import (
     Measure,
 )
 from workgauge.functions.columns import any_of, first_that_applies, is_true, lookup
-from workgauge.functions.json_values import as_number, as_text, is_missing, untyped_fields
+from workgauge.functions.json_values import parse_figures
 from workgauge.operators import metadata
 from workgauge.operators.frames import union_all
 from workgauge.operators.records import envelopes, explode_records
@@ -95,15 +95,14 @@ def rejections(verdicts: DataFrame) -> DataFrame:
 
 
 def read_figures(snapshots: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
-    """Figure records with `source_period`, `date` and the measures; a mistyped value reads as null."""
-    fields = [PERIOD_FIELD]
-    for dataset in datasets:
-        fields += [*_guarded_dimensions(dataset), *[measure.field for measure in dataset.measures]]
-    record = F.col("record")
-    measures = {measure.column: as_number(record[measure.field]) for dataset in datasets for measure in dataset.measures}
+    """Figure records with `source_period`, `date` and the measures, of which a mistyped one is NaN."""
+    codes = [PERIOD_FIELD, *[name for dataset in datasets for name in _guarded_dimensions(dataset)]]
+    measures = {measure.column: measure.field for dataset in datasets for measure in dataset.measures}
+    columns = {"source_period": PERIOD_FIELD, **measures}
     return (
-        explode_records(_figure_snapshots(snapshots, datasets), untyped_fields(fields))
-        .withColumns({"source_period": as_text(record[PERIOD_FIELD]), **measures})
+        explode_records(_figure_snapshots(snapshots, datasets))
+        .withColumn("record", parse_figures("record_text", codes, list(measures.values())))
+        .withColumns({column: F.col("record")[field] for column, field in columns.items()})
         .withColumn("date", _by_dataset(datasets, lambda dataset: dataset.grain.decode(F.col("source_period"))))
     )
 
@@ -116,7 +115,7 @@ def check_identity(records: DataFrame, datasets: Sequence[Dataset]) -> DataFrame
 
     def foreign(dataset: Dataset) -> Column:
         codes = _guarded_dimensions(dataset).items()
-        return any_of(~as_text(F.col("record")[name]).eqNullSafe(code) for name, code in codes)
+        return any_of(~F.col("record")[name].eqNullSafe(code) for name, code in codes)
 
     rules = {
         "not_object": F.isnull("record"),
@@ -136,8 +135,7 @@ def check_measures(records: DataFrame, datasets: Sequence[Dataset]) -> DataFrame
     """Set `violation` where a measure is not a JSON number or lies outside its range."""
 
     def mistyped(measure: Measure) -> Column:
-        unread = F.isnull(measure.column)
-        return unread if measure.required else unread & ~is_missing(F.col("record")[measure.field])
+        return F.isnan(measure.column) | (F.isnull(measure.column) & F.lit(measure.required))
 
     def impossible(measure: Measure) -> Column:
         return ~measure.range.holds(measure.column)

@@ -24,6 +24,8 @@ from workgauge.datasets import (
     WAGES,
 )
 from workgauge.operators import fits, forecasts, paths, trend
+from workgauge.operators.clusters import cluster_paths
+from workgauge.operators.peers import nearest_peers
 from workgauge.plans.catalog import Catalog
 from workgauge.queries import estimates
 from workgauge.sources.scratch import materialize
@@ -189,13 +191,19 @@ def test_peers_in_the_sample_are_close_to_the_best(spark, samples):
 @pytest.mark.parametrize("count", [0, 1, 2, 6])
 def test_few_markets_get_all_others_as_peers(spark, count):
     made = random_paths(count)
-    assert_near_best_peers(paths.nearest_peers(paths_frame(spark, made)), made)
+    assert_near_best_peers(nearest_peers(paths_frame(spark, made)), made)
 
 
 def test_peers_are_found_when_a_third_of_the_paths_are_identical(spark):
     made = random_paths(4500)
     made |= dict.fromkeys(range(1500), made[0])
-    assert_near_best_peers(paths.nearest_peers(paths_frame(spark, made)), made)
+    assert_near_best_peers(nearest_peers(paths_frame(spark, made)), made)
+
+
+def test_the_forest_grows_until_it_copes_with_paths_that_are_pure_noise(spark):
+    noise = np.random.default_rng(12).normal(size=(3000, 24))
+    made = {market: (path - path.mean()) / path.std() for market, path in enumerate(noise)}
+    assert_near_best_peers(nearest_peers(paths_frame(spark, made)), made)
 
 
 def test_only_whole_moving_paths_are_compared(spark):
@@ -213,13 +221,13 @@ def test_clusters_explain_most_of_the_sample(spark, samples):
 
 def test_clusters_do_not_depend_on_partitioning(spark):
     table = paths_frame(spark, random_paths(1500))
-    assert_same(paths.cluster_paths(table.coalesce(1)), paths.cluster_paths(table.repartition(7)), tolerance=0)
+    assert_same(cluster_paths(table.coalesce(1)), cluster_paths(table.repartition(7)), tolerance=0)
 
 
 @pytest.mark.parametrize("shapes", [0, 1, 3])
 def test_fewer_shapes_than_clusters(spark, shapes):
     made = {shape * 10 + copy: path for shape, path in random_paths(shapes).items() for copy in range(4)}
-    assert assert_consistent_clusters(paths.cluster_paths(paths_frame(spark, made)), made) == pytest.approx(0, abs=1e-9)
+    assert assert_consistent_clusters(cluster_paths(paths_frame(spark, made)), made) == pytest.approx(0, abs=1e-9)
 
 
 def test_forecasts_cover_every_market_with_a_full_last_year(spark, folder):

@@ -1,5 +1,6 @@
 """The few numeric steps that run in NumPy inside a task, on rows that Spark has already partitioned."""
 
+import math
 import sys
 
 import numpy as np
@@ -68,11 +69,25 @@ def piece_of(points: np.ndarray, planes: np.ndarray) -> np.ndarray:
     return node - len(planes)
 
 
-def best_matches(points: np.ndarray, count: int) -> np.ndarray:
-    """For each of a few hundred points, the indexes of the `count` others with the largest dot product."""
-    scores = points @ points.T
-    np.fill_diagonal(scores, -np.inf)
-    return np.argpartition(scores, -count, axis=1)[:, -count:]
+def best_matches(
+    points: np.ndarray, count: int, leaf_size: int, trees: int, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each point, the `count` others with the largest dot product among those it shares a leaf with.
+
+    Returns their indexes and the dot products.
+    """
+    cuts = max(math.ceil(math.log2(len(points) / max(leaf_size, 2 * count + 2))), 0)
+    per_tree = np.empty((trees, len(points), count), dtype=np.int64)
+    for matches in per_tree:
+        for leaf in halve(points, cuts, random)[1]:
+            products = points[leaf] @ points[leaf].T
+            np.fill_diagonal(products, -np.inf)
+            matches[leaf] = leaf[np.argpartition(products, -count, axis=1)[:, -count:]]
+    candidates = np.sort(np.hstack(per_tree), axis=1)
+    scores = np.column_stack([(points * points[column]).sum(axis=1) for column in candidates.T])
+    scores[:, 1:][candidates[:, 1:] == candidates[:, :-1]] = -np.inf
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+    return np.take_along_axis(candidates, best, axis=1), np.take_along_axis(scores, best, axis=1)
 
 
 # Tasks carry these functions with them, so executors need not have the library installed.

@@ -10,7 +10,7 @@ from workgauge.datasets import GROWTH, INFLATION, MARKET, OPEN_VACANCIES, UNEMPL
 from workgauge.functions.exact import exact_sum
 from workgauge.functions.periods import MONTH, calendar_year
 from workgauge.operators.frames import align
-from workgauge.operators.trend import usable_rates
+from workgauge.operators.series import usable_rates
 from workgauge.sources.scratch import materialize_and_measure
 
 # Two predictors count as one if all but this share of the variance of either is explained by the other.

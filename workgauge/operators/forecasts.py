@@ -10,7 +10,7 @@ from workgauge.datasets import MARKET, OPEN_VACANCIES, TIGHTNESS, UNEMPLOYED, UN
 from workgauge.functions.periods import MONTH, QUARTER
 from workgauge.operators.frames import align
 from workgauge.operators.regression import fit_linear, fit_logistic, linear, logistic
-from workgauge.operators.trend import usable_rates
+from workgauge.operators.series import usable_rates
 from workgauge.sources.scratch import materialize
 
 # Moves beyond these are faulty figures more often than not, and count as no move.

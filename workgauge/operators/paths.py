@@ -1,35 +1,20 @@
-"""Markets compared by the shape of their unemployment path: nearest peers and types."""
+"""The shape of each market's unemployment, as a vector by which markets can be compared."""
 
-import math
-from collections.abc import Iterator
 from datetime import date
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workgauge.datasets import MARKET, UNEMPLOYMENT_RATE
-from workgauge.functions.kernels import as_matrix, best_matches, halve, nearest_centre, piece_of
-from workgauge.operators.trend import usable_rates
-from workgauge.sources.scratch import materialize, materialize_and_measure
-
-_SEED = 7
-
-# Peer search: a sample of this many paths per cell places the cuts, for at most 2**14 cells.
-_SAMPLE_PER_CELL = 16
-_MOST_CUTS = 14
-_LEAF_SIZE = 256
-_TREES_PER_CELL = 2
-
-# Clustering: starts tried on a sample, and the fixed-point scale that makes sums independent of order.
-_START_SAMPLE = 512
-_STARTS = 10
-_FIXED_POINT = 1e12
+from workgauge.operators.series import usable_rates
 
 
 def standardised_paths(unemployment: DataFrame, first: date, last: date) -> DataFrame:
-    """The rates from `first` to `last` as a `path` with mean 0 and variance 1, where complete and not flat."""
+    """The rates from `first` to `last` as a `path` with mean 0 and variance 1, where complete and not flat.
+
+    The mean product of two such paths is the Pearson correlation of their rates.
+    """
     months = (last.year - first.year) * 12 + last.month - first.month + 1
     rates = F.sort_array(F.collect_list(F.struct("month", UNEMPLOYMENT_RATE)))[UNEMPLOYMENT_RATE]
     return (
@@ -45,135 +30,7 @@ def standardised_paths(unemployment: DataFrame, first: date, last: date) -> Data
     )
 
 
-def nearest_peers(paths: DataFrame, peers: int = 5, trees: int = 4) -> DataFrame:
-    """For each market, the `peers` others whose path correlates best with its own.
-
-    The search is a random projection forest. Each tree deals the markets into cells of equal size that
-    hold similar paths, Spark shuffles by cell, and a task cuts its cell further into leaves of a few
-    hundred markets, which alone are compared. Work per market is therefore constant. A peer may be a
-    close second to the true one, and more `trees` make that rarer; reported correlations are exact.
-    """
-    paths, counted = materialize_and_measure(paths, markets=F.count("*"))
-    markets = counted["markets"]
-    peers = min(peers, markets - 1)
-    sample_per_cell = max(_SAMPLE_PER_CELL, peers + 1)
-    cells = min(math.sqrt(markets) / 8, markets / sample_per_cell)
-    cuts = min(int(math.log2(max(cells, 1))), _MOST_CUTS)
-
-    # A trace of noise lets the cuts separate identical paths, which would otherwise crowd one cell.
-    shaken = F.transform("path", lambda value, month: value + F.xxhash64(MARKET, month) / 2.0**63 * 1e-4)
-    located = paths.withColumn("location", shaken).where(F.lit(peers > 0))
-    sample = _sample(located, "location", sample_per_cell * 2**cuts)
-    forest = [halve(sample, cuts, np.random.default_rng([_SEED, tree]))[0] for tree in range(trees)]
-
-    @F.arrow_udf("array<bigint>")
-    def cells_of(locations: pa.Array) -> pa.Array:
-        points = as_matrix(locations)
-        return pa.array(np.column_stack([piece_of(points, planes) for planes in forest]).tolist())
-
-    def search(key: tuple, cell: pa.Table) -> pa.Table:
-        cell = cell.sort_by(MARKET)
-        ids, points = cell[MARKET].to_numpy(), as_matrix(cell["path"])
-        random = np.random.default_rng([_SEED, *[part.as_py() for part in key]])
-        leaf_cuts = max(math.ceil(math.log2(len(ids) / max(_LEAF_SIZE, 2 * peers + 2))), 0)
-        found = np.empty((_TREES_PER_CELL, len(ids), peers), dtype=np.int64)
-        for matches in found:
-            for leaf in halve(points, leaf_cuts, random)[1]:
-                matches[leaf] = leaf[best_matches(points[leaf], peers)]
-        candidates = np.sort(np.hstack(found), axis=1)
-        scores = np.column_stack([(points * points[column]).mean(axis=1) for column in candidates.T])
-        scores[:, 1:][candidates[:, 1:] == candidates[:, :-1]] = -np.inf
-        best = np.arange(len(ids))[:, None], np.argsort(-scores, axis=1, kind="stable")[:, :peers]
-        columns = [np.repeat(ids, peers), ids[candidates[best]].ravel(), scores[best].ravel().clip(-1, 1)]
-        return pa.table(columns, names=[MARKET, "peer_market_id", "correlation"])
-
-    candidates = (
-        located.select(MARKET, "path", F.posexplode(cells_of("location")).alias("tree", "cell"))
-        .groupBy("tree", "cell")
-        .applyInArrow(search, f"{MARKET} bigint, peer_market_id bigint, correlation double")
-    )
-    rank = F.row_number().over(Window.partitionBy(MARKET).orderBy(F.desc("correlation"), "peer_market_id"))
-    return (
-        candidates.repartition(MARKET)
-        .groupBy(MARKET, "peer_market_id")
-        .agg(F.max("correlation").alias("correlation"))
-        .select(MARKET, rank.cast("long").alias("peer_rank"), "peer_market_id", "correlation")
-        .where(F.col("peer_rank") <= peers)
-    )
-
-
-def cluster_paths(paths: DataFrame, clusters: int = 6, most_passes: int = 20, least_gain: float = 1e-3) -> DataFrame:
-    """Group markets by k-means, naming each cluster after its lowest market id.
-
-    Starting centres come from a small sample. Every pass after that assigns all markets, until one
-    explains less than the share `least_gain` more than the pass before.
-    """
-    paths = materialize(paths)
-    sample = _sample(paths, "path", _START_SAMPLE)
-    schema = f"{MARKET} bigint, cluster_id bigint, cluster_size bigint, squared_distance double"
-    if not len(sample):
-        return paths.sparkSession.createDataFrame([], schema)
-
-    means, explained = _starting_centres(sample, clusters), 0.0
-    for _ in range(most_passes):
-        centres, explained_before = means, explained
-        means, sizes, names = _cluster_means(paths, centres)
-        explained = sizes @ (means**2).sum(axis=1)
-        if explained <= explained_before * (1 + least_gain):
-            break
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points = as_matrix(batch["path"])
-            cluster = nearest_centre(points, centres)
-            columns = [batch[MARKET], names[cluster], sizes[cluster], ((points - means[cluster]) ** 2).sum(axis=1)]
-            yield pa.record_batch(columns, names=[MARKET, "cluster_id", "cluster_size", "squared_distance"])
-
-    return paths.mapInArrow(assign, schema)
-
-
-def _sample(paths: DataFrame, column: str, size: int) -> np.ndarray:
-    """At most `size` vectors, chosen by a hash of the market so that every run chooses the same."""
-    return np.array([row[0] for row in paths.orderBy(F.xxhash64(MARKET), MARKET).select(column).take(size)])
-
-
-def _starting_centres(sample: np.ndarray, clusters: int) -> np.ndarray:
-    """The best of several k-means++ starts, each settled on the sample."""
-    random = np.random.default_rng(_SEED)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample - centres[nearest_centre(sample, centres)]) ** 2).sum(axis=1)
-
-    def start() -> np.ndarray:
-        centres = random.choice(sample, 1)
-        while len(centres) < clusters and (weights := distances(centres)).any():
-            centres = np.vstack([centres, random.choice(sample, p=weights / weights.sum())])
-        for _ in range(15):
-            members = nearest_centre(sample, centres)
-            centres = np.array([sample[members == cluster].mean(axis=0) for cluster in np.unique(members)])
-        return centres
-
-    return min((start() for _ in range(_STARTS)), key=lambda centres: distances(centres).sum())
-
-
-def _cluster_means(paths: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The mean path, size and lowest market of each centre's members. A centre without any stays put."""
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, points = batch[MARKET].to_numpy(), as_matrix(batch["path"])
-            nearest, units = nearest_centre(points, centres), np.rint(points * _FIXED_POINT).astype(np.int64)
-            groups = {cluster: nearest == cluster for cluster in np.unique(nearest)}
-            yield pa.RecordBatch.from_pylist(
-                [
-                    {"cluster": cluster, "size": own.sum(), "name": ids[own].min(), "total": units[own].sum(axis=0)}
-                    for cluster, own in groups.items()
-                ]
-            )
-
-    months = [F.sum(F.col("total")[month].cast("decimal(28,0)")) for month in range(centres.shape[1])]
-    partials = paths.mapInArrow(partial_sums, "cluster bigint, size bigint, name bigint, total array<bigint>")
-    means, sizes, names = centres.copy(), *np.zeros((2, len(centres)), dtype=np.int64)
-    for cluster, size, name, *total in partials.groupBy("cluster").agg(F.sum("size"), F.min("name"), *months).collect():
-        means[cluster], sizes[cluster], names[cluster] = np.array(total, dtype=float) / _FIXED_POINT / size, size, name
-    return means, sizes, names
+def sample_vectors(paths: DataFrame, column: str, size: int, seed: int) -> tuple[list[int], np.ndarray]:
+    """At most `size` markets and their vectors, chosen by a hash so that every run chooses the same."""
+    rows = paths.orderBy(F.xxhash64(MARKET, F.lit(seed)), MARKET).select(MARKET, column).take(size)
+    return [market for market, _ in rows], np.array([vector for _, vector in rows])

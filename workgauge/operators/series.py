@@ -5,13 +5,19 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from workgauge.datasets import FILLED_JOBS, GROWTH, MARKET, OPEN_VACANCIES, RETRIEVED, Dataset
+from workgauge.datasets import FILLED_JOBS, GROWTH, MARKET, OPEN_VACANCIES, RETRIEVED, SHARE, UNEMPLOYMENT_RATE, Dataset
 from workgauge.functions.columns import first_that_applies, is_true
 from workgauge.functions.indicators import percent_change
 from workgauge.functions.periods import MONTH
 from workgauge.operators.frames import align, newest, stack
 
 
+def usable_rates(unemployment: DataFrame) -> DataFrame:
+    """The rates that are on the calendar and in range, with their `month` on the time line."""
+    usable = unemployment.where(MONTH.on_boundary("period") & SHARE.holds(UNEMPLOYMENT_RATE))
+    return usable.select(MARKET, "period", MONTH.ordinal("period").alias("month"), UNEMPLOYMENT_RATE)
+
+
 def latest_observations(deliveries: Mapping[Dataset, DataFrame]) -> DataFrame:
     """The newest headline figure of every series, and how many months it trails its dataset's newest."""
     latest = stack(

@@ -5,9 +5,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from workgauge.datasets import MARKET, SHARE, UNEMPLOYMENT_RATE
+from workgauge.datasets import MARKET, UNEMPLOYMENT_RATE
 from workgauge.functions.kernels import smooth
 from workgauge.functions.periods import MONTH
+from workgauge.operators.series import usable_rates
 
 # The customary Hodrick-Prescott weight for monthly data.
 MONTHLY_SMOOTHING = 14_400
@@ -15,12 +16,6 @@ MONTHLY_SMOOTHING = 14_400
 _CELLS_PER_SOLVE = 2**21
 
 
-def usable_rates(unemployment: DataFrame) -> DataFrame:
-    """The rates that are on the calendar and in range, with their `month` on the time line."""
-    usable = unemployment.where(MONTH.on_boundary("period") & SHARE.holds(UNEMPLOYMENT_RATE))
-    return usable.select(MARKET, "period", MONTH.ordinal("period").alias("month"), UNEMPLOYMENT_RATE)
-
-
 def unemployment_trend(unemployment: DataFrame, smoothing: float = MONTHLY_SMOOTHING, least_months: int = 24) -> DataFrame:
     """Each usable rate with its market's Hodrick-Prescott trend. Missing months keep their place in time."""
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from workgauge.datasets import CPI, UNEMPLOYMENT, WAGES
-from workgauge.operators import fits, paths, sketches, trend
+from workgauge.operators import clusters, fits, paths, peers, sketches, trend
 from workgauge.plans import forecast
 from workgauge.plans.catalog import Catalog
 from workgauge.sources.tables import read_deliveries, read_table
@@ -27,12 +27,12 @@ def approx_delivery_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each market, the five whose recent unemployment moved most like its own."""
-    return paths.nearest_peers(paths.standardised_paths(_unemployment(spark, data_dir), *RECENT_PATH))
+    return peers.nearest_peers(paths.standardised_paths(_unemployment(spark, data_dir), *RECENT_PATH))
 
 
 def cluster_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six types of market, by the shape of their recent unemployment."""
-    return paths.cluster_paths(paths.standardised_paths(_unemployment(spark, data_dir), *RECENT_PATH))
+    return clusters.cluster_paths(paths.standardised_paths(_unemployment(spark, data_dir), *RECENT_PATH))
 
 
 def unemployment_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,9 @@ TIMES = [
 
 NOT_OBJECTS = [None, "null", "17", '"{}"', "[]", '[{"Periods":"2024MM01"}]', '{"Periods":', "", "{} x", "{}{}"]
 BAD_KEYS = ["2024MM13", "0000MM01", "2024MM01\n", "２０24MM01", "2024mm01", "2024JJ00", "2024KW05", 202401, None, ""]
-BAD_FIELDS = ["", '""', "NaN", "inf", '"1,5"', " 1", "1e999", "2023-02-29", "maybe", "Final", "-100", 'a"b', '"open', "1e1"]
+BAD_FIELDS = [
+    "", '""', "NaN", "inf", '"1,5"', " 1", "1e999", "2023-02-29", "maybe", "Final", "-100", 'a"b', '"open', "1e1"
+]
 
 
 def write_tables(folder: Path, seed: int = 0) -> None:
@@ -68,7 +70,9 @@ def write_tables(folder: Path, seed: int = 0) -> None:
     ]
     land(folder, "markets", markets)
     parents = {1: None, 2: 1, 3: 2, 4: 5, 5: 4, 6: 6, 7: 98}
-    land(folder, "areas", [(area, parent, "town" if area % 2 else None, None, None) for area, parent in parents.items()])
+    land(
+        folder, "areas", [(area, parent, "town" if area % 2 else None, None, None) for area, parent in parents.items()]
+    )
     years = [None, [], [None], [2024], [2024, 2024, 2025], [2023, None], [1999]]
     filters = itertools.product([*MARKETS[::2], 999], years, [None, "Negative", "Non-negative", "negative", ""])
     land(folder, "report_selections", [(number, *chosen) for number, chosen in enumerate(filters)])
@@ -198,5 +202,7 @@ def _files(chance: random.Random) -> list[dict]:
         file = csv_file(file_id, dataset, lines, chance.choice([*MARKETS[::2], 40]), chance.choice(TIMES[:2]))
         text = file["csv_text"]
         texts = [text] * 8 + [text.replace("\r", ""), text.rstrip(), f"\n{text}", text.splitlines()[0], "", None]
-        files.append({**file, "csv_text": chance.choice(texts), "dataset": chance.choice([dataset.name] * 20 + ["jobs"])})
+        files.append(
+            {**file, "csv_text": chance.choice(texts), "dataset": chance.choice([dataset.name] * 20 + ["jobs"])}
+        )
     return files

@@ -129,7 +129,9 @@ def csv_line(dataset: Dataset, row: dict) -> str:
 
 def csv_file(file_id: int, dataset: Dataset, lines: list, market=1, landed_at=NOON) -> dict:
     """A staging file, from staging rows or from ready lines."""
-    texts = [",".join(dataset.columns), *[csv_line(dataset, line) if isinstance(line, dict) else line for line in lines]]
+    texts = [
+        ",".join(dataset.columns), *[csv_line(dataset, line) if isinstance(line, dict) else line for line in lines]
+    ]
     return {
         "file_id": file_id,
         "market_id": market,

@@ -59,7 +59,9 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, to
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [
+        (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema
+    ]
 
 
 def _close(got: object, wanted: object, tolerance: float) -> bool:

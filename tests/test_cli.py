@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tests.builders import NOON, land, page, record, staged
+from tests.builders import NOON, land, month, page, record, staged
 from tests.support import rows_of
 from workgauge.cli import main
 from workgauge.datasets import CPI, DATASETS, REAL_GROWTH, TIGHTNESS, UNEMPLOYMENT, VACANCIES, WAGES
@@ -50,10 +50,14 @@ def test_each_step_picks_up_what_the_one_before_published(run, warehouse, tmp_pa
     assert rows_of(warehouse.read("extract_headline_kpis"), TIGHTNESS, REAL_GROWTH) == [(93.7, 2.0508)]
 
 
-def test_failed_checks_end_with_status_one(run, tmp_path):
+def test_failed_checks_end_with_status_one(run, warehouse, tmp_path):
     land(tmp_path, CPI.table, [staged(CPI, "2020-01-01", 88.2, 1.8), staged(CPI, "2020-03-01", 88.4, 1.6)])
     assert "failed checks: cpi.missing_months" in run("check-quality", "--only", "cpi", "--tables", tmp_path, status=1)
-    (tmp_path / "own.sql").write_text("SELECT 'too_low' AS check_name, count(*) AS failed_rows FROM staging.cpi_monthly")
+    assert rows_of(warehouse.read("cpi_offending_rows"), "period") == [(month(2020, 2),)]
+    assert rows_of(warehouse.read("quality_verdicts"), "market_id", "passed") == [(1, False)]
+    (tmp_path / "own.sql").write_text(
+        "SELECT 'too_low' AS check_name, count(*) AS failed_rows FROM staging.cpi_monthly"
+    )
     assert "too_low\t2\t1\tFalse" in run("check-quality", "--sql", tmp_path / "own.sql", "--tables", tmp_path, status=1)
 
 
@@ -70,5 +74,12 @@ def test_incremental_and_streaming_commands_publish_their_tables(run, samples, w
     for command in (["refresh"], ["merge", "wages"], ["stream", "cpi"], ["stream", "fetch-monitor"], ["quarantine"]):
         run(*command, "--tables", samples / "sf0.001")
     assert "area_under_roc" in run("forecast", "--first", "2026-01-01", "--tables", samples / "sf0.001")
-    published = {"wage_price_mart", "wages_merged", "cpi_monthly", "fetch_monitor", "quarantined_records", "unemployment_forecasts"}
+    published = {
+        "wage_price_mart",
+        "wages_merged",
+        "cpi_monthly",
+        "fetch_monitor",
+        "quarantined_records",
+        "unemployment_forecasts",
+    }
     assert published < set(warehouse.current())

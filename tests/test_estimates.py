@@ -52,7 +52,9 @@ def usable(folder, table: str, column: str) -> dict[int, dict[date, float]]:
 
 
 def listed_markets(folder) -> dict[int, tuple]:
-    return {row[0]: row[1:] for row in connect(folder).sql("SELECT market_id, area_id, sector_code FROM markets").fetchall()}
+    return {
+        row[0]: row[1:] for row in connect(folder).sql("SELECT market_id, area_id, sector_code FROM markets").fetchall()
+    }
 
 
 def recent_paths(folder) -> dict[int, np.ndarray]:
@@ -144,7 +146,9 @@ def test_wage_effects_match_least_squares_on_the_observations(spark, folder, sol
                 cells[*markets[market], day.year].append(growth)
     effects = list({effect for cell in cells for effect in enumerate(cell)})
     design = {cell: [float(cell[factor] == level) for factor, level in effects] for cell in cells}
-    solution = np.linalg.lstsq([design[cell] for cell in cells for _ in cells[cell]], np.concatenate(list(cells.values())))[0]
+    solution = np.linalg.lstsq(
+        [design[cell] for cell in cells for _ in cells[cell]], np.concatenate(list(cells.values()))
+    )[0]
 
     wages = Catalog.of_deliveries(spark, str(folder))[WAGES.table]
     rows = rows_of(fits.wage_effects(wages, read_table(spark, str(folder), "markets"), solver))
@@ -155,14 +159,18 @@ def test_wage_effects_match_least_squares_on_the_observations(spark, folder, sol
 
 def test_wage_regression_matches_least_squares(spark, folder):
     markets, sectors = listed_markets(folder), defaultdict(list)
-    inflation, rates = usable(folder, "current_cpi", INFLATION), usable(folder, "current_unemployment", UNEMPLOYMENT_RATE)
+    inflation, rates = usable(folder, "current_cpi", INFLATION), usable(
+        folder, "current_unemployment", UNEMPLOYMENT_RATE
+    )
     for market, own in usable(folder, "current_wages", WAGE_GROWTH).items():
         for day, growth in own.items():
             case = (1.0, inflation[market].get(month(day.year - 1, day.month)), rates[market].get(day), growth)
             if day.day == 1 and None not in case and market in markets and markets[market][1] is not None:
                 sectors[markets[market][1]].append(case)
     rows = rows_of(estimates.wage_growth_regression(spark, str(folder)))
-    assert [row[:2] for row in rows] == [(sector, len(own)) for sector, own in sorted(sectors.items()) if len(own) >= 30]
+    assert [row[:2] for row in rows] == [
+        (sector, len(own)) for sector, own in sorted(sectors.items()) if len(own) >= 30
+    ]
     assert rows
     for sector, count, *found in rows:
         cases = np.array(sectors[sector])
@@ -172,7 +180,11 @@ def test_wage_regression_matches_least_squares(spark, folder):
 
 def test_a_regression_without_a_unique_fit_is_null(spark):
     def series(dataset, year, value):
-        rows = [staged(dataset, month(year, n), 1.0, value(market, n), market=market) for market in (1, 2) for n in range(1, 41)]
+        rows = [
+            staged(dataset, month(year, n), 1.0, value(market, n), market=market)
+            for market in (1, 2)
+            for n in range(1, 41)
+        ]
         return frame(spark, dataset.table, rows)
 
     fitted = fits.wage_growth_regression(
@@ -208,7 +220,11 @@ def test_the_forest_grows_until_it_copes_with_paths_that_are_pure_noise(spark):
 
 def test_only_whole_moving_paths_are_compared(spark):
     rates = {1: [1.0, 2.0, 3.0], 2: [4.1, 4.1, 4.1], 3: [1.0, None, 3.0], 4: [1.0, 100.1, 3.0], 5: [1.0, 2.0]}
-    rows = [staged(UNEMPLOYMENT, month(2024, n + 1), 1.0, rate, market=market) for market in rates for n, rate in enumerate(rates[market])]
+    rows = [
+        staged(UNEMPLOYMENT, month(2024, n + 1), 1.0, rate, market=market)
+        for market in rates
+        for n, rate in enumerate(rates[market])
+    ]
     found = paths.standardised_paths(frame(spark, UNEMPLOYMENT.table, rows), month(2024, 1), month(2024, 3))
     assert rows_of(found) == [(1, pytest.approx([-math.sqrt(1.5), 0, math.sqrt(1.5)]))]
 
@@ -279,6 +295,10 @@ def test_tightening_is_predicted_without_seeing_the_quarter(spark, samples):
     assert forecasts.prediction_quality(found).first().area_under_roc == pytest.approx(area, abs=1e-3)
 
     held_out = F.col("quarter_end") >= first
-    blanked = facts.withColumns({name: F.when(held_out, 1.0).otherwise(F.col(name)) for name in (OPEN_VACANCIES, TIGHTNESS)})
-    blind = dict(rows_of(forecasts.predict_tightening(blanked, first).where("quarter_end = '2025-03-31'"), MARKET, "probability"))
+    blanked = facts.withColumns(
+        {name: F.when(held_out, 1.0).otherwise(F.col(name)) for name in (OPEN_VACANCIES, TIGHTNESS)}
+    )
+    blind = dict(
+        rows_of(forecasts.predict_tightening(blanked, first).where("quarter_end = '2025-03-31'"), MARKET, "probability")
+    )
     assert dict(rows_of(found.where("quarter_end = '2025-03-31'"), MARKET, "probability")).items() <= blind.items()

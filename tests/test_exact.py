@@ -28,21 +28,27 @@ def evaluate(spark, expression, *pairs):
 def test_ratios_round_as_exact_fractions_do(spark):
     chance = random.Random(1)
     divisors = [2.4, 28.0, 60.0, -36.0, 0.8, 1.6, 3.2, -99.9, -99.999, 1234.5678]
-    pairs = [(chance.randrange(-20_000, 20_000) / chance.choice([10, 100, 10**6]), chance.choice(divisors)) for _ in range(20_000)]
+    pairs = [
+        (chance.randrange(-20_000, 20_000) / chance.choice([10, 100, 10**6]), chance.choice(divisors))
+        for _ in range(20_000)
+    ]
     a, b = F.col("a"), F.col("b")
     columns = F.array(real_wage_growth(a, b), tightness(a, b), percent_change(a, b, 2), rounded_difference(a, b, 1))
     ties = 0
     for (left, right), got in zip(pairs, evaluate(spark, columns, *pairs), strict=True):
         w, i = printed(left), printed(right)
         growth = ((1 + w / 100) / (1 + i / 100) - 1) * 100
-        assert got == [half_away(growth, 4), half_away(100 * w / i, 2), half_away((w / i - 1) * 100, 2), half_away(w - i, 1)]
+        assert got == [
+            half_away(growth, 4), half_away(100 * w / i, 2), half_away((w / i - 1) * 100, 2), half_away(w - i, 1)
+        ]
         ties += (growth * 10**4).denominator == 2
     assert ties > 500
 
 
 def test_known_values(spark):
     assert evaluate(spark, real_wage_growth("a", "b"), (5, 3), (4.6, 2.9), (4.3, 2.4)) == [1.9417, 1.6521, 1.8555]
-    assert evaluate(spark, percent_change(F.col("a"), F.col("b")), (108, 100)) == [pytest.approx(8)]
+    assert evaluate(spark, real_wage_growth("a", "b", places=None), (5, 3)) == [pytest.approx(1.9417475728)]
+    assert evaluate(spark, percent_change("a", "b"), (108, 100)) == [pytest.approx(8)]
     assert evaluate(spark, rounded("a", 2), (1.005, 0), (-2.675, 0)) == [1.01, -2.68]
     assert evaluate(spark, exact_difference("a", "b"), (4.3, 4.1)) == [0.2]
 

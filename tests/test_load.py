@@ -63,7 +63,9 @@ def test_files_are_read_from_a_folder(spark, warehouse, tmp_path):
     (tmp_path / "csv/market_id=4").mkdir(parents=True)
     for path in ("csv/market_id=4/a.csv", "csv/national.csv"):
         (tmp_path / path).write_text(csv_file(0, UNEMPLOYMENT, [row])["csv_text"], encoding="utf-8-sig", newline="")
-    table = load_files(read_csv_folder(spark, str(tmp_path / "csv"), UNEMPLOYMENT, market_id=1), UNEMPLOYMENT, warehouse).table
+    table = load_files(
+        read_csv_folder(spark, str(tmp_path / "csv"), UNEMPLOYMENT, market_id=1), UNEMPLOYMENT, warehouse
+    ).table
     assert rows_of(table, *row) == [tuple({**row, "market_id": market}.values()) for market in (1, 4)]
     with pytest.raises(NotFound, match="absent"):
         read_csv_folder(spark, str(tmp_path / "absent"), UNEMPLOYMENT)

@@ -27,7 +27,9 @@ def test_real_wage_growth_uses_only_the_latest_delivery(spark, tmp_path):
         *[staged(CPI, f"2025-{number}-01", 100.73, 2.9) for number in (10, 11, 12)],
         *[staged(CPI, f"2026-0{number}-01", 99.99, 2.4) for number in (1, 2, 3)],
     )
-    assert rows_of(tables["fct_wages_prices"], "period", REAL_GROWTH, "nominal_minus_inflation_pp", "is_provisional") == [
+    assert rows_of(
+        tables["fct_wages_prices"], "period", REAL_GROWTH, "nominal_minus_inflation_pp", "is_provisional"
+    ) == [
         (date(2025, 12, 1), 1.6521, 1.7, False),
         (date(2026, 1, 1), 1.8555, 1.9, True),
         (date(2026, 2, 1), 0.0, 0.0, False),
@@ -74,8 +76,12 @@ def test_the_calendar_opens_with_unemployment_and_closes_with_any_source(spark,
     )
     months = [(1, f"2024-0{number}") for number in (1, 2, 3, 4)]
     assert rows_of(tables["dim_month"], "market_id", "year_month") == months
-    flags = rows_of(tables["dashboard_monthly_trends"], "market_id", "year_month", "has_unemployment", "has_wage_growth")
-    assert flags == [(*months[0], False, True), (*months[1], False, False), (*months[2], True, False), (*months[3], False, False)]
+    flags = rows_of(
+        tables["dashboard_monthly_trends"], "market_id", "year_month", "has_unemployment", "has_wage_growth"
+    )
+    assert flags == [
+        (*months[0], False, True), (*months[1], False, False), (*months[2], True, False), (*months[3], False, False)
+    ]
     assert tables["dashboard_kpis"].isEmpty()
 
 
@@ -97,7 +103,14 @@ def test_each_headline_figure_keeps_its_own_date_and_status(spark, tmp_path):
 
 
 def test_a_year_earlier_means_the_same_month_and_day(spark, tmp_path):
-    levels = {"2023-01-01": 100.0, "2023-02-28": 50.0, "2023-03-01": 0.0, "2024-01-01": 108.0, "2024-02-29": 60.0, "2024-03-01": 5.0}
+    levels = {
+        "2023-01-01": 100.0,
+        "2023-02-28": 50.0,
+        "2023-03-01": 0.0,
+        "2024-01-01": 108.0,
+        "2024-02-29": 60.0,
+        "2024-03-01": 5.0,
+    }
     tables = catalog(spark, tmp_path, *[staged(CPI, day, level, 1.0) for day, level in levels.items()])
     found = rows_of(series.year_over_year(tables[CPI.table], CPI), "period", "prior_figure", "zero_base")
     assert [row[1:] for row in found[3:]] == [(100.0, False), (None, False), (0.0, True)]

@@ -21,13 +21,21 @@ def assert_reads(spark, expression, cases: dict):
 
 
 def test_month_keys(spark):
-    invalid = ["2015MM13", "2015MM00", "0000MM01", "2015MM01\n", " 2015MM01", "2015mm01", "２015MM01", "2015KW01", "", None]
-    assert_reads(spark, MONTH.decode(F.col("text")), {"2015MM01": date(2015, 1, 1), "0001MM12": date(1, 12, 1)} | dict.fromkeys(invalid))
+    invalid = [
+        "2015MM13", "2015MM00", "0000MM01", "2015MM01\n", " 2015MM01", "2015mm01", "２015MM01", "2015KW01", "", None
+    ]
+    assert_reads(
+        spark,
+        MONTH.decode(F.col("text")),
+        {"2015MM01": date(2015, 1, 1), "0001MM12": date(1, 12, 1)} | dict.fromkeys(invalid),
+    )
 
 
 def test_quarter_keys_are_dated_on_their_last_day(spark):
     valid = {"2015KW01": date(2015, 3, 31), "2026KW02": date(2026, 6, 30), "9999KW04": date(9999, 12, 31)}
-    assert_reads(spark, QUARTER.decode(F.col("text")), valid | dict.fromkeys(["2015KW05", "2015KW1", "2015JJ00", "2015MM01"]))
+    assert_reads(
+        spark, QUARTER.decode(F.col("text")), valid | dict.fromkeys(["2015KW05", "2015KW1", "2015JJ00", "2015MM01"])
+    )
 
 
 @pytest.mark.parametrize("key", ["2015MM13", "2015KW01", "2015MM01\n", "0000MM01", ""])
@@ -43,7 +51,9 @@ def test_an_invalid_start_key_is_refused(key):
 )
 def test_only_one_whole_object_is_an_object(spark, parse):
     objects = ["{}", ' {"a": 1}\n', '{"A": 1}', '{"b": {"c": [1, {}]}}', '{"a": 1, "a": 2}']
-    others = ['{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]}', '{"a":1,}', "{'a':1}", '{"a":NaN}', '{"b":01}']
+    others = [
+        '{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]}', '{"a":1,}', "{'a':1}", '{"a":NaN}', '{"b":01}'
+    ]
     others += ['{"b":"tab\there"}', '{"a":"cut', '[{"a":1}]', '"{}"', "null", "null }", "[]}", "}", "1", "", None]
     table = frame(spark, "text string", [(text,) for text in objects + others])
     parsed = table.withColumn("object", parse())
@@ -89,7 +99,9 @@ def test_fields_survive_a_round_trip_through_the_csv_module(spark):
 
 def test_unpaired_quotes_and_very_long_lines(spark):
     long_line = '"' + 'x""' * 200_000 + '",end'
-    assert_reads(spark, split_fields(F.col("text")), {'"open,b': None, '"a"b,c': None, long_line: ['x"' * 200_000, "end"]})
+    assert_reads(
+        spark, split_fields(F.col("text")), {'"open,b': None, '"a"b,c': None, long_line: ['x"' * 200_000, "end"]}
+    )
 
 
 def test_only_line_feeds_end_lines(spark):

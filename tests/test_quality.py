@@ -38,7 +38,10 @@ SOUND = {
 DAMAGED = [
     (
         UNEMPLOYMENT,
-        [staged(UNEMPLOYMENT, "2015-01-01", -1.0, 101.0), *[staged(UNEMPLOYMENT, "2015-03-01", None, 8.1, source_table_id="X")] * 3],
+        [
+            staged(UNEMPLOYMENT, "2015-01-01", -1.0, 101.0),
+            *[staged(UNEMPLOYMENT, "2015-03-01", None, 8.1, source_table_id="X")] * 3,
+        ],
         {"missing_months": 1, "duplicate_periods": 2, "invalid_values": 1, "unexpected_source_ids": 3},
     ),
     (
@@ -49,7 +52,13 @@ DAMAGED = [
     (
         WAGES,
         [staged(WAGES, "2021-01-01", 99.1, None), staged(WAGES, "2021-03-02", 0.0, None, status="Final")],
-        {"missing_months": 2, "unexpected_null_growth": 2, "invalid_month_starts": 1, "invalid_values": 1, "invalid_status": 1},
+        {
+            "missing_months": 2,
+            "unexpected_null_growth": 2,
+            "invalid_month_starts": 1,
+            "invalid_values": 1,
+            "invalid_status": 1,
+        },
     ),
     (
         CPI,
@@ -91,7 +100,11 @@ def test_listed_failures_add_up_to_the_counts_of_the_suites(spark, samples):
     for dataset, market, name, _, copies in rows_of(queries.quality_failures(spark, folder)):
         if dataset == WAGES.name:
             listed[market, name] += copies - 1 if name == "duplicate_periods" else max(copies, 1)
-    counted = {(market, name): count for market, name, count, passed in rows_of(queries.check_quality_wages(spark, folder)) if not passed}
+    counted = {
+        (market, name): count
+        for market, name, count, passed in rows_of(queries.check_quality_wages(spark, folder))
+        if not passed
+    }
     assert listed == counted and counted
 
 
@@ -112,19 +125,31 @@ def test_listed_failures_add_up_to_the_counts_of_the_suites(spark, samples):
 )
 def test_a_broken_report_is_refused(spark, schema, rows, complaint):
     with pytest.raises(InvalidInput, match=complaint):
-        quality.require_valid_report(frame(spark, schema or "market_id bigint, check_name string, failed_rows bigint", rows))
+        quality.require_valid_report(
+            frame(spark, schema or "market_id bigint, check_name string, failed_rows bigint", rows)
+        )
 
 
 def test_the_gate_takes_anyones_report(spark):
-    report = frame(spark, "check_name string, failed_rows bigint, market_id bigint", [("b", 2, 1), ("B", 1, 1), ("b", 0, 2)])
-    assert rows_of(quality.gate(quality.require_valid_report(report))) == [(1, 2, 2, 3, "B,b", False), (2, 1, 0, 0, "", True)]
+    report = frame(
+        spark, "check_name string, failed_rows bigint, market_id bigint", [("b", 2, 1), ("B", 1, 1), ("b", 0, 2)]
+    )
+    assert rows_of(quality.gate(quality.require_valid_report(report))) == [
+        (1, 2, 2, 3, "B,b", False), (2, 1, 0, 0, "", True)
+    ]
 
 
 def test_a_figure_exactly_at_the_tolerance_passes(spark):
     counts = f"{TIGHTNESS} double, {OPEN_VACANCIES} double, {UNEMPLOYED} double"
     rows = [(25.01, 25.0, 100.0), (24.99, -25.0, -100.0), (25.01, 24.99999, 100.0), (25.0, 1.0, 0.0)]
-    assert frame(spark, counts, rows).select(audits.tightness_deviates()).collect() == [(False,), (False,), (True,), (None,)]
-    rates = frame(spark, f"{REAL_GROWTH} double, {WAGE_GROWTH} double, {INFLATION} double", [(2.0001, 2.0, 0.0), (2.0002, 2.0, 0.0)])
+    assert frame(spark, counts, rows).select(audits.tightness_deviates()).collect() == [
+        (False,), (False,), (True,), (None,)
+    ]
+    rates = frame(
+        spark,
+        f"{REAL_GROWTH} double, {WAGE_GROWTH} double, {INFLATION} double",
+        [(2.0001, 2.0, 0.0), (2.0002, 2.0, 0.0)],
+    )
     assert rates.select(audits.real_growth_deviates()).collect() == [(False,), (True,)]
 
 

@@ -46,8 +46,12 @@ def test_neighbours_are_found_within_and_across_hours(spark):
     chance = random.Random(4)
     minutes = {1: sorted(chance.sample(range(600), 40)), 2: [0], 3: [0, 1, 500]}
     rows = [(key, NOON + timedelta(minutes=minute), minute) for key, own in minutes.items() for minute in own]
-    linked = with_neighbours(frame(spark, "key bigint, retrieved_at_utc timestamp, minute bigint", rows), ["key"], ["minute"])
-    found = rows_of(linked.select("key", "minute", F.col("previous.minute").alias("a"), F.col("next.minute").alias("b")))
+    linked = with_neighbours(
+        frame(spark, "key bigint, retrieved_at_utc timestamp, minute bigint", rows), ["key"], ["minute"]
+    )
+    found = rows_of(
+        linked.select("key", "minute", F.col("previous.minute").alias("a"), F.col("next.minute").alias("b"))
+    )
     assert found == [(key, *trio) for key, own in minutes.items() for trio in zip(own, [None, *own], [*own[1:], None])]
 
 
@@ -68,13 +72,17 @@ def test_the_history_of_a_busy_market_is_stitched_exactly(spark, tmp_path, busy_
 def test_chain_ends_match_following_each_link(spark):
     chance = random.Random(6)
     links = {node: node + 1 for node in range(300)} | {300: None}
-    links |= {node: chance.choice([None, 0, 0, node, 9999, *chance.sample(range(301, 500), 9)]) for node in range(301, 500)}
+    links |= {
+        node: chance.choice([None, 0, 0, node, 9999, *chance.sample(range(301, 500), 9)]) for node in range(301, 500)
+    }
     links |= {node: 500 + (node + 1) % 4 for node in range(500, 504)}
     expected = []
     for node in links:
         *before, last = follow(links, node)
         ended = (node, "ended", last, len(before))
-        expected.append(ended if links[last] is None else (node, "circular" if links[last] in links else "dangling", None, None))
+        expected.append(
+            ended if links[last] is None else (node, "circular" if links[last] in links else "dangling", None, None)
+        )
     nodes = frame(spark, "node bigint, next_node bigint", list(links.items()))
     assert rows_of(chain_ends(nodes, rows_per_slice=20)) == expected
 

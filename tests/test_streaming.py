@@ -12,14 +12,17 @@ from tests.builders import land
 from tests.support import assert_same, defined, rows_of
 from workgauge.datasets import CPI, VACANCIES, WAGES
 from workgauge.queries.streams import stream_ingest_pages
+from workgauge.session import CLUSTER_SETTINGS
 from workgauge.sources.tables import stream_table
-from workgauge.sources.warehouse import Draft
+from workgauge.sources.warehouse import Draft, Warehouse
 from workgauge.streaming import deliveries, pages
 
 # By definition: the job, the tables that feed it and the table that it maintains.
 JOBS = {
     "stream_fetch_monitor": (pages.monitor_fetches, ["api_pages"], pages.FETCH_MONITOR),
-    "stream_refresh_cpi": (lambda rows, warehouse: deliveries.refresh_staging(rows, CPI, warehouse), [CPI.table], CPI.table),
+    "stream_refresh_cpi": (
+        lambda rows, warehouse: deliveries.refresh_staging(rows, CPI, warehouse), [CPI.table], CPI.table
+    ),
     "stream_real_wage_growth": (deliveries.track_real_wages, [WAGES.table, CPI.table], deliveries.LIVE_REAL_WAGES),
     "stream_final_revision_alerts": (deliveries.alert_on_revised_finals, [VACANCIES.table], deliveries.REVISION_ALERTS),
 }
@@ -82,6 +85,18 @@ def test_a_stream_survives_disorder_and_a_stop_after_publishing(spark, source, w
     assert_same(warehouse.read(output), defined(source, name))
 
 
+def test_state_survives_a_restart_with_the_cluster_settings(spark, source, tmp_path):
+    session = spark.newSession()
+    for setting, value in CLUSTER_SETTINGS.items():
+        session.conf.set(setting, value)
+    warehouse = Warehouse(session, str(tmp_path / "warehouse"))
+    for third in shuffled_thirds(source, VACANCIES.table):
+        land(tmp_path, VACANCIES.table, third)
+        arriving = stream_table(session, str(tmp_path), VACANCIES.table)
+        deliveries.alert_on_revised_finals(arriving, warehouse).awaitTermination()
+    assert_same(warehouse.read(deliveries.REVISION_ALERTS), defined(source, "stream_final_revision_alerts"))
+
+
 def test_every_page_is_flattened_or_quarantined_exactly_once(spark, source, warehouse, tmp_path):
     for third in shuffled_thirds(source, "api_pages"):
         land(tmp_path, "api_pages", third)

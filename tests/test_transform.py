@@ -73,9 +73,13 @@ def snapshots_of(spark, *own):
 
 @pytest.fixture(scope="module")
 def verdicts(spark):
-    rejected = [figures(number, dataset, rows, **envelope) for number, (*_, dataset, rows, envelope) in enumerate(REJECTED)]
+    rejected = [
+        figures(number, dataset, rows, **envelope) for number, (*_, dataset, rows, envelope) in enumerate(REJECTED)
+    ]
     accepted = [figures(50 + number, *case) for number, case in enumerate(ACCEPTED.items())]
-    return materialize(validation.judge_snapshots(snapshots_of(spark, *rejected, *accepted), validation.start_periods()))
+    return materialize(
+        validation.judge_snapshots(snapshots_of(spark, *rejected, *accepted), validation.start_periods())
+    )
 
 
 def test_each_rejected_snapshot_names_its_first_failing_rule(verdicts):

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tests.builders import NOON, frame
 from tests.support import assert_same, rows_of
 from workgauge.errors import InvalidInput, NotFound, PublishConflict
-from workgauge.sources import scratch
+from workgauge.session import run_together
+from workgauge.sources import files, scratch
 from workgauge.sources.warehouse import REMOVED, Warehouse
 
 
@@ -52,7 +53,7 @@ def test_a_stopped_run_shows_nothing_and_resumes_where_it_was(spark, warehouse):
     assert {name: rows.count() for name, rows in resumed.publish().items()} == {"a": 5, "b": 7}
 
 
-def test_the_slower_of_two_writers_is_refused(spark, warehouse):
+def test_the_slower_of_two_writers_of_one_table_is_refused(spark, warehouse):
     slower = warehouse.draft()
     slower.write("a", spark.range(1))
     publish(warehouse, a=spark.range(2))
@@ -61,17 +62,29 @@ def test_the_slower_of_two_writers_is_refused(spark, warehouse):
     assert warehouse.read("a").count() == 2
 
 
+def test_writers_of_different_tables_all_succeed(spark, warehouse):
+    drafts = {name: warehouse.draft() for name in "abcd"}
+    for name, draft in drafts.items():
+        draft.write(name, spark.range(1))
+    run_together(spark, {name: draft.publish for name, draft in drafts.items()})
+    assert (set(warehouse.current()), warehouse.current().number) == (set(drafts), 4)
+
+
 def test_merges_behave_like_a_dict_through_compaction(spark, warehouse, monkeypatch):
     monkeypatch.setattr("workgauge.sources.warehouse.MAX_PATCHES", 4)
     chance, expected = random.Random(8), {}
     for step in range(7):
-        changes = {key: [step * 10 + extra for extra in range(chance.randrange(3))] for key in chance.sample(range(8), 4)}
+        changes = {
+            key: [step * 10 + extra for extra in range(chance.randrange(3))] for key in chance.sample(range(8), 4)
+        }
         rows = [(value, key, value is None) for key, values in changes.items() for value in values or [None]]
         draft = warehouse.draft()
         draft.merge("t", frame(spark, f"value bigint, key bigint, {REMOVED} boolean", rows), ["key"])
         draft.publish()
         expected |= changes
-        assert rows_of(warehouse.read("t")) == sorted((value, key) for key, values in expected.items() for value in values)
+        assert rows_of(warehouse.read("t")) == sorted(
+            (value, key) for key, values in expected.items() for value in values
+        )
         assert (warehouse.current().number, len(warehouse.current().tables["t"].patches)) == (step + 1, step % 4)
 
 
@@ -100,6 +113,15 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert all(path.startswith(shared) for path in scratch.materialize(spark.range(3)).inputFiles())
 
 
+def test_a_process_removes_only_its_own_results(spark, monkeypatch):
+    others = scratch.materialize(spark.range(3))
+    monkeypatch.setattr(scratch, "_OWN_FOLDER", "workgauge-another-process")
+    with scratch.removing_own_results(spark):
+        own = scratch.materialize(spark.range(3)).inputFiles()
+    assert not any(files.exists(spark, path) for path in own)
+    assert others.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

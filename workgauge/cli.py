@@ -7,21 +7,22 @@ in the warehouse. The exit status is 0 on success, 1 if checks failed and 2 if t
 import argparse
 import sys
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workgauge.datasets import CPI, DATASETS, MARKET, UNEMPLOYMENT, VACANCIES, WAGES, Dataset
+from workgauge.datasets import CPI, DATASETS, UNEMPLOYMENT, VACANCIES, WAGES, Dataset
 from workgauge.errors import ChecksFailed, InvalidInput, WorkgaugeError
-from workgauge.operators import data_tests, loading, quality
+from workgauge.operators import data_tests, loading
 from workgauge.operators.deliveries import latest_rows
-from workgauge.plans import build, export, fetch, forecast, incremental, load, rebuild, sql_report, transform
-from workgauge.plans.catalog import STAGING, Catalog
-from workgauge.plans.gate import require_passed
+from workgauge.operators.pages import TOTALS
+from workgauge.plans import build, export, fetch, forecast, gate, incremental, load, rebuild, sql_report, transform
+from workgauge.plans.catalog import MODELS, STAGING, Catalog
 from workgauge.session import build_session
 from workgauge.sources.pages import read_page_folder
-from workgauge.sources.scratch import materialize
+from workgauge.sources.scratch import materialize, materialize_all, removing_own_results
 from workgauge.sources.snapshots import read_snapshot_folder
 from workgauge.sources.staging_csv import read_csv_folder, read_transformed_lines
 from workgauge.sources.tables import read_table, stream_table
@@ -49,6 +50,7 @@ _OPTIONS = {
     "--snapshots": {"metavar": "DIR", "help": "folder of JSON snapshots"},
     "--files": {"metavar": "DIR", "help": "folder of staging CSV files"},
     "--market-id": {"type": int, "help": "the market of files that do not name one"},
+    "--totals-only": {"action": "store_true", "help": "keep only the total series of unfiltered tables"},
     "--allow-empty": {"action": "store_true", "help": "also archive downloads without rows"},
     "--start-period": {"help": "first period to keep, like 2020MM01 or 2015KW01"},
     "--strict": {"action": "store_true", "help": "fail on the earliest bad record"},
@@ -64,8 +66,11 @@ _OPTIONS = {
 
 def fetch_command(options: Options, warehouse: Warehouse) -> None:
     """Archive complete downloads as raw snapshots."""
-    pages = read_page_folder(warehouse.spark, options.pages) if options.pages else _table(options, warehouse, "api_pages")
-    outcomes = fetch.fetch_snapshots(pages, warehouse, options.allow_empty)
+    if options.pages:
+        pages = read_page_folder(warehouse.spark, options.pages)
+    else:
+        pages = _table(options, warehouse, "api_pages")
+    outcomes = fetch.fetch_snapshots(pages, warehouse, options.allow_empty, TOTALS if options.totals_only else ())
     _print(outcomes.groupBy("outcome").agg(F.count("*").alias("requests")).orderBy("outcome"))
     if fetch.worth_archiving(outcomes, options.allow_empty).isEmpty():
         raise InvalidInput("no download was complete and had rows, so no snapshot was written")
@@ -112,35 +117,30 @@ def check_quality_command(options: Options, warehouse: Warehouse) -> None:
     """Run the quality suites, or the checks in a SQL file, and fail if any check does."""
     tables = _staging(options, warehouse)
     if options.sql:
-        report = sql_report.run_sql_file(warehouse.spark, options.sql, tables)
-        # A report without markets judges the tables as a whole.
-        report = materialize(report if MARKET in report.columns else report.withColumn(MARKET, F.lit(0)))
-        report = quality.require_valid_report(report)
+        totals = gate.check_own_report(sql_report.run_sql_file(warehouse.spark, options.sql, tables), warehouse)
     else:
-        report = quality.combined_report(
-            {
-                dataset: latest_rows(_table(options, warehouse, dataset.table)) if options.tables else tables[dataset.table]
-                for dataset in map(_DATASETS.get, options.only or _DATASETS)
-            }
-        )
-    draft = warehouse.draft()
-    totals = quality.check_totals(draft.write(rebuild.QUALITY_REPORT, report))
-    draft.publish()
+        datasets = [_DATASETS[name] for name in options.only or _DATASETS]
+        if options.tables:
+            tables = materialize_all(_latest_with_repeats(options, warehouse, datasets))
+        totals = gate.check_quality({dataset: tables[dataset.table] for dataset in datasets}, warehouse)
     _print(totals.orderBy("check_name"))
-    require_passed(totals)
+    gate.require_passed(totals)
 
 
 def build_marts_command(options: Options, warehouse: Warehouse) -> None:
     """Build and publish the eight models."""
     staging = _staging(options, warehouse)
     summary = build.build_marts(staging.materialize(STAGING) if options.tables else staging, warehouse, options.test)
-    _print(summary.groupBy("model").agg(F.count("*").alias("markets"), F.sum("row_count").alias("rows")).orderBy("model"))
+    sizes = summary.groupBy("model").agg(F.count("*").alias("markets"), F.sum("row_count").alias("rows"))
+    _print(sizes.orderBy("model"))
 
 
 def test_marts_command(options: Options, warehouse: Warehouse) -> None:
     """Run the declared data tests on the published models, and fail if any test does."""
-    delivered = {name: latest_rows(_table(options, warehouse, name)) for name in STAGING if options.tables}
-    report = materialize(data_tests.report({**Catalog.of_tables({**warehouse.current(), **delivered})}))
+    release = warehouse.current()
+    staging = _latest_with_repeats(options, warehouse, DATASETS) if options.tables else release
+    tables = {name: staging[name] for name in STAGING} | {name: release[name] for name in MODELS}
+    report = materialize(data_tests.report(tables))
     _print(report.orderBy("table_name", "test_name"))
     build.require_tests_passed(report)
 
@@ -156,7 +156,8 @@ def export_command(options: Options, warehouse: Warehouse) -> None:
     """Export the four report datasets, or the result of a SQL file, as CSV."""
     tables = _staging(options, warehouse)
     if options.sql:
-        result = export.export_result(sql_report.run_sql_file(warehouse.spark, options.sql, tables), options.name, warehouse)
+        rows = sql_report.run_sql_file(warehouse.spark, options.sql, tables)
+        result = export.export_result(rows, options.name, warehouse)
         print(f"exported {result.row_count} rows of {result.column_count} columns: {result.folder}")
         return
     if options.tables:
@@ -195,7 +196,8 @@ def stream_command(options: Options, warehouse: Warehouse) -> None:
     """Start or resume a streaming job."""
     spark, folder = warehouse.spark, _tables_folder(options)
     if dataset := _DATASETS.get(options.stream):
-        query = delivery_streams.refresh_staging(stream_table(spark, folder, dataset.table), dataset, warehouse, options.every)
+        arriving = stream_table(spark, folder, dataset.table)
+        query = delivery_streams.refresh_staging(arriving, dataset, warehouse, options.every)
     else:
         job, inputs = _STREAMS[options.stream]
         query = job(*[stream_table(spark, folder, name) for name in inputs], warehouse, options.every)
@@ -204,7 +206,7 @@ def stream_command(options: Options, warehouse: Warehouse) -> None:
 
 # Each command and its options besides --warehouse and --tables.
 _COMMANDS: Mapping[str, tuple[Callable[[Options, Warehouse], None], list[str]]] = {
-    "fetch": (fetch_command, ["--pages", "--allow-empty"]),
+    "fetch": (fetch_command, ["--pages", "--totals-only", "--allow-empty"]),
     "transform": (transform_command, ["dataset", "--snapshots", "--market-id", "--start-period"]),
     "quarantine": (quarantine_command, ["--snapshots", "--market-id", "--strict"]),
     "load": (load_command, ["dataset", "--files", "--market-id"]),
@@ -222,7 +224,7 @@ _COMMANDS: Mapping[str, tuple[Callable[[Options, Warehouse], None], list[str]]]
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status."""
+    """Run one command and return its exit status. A session that it had to start is cleaned up after."""
     parser = argparse.ArgumentParser(prog="workgauge", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, options) in _COMMANDS.items():
@@ -232,8 +234,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for option in [*options, "--tables"]:
             command.add_argument(option, **_OPTIONS[option])
     options = parser.parse_args(arguments)
+    embedded = SparkSession.getActiveSession() is not None
+    spark = build_session()
     try:
-        options.run(options, Warehouse(build_session(), options.warehouse))
+        with nullcontext() if embedded else removing_own_results(spark):
+            options.run(options, Warehouse(spark, options.warehouse))
     except WorkgaugeError as error:
         print(error, file=sys.stderr)
         return 1 if isinstance(error, ChecksFailed) else 2
@@ -256,6 +261,10 @@ def _staging(options: Options, warehouse: Warehouse) -> Catalog:
     return Catalog.of_tables(warehouse.current())
 
 
+def _latest_with_repeats(options: Options, warehouse: Warehouse, datasets: Sequence[Dataset]) -> dict[str, DataFrame]:
+    return {dataset.table: latest_rows(_table(options, warehouse, dataset.table)) for dataset in datasets}
+
+
 def _snapshots(options: Options, warehouse: Warehouse, dataset: Dataset | None = None) -> DataFrame:
     if options.snapshots:
         return read_snapshot_folder(warehouse.spark, options.snapshots, dataset, options.market_id)

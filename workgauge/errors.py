@@ -9,13 +9,15 @@ class InvalidInput(WorkgaugeError, ValueError):
     """An argument, a record, a report or a SQL file is not acceptable."""
 
 
-class NotFound(WorkgaugeError, LookupError):
+class NotFound(WorkgaugeError, KeyError):
     """A file or a table that a job needs does not exist."""
 
+    __str__ = Exception.__str__
+
 
 class ChecksFailed(WorkgaugeError):
     """Data failed a check that it had to pass before work could go on."""
 
 
 class PublishConflict(WorkgaugeError):
-    """Another writer published first. Nothing was changed, and the job can be run again."""
+    """Another job published the same table first. Nothing was changed, and the job can be run again."""

@@ -36,13 +36,13 @@ def rounded_quotient(estimate: Column, numerator: Column, denominator: Column, p
     return F.coalesce(F.when(near_tie, units.cast("double")), nearest) / float(10**places) + 0.0
 
 
-def rounded_ratio(terms: Callable[..., tuple[Column, Column]], *figures: Column | str, places: int) -> Column:
+def rounded_ratio(terms: Callable[..., tuple[Column, Column]], *figures: Column | str, places: int | None) -> Column:
     """Round a ratio of figures. `terms` maps the figures to a numerator and a denominator.
 
-    The result is null if a figure is null or the denominator is zero.
+    The result is null if a figure is null or the denominator is zero, and unrounded if `places` is None.
     """
     estimate = F.try_divide(*terms(*map(_column, figures)))
-    return rounded_quotient(estimate, *terms(*map(exact, figures)), places)
+    return estimate if places is None else rounded_quotient(estimate, *terms(*map(exact, figures)), places)
 
 
 def rounded(figure: Column | str, places: int) -> Column:

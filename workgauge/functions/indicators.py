@@ -20,9 +20,9 @@ def tightness_terms(vacancies: Column, unemployed: Column) -> tuple[Column, Colu
     return vacancies * 100, unemployed
 
 
-def real_wage_growth(wage_growth: Column | str, inflation: Column | str) -> Column:
-    """Wage growth deflated by inflation, to four decimals; null if inflation is -100 or lower."""
-    return rounded_ratio(real_growth_terms, wage_growth, inflation, places=4)
+def real_wage_growth(wage_growth: Column | str, inflation: Column | str, places: int | None = 4) -> Column:
+    """Wage growth deflated by inflation; null if inflation is -100 or lower."""
+    return rounded_ratio(real_growth_terms, wage_growth, inflation, places=places)
 
 
 def tightness(vacancies: Column | str, unemployed: Column | str) -> Column:
@@ -30,7 +30,7 @@ def tightness(vacancies: Column | str, unemployed: Column | str) -> Column:
     return rounded_ratio(tightness_terms, vacancies, unemployed, places=2)
 
 
-def percent_change(current: Column, earlier: Column, places: int | None = None) -> Column:
+def percent_change(current: Column | str, earlier: Column | str, places: int | None = None) -> Column:
     """The change on an earlier figure, unrounded unless `places` is given; null on a zero base."""
     if places is None:
         return (F.try_divide(current, earlier) - 1) * 100

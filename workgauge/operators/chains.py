@@ -104,7 +104,8 @@ def _walk_by_doubling(nodes: DataFrame, group: str) -> DataFrame:
     # `jumps` leads from a node to the one `stride` steps on, and `going` holds the first `stride`
     # nodes of every walk that has not stopped.
     jumps = nodes.where(F.isnotnull("next_node")).select(*place, "next_node")
-    going = nodes.where("is_start").select(*place, F.col("node").alias("origin"), F.lit(0).cast("long").alias("position"))
+    starts = nodes.where("is_start").withColumns({"origin": F.col("node"), "position": F.lit(0).cast("long")})
+    going = starts.select(*visit, "position")
     met, stride = [going], 1
     while True:
         ahead = _join_targets(going, jumps, place, "inner", "origin", ROWS_PER_SLICE).select(

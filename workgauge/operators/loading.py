@@ -5,8 +5,6 @@ here, file by file, before anything is published. The operators work on data lin
 `market_id`, `dataset`, `landed_at` and `line`.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -96,7 +94,6 @@ def files_to_load(report: DataFrame) -> DataFrame:
     return chosen.select(MARKET, "file_id", F.col("data_lines").alias("row_count"), "first_period", "last_period")
 
 
-def replace_markets(stored: DataFrame, typed: DataFrame, chosen: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The stored rows, with those of each market that has a `chosen` file replaced by that file's rows."""
-    loaded = typed.join(chosen, "file_id", "left_semi").select(MARKET, *columns, "file_id")
-    return union_all([loaded, stored.join(chosen, MARKET, "left_anti")])
+def rows_of_files(typed: DataFrame, chosen: DataFrame, dataset: Dataset) -> DataFrame:
+    """The staging rows of the `chosen` files, each with the id of its file."""
+    return typed.join(chosen, "file_id", "left_semi").select(MARKET, *dataset.columns, "file_id")

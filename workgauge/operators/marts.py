@@ -129,7 +129,7 @@ def fct_vacancies(vacancies: DataFrame, unemployment: DataFrame) -> DataFrame:
         "is_provisional",
         F.col(RETRIEVED).alias("vacancy_retrieved_at_utc"),
         "unemployment_retrieved_at_utc",
-        percent_change(F.col(OPEN_VACANCIES), F.col("previous_vacancies"), 2).alias("vacancy_growth_qoq_pct"),
+        percent_change(OPEN_VACANCIES, "previous_vacancies", 2).alias("vacancy_growth_qoq_pct"),
         rounded_difference(TIGHTNESS, "previous_tightness", 2).alias("tightness_change_qoq"),
         tightness_direction(F.col(TIGHTNESS), F.col("previous_tightness")).alias("tightness_direction_qoq"),
     )

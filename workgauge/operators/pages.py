@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from workgauge.datasets import FIGURES_RESOURCE, MARKET, PERIOD_FIELD, RETRIEVED, Dataset
+from workgauge.datasets import DATASETS, FIGURES_RESOURCE, MARKET, PERIOD_FIELD, RETRIEVED, Dataset
 from workgauge.functions.columns import all_of, any_of, first_that_applies, once
 from workgauge.functions.json_values import as_number, as_text, is_missing, parse_object, untyped_fields
 from workgauge.functions.periods import Grain
@@ -41,6 +41,19 @@ class SeriesSlice:
         fields = dict(zip(("first_measure", "second_measure"), (measure.field for measure in dataset.measures)))
         return cls(dataset.table_id, fields, dataset.dimensions, dataset.grain, periods)
 
+    def holds(self, entry: Column) -> Column:
+        """Whether an entry of a page belongs to the series. Codes match exactly, trailing spaces included."""
+        period = as_text(entry[PERIOD_FIELD])
+        conditions = [F.col("table_id") == self.table_id]
+        conditions += [as_text(entry[name]) == code for name, code in self.codes.items()]
+        conditions += [period.contains(self.grain.code)]
+        if self.periods is not None:
+            conditions += [period.isin(list(self.periods))]
+        return all_of(conditions)
+
+
+TOTALS = [SeriesSlice.total_of(dataset) for dataset in DATASETS]
+
 
 def parse_pages(pages: DataFrame, fields: Sequence[str] = (PERIOD_FIELD,)) -> DataFrame:
     """Add to each page what its body says.
@@ -87,42 +100,37 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
 
 
 def extract_series(pages: DataFrame, slices: Sequence[SeriesSlice]) -> DataFrame:
-    """The figure entries that belong to one of the slices. Codes match exactly, trailing spaces included."""
+    """One row per figure entry that belongs to one of the slices, with that slice's fields as numbers."""
     entry = F.col("entry")
-    period = as_text(entry[PERIOD_FIELD])
-
-    def matches(series: SeriesSlice) -> Column:
-        conditions = [F.col("table_id") == series.table_id]
-        conditions += [as_text(entry[name]) == code for name, code in series.codes.items()]
-        conditions += [period.contains(series.grain.code)]
-        if series.periods is not None:
-            conditions += [period.isin(list(series.periods))]
-        return all_of(conditions)
-
-    def measure(column: str) -> Column:
-        sources = [(str(number), series.fields[column]) for number, series in enumerate(slices) if column in series.fields]
-        return as_number(F.coalesce(*[F.when(F.col("slice") == number, entry[field]) for number, field in sources]))
-
-    fields = [PERIOD_FIELD, *[name for series in slices for name in (*series.codes, *series.fields.values())]]
-    tables = [series.table_id for series in slices]
-    figures = pages.where((F.col("resource_name") == FIGURES_RESOURCE) & F.col("table_id").isin(tables))
-    entries = parse_pages(figures, fields).select(
+    entries = parse_pages(pages.where(_has_figures_of(slices)), _fields_of(slices)).select(
         "page_id", MARKET, "table_id", F.posexplode("entries").alias("index", "entry")
     )
-    which = first_that_applies({str(number): matches(series) for number, series in enumerate(slices)})
     columns = dict.fromkeys(column for series in slices for column in series.fields)
+
+    def figures(series: SeriesSlice) -> Column:
+        numbers = {column: as_number(entry[field]) for column, field in series.fields.items()}
+        values = [numbers.get(column, F.lit(None).cast("double")).alias(column) for column in columns]
+        return F.when(series.holds(entry), F.struct(as_text(entry[PERIOD_FIELD]).alias("source_period"), *values))
+
     return (
-        entries.withColumn("slice", once(which))
-        .where(F.isnotnull("slice"))
-        .select(
-            "page_id",
-            (F.col("index") + 1).cast("long").alias("entry_number"),
-            MARKET,
-            "table_id",
-            period.alias("source_period"),
-            *[measure(column).alias(column) for column in columns],
-        )
+        entries.withColumn("figures", once(F.coalesce(*map(figures, slices))))
+        .where(F.isnotnull("figures"))
+        .select("page_id", (F.col("index") + 1).cast("long").alias("entry_number"), MARKET, "table_id", "figures.*")
+    )
+
+
+def narrow_pages(pages: DataFrame, slices: Sequence[SeriesSlice]) -> DataFrame:
+    """The pages as the service would have sent them, had it been asked for only these slices.
+
+    Unsound pages, period metadata and other tables pass through unchanged.
+    """
+    kept = F.filter(
+        F.col("page.value").try_cast("array<variant>"),
+        lambda _, index: any_of(series.holds(F.get("entries", index)) for series in slices),
     )
+    narrowed = F.to_json(F.struct(kept.alias("value"), F.col("link").alias(LINK_FIELDS[0])))
+    body = F.when(_has_figures_of(slices) & F.isnull("fault"), narrowed).otherwise(F.col("body"))
+    return parse_pages(pages, _fields_of(slices)).withColumn("body", body).select(*pages.columns)
 
 
 def follow_downloads(pages: DataFrame, small_download: int = SMALL_GROUP) -> DataFrame:
@@ -216,6 +224,15 @@ def assemble_snapshots(pages: DataFrame, reached: DataFrame, pages_per_part: int
     return joined.groupBy(*envelope).agg(in_order.alias("records")).drop("part")
 
 
+def _has_figures_of(slices: Sequence[SeriesSlice]) -> Column:
+    tables = [series.table_id for series in slices]
+    return (F.col("resource_name") == FIGURES_RESOURCE) & F.col("table_id").isin(tables)
+
+
+def _fields_of(slices: Sequence[SeriesSlice]) -> list[str]:
+    return [PERIOD_FIELD, *[name for series in slices for name in (*series.codes, *series.fields.values())]]
+
+
 def _with_page(pages: DataFrame) -> DataFrame:
     page = parse_object("body", untyped_fields(["value", *LINK_FIELDS]))
     return spread_if_small(pages, "page_id").withColumn("page", page)

@@ -50,7 +50,7 @@ def _cross_products(
     products = [f"_response * {name}" for name in features]
     products += [f"_weight * {features[row]} * {features[column]}" for row, column in zip(*upper)]
     weighted = cases.withColumns({"_weight": weight, "_response": response})
-    sums = np.nan_to_num(np.array(weighted.selectExpr(*[f"sum({product})" for product in products]).first(), dtype=float))
+    sums = np.array(weighted.selectExpr(*[f"zeroifnull(sum({product}))" for product in products]).first())
     matrix = np.zeros((len(features), len(features)))
     matrix[upper] = matrix.T[upper] = sums[len(features) :]
     return matrix, sums[: len(features)]

@@ -61,9 +61,10 @@ def delivery_changes(deliveries: DataFrame, measures: Mapping[str, str], date: s
 
     # A row is the new side of one comparison and the old side of the next.
     names = [*measures.values(), "status"]
+    before, own, after = F.col("previous")[RETRIEVED], F.col(RETRIEVED), F.col("next")[RETRIEVED]
     roles = F.array(
-        F.struct(F.col(RETRIEVED).alias("newer"), F.col("previous")[RETRIEVED].alias("older"), F.lit(True).alias("is_new")),
-        F.struct(F.col("next")[RETRIEVED].alias("newer"), F.col(RETRIEVED).alias("older"), F.lit(False).alias("is_new")),
+        F.struct(own.alias("newer"), before.alias("older"), F.lit(True).alias("is_new")),
+        F.struct(after.alias("newer"), own.alias("older"), F.lit(False).alias("is_new")),
     )
     sides = linked.select(MARKET, date, "figures.*", F.inline(roles)).where(F.isnotnull("newer") & F.isnotnull("older"))
     comparison = [MARKET, "newer", "older", date]
@@ -174,13 +175,13 @@ def real_wage_as_of(wages: DataFrame, cpi: DataFrame, first: date, last: date) -
         )
         .where(F.col("shown_from") <= F.col("shown_to"))
     )
+    state = [MARKET, "shown_from", "shown_to"]
 
     def published(rows: DataFrame, side: str, rate: str) -> DataFrame:
         shown = states.select(MARKET, F.col(f"{side}_time").alias(RETRIEVED), "shown_from", "shown_to")
         figures = rows.join(shown, [MARKET, RETRIEVED]).dropDuplicates([*state, "period"])
         return figures.select(*state, "period", rate, F.col("is_provisional").alias(f"{side}_is_provisional"))
 
-    state = [MARKET, "shown_from", "shown_to"]
     growth = published(wages.where(F.isnotnull(WAGE_GROWTH)), "wage", WAGE_GROWTH)
     headlines = newest(growth.join(published(cpi, "cpi", INFLATION).hint("merge"), [*state, "period"]), state, "period")
     return headlines.withColumn("month", F.explode(F.sequence("shown_from", "shown_to"))).select(

@@ -104,7 +104,8 @@ def real_wage_outcomes(selections: DataFrame, monthly: DataFrame) -> DataFrame:
     """
     classes = {NON_NEGATIVE: "kept_up", NEGATIVE: "fell_behind"}
     years = _with_direction(monthly).groupBy(MARKET, "calendar_year")
-    totals = years.agg(*[F.count_if(F.col("real_wage_direction") == label).alias(name) for label, name in classes.items()])
+    direction = F.col("real_wage_direction")
+    totals = years.agg(*[F.count_if(direction == label).alias(name) for label, name in classes.items()])
     counted = _evaluate(selections, totals, _in_years(), {label: _count(name) for label, name in classes.items()})
     return (
         counted.withColumn("months_with_data", F.col(NON_NEGATIVE) + F.col(NEGATIVE))

@@ -16,7 +16,9 @@ MONTHLY_SMOOTHING = 14_400
 _CELLS_PER_SOLVE = 2**21
 
 
-def unemployment_trend(unemployment: DataFrame, smoothing: float = MONTHLY_SMOOTHING, least_months: int = 24) -> DataFrame:
+def unemployment_trend(
+    unemployment: DataFrame, smoothing: float = MONTHLY_SMOOTHING, least_months: int = 24
+) -> DataFrame:
     """Each usable rate with its market's Hodrick-Prescott trend. Missing months keep their place in time."""
 
     @F.arrow_udf("array<double>")

@@ -94,6 +94,13 @@ def rejections(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(F.isnotnull("rule")).select("snapshot_id", MARKET, "dataset", "rule", "record_number")
 
 
+def snapshot_summary(verdicts: DataFrame) -> DataFrame:
+    """One row per snapshot: the `rule` that rejects it, or its number of staging rows and their date range."""
+    return verdicts.groupBy("snapshot_id", MARKET, "dataset", "rule").agg(
+        F.count("date").alias("row_count"), F.min("date").alias("first_period"), F.max("date").alias("last_period")
+    )
+
+
 def read_figures(snapshots: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
     """Figure records with `source_period`, `date` and the measures, of which a mistyped one is NaN."""
     codes = [PERIOD_FIELD, *[name for dataset in datasets for name in _guarded_dimensions(dataset)]]
@@ -212,4 +219,5 @@ def _by_dataset(datasets: Sequence[Dataset] | StartPeriods, value: Callable[[Dat
 
 
 def _apply_in_scope(records: DataFrame, **rules: Column) -> DataFrame:
-    return records.withColumn("violation", F.coalesce("violation", F.when(F.col("in_scope"), first_that_applies(rules))))
+    broken = F.when(F.col("in_scope"), first_that_applies(rules))
+    return records.withColumn("violation", F.coalesce("violation", broken))

@@ -37,7 +37,9 @@ def extract_table(extract: str) -> str:
 
 def write_extracts(draft: Draft, tables: Mapping[str, DataFrame]) -> None:
     """Write the four extracts into a draft, ordered by market and date."""
-    ordered = {extract_table(name): tables[model].orderBy(MARKET, MODELS[model].date) for name, model in EXTRACTS.items()}
+    ordered = {
+        extract_table(name): tables[model].orderBy(MARKET, MODELS[model].date) for name, model in EXTRACTS.items()
+    }
     draft.write_all(ordered, "csv")
 
 

@@ -1,10 +1,21 @@
 """From landed pages to the archive of raw snapshots."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from workgauge.operators.pages import EMPTY, WRITTEN, assemble_snapshots, download_outcomes, follow_downloads
+from workgauge.operators.pages import (
+    EMPTY,
+    WRITTEN,
+    SeriesSlice,
+    assemble_snapshots,
+    download_outcomes,
+    follow_downloads,
+    narrow_pages,
+)
 from workgauge.session import run_together
+from workgauge.sources.scratch import materialize
 from workgauge.sources.snapshots import from_json_lines, to_json_lines
 from workgauge.sources.warehouse import Warehouse
 
@@ -13,12 +24,17 @@ SNAPSHOT_INDEX = "snapshot_index"
 OUTCOMES = "download_outcomes"
 
 
-def fetch_snapshots(pages: DataFrame, warehouse: Warehouse, allow_empty: bool = False) -> DataFrame:
+def fetch_snapshots(
+    pages: DataFrame, warehouse: Warehouse, allow_empty: bool = False, slices: Sequence[SeriesSlice] = ()
+) -> DataFrame:
     """Archive one JSON snapshot per complete download, and return how every request ended.
 
     An empty result usually means a wrong filter, so it is archived only with `allow_empty`. The archive
     only grows: a request that already has a snapshot keeps it, which also makes a rerun safe.
+    Give `slices` if whole multi-dimensional tables were downloaded and only some series are wanted.
     """
+    if slices:
+        pages = materialize(narrow_pages(pages, slices))
     draft = warehouse.draft()
     reached = follow_downloads(pages)
     outcomes = draft.write(OUTCOMES, download_outcomes(pages, reached))

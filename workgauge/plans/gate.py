@@ -1,16 +1,49 @@
-"""Stopping a run when checks fail."""
+"""Publishing quality reports, and stopping a run when checks fail."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from workgauge.datasets import MARKET, Dataset
 from workgauge.errors import ChecksFailed
+from workgauge.operators import quality
+from workgauge.sources.scratch import materialize
+from workgauge.sources.warehouse import Warehouse
+
+QUALITY_REPORT = "quality_report"
+VERDICTS = "quality_verdicts"
 
 _NAMES_IN_MESSAGE = 100
 
 
+def check_quality(deliveries: dict[Dataset, DataFrame], warehouse: Warehouse) -> DataFrame:
+    """Run the datasets' suites on one delivery per market, and return one verdict per check.
+
+    Publishes the full report, a verdict per market and each dataset's offending rows.
+    """
+    offending = {
+        f"{dataset.name}_offending_rows": quality.offending_rows(rows, dataset) for dataset, rows in deliveries.items()
+    }
+    return _publish(quality.combined_report(deliveries), offending, warehouse)
+
+
+def check_own_report(report: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Like `check_quality`, for anyone's report. One without markets judges the tables as a whole, as market 0."""
+    if MARKET not in report.columns:
+        report = report.withColumn(MARKET, F.lit(0).cast("long"))
+    return _publish(quality.require_valid_report(materialize(report)), {}, warehouse)
+
+
 def require_passed(verdicts: DataFrame, name: Column | str = "check_name") -> None:
     """Raise `ChecksFailed`, naming the checks, unless every row of `verdicts` has `passed`."""
     failing = verdicts.where(~F.col("passed")).select(name).toDF("name").distinct().orderBy("name")
     names = [row.name for row in failing.take(_NAMES_IN_MESSAGE)]
     if names:
         raise ChecksFailed(f"failed checks: {', '.join(names)}")
+
+
+def _publish(report: DataFrame, details: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
+    draft = warehouse.draft()
+    report = draft.write(QUALITY_REPORT, report)
+    draft.write_all({VERDICTS: quality.gate(report), **details})
+    draft.publish()
+    return quality.check_totals(report)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from workgauge.datasets import MARKET, Dataset
 from workgauge.operators import loading
+from workgauge.operators.frames import union_all
 from workgauge.sources.scratch import materialize
 from workgauge.sources.warehouse import Warehouse
 
@@ -30,11 +31,10 @@ def load_lines(lines: DataFrame, dataset: Dataset, warehouse: Warehouse, initial
     typed = materialize(loading.type_lines(lines, dataset))
     report = draft.write(f"{dataset.name}_file_report", loading.contract_report({dataset: typed}))
     chosen = loading.files_to_load(report)
-    if dataset.table in draft.base:
-        stored = draft.base[dataset.table]
-    else:
-        stored = typed.select(MARKET, *dataset.columns).limit(0) if initial is None else initial
-    table = draft.write(dataset.table, loading.replace_markets(stored, typed, chosen, list(dataset.columns)))
+    rows = loading.rows_of_files(typed, chosen, dataset)
+    if dataset.table not in draft.base and initial is not None:
+        rows = union_all([rows, initial.join(chosen, MARKET, "left_anti")])
+    table = draft.merge(dataset.table, rows, [MARKET])
     draft.publish()
     return Loaded(table, chosen, loading.rejected_files(report))
 

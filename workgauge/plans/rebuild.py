@@ -8,12 +8,12 @@ from workgauge.operators import quality, validation
 from workgauge.operators.frames import newest
 from workgauge.plans.build import write_models
 from workgauge.plans.export import EXTRACTS, write_extracts
+from workgauge.plans.gate import QUALITY_REPORT
 from workgauge.session import run_together
 from workgauge.sources.warehouse import Draft, Warehouse
 
 VERDICTS = "snapshot_verdicts"
 REJECTED = "rejected_snapshots"
-QUALITY_REPORT = "quality_report"
 
 
 def rebuild_warehouse(snapshots: DataFrame, warehouse: Warehouse, run_id: str | None = None) -> DataFrame:

@@ -42,7 +42,8 @@ def unemployment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_sector_wage_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wage growth per area, sector and year, beside what the three effects together explain."""
-    return fits.wage_effects(Catalog.of_deliveries(spark, data_dir)[WAGES.table], read_table(spark, data_dir, "markets"))
+    wages = Catalog.of_deliveries(spark, data_dir)[WAGES.table]
+    return fits.wage_effects(wages, read_table(spark, data_dir, "markets"))
 
 
 def beveridge_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:

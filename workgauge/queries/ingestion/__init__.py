@@ -17,8 +17,18 @@ def fetch_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four total series, cut out of unfiltered pages."""
-    totals = [pages.SeriesSlice.total_of(dataset) for dataset in DATASETS]
-    return pages.extract_series(read_table(spark, data_dir, "api_pages"), totals)
+    return pages.extract_series(read_table(spark, data_dir, "api_pages"), pages.TOTALS)
+
+
+def download_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the total series of every complete download, read the archive back and validate it.
+
+    Gives what each download would add to staging, or the rule for which it has to be fetched again.
+    """
+    warehouse = Warehouse.scratch(spark)
+    fetch.fetch_snapshots(read_table(spark, data_dir, "api_pages"), warehouse, slices=pages.TOTALS)
+    verdicts = validation.judge_snapshots(fetch.archived_snapshots(warehouse), validation.start_periods())
+    return validation.snapshot_summary(verdicts).withColumnRenamed("snapshot_id", "request_id")
 
 
 def snapshot_envelope_audit(spark: SparkSession, data_dir: str) -> DataFrame:

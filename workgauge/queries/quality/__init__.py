@@ -54,7 +54,8 @@ def quality_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the models and report the failures of each of the 63 declared data tests."""
-    delivered = materialize_all({dataset.table: rows for dataset, rows in _latest_with_repeats(spark, data_dir).items()})
+    latest = _latest_with_repeats(spark, data_dir)
+    delivered = materialize_all({dataset.table: rows for dataset, rows in latest.items()})
     tables = Catalog(lambda dataset: delivered[dataset.table].dropDuplicates([MARKET, dataset.date]))
     return data_tests.report({**tables.materialize(BASE_MODELS).materialize(DEPENDENT_MODELS), **delivered})
 

@@ -27,7 +27,8 @@ def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_release_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sector and year, how far provisional wage growth was from the final figure."""
-    return revisions.first_release_bias(read_table(spark, data_dir, WAGES.table), read_table(spark, data_dir, "markets"))
+    wages, markets = (read_table(spark, data_dir, name) for name in (WAGES.table, "markets"))
+    return revisions.first_release_bias(wages, markets)
 
 
 def real_wage_as_of(

@@ -1,5 +1,6 @@
 """The recommended Spark session, and a way to run independent Spark actions together."""
 
+import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -35,6 +36,14 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
+# Streaming state grows with the number of markets, so on a cluster it is kept on disk instead of the heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one with the recommended settings. Without `master`, spark-submit decides."""
@@ -43,12 +52,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("workgauge").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     chosen = spark.sparkContext.getConf()
-    for name, value in DEFAULT_SETTINGS.items():
+    for name, value in (DEFAULT_SETTINGS if is_local(spark) else DEFAULT_SETTINGS | CLUSTER_SETTINGS).items():
         if not chosen.contains(name):
             spark.conf.set(name, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def run_together(spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
     """Run independent actions at once, so that the tail of one job does not idle the cluster."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

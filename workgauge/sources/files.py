@@ -1,16 +1,20 @@
 """Paths and small files on any file system that Spark can reach."""
 
+import threading
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from workgauge.errors import NotFound
 
+_renaming = threading.Lock()
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or a folder exists."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -23,7 +27,7 @@ def require(spark: SparkSession, path: str) -> str:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    file_system, location = _locate(spark, require(spark, path))
+    file_system, location = locate(spark, require(spark, path))
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8-sig")
@@ -33,17 +37,20 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> bool:
     """Make a small UTF-8 file appear whole. If `path` is taken, leave it alone and return False."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     pending = location.suffix(f".{uuid.uuid4().hex}.pending")
     stream = file_system.create(pending, False)
     try:
         stream.write(text.encode("utf-8"))
     finally:
         stream.close()
-    created = not file_system.exists(location) and file_system.rename(pending, location)
-    if not created:
-        file_system.delete(pending, False)
-    return created
+    with _renaming:
+        if not file_system.exists(location) and file_system.rename(pending, location):
+            return True
+    file_system.delete(pending, False)
+    if not file_system.exists(location):
+        raise OSError(f"could not create {path}")
+    return False
 
 
 def path_label(path: str, name: str, default: object = None) -> Column:
@@ -53,6 +60,7 @@ def path_label(path: str, name: str, default: object = None) -> Column:
     return F.coalesce(label, unlabelled if default is None else F.lit(str(default)))
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds `path`, and the path in its terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,24 +1,28 @@
 """Intermediate results in the cluster's shared checkpoint folder, where a lost executor cannot take them."""
 
 import atexit
-import re
 import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from workgauge.errors import InvalidInput
-from workgauge.session import run_together
+from workgauge.session import is_local, run_together
+from workgauge.sources import files
 
 SETTING = "spark.checkpoint.dir"
 
 _choosing = threading.Lock()
 
+# Everything that this process writes to the shared folder goes below one folder with this random name.
+_OWN_FOLDER = f"workgauge-{uuid.uuid4().hex}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
@@ -27,17 +31,27 @@ def shared_folder(spark: SparkSession) -> str:
         configured = spark.conf.get(SETTING, None) or context.getCheckpointDir()
         if configured:
             return configured
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise InvalidInput(f"set {SETTING} to a folder that every executor can reach")
-        own_folder = tempfile.mkdtemp(prefix="workgauge-")
-        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-        context.setCheckpointDir(own_folder)
+        temporary = tempfile.mkdtemp(prefix="workgauge-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
         return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path below the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/workgauge/{label}-{uuid.uuid4().hex}"
+    return f"{_own_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def removing_own_results(spark: SparkSession) -> Iterator[None]:
+    """Wrap all of a process's work in this to remove, at the end, the folder that it made for its results."""
+    file_system, own = files.locate(spark, _own_folder(spark))
+    try:
+        yield
+    finally:
+        file_system.delete(own, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -62,3 +76,7 @@ def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[Data
     observation = Observation()
     written = materialize(rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
     return written, observation.get
+
+
+def _own_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/{_OWN_FOLDER}"

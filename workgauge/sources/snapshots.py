@@ -34,7 +34,8 @@ def to_json_lines(snapshots: DataFrame) -> DataFrame:
     )
     # The records are JSON already, so they are spliced in as they are instead of being parsed again.
     opened = F.regexp_replace(F.to_json(envelope, {"timeZone": "UTC", "timestampFormat": INSTANT_FORMAT}), r"\}\z", "")
-    return snapshots.select(F.concat(opened, F.lit(',"rows":['), F.array_join("records", ","), F.lit("]}")).alias("value"))
+    line = F.concat(opened, F.lit(',"rows":['), F.array_join("records", ","), F.lit("]}"))
+    return snapshots.select(line.alias("value"))
 
 
 def from_json_lines(documents: DataFrame, dataset: Dataset | None = None, market_id: int | None = None) -> DataFrame:

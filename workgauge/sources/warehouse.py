@@ -7,7 +7,8 @@ folder instead, and a small numbered release file then names the folders that ma
     <root>/_releases/<number>.json
 
 Readers follow the highest release, so they see all tables of a job or none, and a stopped job leaves
-only folders that nothing names. No data is ever overwritten or deleted. One writer at a time is assumed.
+only folders that nothing names. No data is ever overwritten or deleted. Several applications may write
+to one warehouse if the file system refuses a rename onto an existing file, as HDFS does.
 """
 
 import itertools
@@ -154,7 +155,8 @@ class Draft:
 
     def write_all(self, tables: Mapping[str, DataFrame], format: str = "parquet") -> dict[str, DataFrame]:
         """Replace several tables whole, writing them at the same time."""
-        return run_together(self.spark, {name: partial(self.write, name, rows, format) for name, rows in tables.items()})
+        writes = {name: partial(self.write, name, rows, format) for name, rows in tables.items()}
+        return run_together(self.spark, writes)
 
     def append(self, name: str, rows: DataFrame, format: str = "parquet") -> DataFrame:
         """Add rows to a table, leaving its files as they are."""
@@ -179,14 +181,17 @@ class Draft:
         return self._set(name, patched)
 
     def publish(self) -> Release:
-        """Make every change visible at once. A draft without changes publishes nothing."""
+        """Make every change visible at once, on top of whatever others have published to other tables."""
         if not self._changed:
             return self.base
-        release = Release(self._warehouse, self.base.number + 1, {**self.base.tables, **self._changed})
-        listing = json.dumps({name: asdict(table) for name, table in sorted(release.tables.items())})
-        if not files.create_text(self.spark, self._warehouse.release_path(release.number), listing):
-            raise PublishConflict(f"release {release.number} of {self._warehouse.root} already exists")
-        return release
+        while True:
+            current = self._warehouse.current()
+            if overtaken := [name for name in self._changed if current.tables.get(name) != self.base.tables.get(name)]:
+                raise PublishConflict(f"another job has published {', '.join(overtaken)} in the meantime")
+            release = Release(self._warehouse, current.number + 1, {**current.tables, **self._changed})
+            listing = json.dumps({name: asdict(table) for name, table in sorted(release.tables.items())})
+            if files.create_text(self.spark, self._warehouse.release_path(release.number), listing):
+                return release
 
     def _set(self, name: str, table: Table) -> DataFrame:
         self._changed[name] = table

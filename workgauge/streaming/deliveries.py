@@ -28,7 +28,9 @@ def refresh_staging(
     )
 
 
-def track_real_wages(wages: DataFrame, cpi: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def track_real_wages(
+    wages: DataFrame, cpi: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Keep `live_real_wage_growth` in line with the standing wage and price figure of every month.
 
     A stream-stream join would hold every revision of both sides. One aggregate over their union holds

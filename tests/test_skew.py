@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from tests.builders import NOON, frame, land, month, staged
 from tests.support import assert_same, defined, rows_of
 from workgauge.datasets import UNEMPLOYMENT
+from workgauge.operators import deliveries
 from workgauge.operators.chains import chain_ends, walk
+from workgauge.operators.hierarchy import enclosing_areas
 from workgauge.operators.revisions import revision_history
 from workgauge.operators.skew import hot_keys, spread_join, with_neighbours
+from workgauge.sources import sizes
 from workgauge.sources.tables import read_table
 
 
@@ -42,6 +45,17 @@ def test_a_spread_join_keeps_a_hot_key_out_of_a_single_task(spark):
     assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) < 2000
 
 
+@pytest.mark.parametrize("most_broadcast", [10**6, 3])
+def test_the_latest_deliveries_of_a_large_table(spark, samples, monkeypatch, capsys, most_broadcast):
+    monkeypatch.setattr(sizes, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(sizes, "MOST_BROADCAST_KEYS", most_broadcast)
+    monkeypatch.setattr(deliveries, "MAX_HOT_KEYS", 2)
+    latest = deliveries.latest_rows(read_table(spark, str(samples / "sf0.01"), UNEMPLOYMENT.table))
+    assert_same(latest, defined(samples / "sf0.01", "last_unemployment_delivery"))
+    latest.explain()
+    assert ("LeftAnti" in capsys.readouterr().out) == (most_broadcast == 3)
+
+
 def test_neighbours_are_found_within_and_across_hours(spark):
     chance = random.Random(4)
     minutes = {1: sorted(chance.sample(range(600), 40)), 2: [0], 3: [0, 1, 500]}
@@ -101,3 +115,8 @@ def test_walks_match_following_each_link(spark, small_group):
         if is_start
         for position, node in enumerate(follow(groups[group], origin))
     ]
+
+
+def test_a_large_hierarchy_gives_the_same_ancestors(spark, samples):
+    areas = read_table(spark, str(samples / "sf0.001"), "areas")
+    assert_same(enclosing_areas(areas, small_hierarchy=10), enclosing_areas(areas))

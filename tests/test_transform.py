@@ -11,6 +11,7 @@ from tests.support import assert_same, rows_of
 from workgauge.datasets import CPI, UNEMPLOYMENT, VACANCIES, WAGES
 from workgauge.errors import InvalidInput
 from workgauge.operators import validation
+from workgauge.operators.records import field_profile
 from workgauge.plans.transform import QUARANTINE, csv_table, quarantine_records, transform_snapshots
 from workgauge.sources.scratch import materialize
 from workgauge.sources.snapshots import read_snapshot_folder
@@ -149,6 +150,13 @@ def test_strict_quarantine_keeps_all_bad_records_and_fails_on_the_earliest(spark
     assert rows_of(warehouse.read(QUARANTINE), "snapshot_id", "record_number") == [(7, 2), (7, 3), (8, 1)]
 
 
+def test_a_field_that_one_record_repeats_is_profiled_once(spark):
+    profile = field_profile(
+        frame(spark, "raw_snapshots", [snapshot(1, CPI, ['{"a": 1, "A": null, "a": "x", "a": ""}'])])
+    )
+    assert rows_of(profile, "field_name", "json_type", "record_count") == [("A", "null", 1), ("a", "string", 1)]
+
+
 def test_a_folder_of_snapshots_pairs_figures_with_the_nearest_metadata(spark, warehouse, tmp_path):
     def save(name, resource, rows, days):
         retrieved = (NOON + timedelta(days=days)).isoformat()

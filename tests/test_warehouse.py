@@ -88,6 +88,16 @@ def test_merges_behave_like_a_dict_through_compaction(spark, warehouse, monkeypa
         assert (warehouse.current().number, len(warehouse.current().tables["t"].patches)) == (step + 1, step % 4)
 
 
+@pytest.mark.parametrize("most_broadcast", [3, 2])
+def test_merged_keys_are_broadcast_only_while_they_are_few(spark, warehouse, monkeypatch, capsys, most_broadcast):
+    monkeypatch.setattr("workgauge.sources.sizes.MOST_BROADCAST_KEYS", most_broadcast)
+    publish(warehouse, t=spark.range(3))
+    merged = warehouse.draft().merge("t", spark.range(2, 5), ["id"])
+    assert rows_of(merged) == [(key,) for key in range(5)]
+    merged.explain()
+    assert ("Broadcast" in capsys.readouterr().out) == (most_broadcast == 3)
+
+
 def test_csv_keeps_spaces_quotes_line_breaks_and_empty_text(spark, warehouse):
     texts = ["final ", " x", 'a, "b"', "two\nlines", "back\\slash", "é·", "#", "", None]
     table = frame(spark, "text string, figure double, at timestamp", [(text, 0.0001, NOON) for text in texts])

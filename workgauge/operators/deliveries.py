@@ -12,22 +12,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workgauge.datasets import MARKET, RETRIEVED
+from workgauge.operators.skew import MAX_HOT_KEYS
+from workgauge.sources import sizes
+from workgauge.sources.scratch import materialize_and_measure
 
 FIRST_RETRIEVED = "first_retrieved_at_utc"
 
 
-def rows_of_deliveries(deliveries: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of the deliveries that `chosen` names by market and retrieval time.
+def latest_times(deliveries: DataFrame) -> DataFrame:
+    """Per market, the retrieval time of its latest delivery and its number of `stored_rows` in all."""
+    return deliveries.groupBy(MARKET).agg(F.max(RETRIEVED).alias(RETRIEVED), F.count("*").alias("stored_rows"))
 
-    Joining on both spreads a busy market over its deliveries. Should one delivery have been stored
-    countless times, Spark's adaptive skew handling can split it, as nothing depends on this partitioning.
+
+def rows_at(deliveries: DataFrame, times: DataFrame) -> DataFrame:
+    """The rows of the deliveries that `times`, some or all of `latest_times`, names.
+
+    For a large table the list is computed and counted first. While it is short it is broadcast, and the
+    table is not shuffled. Beyond that, only the busiest markets' part is broadcast, to drop their superseded
+    deliveries before the shuffle. Adaptive skew handling splits a delivery that was stored countless times.
     """
-    return deliveries.join(chosen, [MARKET, RETRIEVED], "left_semi").select(*deliveries.columns)
+    delivery, candidates = [MARKET, RETRIEVED], deliveries
+    if not sizes.is_small(deliveries):
+        times, counted = materialize_and_measure(times, markets=F.count("*"))
+        if counted["markets"] <= sizes.MOST_BROADCAST_KEYS:
+            times = F.broadcast(times)
+        else:
+            busiest = times.orderBy(F.desc("stored_rows"), MARKET).limit(MAX_HOT_KEYS).select(*delivery)
+            superseded = (F.col(MARKET) == F.col("_busy")) & (F.col(RETRIEVED) < F.col("_latest"))
+            candidates = deliveries.join(F.broadcast(busiest.toDF("_busy", "_latest")), superseded, "left_anti")
+    return candidates.join(times, delivery, "left_semi").select(*deliveries.columns)
 
 
 def latest_rows(deliveries: DataFrame) -> DataFrame:
     """The rows of each market's latest delivery, repeated rows included."""
-    return rows_of_deliveries(deliveries, deliveries.groupBy(MARKET).agg(F.max(RETRIEVED).alias(RETRIEVED)))
+    return rows_at(deliveries, latest_times(deliveries))
 
 
 def latest_delivery(deliveries: DataFrame, date: str = "period") -> DataFrame:

@@ -16,6 +16,7 @@ from workgauge.operators.skew import hot_keys, spread_join
 from workgauge.sources.scratch import materialize
 
 METADATA_ID = "periods_snapshot_id"
+RECORD_FAULTS = ("bad_metadata_record", "duplicate_key", "unknown_status")
 SNAPSHOTS_PER_SLICE = 100_000
 
 
@@ -40,24 +41,30 @@ def metadata_snapshots(snapshots: DataFrame, datasets: Sequence[Dataset]) -> Dat
 
 
 def period_statuses(metadata: DataFrame) -> DataFrame:
-    """Per metadata snapshot and period key, the `source_status` of the first record with that key."""
-    keyed = _metadata_records(metadata).groupBy(METADATA_ID, "source_period")
-    return keyed.agg(F.min_by("source_status", "record_number").alias("source_status"))
+    """Per metadata snapshot and period key: the first record's `source_status`, and the `RECORD_FAULTS`.
 
-
-def metadata_faults(metadata: DataFrame) -> DataFrame:
-    """Per metadata snapshot with records: `bad_metadata_record`, `duplicate_key` and `unknown_status`."""
-    sound = is_true((F.col("source_period") != "") & (F.col("source_status") != ""))
-    per_key = (
-        _metadata_records(metadata)
-        .groupBy(METADATA_ID, "source_period")
+    Records without a key, and a snapshot without records, come under a null key.
+    """
+    key, status = as_text(F.col("record.Key")), F.col("source_status")
+    sound = is_true((F.col("source_period") != "") & (status != ""))
+    return (
+        explode_records(metadata, keep_empty=True)
+        .withColumn("record", parse_object("record_text", untyped_fields(["Key", "Status"])))
+        .withColumns({"source_period": key, "source_status": as_text(F.col("record.Status"))})
+        .groupBy(*_as_metadata(), "source_period")
         .agg(
-            F.bool_or(~sound).alias("bad_metadata_record"),
+            F.min_by(status, "record_number").alias("source_status"),
+            F.bool_or(F.isnotnull("record_number") & ~sound).alias("bad_metadata_record"),
             (F.count_if(sound) > 1).alias("duplicate_key"),
-            F.bool_or(sound & ~F.col("source_status").isin(*STATUSES)).alias("unknown_status"),
+            F.bool_or(sound & ~status.isin(*STATUSES)).alias("unknown_status"),
         )
     )
-    return per_key.groupBy(METADATA_ID).agg(*[F.bool_or(name).alias(name) for name in per_key.columns[2:]])
+
+
+def metadata_faults(statuses: DataFrame) -> DataFrame:
+    """Per snapshot of `period_statuses`, its `metadata_table_id` and which `RECORD_FAULTS` it has."""
+    snapshots = statuses.groupBy(METADATA_ID, "metadata_found", "metadata_table_id")
+    return snapshots.agg(*[F.bool_or(name).alias(name) for name in RECORD_FAULTS])
 
 
 def join_metadata(rows: DataFrame, facts: DataFrame, snapshots: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
@@ -66,22 +73,13 @@ def join_metadata(rows: DataFrame, facts: DataFrame, snapshots: DataFrame, also_
     return spread_join(rows, facts, [METADATA_ID, *also_on], "left", hot=hot, spread_by="snapshot_id")
 
 
-def metadata_tables(snapshots: DataFrame) -> DataFrame:
-    """Every snapshot as possible metadata: `metadata_found` and its `metadata_table_id`."""
-    return envelopes(snapshots).select(
-        F.col("snapshot_id").alias(METADATA_ID),
-        F.lit(True).alias("metadata_found"),
-        F.col("table_id").alias("metadata_table_id"),
-    )
-
-
 def provenance_rules() -> dict[str, Column]:
     """The faults of an envelope that does not say where or when its records were retrieved."""
     return {"no_table_id": ~is_true(F.col("table_id") != ""), "no_retrieval_time": F.isnull(RETRIEVED)}
 
 
 def pairing_rules() -> dict[str, Column]:
-    """The faults that an envelope shows once it is joined to `metadata_tables`."""
+    """The faults that an envelope shows once it is joined to that of its metadata."""
     found = is_true("metadata_found")
     return {
         "no_metadata": needs_metadata() & ~found,
@@ -91,27 +89,26 @@ def pairing_rules() -> dict[str, Column]:
 
 def envelope_audit(snapshots: DataFrame) -> DataFrame:
     """Every fault of every envelope and of all period metadata. No figure is parsed."""
-    own_faults = metadata_faults(snapshots.where(F.col("resource_name") == METADATA_RESOURCE))
+    statuses = period_statuses(snapshots.where(F.col("resource_name") == METADATA_RESOURCE))
+    own_faults = metadata_faults(statuses).select(F.col(METADATA_ID).alias("snapshot_id"), *RECORD_FAULTS)
     rules = {
         **provenance_rules(),
         "no_records": F.col("record_count") == 0,
         "count_mismatch": ~F.col("row_count").eqNullSafe(F.col("record_count")),
         **pairing_rules(),
-        **{name: F.col(name) for name in own_faults.columns if name != METADATA_ID},
+        **{name: F.col(name) for name in RECORD_FAULTS},
     }
     return (
-        join_metadata(envelopes(snapshots), metadata_tables(snapshots), snapshots)
-        .join(own_faults.withColumnRenamed(METADATA_ID, "snapshot_id"), "snapshot_id", "left")
+        join_metadata(envelopes(snapshots), envelopes(snapshots).select(*_as_metadata()), snapshots)
+        .join(own_faults, "snapshot_id", "left")
         .select("snapshot_id", F.explode(all_that_apply(rules)).alias("fault"), "dataset", "resource_name")
     )
 
 
-def _metadata_records(metadata: DataFrame) -> DataFrame:
-    record = parse_object("record_text", untyped_fields(["Key", "Status"]))
-    records = explode_records(metadata).withColumn("record", record)
-    return records.select(
+def _as_metadata() -> list[Column]:
+    """A snapshot's envelope under the names by which figures that name it as their metadata see it."""
+    return [
         F.col("snapshot_id").alias(METADATA_ID),
-        "record_number",
-        as_text(F.col("record.Key")).alias("source_period"),
-        as_text(F.col("record.Status")).alias("source_status"),
-    )
+        F.lit(True).alias("metadata_found"),
+        F.col("table_id").alias("metadata_table_id"),
+    ]

@@ -14,12 +14,16 @@ from workgauge.operators.skew import spread_if_small
 RECORDS_BEFORE = "records_before"
 
 
-def explode_records(snapshots: DataFrame) -> DataFrame:
-    """One row per record, with its snapshot's envelope, its `record_number` from 1 and its `record_text`."""
+def explode_records(snapshots: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per record, with its snapshot's envelope, its `record_number` from 1 and its `record_text`.
+
+    With `keep_empty`, a snapshot without records has one row without a number.
+    """
+    explode = F.posexplode_outer if keep_empty else F.posexplode
     before = F.col(RECORDS_BEFORE) if RECORDS_BEFORE in snapshots.columns else F.lit(0)
     return (
         spread_if_small(snapshots, "snapshot_id")
-        .select("*", F.posexplode("records").alias("index", "record_text"))
+        .select("*", explode("records").alias("index", "record_text"))
         .withColumn("record_number", (before + F.col("index") + 1).cast("long"))
         .drop("records", RECORDS_BEFORE, "index")
     )
@@ -37,10 +41,15 @@ def envelopes(snapshots: DataFrame) -> DataFrame:
 def field_profile(snapshots: DataFrame) -> DataFrame:
     """How often each top-level field occurs with each JSON type, which reveals drift in the source's schema."""
     kind = ["dataset", "resource_name", "field_name", "json_type"]
+    names, entries = F.map_keys("record"), F.map_entries("record")
+    # Of a name that one record repeats, the last value counts.
+    unrepeated = F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(
+        F.filter(entries, lambda entry, at: F.array_position(F.reverse(names), entry["key"]) == F.size(names) - at)
+    )
     fields = (
         explode_records(snapshots)
         .withColumn("record", parse_object("record_text", ANY_FIELDS))
-        .select("snapshot_id", "dataset", "resource_name", F.explode("record").alias("field_name", "value"))
+        .select("snapshot_id", "dataset", "resource_name", F.inline(unrepeated).alias("field_name", "value"))
         .withColumn("json_type", F.coalesce(json_type(F.col("value")), F.lit("null")))
     )
     return _count_occurrences(fields, kind)

@@ -31,6 +31,7 @@ from workgauge.functions.json_values import parse_figures
 from workgauge.operators import metadata
 from workgauge.operators.frames import union_all
 from workgauge.operators.records import envelopes, explode_records
+from workgauge.sources.scratch import materialize
 
 StartPeriods = Mapping[Dataset, str]
 
@@ -42,7 +43,7 @@ def start_periods(datasets: Sequence[Dataset] = DATASETS) -> dict[Dataset, str]:
 
 def record_violations(snapshots: DataFrame, starts: StartPeriods) -> DataFrame:
     """Every failing record of the datasets in `starts`, whatever the state of its envelope."""
-    records = _judge_singly(snapshots, starts, _metadata_of(snapshots, starts))
+    records = _judge_singly(snapshots, starts, _period_statuses(snapshots, starts))
     failing = flag_duplicate_periods(records).where(F.isnotnull("violation"))
     return failing.select("snapshot_id", "record_number", MARKET, "dataset", "violation", "record_text")
 
@@ -53,10 +54,10 @@ def judge_snapshots(snapshots: DataFrame, starts: StartPeriods) -> DataFrame:
     An accepted snapshot has a row per kept record. A rejected one has a single row with the first
     `rule` that it breaks and, if a record is to blame, the `record_number`.
     """
-    period_metadata = _metadata_of(snapshots, starts)
-    records = _judge_singly(snapshots, starts, period_metadata).drop("record_text")
+    statuses = _period_statuses(snapshots, starts)
+    records = _judge_singly(snapshots, starts, statuses).drop("record_text")
     # The envelope takes part as record 0, so its faults come first and every snapshot has a row.
-    headed = union_all([records, _judge_envelopes(snapshots, starts, period_metadata)])
+    headed = union_all([records, _judge_envelopes(snapshots, starts, statuses)])
     judged = flag_duplicate_periods(headed.repartition("snapshot_id"))
 
     snapshot = Window.partitionBy("snapshot_id")
@@ -154,12 +155,12 @@ def check_measures(records: DataFrame, datasets: Sequence[Dataset]) -> DataFrame
     )
 
 
-def attach_status(records: DataFrame, period_metadata: DataFrame, snapshots: DataFrame) -> DataFrame:
+def attach_status(records: DataFrame, statuses: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Add each period's `source_status`, and set `violation` where one is needed but missing or unknown."""
-    statuses = metadata.period_statuses(period_metadata).withColumn("period_listed", F.lit(True))
+    listed = statuses.select(metadata.METADATA_ID, "source_period", "source_status", "metadata_found")
     return _apply_in_scope(
-        metadata.join_metadata(records, statuses, snapshots, ["source_period"]),
-        missing_metadata=metadata.needs_metadata() & F.isnull("period_listed"),
+        metadata.join_metadata(records, listed, snapshots, ["source_period"]),
+        missing_metadata=metadata.needs_metadata() & F.isnull("metadata_found"),
         unknown_status=metadata.needs_metadata() & ~is_true(F.col("source_status").isin(*STATUSES)),
     )
 
@@ -177,32 +178,32 @@ def map_status(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"status": status, "is_provisional": status == PROVISIONAL})
 
 
-def _judge_singly(snapshots: DataFrame, starts: StartPeriods, period_metadata: DataFrame | None) -> DataFrame:
+def _judge_singly(snapshots: DataFrame, starts: StartPeriods, statuses: DataFrame | None) -> DataFrame:
     """Apply every rule that does not compare one record with another."""
     datasets = list(starts)
     identified = check_identity(read_figures(snapshots, datasets), datasets)
     records = check_measures(apply_cutoff(identified, starts), datasets).drop("record")
-    if period_metadata is None:
+    if statuses is None:
         return records.withColumn("source_status", F.lit(None).cast("string"))
-    return attach_status(records, period_metadata, _figure_snapshots(snapshots, datasets))
+    return attach_status(records, statuses, _figure_snapshots(snapshots, datasets))
 
 
-def _judge_envelopes(snapshots: DataFrame, starts: StartPeriods, period_metadata: DataFrame | None) -> DataFrame:
+def _judge_envelopes(snapshots: DataFrame, starts: StartPeriods, statuses: DataFrame | None) -> DataFrame:
     figures = _figure_snapshots(snapshots, list(starts))
     judged, rules = envelopes(figures), metadata.provenance_rules()
-    if period_metadata is not None:
-        faults = metadata.metadata_faults(period_metadata)
-        facts = metadata.metadata_tables(period_metadata).join(faults, metadata.METADATA_ID, "left")
-        judged = metadata.join_metadata(judged, facts, figures)
+    if statuses is not None:
+        judged = metadata.join_metadata(judged, metadata.metadata_faults(statuses), figures)
         rules |= metadata.pairing_rules()
         rules |= {name: metadata.needs_metadata() & F.col(name) for name in ("bad_metadata_record", "duplicate_key")}
     violation = first_that_applies(rules).alias("violation")
     return judged.select("snapshot_id", MARKET, "dataset", F.lit(0).alias("record_number"), violation)
 
 
-def _metadata_of(snapshots: DataFrame, starts: StartPeriods) -> DataFrame | None:
+def _period_statuses(snapshots: DataFrame, starts: StartPeriods) -> DataFrame | None:
     with_status = [dataset for dataset in starts if dataset.has_status]
-    return metadata.metadata_snapshots(snapshots, with_status) if with_status else None
+    if not with_status:
+        return None
+    return materialize(metadata.period_statuses(metadata.metadata_snapshots(snapshots, with_status)))
 
 
 def _figure_snapshots(snapshots: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:

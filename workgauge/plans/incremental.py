@@ -1,14 +1,17 @@
 """Keeping published tables up to date at the cost of what changed."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from workgauge.datasets import CPI, MARKET, RETRIEVED, WAGES, Dataset
-from workgauge.operators.deliveries import latest_delivery, rows_of_deliveries, standing_rows
+from workgauge.datasets import CPI, MARKET, WAGES, Dataset
+from workgauge.operators.deliveries import latest_delivery, latest_times, rows_at, standing_rows
 from workgauge.operators.frames import stack, union_all
 from workgauge.operators.marts import fct_wages_prices
 from workgauge.session import run_together
 from workgauge.sources.scratch import materialize, materialize_and_measure
+from workgauge.sources.sizes import key_list
 from workgauge.sources.warehouse import REMOVED, Warehouse
 
 WAGE_PRICE_MART = "wage_price_mart"
@@ -23,11 +26,7 @@ def refresh_wage_price_mart(wages: DataFrame, cpi: DataFrame, warehouse: Warehou
     the late half of a delivery, and mark their rows as `refreshed`. Without changes nothing is published.
     """
     draft = warehouse.draft()
-    inputs = materialize(
-        stack({WAGES.name: wages.select(MARKET, RETRIEVED), CPI.name: cpi.select(MARKET, RETRIEVED)}, "dataset")
-        .groupBy(MARKET, "dataset")
-        .agg(F.count("*").alias("rows"), F.max(RETRIEVED).alias(RETRIEVED))
-    )
+    inputs = materialize(stack({WAGES.name: latest_times(wages), CPI.name: latest_times(cpi)}, "dataset"))
     if WAGE_PRICE_MART not in draft.base:
         draft.write_all({WAGE_PRICE_MART: _mart(wages, cpi, inputs, refreshed=False), WAGE_PRICE_INPUTS: inputs})
         return draft.publish()[WAGE_PRICE_MART]
@@ -60,12 +59,7 @@ def merge_revisions(batch: DataFrame, dataset: Dataset, warehouse: Warehouse) ->
 
     Retrieval time decides, not arrival, so batches may come late, twice or in any order.
     """
-    name, keys = merged_table(dataset), [MARKET, dataset.date]
-    draft = warehouse.draft()
-    if name in draft.base:
-        batch = union_all([batch, draft.base[name].join(batch.select(*keys).distinct(), keys, "left_semi")])
-    draft.merge(name, standing_rows(batch, dataset.date), keys)
-    return draft.publish()[name]
+    return _merge_markets(batch, lambda rows: standing_rows(rows, dataset.date), merged_table(dataset), warehouse)
 
 
 def replace_histories(batch: DataFrame, dataset: Dataset, warehouse: Warehouse) -> DataFrame:
@@ -73,18 +67,25 @@ def replace_histories(batch: DataFrame, dataset: Dataset, warehouse: Warehouse)
 
     The stored rows compete with the batch, so pieces of one delivery add up and older ones change nothing.
     """
+    return _merge_markets(batch, lambda rows: latest_delivery(rows, dataset.date), dataset.table, warehouse)
+
+
+def _merge_markets(
+    batch: DataFrame, resolve: Callable[[DataFrame], DataFrame], name: str, warehouse: Warehouse
+) -> DataFrame:
+    """Replace each market of the batch with what `resolve` makes of its stored and its new rows."""
     draft = warehouse.draft()
-    if dataset.table in draft.base:
-        stored = draft.base[dataset.table].join(batch.select(MARKET).distinct(), MARKET, "left_semi")
-        batch = union_all([batch, stored])
-    draft.merge(dataset.table, latest_delivery(batch, dataset.date), [MARKET])
-    return draft.publish()[dataset.table]
+    if name in draft.base:
+        markets, counted = materialize_and_measure(batch.select(MARKET).distinct(), markets=F.count("*"))
+        batch = union_all([batch, draft.base[name].join(key_list(markets, counted["markets"]), MARKET, "left_semi")])
+    draft.merge(name, resolve(batch), [MARKET])
+    return draft.publish()[name]
 
 
 def _mart(wages: DataFrame, cpi: DataFrame, latest: DataFrame, refreshed: bool) -> DataFrame:
     """The mart of the deliveries that `latest` names."""
     current = [
-        rows_of_deliveries(rows, latest.where(F.col("dataset") == dataset.name)).dropDuplicates([MARKET, "period"])
+        rows_at(rows, latest.where(F.col("dataset") == dataset.name)).dropDuplicates([MARKET, "period"])
         for dataset, rows in ((WAGES, wages), (CPI, cpi))
     ]
     return fct_wages_prices(*current).withColumn("refreshed", F.lit(refreshed))

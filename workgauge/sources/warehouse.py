@@ -27,6 +27,7 @@ from workgauge.errors import InvalidInput, NotFound, PublishConflict
 from workgauge.session import run_together
 from workgauge.sources import csv_format, files
 from workgauge.sources.scratch import new_folder
+from workgauge.sources.sizes import key_list
 
 # An optional Boolean column of merged changes: the row only says that its key is gone.
 REMOVED = "_removed"
@@ -45,6 +46,7 @@ class Table:
     folders: list[str]
     keys: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
+    patched_keys: int = 0
 
     def read(self, warehouse: "Warehouse") -> DataFrame:
         """The table's rows."""
@@ -57,9 +59,10 @@ class Table:
             return rows
         patch_schema = StructType.fromJson(self.schema).add(REMOVED, "boolean").add(_PATCH_NUMBER, "integer")
         patches = spark.read.schema(patch_schema).parquet(*map(warehouse.path, self.patches))
-        kept = rows.join(patches, self.keys, "left_anti")
+        newest = patches.groupBy(*self.keys).agg(F.max(_PATCH_NUMBER).alias(_PATCH_NUMBER))
+        newest = key_list(newest, self.patched_keys)
+        kept = rows.join(newest, self.keys, "left_anti")
         if len(self.patches) > 1:
-            newest = patches.groupBy(*self.keys).agg(F.max(_PATCH_NUMBER).alias(_PATCH_NUMBER))
             patches = patches.join(newest, newest.columns, "left_semi")
         return kept.select(*schema.names).unionByName(patches.where(~F.col(REMOVED)).select(*schema.names))
 
@@ -175,7 +178,9 @@ class Draft:
         if table.patches and table.keys != list(keys):
             raise InvalidInput(f"table {name} is merged by {table.keys}, not by {list(keys)}")
         patch = self._save(name, changes.withColumn(_PATCH_NUMBER, F.lit(len(table.patches))), "parquet", "patch-")
-        patched = replace(table, keys=list(keys), patches=[*table.patches, patch])
+        written = self.spark.read.schema(changes.select(*keys).schema).parquet(self._warehouse.path(patch))
+        patched_keys = table.patched_keys + written.distinct().count()
+        patched = replace(table, keys=list(keys), patches=[*table.patches, patch], patched_keys=patched_keys)
         if len(patched.patches) >= MAX_PATCHES:
             return self.write(name, patched.read(self._warehouse))
         return self._set(name, patched)

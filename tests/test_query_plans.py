@@ -3,11 +3,8 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
-from tests.builders import NOON
 from tests.support import every_query
-from workgauge.operators.deliveries import latest_delivery
 
 QUERIES = every_query()
 
@@ -87,16 +84,3 @@ def test_top_rows_are_chosen_before_the_shuffle(plan):
 
 def test_each_page_is_parsed_once(plan):
     assert plan("extract_series").count("from_json") == 1
-
-
-def test_a_row_stored_countless_times_is_split_over_tasks(spark, tmp_path, capsys):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
-    columns = {"market_id": F.least("id", F.lit(100)), "period": F.lit(NOON.date()), "retrieved_at_utc": F.lit(NOON)}
-    session.range(300_000, numPartitions=8).withColumns(columns).drop("id").write.parquet(str(tmp_path / "copies"))
-    current = latest_delivery(session.read.parquet(str(tmp_path / "copies")))
-    assert len(current.collect()) == 101
-    current.explain()
-    assert "skew=true" in capsys.readouterr().out

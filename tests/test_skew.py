@@ -45,15 +45,26 @@ def test_a_spread_join_keeps_a_hot_key_out_of_a_single_task(spark):
     assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) < 2000
 
 
-@pytest.mark.parametrize("most_broadcast", [10**6, 3])
-def test_the_latest_deliveries_of_a_large_table(spark, samples, monkeypatch, capsys, most_broadcast):
+@pytest.mark.parametrize(
+    ("most_broadcast", "busy_rows", "splits"), [(10**6, 100, False), (3, 10**6, False), (3, 100, True)]
+)
+def test_the_latest_deliveries_of_a_large_table(spark, samples, monkeypatch, capsys, most_broadcast, busy_rows, splits):
     monkeypatch.setattr(sizes, "SMALL_INPUT_BYTES", 0)
     monkeypatch.setattr(sizes, "MOST_BROADCAST_KEYS", most_broadcast)
-    monkeypatch.setattr(deliveries, "MAX_HOT_KEYS", 2)
+    monkeypatch.setattr(deliveries, "BUSY_ROWS", busy_rows)
+    monkeypatch.setattr(deliveries, "MAX_HOT_KEYS", 20)
     latest = deliveries.latest_rows(read_table(spark, str(samples / "sf0.01"), UNEMPLOYMENT.table))
     assert_same(latest, defined(samples / "sf0.01", "last_unemployment_delivery"))
     latest.explain()
-    assert ("LeftAnti" in capsys.readouterr().out) == (most_broadcast == 3)
+    assert ("Union" in capsys.readouterr().out) == splits
+
+
+def test_only_swollen_deliveries_lose_their_copies(spark, monkeypatch):
+    monkeypatch.setattr(sizes, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(deliveries, "BUSY_ROWS", 10)
+    rows = [staged(UNEMPLOYMENT, "2024-01-01", 1.0, 4.0, market=market) for market in [1] * 50 + [2] * 2]
+    thinned = deliveries.without_mass_copies(frame(spark, UNEMPLOYMENT.table, rows))
+    assert rows_of(thinned) == [tuple(row.values()) for row in rows[-3:]]
 
 
 def test_neighbours_are_found_within_and_across_hours(spark):

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from workgauge.functions.columns import is_true
 from workgauge.functions.exact import rounded_ratio
 
 # The labels of a quarter's change in tightness and of the sign of real wage growth.
@@ -25,6 +26,11 @@ def real_wage_growth(wage_growth: Column | str, inflation: Column | str, places:
     return rounded_ratio(real_growth_terms, wage_growth, inflation, places=places)
 
 
+def either_provisional() -> Column:
+    """The `is_provisional` column of a month with a wage and a price side. A missing side is not provisional."""
+    return is_true(F.col("wage_is_provisional") | F.col("cpi_is_provisional")).alias("is_provisional")
+
+
 def tightness(vacancies: Column | str, unemployed: Column | str) -> Column:
     """Vacancies per 100 unemployed, to two decimals; null if nobody is unemployed."""
     return rounded_ratio(tightness_terms, vacancies, unemployed, places=2)

@@ -6,18 +6,23 @@ Nothing here groups those rows by market alone. What `latest_delivery` returns h
 and date, so later windows over a market are bounded by the calendar.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from workgauge.datasets import MARKET, RETRIEVED
-from workgauge.operators.skew import MAX_HOT_KEYS
+from workgauge.datasets import INFLATION, MARKET, RETRIEVED, WAGE_GROWTH
+from workgauge.operators.frames import union_all
+from workgauge.operators.skew import MAX_HOT_KEYS, hot_keys
 from workgauge.sources import sizes
 from workgauge.sources.scratch import materialize_and_measure
 
 FIRST_RETRIEVED = "first_retrieved_at_utc"
 
+# A market or a delivery with more stored rows than this is kept out of any single task.
+BUSY_ROWS = 1_000_000
+
 
 def latest_times(deliveries: DataFrame) -> DataFrame:
     """Per market, the retrieval time of its latest delivery and its number of `stored_rows` in all."""
@@ -28,19 +33,27 @@ def rows_at(deliveries: DataFrame, times: DataFrame) -> DataFrame:
     """The rows of the deliveries that `times`, some or all of `latest_times`, names.
 
     For a large table the list is computed and counted first. While it is short it is broadcast, and the
-    table is not shuffled. Beyond that, only the busiest markets' part is broadcast, to drop their superseded
-    deliveries before the shuffle. Adaptive skew handling splits a delivery that was stored countless times.
+    table is not shuffled. Beyond that only the busy markets' part is broadcast, so that their rows, be they
+    many deliveries or many copies of one, stay out of the shuffle.
     """
-    delivery, candidates = [MARKET, RETRIEVED], deliveries
-    if not sizes.is_small(deliveries):
-        times, counted = materialize_and_measure(times, markets=F.count("*"))
-        if counted["markets"] <= sizes.MOST_BROADCAST_KEYS:
-            times = F.broadcast(times)
-        else:
-            busiest = times.orderBy(F.desc("stored_rows"), MARKET).limit(MAX_HOT_KEYS).select(*delivery)
-            superseded = (F.col(MARKET) == F.col("_busy")) & (F.col(RETRIEVED) < F.col("_latest"))
-            candidates = deliveries.join(F.broadcast(busiest.toDF("_busy", "_latest")), superseded, "left_anti")
-    return candidates.join(times, delivery, "left_semi").select(*deliveries.columns)
+
+    def keep(rows: DataFrame, named: DataFrame) -> DataFrame:
+        return rows.join(named, [MARKET, RETRIEVED], "left_semi").select(*deliveries.columns)
+
+    if sizes.is_small(deliveries):
+        return keep(deliveries, times)
+    is_busy = F.col("stored_rows") > BUSY_ROWS
+    times, counted = materialize_and_measure(
+        times, markets=F.count("*"), busy_since=F.min(F.when(is_busy, F.unix_micros(RETRIEVED)))
+    )
+    if counted["markets"] <= sizes.MOST_BROADCAST_KEYS:
+        return keep(deliveries, F.broadcast(times))
+    if counted["busy_since"] is None:
+        return keep(deliveries, times)
+    busy = F.broadcast(times.where(is_busy).orderBy(F.desc("stored_rows"), MARKET).limit(MAX_HOT_KEYS))
+    # Deliveries are appended, so this bound lets the second scan skip all but the newest files.
+    recent = deliveries.where(F.col(RETRIEVED) >= F.timestamp_micros(F.lit(counted["busy_since"])))
+    return keep(recent, busy).union(keep(deliveries.join(busy, MARKET, "left_anti"), times))
 
 
 def latest_rows(deliveries: DataFrame) -> DataFrame:
@@ -53,6 +66,16 @@ def latest_delivery(deliveries: DataFrame, date: str = "period") -> DataFrame:
     return latest_rows(deliveries).dropDuplicates([MARKET, date])
 
 
+def without_mass_copies(deliveries: DataFrame) -> DataFrame:
+    """The rows, with copies removed from only those deliveries that they have made too large for one task."""
+    if sizes.is_small(deliveries):
+        return deliveries
+    delivery = [MARKET, RETRIEVED]
+    swollen = hot_keys(deliveries, delivery, BUSY_ROWS)
+    thinned = deliveries.join(swollen, delivery, "left_semi").distinct()
+    return deliveries.join(swollen, delivery, "left_anti").union(thinned).select(*deliveries.columns)
+
+
 def retrieved_before(deliveries: DataFrame, instant: datetime) -> DataFrame:
     """The deliveries that were known just before `instant`."""
     return deliveries.where(F.col(RETRIEVED) < F.lit(instant))
@@ -76,3 +99,16 @@ def standing_rows(deliveries: DataFrame, date: str = "period") -> DataFrame:
         .agg(F.max_by(F.struct(*figures), RETRIEVED).alias("standing"), F.min(first_seen).alias(FIRST_RETRIEVED))
         .select(MARKET, date, "standing.*", FIRST_RETRIEVED)
     )
+
+
+def standing_wages_and_prices(wages: DataFrame, cpi: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
+    """Per market and month, the most recently retrieved wage growth and inflation, for batches or streams.
+
+    Each side has its own flag and retrieval time, behind `wage_` or `cpi_`; all are null if it is absent.
+    """
+    keys, sides, standing = [MARKET, "period", *also_by], [], []
+    for side, rows, rate in (("wage", wages, WAGE_GROWTH), ("cpi", cpi, INFLATION)):
+        flag, time = f"{side}_is_provisional", f"{side}_{RETRIEVED}"
+        sides.append(rows.select(*keys, rate, F.col("is_provisional").alias(flag), F.col(RETRIEVED).alias(time)))
+        standing += [F.max_by(rate, time).alias(rate), F.max_by(flag, time).alias(flag), F.max(time).alias(time)]
+    return union_all(sides).groupBy(*keys).agg(*standing)

@@ -4,7 +4,7 @@ Inputs are current staging tables, with one row per market and date. Only equal
 published rates are preferred to recomputed ones, and nothing is ever carried across a gap.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workgauge.datasets import (
@@ -22,7 +22,13 @@ from workgauge.datasets import (
 )
 from workgauge.functions.columns import is_true
 from workgauge.functions.exact import rounded_difference, rounded_mean
-from workgauge.functions.indicators import percent_change, real_wage_growth, tightness, tightness_direction
+from workgauge.functions.indicators import (
+    either_provisional,
+    percent_change,
+    real_wage_growth,
+    tightness,
+    tightness_direction,
+)
 from workgauge.functions.periods import (
     MONTH,
     QUARTER,
@@ -97,7 +103,7 @@ def fct_wages_prices(wages: DataFrame, cpi: DataFrame) -> DataFrame:
         rounded_difference(WAGE_GROWTH, INFLATION, 4).alias("nominal_minus_inflation_pp"),
         "wage_status",
         "cpi_status",
-        _either_provisional(),
+        either_provisional(),
         "wage_retrieved_at_utc",
         "cpi_retrieved_at_utc",
     )
@@ -155,7 +161,7 @@ def fct_labour_market_periodic(unemployment: DataFrame, wages: DataFrame, cpi: D
         PRICE_INDEX,
         INFLATION,
         REAL_GROWTH,
-        _either_provisional(),
+        either_provisional(),
     )
 
 
@@ -281,7 +287,3 @@ def dashboard_kpis(unemployment: DataFrame, vacancy_facts: DataFrame, wages_pric
 
 def _side(staging: DataFrame, side: str) -> DataFrame:
     return staging.withColumnsRenamed({name: f"{side}_{name}" for name in _SHARED_COLUMNS})
-
-
-def _either_provisional() -> Column:
-    return is_true(F.col("wage_is_provisional") | F.col("cpi_is_provisional")).alias("is_provisional")

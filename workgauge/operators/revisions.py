@@ -16,15 +16,14 @@ from workgauge.datasets import (
     WAGE_GROWTH,
     Dataset,
 )
-from workgauge.functions.columns import any_of, first_that_applies
+from workgauge.functions.columns import all_of, any_of, first_that_applies
 from workgauge.functions.exact import decimal_sum, exact_difference, exact_sum, rounded, rounded_quotient
-from workgauge.functions.indicators import real_wage_growth
+from workgauge.functions.indicators import either_provisional, real_wage_growth
 from workgauge.functions.periods import MONTH, calendar_year, utc_date, utc_hour
-from workgauge.operators.frames import newest, stack, union_all
+from workgauge.operators.deliveries import BUSY_ROWS, standing_wages_and_prices, without_mass_copies
+from workgauge.operators.frames import stack, union_all
 from workgauge.operators.skew import hot_keys, with_neighbours
 
-BUSY_MARKET_ROWS = 1_000_000
-
 
 def delivery_summary(deliveries: Mapping[Dataset, DataFrame]) -> DataFrame:
     """Every delivery's size and date range, and how its number of periods changed on the one before."""
@@ -56,8 +55,8 @@ def delivery_changes(deliveries: DataFrame, measures: Mapping[str, str], date: s
     `measures` maps the compared columns to the names they get behind `old_` and `new_`.
     """
     times = with_neighbours(deliveries.select(MARKET, RETRIEVED).distinct(), [MARKET])
-    figures = F.struct(*[F.col(column).alias(name) for column, name in measures.items()], "status").alias("figures")
-    linked = deliveries.select(MARKET, RETRIEVED, date, figures).join(times, [MARKET, RETRIEVED])
+    figures = deliveries.select(MARKET, RETRIEVED, date, *measures, "status").withColumnsRenamed(dict(measures))
+    linked = without_mass_copies(figures).join(times, [MARKET, RETRIEVED])
 
     # A row is the new side of one comparison and the old side of the next.
     names = [*measures.values(), "status"]
@@ -66,7 +65,7 @@ def delivery_changes(deliveries: DataFrame, measures: Mapping[str, str], date: s
         F.struct(own.alias("newer"), before.alias("older"), F.lit(True).alias("is_new")),
         F.struct(after.alias("newer"), own.alias("older"), F.lit(False).alias("is_new")),
     )
-    sides = linked.select(MARKET, date, "figures.*", F.inline(roles)).where(F.isnotnull("newer") & F.isnotnull("older"))
+    sides = linked.select(MARKET, date, *names, F.inline(roles)).where(F.isnotnull("newer") & F.isnotnull("older"))
     comparison = [MARKET, "newer", "older", date]
     # Figures found on both sides cancel out here, so the pairing below sees only what changed.
     one_sided = (
@@ -96,7 +95,7 @@ def delivery_changes(deliveries: DataFrame, measures: Mapping[str, str], date: s
     )
 
 
-def revision_history(deliveries: DataFrame, dataset: Dataset, busy_rows: int = BUSY_MARKET_ROWS) -> DataFrame:
+def revision_history(deliveries: DataFrame, dataset: Dataset, busy_rows: int = BUSY_ROWS) -> DataFrame:
     """The versions of every figure: its values, from when to when they held and in how many deliveries.
 
     Markets with more than `busy_rows` rows are compacted hour by hour and then stitched together.
@@ -154,44 +153,47 @@ def first_release_bias(wages: DataFrame, markets: DataFrame) -> DataFrame:
 def real_wage_as_of(wages: DataFrame, cpi: DataFrame, first: date, last: date) -> DataFrame:
     """The headline real wage growth that each market showed as each month from `first` to `last` began.
 
-    Only the last delivery before a month began can be shown in it. So each market has at most one
-    state per month, however often it is polled, and each state is evaluated once.
+    Only the last delivery before a month began can be shown in it. So however often a market is polled, it
+    is first reduced to one row per period and month of arrival, and each of its states is evaluated once.
     """
     first_month, last_month = MONTH.ordinal(F.lit(first)), MONTH.ordinal(F.lit(last))
-    shown_from = F.greatest(MONTH.ordinal(utc_date(F.coalesce("wage_time", "cpi_time"))) + 1, first_month)
-    arrivals = union_all(
-        rows.select(MARKET, F.col(RETRIEVED).alias(time)) for time, rows in (("wage_time", wages), ("cpi_time", cpi))
-    )
-    in_time = Window.partitionBy(MARKET).orderBy("shown_from")
-    states = (
-        arrivals.groupBy(MARKET, shown_from.alias("shown_from"))
-        .agg(F.max("wage_time").alias("wage_time"), F.max("cpi_time").alias("cpi_time"))
-        .select(
-            MARKET,
-            "shown_from",
-            F.least(F.lead("shown_from").over(in_time) - 1, last_month).alias("shown_to"),
-            F.max("wage_time").over(in_time).alias("wage_time"),
-            F.max("cpi_time").over(in_time).alias("cpi_time"),
-        )
-        .where(F.col("shown_from") <= F.col("shown_to"))
-    )
-    state = [MARKET, "shown_from", "shown_to"]
-
-    def published(rows: DataFrame, side: str, rate: str) -> DataFrame:
-        shown = states.select(MARKET, F.col(f"{side}_time").alias(RETRIEVED), "shown_from", "shown_to")
-        figures = rows.join(shown, [MARKET, RETRIEVED]).dropDuplicates([*state, "period"])
-        return figures.select(*state, "period", rate, F.col("is_provisional").alias(f"{side}_is_provisional"))
-
-    growth = published(wages.where(F.isnotnull(WAGE_GROWTH)), "wage", WAGE_GROWTH)
-    headlines = newest(growth.join(published(cpi, "cpi", INFLATION).hint("merge"), [*state, "period"]), state, "period")
-    return headlines.withColumn("month", F.explode(F.sequence("shown_from", "shown_to"))).select(
+    times = ["wage_retrieved_at_utc", "cpi_retrieved_at_utc"]
+    shown_from = F.greatest(MONTH.ordinal(utc_date(RETRIEVED)) + 1, first_month)
+    arrivals = standing_wages_and_prices(
+        wages.withColumn("shown_from", shown_from), cpi.withColumn("shown_from", shown_from), also_by=["shown_from"]
+    )
+
+    # Each period as last seen on either side, and per pair of deliveries the newest period that both have.
+    as_known = Window.partitionBy(MARKET, "period").orderBy("shown_from")
+    sides = {
+        WAGE_GROWTH: times[0], "wage_is_provisional": times[0], INFLATION: times[1], "cpi_is_provisional": times[1]
+    }
+    known = arrivals.repartition(MARKET).withColumns(
+        {name: F.max_by(name, time).over(as_known) for name, time in sides.items()}
+        | {time: F.max(time).over(as_known) for time in times}
+    )
+    with_growth = F.when(F.isnotnull(WAGE_GROWTH), F.col("period"))
+    pairs = known.groupBy(MARKET, "shown_from", *times).agg(
+        F.max(with_growth).alias("period"), *[F.max_by(name, with_growth).alias(name) for name in sides]
+    )
+
+    # The pair that is shown is that of the two latest deliveries, until the next one arrives.
+    so_far = Window.partitionBy(MARKET).orderBy("shown_from")
+    next_arrival = F.min("shown_from").over(so_far.rangeBetween(1, Window.unboundedFollowing))
+    shown = pairs.withColumns(
+        {
+            "is_latest": all_of(F.col(time) == F.max(time).over(so_far) for time in times),
+            "shown_to": F.least(next_arrival - 1, last_month),
+        }
+    ).where(F.col("is_latest") & F.isnotnull("period") & (F.col("shown_from") <= F.col("shown_to")))
+    return shown.withColumn("month", F.explode(F.sequence("shown_from", "shown_to"))).select(
         MARKET,
         MONTH.date_of(F.col("month")).alias("as_of_date"),
         "period",
         WAGE_GROWTH,
         INFLATION,
         real_wage_growth(WAGE_GROWTH, INFLATION).alias(REAL_GROWTH),
-        (F.col("wage_is_provisional") | F.col("cpi_is_provisional")).alias("is_provisional"),
+        either_provisional(),
     )
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from workgauge.datasets import FINAL, INFLATION, MARKET, OPEN_VACANCIES, REAL_GROWTH, RETRIEVED, WAGE_GROWTH, Dataset
-from workgauge.functions.indicators import real_wage_growth
-from workgauge.operators.frames import union_all
+from workgauge.functions.indicators import either_provisional, real_wage_growth
+from workgauge.operators.deliveries import standing_wages_and_prices
 from workgauge.plans.incremental import replace_histories
 from workgauge.sources.warehouse import REMOVED, Warehouse
 from workgauge.streaming import sinks
@@ -36,18 +36,13 @@ def track_real_wages(
     A stream-stream join would hold every revision of both sides. One aggregate over their union holds
     only the standing ones, and emits a month again whenever either side delivers it.
     """
-    keys, sides, standing = [MARKET, "period"], [], []
-    for side, rows, rate in (("wage", wages, WAGE_GROWTH), ("cpi", cpi, INFLATION)):
-        flag, time = f"{side}_is_provisional", f"{side}_{RETRIEVED}"
-        sides.append(rows.select(*keys, rate, F.col("is_provisional").alias(flag), F.col(RETRIEVED).alias(time)))
-        standing += [F.max_by(rate, time).alias(rate), F.max_by(flag, time).alias(flag), F.max(time).alias(time)]
-    months = union_all(sides).groupBy(*keys).agg(*standing)
-    updates = months.select(
+    keys = [MARKET, "period"]
+    updates = standing_wages_and_prices(wages, cpi).select(
         *keys,
         WAGE_GROWTH,
         INFLATION,
         real_wage_growth(WAGE_GROWTH, INFLATION).alias(REAL_GROWTH),
-        (F.col("wage_is_provisional") | F.col("cpi_is_provisional")).alias("is_provisional"),
+        either_provisional(),
         f"wage_{RETRIEVED}",
         f"cpi_{RETRIEVED}",
         (F.isnull(WAGE_GROWTH) | F.isnull(f"cpi_{RETRIEVED}")).alias(REMOVED),

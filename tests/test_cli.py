@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tests.builders import NOON, land, month, page, record, staged
+from tests.builders import NOON, csv_file, land, month, page, record, staged
 from tests.support import rows_of
 from workgauge.cli import main
 from workgauge.datasets import CPI, DATASETS, REAL_GROWTH, TIGHTNESS, UNEMPLOYMENT, VACANCIES, WAGES
@@ -44,12 +44,29 @@ def test_each_step_picks_up_what_the_one_before_published(run, warehouse, tmp_pa
     assert run("check-quality").count("True") == 24
     assert "dashboard_kpis\t1\t1" in run("build-marts")
     assert run("test-marts").count("True") == 63
-    assert run("sql", "--sql", tmp_path / "years.sql") == "calendar_year\tmonths_observed\n2026\t2\n"
+    assert "1\t2026\t2\t4.4\t2.4\t1.95\t2\tFalse" in run("summary", "real-wages")
+    assert run("sql", tmp_path / "years.sql") == "calendar_year\tmonths_observed\n2026\t2\n"
     assert "exported 1 rows of 2 columns" in run("export", "--sql", tmp_path / "years.sql")
     assert "headline_kpis\t1\t17\t1\t0" in run("export")
     assert rows_of(warehouse.read("extract_headline_kpis"), TIGHTNESS, REAL_GROWTH) == [(93.7, 2.0508)]
 
 
+def test_a_single_national_series_is_read_from_single_files(run, tmp_path):
+    envelope = {"table_id": VACANCIES.table_id, "retrieved_at_utc": NOON.isoformat()}
+    documents = {
+        tmp_path / "figures.json": {**envelope, "rows": [record(VACANCIES, "2026KW02", 374.8)]},
+        tmp_path / "periods.json": {
+            **envelope, "resource": "Periods", "rows": [{"Key": "2026KW02", "Status": "Voorlopig"}]
+        },
+    }
+    for path, document in documents.items():
+        path.write_text(json.dumps(document, indent=2))
+    assert "staged 1 rows" in run("transform", "vacancies", "--snapshots", *documents, "--market-id", 1)
+    (tmp_path / "staged.csv").write_text(csv_file(1, VACANCIES, [staged(VACANCIES, "2015-03-31", 130.0)])["csv_text"])
+    assert "2015-03-31 to 2015-03-31" in run("load", "vacancies", "--files", tmp_path / "staged.csv", "--market-id", 1)
+    assert "1\t2015\t1\t130.0\t130.0\t130.0\tFalse" in run("summary", "vacancies")
+
+
 def test_failed_checks_end_with_status_one(run, warehouse, tmp_path):
     land(tmp_path, CPI.table, [staged(CPI, "2020-01-01", 88.2, 1.8), staged(CPI, "2020-03-01", 88.4, 1.6)])
     assert "failed checks: cpi.missing_months" in run("check-quality", "--only", "cpi", "--tables", tmp_path, status=1)

@@ -5,16 +5,20 @@ from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests import awkward
 from tests.builders import NOON, frame, metadata, record, snapshot
-from tests.support import assert_same, rows_of
+from tests.support import assert_same, defined, rows_of
 from workgauge.datasets import CPI, UNEMPLOYMENT, VACANCIES, WAGES
 from workgauge.errors import InvalidInput
 from workgauge.operators import validation
+from workgauge.operators.frames import union_all
 from workgauge.operators.records import field_profile
 from workgauge.plans.transform import QUARANTINE, csv_table, quarantine_records, transform_snapshots
 from workgauge.sources.scratch import materialize
-from workgauge.sources.snapshots import read_snapshot_folder
+from workgauge.sources.snapshots import read_snapshot_files
+from workgauge.sources.tables import read_table
 
 MONTHS = {"2020MM01": "Definitief", "2026MM08": "Voorlopig"}
 METADATA = [
@@ -120,6 +124,18 @@ def test_accepted_snapshots_become_staging_rows_with_provenance(verdicts, datase
     assert rows == [(*row, dataset.table_id, NOON) for row in expected]
 
 
+def test_snapshots_that_span_several_rows_get_the_same_verdicts(spark, tmp_path):
+    awkward.write_tables(tmp_path, seed=3)
+    whole = read_table(spark, str(tmp_path), "raw_snapshots")
+    parts = [
+        whole.withColumns({"records": F.slice("records", before + 1, length), "records_before": F.lit(before)})
+        for before, length in ((0, 3), (3, 100))
+    ]
+    judged = materialize(validation.judge_snapshots(union_all(parts), validation.start_periods()))
+    assert_same(validation.rejections(judged), defined(tmp_path, "rejected_snapshots"))
+    assert_same(validation.accepted_rows(judged, WAGES), defined(tmp_path, "transform_wages"))
+
+
 def test_staging_csv_has_a_header_iso_dates_and_empty_nulls(spark, warehouse):
     snapshots = snapshots_of(spark, figures(1, WAGES, ACCEPTED[WAGES]), figures(2, WAGES, []))
     result = transform_snapshots(snapshots, WAGES, warehouse)
@@ -171,7 +187,7 @@ def test_a_folder_of_snapshots_pairs_figures_with_the_nearest_metadata(spark, wa
         save(f"prices {days}", "TypedDataSet", [record(CPI, *PRICES[0])], days)
     (folder / "cut off.json").write_text('{"table_id": "86141ENG", "rows": [')
 
-    result = transform_snapshots(read_snapshot_folder(spark, str(folder), CPI, market_id=5), CPI, warehouse)
+    result = transform_snapshots(read_snapshot_files(spark, [str(folder)], CPI, market_id=5), CPI, warehouse)
     statuses = [row[1:] for row in rows_of(result.rows, "retrieved_at_utc", "market_id", "status")]
     assert statuses == [(5, "provisional"), (5, "provisional"), (5, "final"), (5, "final")]
     assert rows_of(result.rejected, "rule") == [("no_table_id",)]

@@ -13,9 +13,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workgauge.datasets import CPI, DATASETS, UNEMPLOYMENT, VACANCIES, WAGES, Dataset
+from workgauge.datasets import CPI, DATASETS, MARKET, UNEMPLOYMENT, VACANCIES, WAGES, Dataset
 from workgauge.errors import ChecksFailed, InvalidInput, WorkgaugeError
-from workgauge.operators import data_tests, loading
+from workgauge.operators import data_tests, loading, marts, summaries
 from workgauge.operators.deliveries import latest_rows
 from workgauge.operators.pages import TOTALS
 from workgauge.plans import build, export, fetch, forecast, gate, incremental, load, rebuild, sql_report, transform
@@ -23,7 +23,7 @@ from workgauge.plans.catalog import MODELS, STAGING, Catalog
 from workgauge.session import build_session
 from workgauge.sources.pages import read_page_folder
 from workgauge.sources.scratch import materialize, materialize_all, removing_own_results
-from workgauge.sources.snapshots import read_snapshot_folder
+from workgauge.sources.snapshots import read_snapshot_files
 from workgauge.sources.staging_csv import read_csv_folder, read_transformed_lines
 from workgauge.sources.tables import read_table, stream_table
 from workgauge.sources.warehouse import Warehouse
@@ -42,13 +42,26 @@ _STREAMS = {
     "revision-alerts": (delivery_streams.alert_on_revised_finals, [VACANCIES.table]),
 }
 
+# Each annual summary and the table that it summarises.
+_SUMMARIES = {
+    "unemployment": (summaries.unemployment_by_year, UNEMPLOYMENT.table),
+    "vacancies": (summaries.vacancies_by_year, VACANCIES.table),
+    "wages": (summaries.wages_by_year, WAGES.table),
+    "cpi": (summaries.prices_by_year, CPI.table),
+    "real-wages": (marts.agg_wages_prices_annual, "fct_wages_prices"),
+    "labour-market": (summaries.labour_market_by_year, "fct_labour_market_periodic"),
+    "tightness": (summaries.tightness_by_year, "fct_vacancies"),
+}
+
 _OPTIONS = {
     "dataset": {"choices": _DATASETS},
+    "summary": {"choices": _SUMMARIES},
+    "query": {"metavar": "FILE", "help": "a read-only query"},
     "stream": {"choices": [*_STREAMS, *_DATASETS], "help": "a job, or a dataset whose staging table to keep current"},
     "--tables": {"metavar": "DIR", "help": "folder of input tables"},
     "--pages": {"metavar": "DIR", "help": "folder of landed JSON pages"},
-    "--snapshots": {"metavar": "DIR", "help": "folder of JSON snapshots"},
-    "--files": {"metavar": "DIR", "help": "folder of staging CSV files"},
+    "--snapshots": {"metavar": "PATH", "nargs": "+", "help": "JSON snapshots of figures and metadata, or folders"},
+    "--files": {"metavar": "PATH", "help": "a staging CSV file, or a folder of them"},
     "--market-id": {"type": int, "help": "the market of files that do not name one"},
     "--totals-only": {"action": "store_true", "help": "keep only the total series of unfiltered tables"},
     "--allow-empty": {"action": "store_true", "help": "also archive downloads without rows"},
@@ -147,9 +160,13 @@ def test_marts_command(options: Options, warehouse: Warehouse) -> None:
 
 def sql_command(options: Options, warehouse: Warehouse) -> None:
     """Print the result of a read-only SQL file."""
-    if not options.sql:
-        raise InvalidInput("give the query with --sql")
-    _print(sql_report.run_sql_file(warehouse.spark, options.sql, _staging(options, warehouse)))
+    _print(sql_report.run_sql_file(warehouse.spark, options.query, _staging(options, warehouse)))
+
+
+def summary_command(options: Options, warehouse: Warehouse) -> None:
+    """Print an annual summary per market."""
+    summarise, table = _SUMMARIES[options.summary]
+    _print(summarise(_staging(options, warehouse)[table]).orderBy(MARKET, "calendar_year"))
 
 
 def export_command(options: Options, warehouse: Warehouse) -> None:
@@ -213,7 +230,8 @@ _COMMANDS: Mapping[str, tuple[Callable[[Options, Warehouse], None], list[str]]]
     "check-quality": (check_quality_command, ["--only", "--sql"]),
     "build-marts": (build_marts_command, ["--test"]),
     "test-marts": (test_marts_command, []),
-    "sql": (sql_command, ["--sql"]),
+    "sql": (sql_command, ["query"]),
+    "summary": (summary_command, ["summary"]),
     "export": (export_command, ["--sql", "--name"]),
     "rebuild": (rebuild_command, ["--snapshots", "--market-id", "--run-id"]),
     "refresh": (refresh_command, []),
@@ -267,7 +285,7 @@ def _latest_with_repeats(options: Options, warehouse: Warehouse, datasets: Seque
 
 def _snapshots(options: Options, warehouse: Warehouse, dataset: Dataset | None = None) -> DataFrame:
     if options.snapshots:
-        return read_snapshot_folder(warehouse.spark, options.snapshots, dataset, options.market_id)
+        return read_snapshot_files(warehouse.spark, options.snapshots, dataset, options.market_id)
     return _table(options, warehouse, "raw_snapshots") if options.tables else fetch.archived_snapshots(warehouse)
 
 

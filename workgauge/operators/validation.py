@@ -30,7 +30,7 @@ from workgauge.functions.columns import any_of, first_that_applies, is_true, loo
 from workgauge.functions.json_values import parse_figures
 from workgauge.operators import metadata
 from workgauge.operators.frames import union_all
-from workgauge.operators.records import envelopes, explode_records
+from workgauge.operators.records import RECORDS_BEFORE, envelopes, explode_records
 from workgauge.sources.scratch import materialize
 
 StartPeriods = Mapping[Dataset, str]
@@ -56,6 +56,8 @@ def judge_snapshots(snapshots: DataFrame, starts: StartPeriods) -> DataFrame:
     """
     statuses = _period_statuses(snapshots, starts)
     records = _judge_singly(snapshots, starts, statuses).drop("record_text")
+    if RECORDS_BEFORE in snapshots.columns:
+        records = _deciding_records(records)
     # The envelope takes part as record 0, so its faults come first and every snapshot has a row.
     headed = union_all([records, _judge_envelopes(snapshots, starts, statuses)])
     judged = flag_duplicate_periods(headed.repartition("snapshot_id"))
@@ -69,7 +71,8 @@ def judge_snapshots(snapshots: DataFrame, starts: StartPeriods) -> DataFrame:
             "failed_at": F.min(failed_at).over(snapshot),
         }
     )
-    return verdicts.where(F.when(F.isnull("rule"), F.col("in_scope")).otherwise(F.col("record_number") == 0)).select(
+    is_envelope = F.col("record_number") == 0
+    return verdicts.where(F.when(F.isnull("rule"), F.col("in_scope")).otherwise(is_envelope)).select(
         "snapshot_id",
         MARKET,
         "dataset",
@@ -188,6 +191,15 @@ def _judge_singly(snapshots: DataFrame, starts: StartPeriods, statuses: DataFram
     return attach_status(records, statuses, _figure_snapshots(snapshots, datasets))
 
 
+def _deciding_records(records: DataFrame) -> DataFrame:
+    """The first two records per snapshot, date and violation, which settle a verdict whatever follows them.
+
+    A snapshot that spans several rows has no size limit, but these records are bounded by the calendar.
+    """
+    alike = Window.partitionBy("snapshot_id", "date", "violation").orderBy("record_number")
+    return records.withColumn("place", F.row_number().over(alike)).where(F.col("place") <= 2).drop("place")
+
+
 def _judge_envelopes(snapshots: DataFrame, starts: StartPeriods, statuses: DataFrame | None) -> DataFrame:
     figures = _figure_snapshots(snapshots, list(starts))
     judged, rules = envelopes(figures), metadata.provenance_rules()

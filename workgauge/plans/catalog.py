@@ -57,8 +57,9 @@ MODELS = {**BASE_MODELS, **DEPENDENT_MODELS}
 class Catalog(Mapping[str, DataFrame]):
     """Staging tables and models as lazy DataFrames. Only the tables that are asked for are planned."""
 
-    def __init__(self, staging: Callable[[Dataset], DataFrame]):
+    def __init__(self, staging: Callable[[Dataset], DataFrame], stored: Mapping[str, DataFrame] | None = None):
         self._staging = staging
+        self._stored = stored or {}
         self._planned: dict[str, DataFrame] = {}
 
     @classmethod
@@ -74,24 +75,23 @@ class Catalog(Mapping[str, DataFrame]):
     @classmethod
     def of_tables(cls, tables: Mapping[str, DataFrame]) -> "Catalog":
         """Stored tables, such as a warehouse release. Models that they lack are derived from them."""
-
-        def unpublished(dataset: Dataset) -> DataFrame:
-            raise NotFound(f"staging table {dataset.table} has not been published")
-
-        catalog = cls(unpublished)
-        catalog._planned = {name: tables[name] for name in catalog if name in tables}
-        return catalog
+        return cls(lambda dataset: tables[dataset.table], tables)
 
     def materialize(self, names: Iterable[str]) -> "Catalog":
         """Compute these tables now, so that everything asked for later shares them. Returns the catalog."""
         self._planned |= materialize_all({name: self[name] for name in names})
         return self
 
-    def __getitem__(self, name: str) -> DataFrame:
-        if name not in self:
+    def _plan(self, name: str) -> DataFrame:
+        if name in STAGING:
+            return self._staging(STAGING[name])
+        if name not in MODELS:
             raise NotFound(f"there is no staging table or model named {name}")
+        return self._stored[name] if name in self._stored else MODELS[name].of(self)
+
+    def __getitem__(self, name: str) -> DataFrame:
         if name not in self._planned:
-            self._planned[name] = self._staging(STAGING[name]) if name in STAGING else MODELS[name].of(self)
+            self._planned[name] = self._plan(name)
         return self._planned[name]
 
     def __contains__(self, name: object) -> bool:

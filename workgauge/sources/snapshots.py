@@ -61,17 +61,17 @@ def from_json_lines(documents: DataFrame, dataset: Dataset | None = None, market
     return _pair_with_metadata(materialize(snapshots))
 
 
-def read_snapshot_folder(
-    spark: SparkSession, folder: str, dataset: Dataset | None = None, market_id: int | None = None
+def read_snapshot_files(
+    spark: SparkSession, paths: list[str], dataset: Dataset | None = None, market_id: int | None = None
 ) -> DataFrame:
-    """The snapshots below a folder: one per `.json` file, and one per line of a `.jsonl` or `.txt` file."""
-    files.require(spark, folder)
-    whole, lines = (
-        spark.read.text(folder, wholetext=is_whole, recursiveFileLookup=True, pathGlobFilter=pattern).select(
-            "value", "_metadata.file_path"
-        )
-        for is_whole, pattern in ((True, "*.json"), (False, "*.{jsonl,txt}"))
-    )
+    """The snapshots in files or folders: one per `.json` file, and one per line of a `.jsonl` or `.txt` file."""
+    found = [files.require(spark, path) for path in paths]
+
+    def texts(pattern: str, wholetext: bool) -> DataFrame:
+        read = spark.read.text(found, wholetext=wholetext, recursiveFileLookup=True, pathGlobFilter=pattern)
+        return read.select("value", "_metadata.file_path")
+
+    whole, lines = texts("*.json", wholetext=True), texts("*.{jsonl,txt}", wholetext=False)
     return from_json_lines(whole.union(lines.where(F.trim("value") != "")), dataset, market_id)
 
 

@@ -17,7 +17,7 @@ from workgauge.operators.frames import union_all
 from workgauge.operators.records import field_profile
 from workgauge.plans.transform import QUARANTINE, csv_table, quarantine_records, transform_snapshots
 from workgauge.sources.scratch import materialize
-from workgauge.sources.snapshots import read_snapshot_files
+from workgauge.sources.snapshots import from_json_lines, read_snapshot_files
 from workgauge.sources.tables import read_table
 
 MONTHS = {"2020MM01": "Definitief", "2026MM08": "Voorlopig"}
@@ -191,3 +191,9 @@ def test_a_folder_of_snapshots_pairs_figures_with_the_nearest_metadata(spark, wa
     statuses = [row[1:] for row in rows_of(result.rows, "retrieved_at_utc", "market_id", "status")]
     assert statuses == [(5, "provisional"), (5, "provisional"), (5, "final"), (5, "final")]
     assert rows_of(result.rejected, "rule") == [("no_table_id",)]
+
+
+def test_records_of_every_json_type_keep_their_text(spark):
+    records = ['{"b":1,"a":[{}]}', "{}", '"{}"', "[1]", "17", "null"]
+    documents = frame(spark, "value string", [(f'{{"rows": [{", ".join(records)}]}}',)])
+    assert rows_of(from_json_lines(documents), "records") == [(records,)]

@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from workgauge.functions.columns import bind, lookup, once
+from workgauge.functions.periods import INSTANT_FORMAT
 
 ANY_FIELDS = "map<string, variant>"
 
@@ -86,6 +87,13 @@ def as_number(value: Column) -> Column:
     return F.when(json_type(value) == "number", value.try_cast("double"))
 
 
+def object_with_list(fields: Column, name: str, texts: Column | str) -> Column:
+    """The JSON text of a struct, with one more field that lists values which are JSON `texts` already."""
+    options = {"timeZone": "UTC", "timestampFormat": INSTANT_FORMAT, "ignoreNullFields": "false"}
+    opened = F.regexp_replace(F.to_json(fields, options), r"\}\z", "")
+    return F.concat(opened, F.lit(f',"{name}":['), F.array_join(texts, ","), F.lit("]}"))
+
+
 def _sole_object(text: str, shape: str) -> Column:
     """Parse the text inside an envelope whose closing field is only reached if nothing follows the object."""
     envelope = F.from_json(

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from workgauge.datasets import DATASETS, FIGURES_RESOURCE, MARKET, PERIOD_FIELD, RETRIEVED, Dataset
 from workgauge.functions.columns import all_of, any_of, first_that_applies, once
-from workgauge.functions.json_values import as_number, as_text, is_missing, parse_object, untyped_fields
+from workgauge.functions.json_values import (
+    as_number,
+    as_text,
+    is_missing,
+    object_with_list,
+    parse_object,
+    untyped_fields,
+)
 from workgauge.functions.periods import Grain
 from workgauge.operators.chains import SMALL_GROUP, walk
 from workgauge.operators.frames import newest
@@ -69,7 +76,8 @@ def parse_pages(pages: DataFrame, fields: Sequence[str] = (PERIOD_FIELD,)) -> Da
         "link_is_not_text": any_of(~is_missing(link) & as_text(link).isNull() for link in links),
     }
     return (
-        _with_page(pages)
+        spread_if_small(pages, "page_id")
+        .withColumn("page", parse_object("body", untyped_fields(["value", *LINK_FIELDS])))
         .withColumn("entries", once(F.col("page.value").try_cast(f"array<{untyped_fields(fields)}>")))
         .withColumn("link", F.coalesce(*[F.nullif(as_text(link), F.lit("")) for link in links]))
         .withColumn("fault", first_that_applies(faults))
@@ -79,8 +87,8 @@ def parse_pages(pages: DataFrame, fields: Sequence[str] = (PERIOD_FIELD,)) -> Da
 def flatten_pages(pages: DataFrame) -> DataFrame:
     """One row per entry of each sound page, and one row with the `fault` and `body` of each other page."""
     sound = F.isnull("fault")
-    both = F.arrays_zip(F.col("entries").alias("fields"), _entry_texts().alias("text"))
-    listed = parse_pages(pages).select(
+    both = F.arrays_zip(F.col("entries").alias("fields"), F.col("texts").alias("text"))
+    listed = _with_texts(parse_pages(pages)).select(
         *[name for name in pages.columns if name != "body"],
         "fault",
         F.when(~sound, F.col("body")).alias("body"),
@@ -101,22 +109,22 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
 
 def extract_series(pages: DataFrame, slices: Sequence[SeriesSlice]) -> DataFrame:
     """One row per figure entry that belongs to one of the slices, with that slice's fields as numbers."""
-    entry = F.col("entry")
-    entries = parse_pages(pages.where(_has_figures_of(slices)), _fields_of(slices)).select(
-        "page_id", MARKET, "table_id", F.posexplode("entries").alias("index", "entry")
-    )
     columns = dict.fromkeys(column for series in slices for column in series.fields)
 
-    def figures(series: SeriesSlice) -> Column:
+    def figures(series: SeriesSlice, entry: Column, index: Column) -> Column:
         numbers = {column: as_number(entry[field]) for column, field in series.fields.items()}
-        values = [numbers.get(column, F.lit(None).cast("double")).alias(column) for column in columns]
-        return F.when(series.holds(entry), F.struct(as_text(entry[PERIOD_FIELD]).alias("source_period"), *values))
+        return F.struct(
+            (index + 1).cast("long").alias("entry_number"),
+            as_text(entry[PERIOD_FIELD]).alias("source_period"),
+            *[numbers.get(column, F.lit(None).cast("double")).alias(column) for column in columns],
+        )
 
-    return (
-        entries.withColumn("figures", once(F.coalesce(*map(figures, slices))))
-        .where(F.isnotnull("figures"))
-        .select("page_id", (F.col("index") + 1).cast("long").alias("entry_number"), MARKET, "table_id", "figures.*")
-    )
+    def matched(entry: Column, index: Column) -> Column:
+        return F.coalesce(*[F.when(series.holds(entry), figures(series, entry, index)) for series in slices])
+
+    parsed = parse_pages(pages.where(_has_figures_of(slices)), _fields_of(slices))
+    found = parsed.select("page_id", MARKET, "table_id", F.inline(F.array_compact(F.transform("entries", matched))))
+    return found.select("page_id", "entry_number", MARKET, "table_id", "source_period", *columns)
 
 
 def narrow_pages(pages: DataFrame, slices: Sequence[SeriesSlice]) -> DataFrame:
@@ -124,13 +132,10 @@ def narrow_pages(pages: DataFrame, slices: Sequence[SeriesSlice]) -> DataFrame:
 
     Unsound pages, period metadata and other tables pass through unchanged.
     """
-    kept = F.filter(
-        F.col("page.value").try_cast("array<variant>"),
-        lambda _, index: any_of(series.holds(F.get("entries", index)) for series in slices),
-    )
-    narrowed = F.to_json(F.struct(kept.alias("value"), F.col("link").alias(LINK_FIELDS[0])))
+    kept = F.filter("texts", lambda _, index: any_of(series.holds(F.get("entries", index)) for series in slices))
+    narrowed = object_with_list(F.struct(F.col("link").alias(LINK_FIELDS[0])), "value", kept)
     body = F.when(_has_figures_of(slices) & F.isnull("fault"), narrowed).otherwise(F.col("body"))
-    return parse_pages(pages, _fields_of(slices)).withColumn("body", body).select(*pages.columns)
+    return _with_texts(parse_pages(pages, _fields_of(slices))).withColumn("body", body).select(*pages.columns)
 
 
 def follow_downloads(pages: DataFrame, small_download: int = SMALL_GROUP) -> DataFrame:
@@ -217,8 +222,8 @@ def assemble_snapshots(pages: DataFrame, reached: DataFrame, pages_per_part: int
     ).select("snapshot_id", "part", "first_page.*", RETRIEVED, "row_count", "records_before", F.inline("pages"))
 
     envelope = [name for name in placed.columns if name not in ("page_id", "position")]
-    texts = _with_page(pages).select("page_id", _entry_texts().alias("records"))
-    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("position", "records")))["records"])
+    texts = _with_texts(spread_if_small(pages, "page_id")).select("page_id", "texts")
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("position", "texts")))["texts"])
     # Bodies are many times larger than their files, so they must not be the side that is held in memory.
     joined = texts.join(placed.hint("shuffle_hash"), "page_id")
     return joined.groupBy(*envelope).agg(in_order.alias("records")).drop("part")
@@ -233,10 +238,10 @@ def _fields_of(slices: Sequence[SeriesSlice]) -> list[str]:
     return [PERIOD_FIELD, *[name for series in slices for name in (*series.codes, *series.fields.values())]]
 
 
-def _with_page(pages: DataFrame) -> DataFrame:
-    page = parse_object("body", untyped_fields(["value", *LINK_FIELDS]))
-    return spread_if_small(pages, "page_id").withColumn("page", page)
+def _with_texts(pages: DataFrame) -> DataFrame:
+    """Add the entries of each sound page as JSON `texts`, with their fields in the order they were sent.
 
-
-def _entry_texts() -> Column:
-    return F.transform(F.col("page.value").try_cast("array<variant>"), lambda entry: F.to_json(entry))
+    Parsing the body again for this is five times faster than printing the entries that were parsed.
+    """
+    listed = pages.withColumn("texts", parse_object("body", "struct<value: array<string>>"))
+    return listed.withColumn("texts", F.col("texts.value"))

@@ -1,6 +1,6 @@
 """The records inside raw snapshots, and what can be told about them without judging them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workgauge.datasets import DATASETS, FIGURES_RESOURCE, PERIOD_FIELD
@@ -40,19 +40,19 @@ def envelopes(snapshots: DataFrame) -> DataFrame:
 
 def field_profile(snapshots: DataFrame) -> DataFrame:
     """How often each top-level field occurs with each JSON type, which reveals drift in the source's schema."""
-    kind = ["dataset", "resource_name", "field_name", "json_type"]
-    names, entries = F.map_keys("record"), F.map_entries("record")
-    # Of a name that one record repeats, the last value counts.
-    unrepeated = F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(
-        F.filter(entries, lambda entry, at: F.array_position(F.reverse(names), entry["key"]) == F.size(names) - at)
-    )
-    fields = (
+    types = F.transform(F.map_values("record"), lambda value: F.coalesce(json_type(value), F.lit("null")))
+    # Nearly all records of a snapshot share one layout, so layouts are counted before they are taken apart.
+    layouts = (
         explode_records(snapshots)
         .withColumn("record", parse_object("record_text", ANY_FIELDS))
-        .select("snapshot_id", "dataset", "resource_name", F.inline(unrepeated).alias("field_name", "value"))
-        .withColumn("json_type", F.coalesce(json_type(F.col("value")), F.lit("null")))
+        .groupBy("snapshot_id", "dataset", "resource_name", F.map_keys("record").alias("names"), types.alias("types"))
+        .count()
     )
-    return _count_occurrences(fields, kind)
+    fields = layouts.select("*", F.posexplode("names").alias("index", "field_name"))
+    # Of a name that one record repeats, the last value counts.
+    is_last = F.array_position(F.reverse("names"), F.col("field_name")) == F.size("names") - F.col("index")
+    typed = fields.where(is_last).withColumn("json_type", F.get("types", "index"))
+    return _count_occurrences(typed, ["dataset", "resource_name", "field_name", "json_type"], F.sum("count"))
 
 
 def period_keys(snapshots: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def period_keys(snapshots: DataFrame) -> DataFrame:
         .withColumn("source_period", as_text(F.col("record")[PERIOD_FIELD]))
     )
     # Keys repeat heavily, so they are counted first and each distinct one is decoded once.
-    counted = _count_occurrences(keyed, ["dataset", "source_period"]).where(F.isnotnull("source_period"))
+    counted = _count_occurrences(keyed, ["dataset", "source_period"], F.count("*")).where(F.isnotnull("source_period"))
     key = F.col("source_period")
     dates = {grain.name: grain.decode(key) for grain in (MONTH, QUARTER)}
     grain = first_that_applies({**{name: date.isNotNull() for name, date in dates.items()}, "invalid": F.lit(True)})
@@ -83,8 +83,8 @@ def period_keys(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _count_occurrences(records: DataFrame, keys: list[str]) -> DataFrame:
-    per_snapshot = records.groupBy(*keys, "snapshot_id").count()
+def _count_occurrences(records: DataFrame, keys: list[str], count: Column) -> DataFrame:
+    per_snapshot = records.groupBy(*keys, "snapshot_id").agg(count.alias("count"))
     return per_snapshot.groupBy(*keys).agg(
         F.sum("count").alias("record_count"),
         F.count("*").alias("snapshot_count"),

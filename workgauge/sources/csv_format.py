@@ -6,7 +6,7 @@ UTF-8 with a header, doubled quotes, ISO dates, UTC instants, nothing trimmed an
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+from workgauge.functions.periods import INSTANT_FORMAT
 
 _DIALECT = {
     "header": "true",

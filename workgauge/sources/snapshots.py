@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from workgauge.datasets import DATASETS, FIGURES_RESOURCE, MARKET, METADATA_RESOURCE, RETRIEVED, Dataset
 from workgauge.functions.columns import lookup
 from workgauge.functions.csv_values import typed_field
-from workgauge.functions.json_values import as_text, parse_object
+from workgauge.functions.json_values import as_text, object_with_list, parse_object
 from workgauge.functions.periods import utc_hour
 from workgauge.sources import files
-from workgauge.sources.csv_format import INSTANT_FORMAT
 from workgauge.sources.scratch import materialize
 
 # A snapshot needs only `table_id`, `retrieved_at_utc` and `rows`.
@@ -32,10 +31,7 @@ def to_json_lines(snapshots: DataFrame) -> DataFrame:
         "row_count",
         "records_before",
     )
-    # The records are JSON already, so they are spliced in as they are instead of being parsed again.
-    opened = F.regexp_replace(F.to_json(envelope, {"timeZone": "UTC", "timestampFormat": INSTANT_FORMAT}), r"\}\z", "")
-    line = F.concat(opened, F.lit(',"rows":['), F.array_join("records", ","), F.lit("]}"))
-    return snapshots.select(line.alias("value"))
+    return snapshots.select(object_with_list(envelope, "rows", "records").alias("value"))
 
 
 def from_json_lines(documents: DataFrame, dataset: Dataset | None = None, market_id: int | None = None) -> DataFrame:
@@ -46,7 +42,14 @@ def from_json_lines(documents: DataFrame, dataset: Dataset | None = None, market
     """
     document, table_id = F.col("document"), as_text(F.col("document.table_id"))
     known = lookup({each.table_id: each.name for each in DATASETS}, table_id)
-    snapshots = documents.withColumn("document", parse_object("value", ENVELOPE)).select(
+    parsed = documents.withColumn("document", parse_object("value", ENVELOPE))
+    # Spark reads objects as text much faster than it prints them, but would drop the quotes of a string.
+    records = F.zip_with(
+        document["rows"].try_cast("array<variant>"),
+        "texts.rows",
+        lambda row, text: F.when(row.try_cast("struct<>").isNotNull(), text).otherwise(F.to_json(row)),
+    )
+    snapshots = parsed.withColumn("texts", parse_object("value", "struct<rows: array<string>>")).select(
         F.coalesce(document["snapshot_id"], F.xxhash64(*documents.columns)).alias("snapshot_id"),
         F.coalesce(document[MARKET], F.lit(market_id).cast("long")).alias(MARKET),
         F.coalesce(document["dataset"], known, F.lit(dataset.name if dataset else "unknown")).alias("dataset"),
@@ -56,7 +59,7 @@ def from_json_lines(documents: DataFrame, dataset: Dataset | None = None, market
         "document.periods_snapshot_id",
         "document.row_count",
         F.zeroifnull(document["records_before"]).alias("records_before"),
-        F.transform(document["rows"].try_cast("array<variant>"), lambda row: F.to_json(row)).alias("records"),
+        records.alias("records"),
     )
     return _pair_with_metadata(materialize(snapshots))
 

@@ -64,7 +64,7 @@ def test_series_are_joined_on_the_partitioning_they_already_have(plan):
 
 def test_the_monthly_chart_data_shuffles_its_four_sources_together_once(plan):
     keys = shuffle_keys(plan("dashboard_monthly_trends"))
-    assert (keys.count("market_id, period"), keys.count("market_id, quarter_end")) == (3, 1)
+    assert (keys.count("market_id, period"), keys.count("market_id, quarter_end")) == (1, 0)
 
 
 def test_only_needed_columns_are_read(plan):

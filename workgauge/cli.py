@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 from workgauge.datasets import CPI, DATASETS, MARKET, UNEMPLOYMENT, VACANCIES, WAGES, Dataset
 from workgauge.errors import ChecksFailed, InvalidInput, WorkgaugeError
 from workgauge.operators import data_tests, loading, marts, summaries
-from workgauge.operators.deliveries import latest_rows
 from workgauge.operators.pages import TOTALS
 from workgauge.plans import build, export, fetch, forecast, gate, incremental, load, rebuild, sql_report, transform
 from workgauge.plans.catalog import MODELS, STAGING, Catalog
 from workgauge.session import build_session
 from workgauge.sources.pages import read_page_folder
-from workgauge.sources.scratch import materialize, materialize_all, removing_own_results
+from workgauge.sources.scratch import materialize, removing_own_results
 from workgauge.sources.snapshots import read_snapshot_files
 from workgauge.sources.staging_csv import read_csv_folder, read_transformed_lines
 from workgauge.sources.tables import read_table, stream_table
@@ -115,7 +114,7 @@ def load_command(options: Options, warehouse: Warehouse) -> None:
         lines = loading.data_lines(_table(options, warehouse, "staging_files"))
     else:
         lines = read_transformed_lines(spark, warehouse.current().folders(transform.csv_table(dataset)), dataset)
-    initial = _staging(options, warehouse)[dataset.table] if options.tables else None
+    initial = _catalog(options, warehouse)[dataset.table] if options.tables else None
     result = load.load_lines(lines, dataset, warehouse, initial)
     _print(result.rejected.groupBy("reason").agg(F.count("*").alias("rejected_files")).orderBy("reason"))
     markets, rows, first, last = result.markets.agg(
@@ -128,31 +127,27 @@ def load_command(options: Options, warehouse: Warehouse) -> None:
 
 def check_quality_command(options: Options, warehouse: Warehouse) -> None:
     """Run the quality suites, or the checks in a SQL file, and fail if any check does."""
-    tables = _staging(options, warehouse)
+    tables = _catalog(options, warehouse)
     if options.sql:
         totals = gate.check_own_report(sql_report.run_sql_file(warehouse.spark, options.sql, tables), warehouse)
     else:
         datasets = [_DATASETS[name] for name in options.only or _DATASETS]
-        if options.tables:
-            tables = materialize_all(_latest_with_repeats(options, warehouse, datasets))
-        totals = gate.check_quality({dataset: tables[dataset.table] for dataset in datasets}, warehouse)
+        totals = gate.check_quality({dataset: tables.as_delivered(dataset.table) for dataset in datasets}, warehouse)
     _print(totals.orderBy("check_name"))
     gate.require_passed(totals)
 
 
 def build_marts_command(options: Options, warehouse: Warehouse) -> None:
     """Build and publish the eight models."""
-    staging = _staging(options, warehouse)
-    summary = build.build_marts(staging.materialize(STAGING) if options.tables else staging, warehouse, options.test)
+    summary = build.build_marts(_catalog(options, warehouse).materialize(STAGING), warehouse, options.test)
     sizes = summary.groupBy("model").agg(F.count("*").alias("markets"), F.sum("row_count").alias("rows"))
     _print(sizes.orderBy("model"))
 
 
 def test_marts_command(options: Options, warehouse: Warehouse) -> None:
     """Run the declared data tests on the published models, and fail if any test does."""
-    release = warehouse.current()
-    staging = _latest_with_repeats(options, warehouse, DATASETS) if options.tables else release
-    tables = {name: staging[name] for name in STAGING} | {name: release[name] for name in MODELS}
+    staging, release = _catalog(options, warehouse), warehouse.current()
+    tables = {name: staging.as_delivered(name) for name in STAGING} | {name: release[name] for name in MODELS}
     report = materialize(data_tests.report(tables))
     _print(report.orderBy("table_name", "test_name"))
     build.require_tests_passed(report)
@@ -160,26 +155,24 @@ def test_marts_command(options: Options, warehouse: Warehouse) -> None:
 
 def sql_command(options: Options, warehouse: Warehouse) -> None:
     """Print the result of a read-only SQL file."""
-    _print(sql_report.run_sql_file(warehouse.spark, options.query, _staging(options, warehouse)))
+    _print(sql_report.run_sql_file(warehouse.spark, options.query, _catalog(options, warehouse)))
 
 
 def summary_command(options: Options, warehouse: Warehouse) -> None:
     """Print an annual summary per market."""
     summarise, table = _SUMMARIES[options.summary]
-    _print(summarise(_staging(options, warehouse)[table]).orderBy(MARKET, "calendar_year"))
+    _print(summarise(_catalog(options, warehouse)[table]).orderBy(MARKET, "calendar_year"))
 
 
 def export_command(options: Options, warehouse: Warehouse) -> None:
     """Export the four report datasets, or the result of a SQL file, as CSV."""
-    tables = _staging(options, warehouse)
+    tables = _catalog(options, warehouse)
     if options.sql:
         rows = sql_report.run_sql_file(warehouse.spark, options.sql, tables)
         result = export.export_result(rows, options.name, warehouse)
         print(f"exported {result.row_count} rows of {result.column_count} columns: {result.folder}")
         return
-    if options.tables:
-        tables.materialize(STAGING).materialize(export.EXTRACTS.values())
-    _print(export.export_extracts(tables, warehouse))
+    _print(export.export_extracts(tables.materialize(export.EXTRACTS.values()), warehouse))
     for name in export.EXTRACTS:
         print(f"{name}:", *warehouse.current().folders(export.extract_table(name)))
 
@@ -204,7 +197,7 @@ def merge_command(options: Options, warehouse: Warehouse) -> None:
 
 def forecast_command(options: Options, warehouse: Warehouse) -> None:
     """Forecast unemployment and tightening, and print how both did on the figures published since."""
-    tables = _staging(options, warehouse)
+    tables = _catalog(options, warehouse)
     _print(forecast.forecast_unemployment(tables[UNEMPLOYMENT.table], options.first, warehouse)[1].orderBy("period"))
     _print(forecast.predict_tightening(tables["fct_vacancies"], options.first, warehouse)[1])
 
@@ -273,14 +266,10 @@ def _table(options: Options, warehouse: Warehouse, name: str) -> DataFrame:
     return read_table(warehouse.spark, _tables_folder(options), name)
 
 
-def _staging(options: Options, warehouse: Warehouse) -> Catalog:
+def _catalog(options: Options, warehouse: Warehouse) -> Catalog:
     if options.tables:
         return Catalog.of_deliveries(warehouse.spark, options.tables)
-    return Catalog.of_tables(warehouse.current())
-
-
-def _latest_with_repeats(options: Options, warehouse: Warehouse, datasets: Sequence[Dataset]) -> dict[str, DataFrame]:
-    return {dataset.table: latest_rows(_table(options, warehouse, dataset.table)) for dataset in datasets}
+    return Catalog(warehouse.current())
 
 
 def _snapshots(options: Options, warehouse: Warehouse, dataset: Dataset | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """The analytical and dashboard models.
 
 Inputs are current staging tables, with one row per market and date. Only equal dates are compared,
-published rates are preferred to recomputed ones, and nothing is ever carried across a gap.
+published rates are preferred to recomputed ones, and no figure is ever filled in across a gap.
 """
 
 from pyspark.sql import DataFrame, Window

@@ -1,15 +1,17 @@
 """The staging tables and the eight models by name, and what each model is built from."""
 
+from collections import ChainMap
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from workgauge.datasets import CPI, DATASETS, UNEMPLOYMENT, VACANCIES, WAGES, Dataset
+from workgauge.datasets import CPI, DATASETS, MARKET, UNEMPLOYMENT, VACANCIES, WAGES
 from workgauge.errors import NotFound
 from workgauge.operators import marts
-from workgauge.operators.deliveries import latest_delivery, retrieved_before
+from workgauge.operators.deliveries import latest_rows, retrieved_before
 from workgauge.sources.scratch import materialize_all
 from workgauge.sources.tables import read_table
 
@@ -18,11 +20,15 @@ STAGING = {dataset.table: dataset for dataset in DATASETS}
 
 @dataclass(frozen=True)
 class Model:
-    """A derived table: its operator, the tables passed to it and a SQL expression that dates its rows."""
+    """A derived table: its operator, the tables passed to it and a SQL expression that dates its rows.
+
+    An operator that `ignores_copies` is spared the shuffle that would remove them from its inputs.
+    """
 
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     date: str
+    ignores_copies: bool = False
 
     def of(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """The model over the given tables."""
@@ -31,13 +37,13 @@ class Model:
 
 # Models that need only staging.
 BASE_MODELS = {
-    "dim_month": Model(marts.dim_month, tuple(STAGING), "month_start"),
+    "dim_month": Model(marts.dim_month, tuple(STAGING), "month_start", ignores_copies=True),
     "fct_wages_prices": Model(marts.fct_wages_prices, (WAGES.table, CPI.table), "period"),
     "fct_vacancies": Model(marts.fct_vacancies, (VACANCIES.table, UNEMPLOYMENT.table), "quarter_end"),
     "fct_labour_market_periodic": Model(
         marts.fct_labour_market_periodic, (UNEMPLOYMENT.table, WAGES.table, CPI.table), "period"
     ),
-    "dashboard_monthly_trends": Model(marts.dashboard_monthly_trends, tuple(STAGING), "period"),
+    "dashboard_monthly_trends": Model(marts.dashboard_monthly_trends, tuple(STAGING), "period", ignores_copies=True),
 }
 
 # Models that also need those above.
@@ -55,44 +61,48 @@ MODELS = {**BASE_MODELS, **DEPENDENT_MODELS}
 
 
 class Catalog(Mapping[str, DataFrame]):
-    """Staging tables and models as lazy DataFrames. Only the tables that are asked for are planned."""
+    """Staging tables and models as DataFrames. What is not stored is derived when it is first asked for."""
 
-    def __init__(self, staging: Callable[[Dataset], DataFrame], stored: Mapping[str, DataFrame] | None = None):
-        self._staging = staging
-        self._stored = stored or {}
-        self._planned: dict[str, DataFrame] = {}
+    def __init__(self, stored: Mapping[str, DataFrame], delivered: Callable[[str], DataFrame] | None = None):
+        self._stored = ChainMap({}, stored)
+        self._delivered = delivered and cache(delivered)
+        self._derived: dict[str, DataFrame] = {}
 
     @classmethod
     def of_deliveries(cls, spark: SparkSession, folder: str, before: datetime | None = None) -> "Catalog":
         """Staging is each market's latest delivery in `folder`, optionally as it stood before an instant."""
 
-        def staging(dataset: Dataset) -> DataFrame:
-            deliveries = read_table(spark, folder, dataset.table)
-            return latest_delivery(retrieved_before(deliveries, before) if before else deliveries, dataset.date)
+        def delivered(name: str) -> DataFrame:
+            deliveries = read_table(spark, folder, name)
+            return latest_rows(retrieved_before(deliveries, before) if before else deliveries)
 
-        return cls(staging)
+        return cls({}, delivered)
 
-    @classmethod
-    def of_tables(cls, tables: Mapping[str, DataFrame]) -> "Catalog":
-        """Stored tables, such as a warehouse release. Models that they lack are derived from them."""
-        return cls(lambda dataset: tables[dataset.table], tables)
+    def as_delivered(self, name: str) -> DataFrame:
+        """A staging table with its repeated rows, as the checks have to see it."""
+        return self._delivered(name) if self._delivered else self[name]
 
     def materialize(self, names: Iterable[str]) -> "Catalog":
         """Compute these tables now, so that everything asked for later shares them. Returns the catalog."""
-        self._planned |= materialize_all({name: self[name] for name in names})
+        self._stored.update(materialize_all({name: self[name] for name in names if name not in self._stored}))
         return self
 
-    def _plan(self, name: str) -> DataFrame:
-        if name in STAGING:
-            return self._staging(STAGING[name])
+    def _derive(self, name: str) -> DataFrame:
+        if name in STAGING and self._delivered:
+            return self._delivered(name).dropDuplicates([MARKET, STAGING[name].date])
         if name not in MODELS:
-            raise NotFound(f"there is no staging table or model named {name}")
-        return self._stored[name] if name in self._stored else MODELS[name].of(self)
+            raise NotFound(f"table {name} has not been published")
+        model = MODELS[name]
+        if model.ignores_copies and not all(table in self._stored for table in model.inputs):
+            return model.build(*map(self.as_delivered, model.inputs))
+        return model.of(self)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._planned:
-            self._planned[name] = self._plan(name)
-        return self._planned[name]
+        if name in self._stored:
+            return self._stored[name]
+        if name not in self._derived:
+            self._derived[name] = self._derive(name)
+        return self._derived[name]
 
     def __contains__(self, name: object) -> bool:
         return name in STAGING or name in MODELS

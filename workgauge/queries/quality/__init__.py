@@ -54,10 +54,10 @@ def quality_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the models and report the failures of each of the 63 declared data tests."""
-    latest = _latest_with_repeats(spark, data_dir)
-    delivered = materialize_all({dataset.table: rows for dataset, rows in latest.items()})
-    tables = Catalog(lambda dataset: delivered[dataset.table].dropDuplicates([MARKET, dataset.date]))
-    return data_tests.report({**tables.materialize(BASE_MODELS).materialize(DEPENDENT_MODELS), **delivered})
+    tables = Catalog.of_deliveries(spark, data_dir)
+    delivered = materialize_all({name: tables.as_delivered(name) for name in STAGING})
+    models = Catalog({}, delivered.get).materialize(BASE_MODELS).materialize(DEPENDENT_MODELS)
+    return data_tests.report({**models, **delivered})
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:

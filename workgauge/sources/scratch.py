@@ -67,6 +67,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """`materialize` several independent tables at the same time."""
+    if not tables:
+        return {}
     spark = next(iter(tables.values())).sparkSession
     return run_together(spark, {name: partial(materialize, rows) for name, rows in tables.items()})
 

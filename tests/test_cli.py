@@ -1,6 +1,7 @@
 """The commands, chained from landed pages to report extracts."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -26,7 +27,7 @@ def run(spark, warehouse, capsys):
     return command
 
 
-def test_each_step_picks_up_what_the_one_before_published(run, warehouse, tmp_path):
+def test_each_step_picks_up_what_the_one_before_published(run, warehouse, tmp_path, capsys):
     pages = []
     for dataset, rows in FIGURES.items():
         statuses = [{"Key": key, "Status": "Definitief"} for key, *_ in rows]
@@ -38,9 +39,12 @@ def test_each_step_picks_up_what_the_one_before_published(run, warehouse, tmp_pa
     (tmp_path / "years.sql").write_text("SELECT calendar_year, months_observed FROM analytics.agg_wages_prices_annual;")
 
     assert "written\t8" in run("fetch", "--pages", tmp_path / "pages")
-    for dataset in DATASETS:
-        assert f"staged {len(FIGURES[dataset])} rows" in run("transform", dataset.name)
-        assert f"loaded {len(FIGURES[dataset])} rows of 1 markets" in run("load", dataset.name)
+    for step, message in (("transform", "staged {} rows"), ("load", "loaded {} rows of 1 markets")):
+        commands = [[step, dataset.name, "--warehouse", warehouse.root] for dataset in DATASETS]
+        with ThreadPoolExecutor() as side_by_side:
+            assert list(side_by_side.map(main, commands)) == [0] * 4
+        printed = capsys.readouterr().out
+        assert (printed.count(message.format(2)), printed.count(message.format(1))) == (3, 1)
     assert run("check-quality").count("True") == 24
     assert "dashboard_kpis\t1\t1" in run("build-marts")
     assert run("test-marts").count("True") == 63

@@ -83,7 +83,7 @@ def verdicts(spark):
     ]
     accepted = [figures(50 + number, *case) for number, case in enumerate(ACCEPTED.items())]
     return materialize(
-        validation.judge_snapshots(snapshots_of(spark, *rejected, *accepted), validation.start_periods())
+        validation.validate_snapshots(snapshots_of(spark, *rejected, *accepted), validation.start_periods())
     )
 
 
@@ -131,9 +131,9 @@ def test_snapshots_that_span_several_rows_get_the_same_verdicts(spark, tmp_path)
         whole.withColumns({"records": F.slice("records", before + 1, length), "records_before": F.lit(before)})
         for before, length in ((0, 3), (3, 100))
     ]
-    judged = materialize(validation.judge_snapshots(union_all(parts), validation.start_periods()))
-    assert_same(validation.rejections(judged), defined(tmp_path, "rejected_snapshots"))
-    assert_same(validation.accepted_rows(judged, WAGES), defined(tmp_path, "transform_wages"))
+    checked = materialize(validation.validate_snapshots(union_all(parts), validation.start_periods()))
+    assert_same(validation.rejections(checked), defined(tmp_path, "rejected_snapshots"))
+    assert_same(validation.accepted_rows(checked, WAGES), defined(tmp_path, "transform_wages"))
 
 
 def test_staging_csv_has_a_header_iso_dates_and_empty_nulls(spark, warehouse):

@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workgauge.datasets import CPI, DATASETS, MARKET, UNEMPLOYMENT, VACANCIES, WAGES, Dataset
@@ -19,7 +19,7 @@ from workgauge.operators import data_tests, loading, marts, summaries
 from workgauge.operators.pages import TOTALS
 from workgauge.plans import build, export, fetch, forecast, gate, incremental, load, rebuild, sql_report, transform
 from workgauge.plans.catalog import MODELS, STAGING, Catalog
-from workgauge.session import build_session
+from workgauge.session import build_session, running_session
 from workgauge.sources.pages import read_page_folder
 from workgauge.sources.scratch import materialize, removing_own_results
 from workgauge.sources.snapshots import read_snapshot_files
@@ -245,7 +245,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for option in [*options, "--tables"]:
             command.add_argument(option, **_OPTIONS[option])
     options = parser.parse_args(arguments)
-    embedded = SparkSession.getActiveSession() is not None
+    embedded = running_session() is not None
     spark = build_session()
     try:
         with nullcontext() if embedded else removing_own_results(spark):

@@ -101,7 +101,7 @@ def broken_continuity(tables: Tables) -> DataFrame:
 def failures(tables: Tables) -> tuple[list[tuple[str, str]], DataFrame]:
     """All tests as (table, test) pairs, and a row of `table_name`, `test_name` and market per failure.
 
-    The tests that judge single rows share one scan of their table, and so do those of its keys.
+    The tests that look at single rows share one scan of their table, and so do those of its keys.
     """
     declared, found = [], []
 

@@ -1,6 +1,6 @@
 """The quality suites of the staging tables, and the gate that turns reports into one verdict per market.
 
-A suite judges one delivery per market, with its repeated rows.
+A suite checks one delivery per market, with its repeated rows.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +25,7 @@ _BOUNDARIES = {MONTH: "invalid_month_starts", QUARTER: "invalid_quarter_ends"}
 
 
 def row_checks(dataset: Dataset, base_year: int = WAGE_BASE_YEAR) -> dict[str, Column]:
-    """The checks of a dataset that judge one row at a time, each as the condition for failing it."""
+    """The checks of a dataset that look at one row at a time, each as the condition for failing it."""
     checks = {
         "invalid_values": any_of(~measure.range.holds(measure.column) for measure in dataset.measures),
         "unexpected_source_ids": F.col("source_table_id") != dataset.table_id,

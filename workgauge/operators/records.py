@@ -1,4 +1,4 @@
-"""The records inside raw snapshots, and what can be told about them without judging them."""
+"""The records inside raw snapshots, and what can be told about them without validating them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -7,7 +7,7 @@ Every record gets the first rule that it breaks, in this order:
     missing_metadata, unknown_status                              records from the start period on
 
 A snapshot is accepted or rejected whole, because a partial history would replace a complete one.
-Any number of datasets is judged in one scan.
+Any number of datasets is checked in one scan.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -43,29 +43,29 @@ def start_periods(datasets: Sequence[Dataset] = DATASETS) -> dict[Dataset, str]:
 
 def record_violations(snapshots: DataFrame, starts: StartPeriods) -> DataFrame:
     """Every failing record of the datasets in `starts`, whatever the state of its envelope."""
-    records = _judge_singly(snapshots, starts, _period_statuses(snapshots, starts))
+    records = _check_singly(snapshots, starts, _period_statuses(snapshots, starts))
     failing = flag_duplicate_periods(records).where(F.isnotnull("violation"))
     return failing.select("snapshot_id", "record_number", MARKET, "dataset", "violation", "record_text")
 
 
-def judge_snapshots(snapshots: DataFrame, starts: StartPeriods) -> DataFrame:
+def validate_snapshots(snapshots: DataFrame, starts: StartPeriods) -> DataFrame:
     """Verdicts, to be split with `accepted_rows` and `rejections`.
 
     An accepted snapshot has a row per kept record. A rejected one has a single row with the first
     `rule` that it breaks and, if a record is to blame, the `record_number`.
     """
     statuses = _period_statuses(snapshots, starts)
-    records = _judge_singly(snapshots, starts, statuses).drop("record_text")
+    records = _check_singly(snapshots, starts, statuses).drop("record_text")
     if RECORDS_BEFORE in snapshots.columns:
         records = _deciding_records(records)
     # The envelope takes part as record 0, so its faults come first and every snapshot has a row.
-    headed = union_all([records, _judge_envelopes(snapshots, starts, statuses)])
-    judged = flag_duplicate_periods(headed.repartition("snapshot_id"))
+    headed = union_all([records, _check_envelopes(snapshots, starts, statuses)])
+    checked = flag_duplicate_periods(headed.repartition("snapshot_id"))
 
     snapshot = Window.partitionBy("snapshot_id")
     failed_at = F.when(F.isnotnull("violation"), F.col("record_number"))
     nothing_kept = F.when(F.count_if("in_scope").over(snapshot) == 0, "no_period_in_scope")
-    verdicts = judged.withColumns(
+    verdicts = checked.withColumns(
         {
             "rule": F.coalesce(F.min_by("violation", failed_at).over(snapshot), nothing_kept),
             "failed_at": F.min(failed_at).over(snapshot),
@@ -137,7 +137,7 @@ def check_identity(records: DataFrame, datasets: Sequence[Dataset]) -> DataFrame
 
 
 def apply_cutoff(records: DataFrame, starts: StartPeriods) -> DataFrame:
-    """Mark as `in_scope` the identified records from the start period on. No later rule judges the rest."""
+    """Mark as `in_scope` the identified records from the start period on. No later rule checks the rest."""
     recent = _by_dataset(starts, lambda dataset: F.col("source_period") >= dataset.grain.require_key(starts[dataset]))
     return records.withColumn("in_scope", F.isnull("violation") & recent)
 
@@ -181,7 +181,7 @@ def map_status(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"status": status, "is_provisional": status == PROVISIONAL})
 
 
-def _judge_singly(snapshots: DataFrame, starts: StartPeriods, statuses: DataFrame | None) -> DataFrame:
+def _check_singly(snapshots: DataFrame, starts: StartPeriods, statuses: DataFrame | None) -> DataFrame:
     """Apply every rule that does not compare one record with another."""
     datasets = list(starts)
     identified = check_identity(read_figures(snapshots, datasets), datasets)
@@ -200,15 +200,15 @@ def _deciding_records(records: DataFrame) -> DataFrame:
     return records.withColumn("place", F.row_number().over(alike)).where(F.col("place") <= 2).drop("place")
 
 
-def _judge_envelopes(snapshots: DataFrame, starts: StartPeriods, statuses: DataFrame | None) -> DataFrame:
+def _check_envelopes(snapshots: DataFrame, starts: StartPeriods, statuses: DataFrame | None) -> DataFrame:
     figures = _figure_snapshots(snapshots, list(starts))
-    judged, rules = envelopes(figures), metadata.provenance_rules()
+    checked, rules = envelopes(figures), metadata.provenance_rules()
     if statuses is not None:
-        judged = metadata.join_metadata(judged, metadata.metadata_faults(statuses), figures)
+        checked = metadata.join_metadata(checked, metadata.metadata_faults(statuses), figures)
         rules |= metadata.pairing_rules()
         rules |= {name: metadata.needs_metadata() & F.col(name) for name in ("bad_metadata_record", "duplicate_key")}
     violation = first_that_applies(rules).alias("violation")
-    return judged.select("snapshot_id", MARKET, "dataset", F.lit(0).alias("record_number"), violation)
+    return checked.select("snapshot_id", MARKET, "dataset", F.lit(0).alias("record_number"), violation)
 
 
 def _period_statuses(snapshots: DataFrame, starts: StartPeriods) -> DataFrame | None:

@@ -27,7 +27,7 @@ def check_quality(deliveries: dict[Dataset, DataFrame], warehouse: Warehouse) ->
 
 
 def check_own_report(report: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Like `check_quality`, for anyone's report. One without markets judges the tables as a whole, as market 0."""
+    """Like `check_quality`, for anyone's report. One without markets covers the tables as a whole, as market 0."""
     if MARKET not in report.columns:
         report = report.withColumn(MARKET, F.lit(0).cast("long"))
     return _publish(quality.require_valid_report(materialize(report)), {}, warehouse)

@@ -39,7 +39,7 @@ def rebuild_warehouse(snapshots: DataFrame, warehouse: Warehouse, run_id: str |
 
 def _write_staging(draft: Draft, snapshots: DataFrame) -> dict[str, DataFrame]:
     """Fill the staging tables from each market's newest accepted snapshot, and list the rejected ones."""
-    verdicts = draft.write(VERDICTS, validation.judge_snapshots(snapshots, validation.start_periods()))
+    verdicts = draft.write(VERDICTS, validation.validate_snapshots(snapshots, validation.start_periods()))
     accepted = verdicts.where(F.isnull("rule") & F.isnotnull(MARKET))
     candidates = accepted.select("dataset", MARKET, RETRIEVED, "snapshot_id").distinct()
     tables = {REJECTED: validation.rejections(verdicts)}

@@ -39,7 +39,7 @@ def transform_snapshots(
     """
     start = dataset.grain.require_key(dataset.start_period if start_period is None else start_period)
     verdicts, counts = materialize_and_measure(
-        validation.judge_snapshots(snapshots, {dataset: start}),
+        validation.validate_snapshots(snapshots, {dataset: start}),
         row_count=F.count_if(F.isnull("rule")),
         rejected_count=F.count("rule"),
     )

@@ -27,7 +27,7 @@ def download_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.scratch(spark)
     fetch.fetch_snapshots(read_table(spark, data_dir, "api_pages"), warehouse, slices=pages.TOTALS)
-    verdicts = validation.judge_snapshots(fetch.archived_snapshots(warehouse), validation.start_periods())
+    verdicts = validation.validate_snapshots(fetch.archived_snapshots(warehouse), validation.start_periods())
     return validation.snapshot_summary(verdicts).withColumnRenamed("snapshot_id", "request_id")
 
 
@@ -54,7 +54,7 @@ def record_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots that no transform accepts, each with the rule and the record to look at first."""
     snapshots = read_table(spark, data_dir, "raw_snapshots")
-    return validation.rejections(validation.judge_snapshots(snapshots, validation.start_periods()))
+    return validation.rejections(validation.validate_snapshots(snapshots, validation.start_periods()))
 
 
 def transform_unemployment(spark: SparkSession, data_dir: str) -> DataFrame:

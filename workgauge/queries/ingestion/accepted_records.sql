@@ -1,3 +1,3 @@
--- uses: judged_records, rejected_snapshots
+-- uses: checked_records, rejected_snapshots
 SELECT *, label = 'Voorlopig' AS is_provisional, if(is_provisional, 'provisional', 'final') AS status
-FROM judged_records ANTI JOIN rejected_snapshots USING (snapshot_id) WHERE kept
+FROM checked_records ANTI JOIN rejected_snapshots USING (snapshot_id) WHERE kept

@@ -1,3 +1,3 @@
--- uses: judged_records
+-- uses: checked_records
 SELECT snapshot_id, record_number, market_id, dataset, violation, record_text
-FROM judged_records WHERE violation IS NOT NULL
+FROM checked_records WHERE violation IS NOT NULL

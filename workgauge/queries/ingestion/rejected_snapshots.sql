@@ -1,11 +1,11 @@
--- uses: judged_records
+-- uses: checked_records
 WITH contents AS (
     SELECT snapshot_id, NOT min(sound) AS unsound, count(period_key) > count(DISTINCT period_key) AS repeats
     FROM period_metadata GROUP BY ALL
 ), findings AS (
     SELECT snapshot_id, max(kept) AS any_kept, arg_min(violation, record_number) AS violation,
            min(record_number) FILTER (violation IS NOT NULL) AS failed_at
-    FROM judged_records GROUP BY snapshot_id
+    FROM checked_records GROUP BY snapshot_id
 ), verdicts AS (
     SELECT s.snapshot_id, s.market_id, s.dataset, violation, failed_at, any_kept,
            CASE WHEN coalesce(s.table_id, '') = '' THEN 'no_table_id'

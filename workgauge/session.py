@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkRuntimeError
 from pyspark.sql import SparkSession
 
 Key = TypeVar("Key")
@@ -45,9 +46,17 @@ CLUSTER_SETTINGS = {
 }
 
 
+def running_session() -> SparkSession | None:
+    """The session of this process, whichever thread started it; None if there is none."""
+    try:
+        return SparkSession.active()
+    except PySparkRuntimeError:
+        return None
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one with the recommended settings. Without `master`, spark-submit decides."""
-    if running := SparkSession.getActiveSession():
+    if running := running_session():
         return running
     builder = SparkSession.builder.appName("workgauge").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()

@@ -1,6 +1,6 @@
 """Choices that depend on how large a table is.
 
-Spark judges a table by the size of its files. Series compress to a few bytes per row, so that guess is far
+Spark guesses a table's size from that of its files. Series compress to a few bytes per row, so that guess is far
 too low for the rows themselves and far too high for anything that has one row per market.
 """
 

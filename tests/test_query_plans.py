@@ -82,5 +82,5 @@ def test_top_rows_are_chosen_before_the_shuffle(plan):
     assert re.search("WindowGroupLimit.*1, Partial", plan("latest_observation"))
 
 
-def test_each_page_is_parsed_once(plan):
-    assert plan("extract_series").count("from_json") == 1
+def test_pages_are_parsed_in_one_step_and_not_again_for_filters(plan):
+    assert sum("from_json" in step for step in plan("extract_series").splitlines()) == 1

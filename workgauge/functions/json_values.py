@@ -67,6 +67,20 @@ def parse_figures(text: str, codes: Sequence[str], numbers: Sequence[str]) -> Co
     return once(F.coalesce(quick, careful))
 
 
+def parse_listing(text: str, name: str, item_fields: Sequence[str], other_fields: Sequence[str]) -> Column:
+    """Like `parse_object`, for an object whose field `name` should list objects with the `item_fields`.
+
+    That field is null if it is no list, and an item is null if it is no object. Only such damaged texts
+    take the slower path that keeps every value.
+    """
+    items, others = f"array<{untyped_fields(item_fields)}>", dict.fromkeys(other_fields, "variant")
+    careful = bind(
+        _sole_object(text, untyped_fields([name, *others])),
+        lambda listing: listing.withField(name, listing[name].try_cast(items)),
+    )
+    return once(F.coalesce(_sole_object(text, _struct({name: items, **others})), careful))
+
+
 def json_type(value: Column) -> Column:
     """string, number, boolean, null, array or object; SQL null for an absent value."""
     return lookup(_JSON_TYPES, F.schema_of_variant(value).substr(1, 3))

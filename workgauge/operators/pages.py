@@ -7,14 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from workgauge.datasets import DATASETS, FIGURES_RESOURCE, MARKET, PERIOD_FIELD, RETRIEVED, Dataset
-from workgauge.functions.columns import all_of, any_of, first_that_applies, once
+from workgauge.functions.columns import all_of, any_of, first_that_applies
 from workgauge.functions.json_values import (
     as_number,
     as_text,
     is_missing,
     object_with_list,
+    parse_listing,
     parse_object,
-    untyped_fields,
 )
 from workgauge.functions.periods import Grain
 from workgauge.operators.chains import SMALL_GROUP, walk
@@ -77,8 +77,8 @@ def parse_pages(pages: DataFrame, fields: Sequence[str] = (PERIOD_FIELD,)) -> Da
     }
     return (
         spread_if_small(pages, "page_id")
-        .withColumn("page", parse_object("body", untyped_fields(["value", *LINK_FIELDS])))
-        .withColumn("entries", once(F.col("page.value").try_cast(f"array<{untyped_fields(fields)}>")))
+        .withColumn("page", parse_listing("body", "value", fields, LINK_FIELDS))
+        .withColumn("entries", F.col("page.value"))
         .withColumn("link", F.coalesce(*[F.nullif(as_text(link), F.lit("")) for link in links]))
         .withColumn("fault", first_that_applies(faults))
     )

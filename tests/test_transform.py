@@ -124,7 +124,8 @@ def test_accepted_snapshots_become_staging_rows_with_provenance(verdicts, datase
     assert rows == [(*row, dataset.table_id, NOON) for row in expected]
 
 
-def test_snapshots_that_span_several_rows_get_the_same_verdicts(spark, tmp_path):
+def test_snapshots_that_span_several_rows_get_the_same_verdicts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(validation, "RECORDS_PER_BLOCK", 4)
     awkward.write_tables(tmp_path, seed=3)
     whole = read_table(spark, str(tmp_path), "raw_snapshots")
     parts = [
@@ -134,6 +135,8 @@ def test_snapshots_that_span_several_rows_get_the_same_verdicts(spark, tmp_path)
     checked = materialize(validation.validate_snapshots(union_all(parts), validation.start_periods()))
     assert_same(validation.rejections(checked), defined(tmp_path, "rejected_snapshots"))
     assert_same(validation.accepted_rows(checked, WAGES), defined(tmp_path, "transform_wages"))
+    violations = validation.record_violations(union_all(parts), validation.start_periods())
+    assert_same(violations, defined(tmp_path, "record_violations"))
 
 
 def test_staging_csv_has_a_header_iso_dates_and_empty_nulls(spark, warehouse):

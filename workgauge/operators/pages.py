@@ -159,7 +159,7 @@ def follow_downloads(pages: DataFrame, small_download: int = SMALL_GROUP) -> Dat
     )
     last_attempts = newest(attempts, ["request_id", "node"], "fetched_at", "page_id")
     nodes = materialize(last_attempts.withColumn("is_start", F.col("node") == _START))
-    return walk(nodes, "request_id", small_download).drop("origin", "node", "is_start")
+    return materialize(walk(nodes, "request_id", small_download).drop("origin", "node", "is_start"))
 
 
 def download_outcomes(pages: DataFrame, reached: DataFrame) -> DataFrame:
@@ -203,30 +203,29 @@ def assemble_snapshots(pages: DataFrame, reached: DataFrame, pages_per_part: int
     so that no task has to hold all of it. `records_before` says where in the download a row starts.
     """
     first_page = F.struct(F.col("url").alias("source"), MARKET, "table_id", "resource_name")
-    parts = reached.groupBy("request_id", F.floor(F.col("position") / pages_per_part).alias("part")).agg(
-        F.collect_list(F.struct("page_id", "position")).alias("pages"),
+    part = {"snapshot_id": F.col("request_id"), "part": F.floor(F.col("position") / pages_per_part)}
+    reached = reached.withColumns(part)
+    parts = reached.groupBy(*part).agg(
         F.sum("entry_count").alias("entries"),
         F.max("fetched_at").alias("fetched_at"),
         F.min_by(first_page, "position").alias("first_page"),
     )
-    so_far = Window.partitionBy("request_id").orderBy("part")
+    so_far = Window.partitionBy("snapshot_id").orderBy("part")
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = parts.select(
-        F.col("request_id").alias("snapshot_id"),
-        "part",
+    envelopes = parts.select(
+        *part,
         F.first("first_page").over(whole).alias("first_page"),
         F.max("fetched_at").over(whole).alias(RETRIEVED),
         F.sum("entries").over(whole).alias("row_count"),
         (F.sum("entries").over(so_far) - F.col("entries")).alias("records_before"),
-        "pages",
-    ).select("snapshot_id", "part", "first_page.*", RETRIEVED, "row_count", "records_before", F.inline("pages"))
+    ).select(*part, "first_page.*", RETRIEVED, "row_count", "records_before")
 
-    envelope = [name for name in placed.columns if name not in ("page_id", "position")]
+    placed = reached.select(*part, "page_id", "position").join(envelopes, list(part))
     texts = _with_texts(spread_if_small(pages, "page_id")).select("page_id", "texts")
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("position", "texts")))["texts"])
     # Bodies are many times larger than their files, so they must not be the side that is held in memory.
     joined = texts.join(placed.hint("shuffle_hash"), "page_id")
-    return joined.groupBy(*envelope).agg(in_order.alias("records")).drop("part")
+    return joined.groupBy(*envelopes.columns).agg(in_order.alias("records")).drop("part")
 
 
 def _has_figures_of(slices: Sequence[SeriesSlice]) -> Column:

@@ -157,7 +157,6 @@ def real_wage_as_of(wages: DataFrame, cpi: DataFrame, first: date, last: date) -
     is first reduced to one row per period and month of arrival, and each of its states is evaluated once.
     """
     first_month, last_month = MONTH.ordinal(F.lit(first)), MONTH.ordinal(F.lit(last))
-    times = ["wage_retrieved_at_utc", "cpi_retrieved_at_utc"]
     shown_from = F.greatest(MONTH.ordinal(utc_date(RETRIEVED)) + 1, first_month)
     arrivals = standing_wages_and_prices(
         wages.withColumn("shown_from", shown_from), cpi.withColumn("shown_from", shown_from), also_by=["shown_from"]
@@ -165,16 +164,20 @@ def real_wage_as_of(wages: DataFrame, cpi: DataFrame, first: date, last: date) -
 
     # Each period as last seen on either side, and per pair of deliveries the newest period that both have.
     as_known = Window.partitionBy(MARKET, "period").orderBy("shown_from")
-    sides = {
-        WAGE_GROWTH: times[0], "wage_is_provisional": times[0], INFLATION: times[1], "cpi_is_provisional": times[1]
+    wage_time, cpi_time = times = f"wage_{RETRIEVED}", f"cpi_{RETRIEVED}"
+    time_of = {
+        WAGE_GROWTH: wage_time,
+        "wage_is_provisional": wage_time,
+        INFLATION: cpi_time,
+        "cpi_is_provisional": cpi_time,
     }
     known = arrivals.repartition(MARKET).withColumns(
-        {name: F.max_by(name, time).over(as_known) for name, time in sides.items()}
+        {name: F.max_by(name, time).over(as_known) for name, time in time_of.items()}
         | {time: F.max(time).over(as_known) for time in times}
     )
     with_growth = F.when(F.isnotnull(WAGE_GROWTH), F.col("period"))
     pairs = known.groupBy(MARKET, "shown_from", *times).agg(
-        F.max(with_growth).alias("period"), *[F.max_by(name, with_growth).alias(name) for name in sides]
+        F.max(with_growth).alias("period"), *[F.max_by(name, with_growth).alias(name) for name in time_of]
     )
 
     # The pair that is shown is that of the two latest deliveries, until the next one arrives.

@@ -35,6 +35,8 @@ from workgauge.sources.scratch import materialize
 
 StartPeriods = Mapping[Dataset, str]
 
+RECORDS_PER_BLOCK = 100_000
+
 
 def start_periods(datasets: Sequence[Dataset] = DATASETS) -> dict[Dataset, str]:
     """The datasets with their usual start periods."""
@@ -44,7 +46,14 @@ def start_periods(datasets: Sequence[Dataset] = DATASETS) -> dict[Dataset, str]:
 def record_violations(snapshots: DataFrame, starts: StartPeriods) -> DataFrame:
     """Every failing record of the datasets in `starts`, whatever the state of its envelope."""
     records = _check_singly(snapshots, starts, _period_statuses(snapshots, starts))
-    failing = flag_duplicate_periods(records).where(F.isnotnull("violation"))
+    if RECORDS_BEFORE in snapshots.columns:
+        # Such a snapshot has no size limit. Repeats are found block by block, and then among what is left.
+        block = F.floor(F.col("record_number") / RECORDS_PER_BLOCK)
+        settled = ~F.col("in_scope") | (F.col("violation") == "duplicate_period")
+        records = flag_duplicate_periods(flag_duplicate_periods(records, block), F.when(settled, block))
+    else:
+        records = flag_duplicate_periods(records)
+    failing = records.where(F.isnotnull("violation"))
     return failing.select("snapshot_id", "record_number", MARKET, "dataset", "violation", "record_text")
 
 
@@ -168,9 +177,9 @@ def attach_status(records: DataFrame, statuses: DataFrame, snapshots: DataFrame)
     )
 
 
-def flag_duplicate_periods(records: DataFrame) -> DataFrame:
-    """Set `violation` where a snapshot repeats a period that is in scope, even with equal values."""
-    same_period = Window.partitionBy("snapshot_id", "in_scope", "date").orderBy("record_number")
+def flag_duplicate_periods(records: DataFrame, *within: Column) -> DataFrame:
+    """Set `violation` where a snapshot, or a group `within` it, repeats a period in scope, even with equal values."""
+    same_period = Window.partitionBy("snapshot_id", "in_scope", "date", *within).orderBy("record_number")
     repeated = F.col("in_scope") & (F.row_number().over(same_period) > 1)
     return records.withColumn("violation", F.when(repeated, "duplicate_period").otherwise(F.col("violation")))
 

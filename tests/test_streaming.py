@@ -85,6 +85,24 @@ def test_a_stream_survives_disorder_and_a_stop_after_publishing(spark, source, w
     assert_same(warehouse.read(output), defined(source, name))
 
 
+def test_a_running_stream_takes_files_one_by_one_as_they_land(spark, source, warehouse, tmp_path):
+    first, *later = shuffled_thirds(source, CPI.table)
+    land(tmp_path, CPI.table, first)
+    arriving = stream_table(spark, str(tmp_path), CPI.table, files_per_batch=1)
+    running = deliveries.refresh_staging(arriving, CPI, warehouse, every="1 second")
+    try:
+        running.processAllAvailable()
+        for number, third in enumerate(later):
+            # A stream must never see half a file, so each is written aside and then linked in.
+            pq.write_table(third, written := tmp_path / f"late-{number}.parquet")
+            (tmp_path / f"{CPI.table}.parquet" / written.name).hardlink_to(written)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert warehouse.current().number == 3
+    assert_same(warehouse.read(CPI.table), defined(source, "stream_refresh_cpi"))
+
+
 def test_state_survives_a_restart_with_the_cluster_settings(spark, source, tmp_path):
     session = spark.newSession()
     for setting, value in CLUSTER_SETTINGS.items():

@@ -5,6 +5,7 @@ true into numbers. A statistics feed that does either has changed, so these expr
 Field names match exactly, case included, and an absent field is null.
 """
 
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
@@ -13,8 +14,7 @@ from pyspark.sql import functions as F
 from workgauge.functions.columns import bind, lookup, once
 from workgauge.functions.periods import INSTANT_FORMAT
 
-ANY_FIELDS = "map<string, variant>"
-
+_SEAL = f"seal_{uuid.uuid4().hex}"
 _UNREADABLE = "_unreadable"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _UNREADABLE}
 
@@ -38,7 +38,7 @@ def untyped_fields(names: Iterable[str]) -> str:
 
 def parse_object(text: str, shape: str) -> Column:
     """Read a column whose text is exactly one JSON object of the given shape; anything else gives null."""
-    return once(_sole_object(text, shape))
+    return once(sole_object(text, shape))
 
 
 def parse_figures(text: str, codes: Sequence[str], numbers: Sequence[str]) -> Column:
@@ -63,7 +63,7 @@ def parse_figures(text: str, codes: Sequence[str], numbers: Sequence[str]) -> Co
         ]
         return F.when(record.isNotNull(), F.struct(*[record[name].alias(name) for name in as_strings], *doubles))
 
-    careful = bind(_sole_object(text, _struct({**as_strings, **dict.fromkeys(numbers, "variant")})), with_doubles)
+    careful = bind(sole_object(text, _struct({**as_strings, **dict.fromkeys(numbers, "variant")})), with_doubles)
     return once(F.coalesce(quick, careful))
 
 
@@ -75,10 +75,23 @@ def parse_listing(text: str, name: str, item_fields: Sequence[str], other_fields
     """
     items, others = f"array<{untyped_fields(item_fields)}>", dict.fromkeys(other_fields, "variant")
     careful = bind(
-        _sole_object(text, untyped_fields([name, *others])),
+        sole_object(text, untyped_fields([name, *others])),
         lambda listing: listing.withField(name, listing[name].try_cast(items)),
     )
-    return once(F.coalesce(_sole_object(text, _struct({name: items, **others})), careful))
+    return once(F.coalesce(sole_object(text, _struct({name: items, **others})), careful))
+
+
+def parse_field_types(text: str) -> Column:
+    """Like `parse_object`, giving the `name` and JSON `type` of each field in order, repeated names included."""
+    # Values are read as text, in which a string would look like anything else, so each gets a mark in front.
+    marked = F.regexp_replace(text, r'(?s)"((?:[^"\\]++|\\.)*+"?)', '"s$1')
+    by_first_character = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
+
+    def describe(field: Column) -> Column:
+        kind = lookup(by_first_character, F.coalesce(field["value"], F.lit("null")).substr(1, 1))
+        return F.struct(F.substr(field["key"], F.lit(2)).alias("name"), F.coalesce(kind, F.lit("number")).alias("type"))
+
+    return once(F.transform(F.map_entries(sole_object(marked, "map<string, string>")), describe))
 
 
 def json_type(value: Column) -> Column:
@@ -108,17 +121,22 @@ def object_with_list(fields: Column, name: str, texts: Column | str) -> Column:
     return F.concat(opened, F.lit(f',"{name}":['), F.array_join(texts, ","), F.lit("]}"))
 
 
-def _sole_object(text: str, shape: str) -> Column:
-    """Parse the text inside an envelope whose closing field is only reached if nothing follows the object."""
+def sole_object(text: Column | str, shape: str) -> Column:
+    """`parse_object` for use inside a larger expression.
+
+    The text is parsed as the only item of the first of two lists in a map. Text that closes its list adds a key to
+    the map or hides the last one, and it cannot forge that key or reopen the map without knowing their random name.
+    """
     envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"envelope_closed":true}')),
-        _struct({"items": f"array<{shape}>", "envelope_closed": "boolean", _UNREADABLE: "string"}),
+        F.concat(F.lit(f'{{"{_SEAL}":{{"":['), text, F.lit(f'],"{_SEAL}":[]}}}}')),
+        _struct({_SEAL: f"map<string, array<{shape}>>", _UNREADABLE: "string"}),
         _STRICT,
     )
 
     def sole_item(parsed: Column) -> Column:
-        intact = parsed[_UNREADABLE].isNull() & parsed["envelope_closed"] & (F.size(parsed["items"]) == 1)
-        return F.when(intact, F.get(parsed["items"], 0))
+        items = F.get(F.map_values(parsed[_SEAL]), 0)
+        sealed = F.map_keys(parsed[_SEAL]) == F.lit(["", _SEAL])
+        return F.when(parsed[_UNREADABLE].isNull() & sealed & (F.size(items) == 1), F.get(items, 0))
 
     return bind(envelope, sole_item)
 

@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from workgauge.datasets import DATASETS, FIGURES_RESOURCE, PERIOD_FIELD
 from workgauge.functions.columns import any_of, first_that_applies
-from workgauge.functions.json_values import ANY_FIELDS, as_text, json_type, parse_object, untyped_fields
+from workgauge.functions.json_values import as_text, parse_field_types, parse_object, untyped_fields
 from workgauge.functions.periods import MONTH, QUARTER
-from workgauge.operators.skew import spread_if_small
 
 # An optional snapshot column. A very large snapshot spans several rows with the same envelope, and
 # this says how many of its records come before a row's own.
 RECORDS_BEFORE = "records_before"
+# An optional snapshot column: why the snapshot could not be read whole from its files, or null.
+READ_FAULT = "read_fault"
+# The dataset of a snapshot that names neither a dataset nor a known table.
+UNKNOWN_DATASET = "unknown"
 
 
 def explode_records(snapshots: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -22,8 +25,7 @@ def explode_records(snapshots: DataFrame, keep_empty: bool = False) -> DataFrame
     explode = F.posexplode_outer if keep_empty else F.posexplode
     before = F.col(RECORDS_BEFORE) if RECORDS_BEFORE in snapshots.columns else F.lit(0)
     return (
-        spread_if_small(snapshots, "snapshot_id")
-        .select("*", explode("records").alias("index", "record_text"))
+        snapshots.select("*", explode("records").alias("index", "record_text"))
         .withColumn("record_number", (before + F.col("index") + 1).cast("long"))
         .drop("records", RECORDS_BEFORE, "index")
     )
@@ -40,12 +42,12 @@ def envelopes(snapshots: DataFrame) -> DataFrame:
 
 def field_profile(snapshots: DataFrame) -> DataFrame:
     """How often each top-level field occurs with each JSON type, which reveals drift in the source's schema."""
-    types = F.transform(F.map_values("record"), lambda value: F.coalesce(json_type(value), F.lit("null")))
+    layout = F.col("fields.name").alias("names"), F.col("fields.type").alias("types")
     # Nearly all records of a snapshot share one layout, so layouts are counted before they are taken apart.
     layouts = (
         explode_records(snapshots)
-        .withColumn("record", parse_object("record_text", ANY_FIELDS))
-        .groupBy("snapshot_id", "dataset", "resource_name", F.map_keys("record").alias("names"), types.alias("types"))
+        .withColumn("fields", parse_field_types("record_text"))
+        .groupBy("snapshot_id", "dataset", "resource_name", *layout)
         .count()
     )
     fields = layouts.select("*", F.posexplode("names").alias("index", "field_name"))

@@ -193,7 +193,7 @@ def test_a_folder_of_snapshots_pairs_figures_with_the_nearest_metadata(spark, wa
     result = transform_snapshots(read_snapshot_files(spark, [str(folder)], CPI, market_id=5), CPI, warehouse)
     statuses = [row[1:] for row in rows_of(result.rows, "retrieved_at_utc", "market_id", "status")]
     assert statuses == [(5, "provisional"), (5, "provisional"), (5, "final"), (5, "final")]
-    assert rows_of(result.rejected, "rule") == [("no_table_id",)]
+    assert rows_of(result.rejected, "rule") == [("unreadable",)]
 
 
 def test_records_of_every_json_type_keep_their_text(spark):

@@ -19,7 +19,6 @@ from workgauge.functions.json_values import (
 from workgauge.functions.periods import Grain
 from workgauge.operators.chains import SMALL_GROUP, walk
 from workgauge.operators.frames import newest
-from workgauge.operators.skew import spread_if_small
 from workgauge.sources.scratch import materialize
 
 # The two spellings of a page's link to the next one, in order of preference.
@@ -27,6 +26,7 @@ LINK_FIELDS = ("@odata.nextLink", "odata.nextLink")
 
 WRITTEN, EMPTY = "written", "empty"
 PAGES_PER_PART = 64
+BYTES_PER_PART = 16 * 1024 * 1024
 
 # The address of a download's first page. No link can lead here, because an empty link is no link.
 _START = ""
@@ -34,13 +34,17 @@ _START = ""
 
 @dataclass(frozen=True)
 class SeriesSlice:
-    """One series of a multi-dimensional table. `fields` maps output columns to the raw fields they hold."""
+    """One series of a multi-dimensional table. `fields` maps output columns to the raw fields they hold.
+
+    When pages are narrowed to it, entries keep only their period, their codes and `kept_fields`, if that is given.
+    """
 
     table_id: str
     fields: Mapping[str, str]
     codes: Mapping[str, str]
     grain: Grain
     periods: Sequence[str] | None = None
+    kept_fields: Sequence[str] | None = None
 
     @classmethod
     def total_of(cls, dataset: Dataset, periods: Sequence[str] | None = None) -> "SeriesSlice":
@@ -58,6 +62,13 @@ class SeriesSlice:
             conditions += [period.isin(list(self.periods))]
         return all_of(conditions)
 
+    def trimmed(self, entry: Column, text: Column) -> Column:
+        """The JSON text to keep of an entry that was sent as `text`."""
+        if self.kept_fields is None:
+            return text
+        names = dict.fromkeys([*self.codes, PERIOD_FIELD, *self.kept_fields])
+        return F.to_json(F.struct(*[entry[name].alias(name) for name in names]))
+
 
 TOTALS = [SeriesSlice.total_of(dataset) for dataset in DATASETS]
 
@@ -76,8 +87,7 @@ def parse_pages(pages: DataFrame, fields: Sequence[str] = (PERIOD_FIELD,)) -> Da
         "link_is_not_text": any_of(~is_missing(link) & as_text(link).isNull() for link in links),
     }
     return (
-        spread_if_small(pages, "page_id")
-        .withColumn("page", parse_listing("body", "value", fields, LINK_FIELDS))
+        pages.withColumn("page", parse_listing("body", "value", fields, LINK_FIELDS))
         .withColumn("entries", F.col("page.value"))
         .withColumn("link", F.coalesce(*[F.nullif(as_text(link), F.lit("")) for link in links]))
         .withColumn("fault", first_that_applies(faults))
@@ -132,7 +142,11 @@ def narrow_pages(pages: DataFrame, slices: Sequence[SeriesSlice]) -> DataFrame:
 
     Unsound pages, period metadata and other tables pass through unchanged.
     """
-    kept = F.filter("texts", lambda _, index: any_of(series.holds(F.get("entries", index)) for series in slices))
+
+    def text_if_wanted(entry: Column, text: Column) -> Column:
+        return F.coalesce(*[F.when(series.holds(entry), series.trimmed(entry, text)) for series in slices])
+
+    kept = F.array_compact(F.zip_with("entries", "texts", text_if_wanted))
     narrowed = object_with_list(F.struct(F.col("link").alias(LINK_FIELDS[0])), "value", kept)
     body = F.when(_has_figures_of(slices) & F.isnull("fault"), narrowed).otherwise(F.col("body"))
     return _with_texts(parse_pages(pages, _fields_of(slices))).withColumn("body", body).select(*pages.columns)
@@ -156,6 +170,7 @@ def follow_downloads(pages: DataFrame, small_download: int = SMALL_GROUP) -> Dat
         "fetched_at",
         "fault",
         F.array_size("entries").alias("entry_count"),
+        F.octet_length("body").alias("body_bytes"),
     )
     last_attempts = newest(attempts, ["request_id", "node"], "fetched_at", "page_id")
     nodes = materialize(last_attempts.withColumn("is_start", F.col("node") == _START))
@@ -199,18 +214,20 @@ def download_outcomes(pages: DataFrame, reached: DataFrame) -> DataFrame:
 def assemble_snapshots(pages: DataFrame, reached: DataFrame, pages_per_part: int = PAGES_PER_PART) -> DataFrame:
     """One snapshot per request in `reached`, with its `records` in page and entry order.
 
-    A download of more than `pages_per_part` pages continues in further rows with the same envelope,
-    so that no task has to hold all of it. `records_before` says where in the download a row starts.
+    A download of more than `pages_per_part` pages or `BYTES_PER_PART` bytes continues in further rows with the
+    same envelope, so that no task has to hold all of it. `records_before` says where in the download a row starts.
     """
     first_page = F.struct(F.col("url").alias("source"), MARKET, "table_id", "resource_name")
-    part = {"snapshot_id": F.col("request_id"), "part": F.floor(F.col("position") / pages_per_part)}
+    block = F.floor(F.col("position") / pages_per_part)
+    bytes_so_far = F.sum("body_bytes").over(Window.partitionBy("request_id", block).orderBy("position"))
+    part = {"snapshot_id": F.col("request_id"), "block": block, "part": F.floor(bytes_so_far / BYTES_PER_PART)}
     reached = reached.withColumns(part)
     parts = reached.groupBy(*part).agg(
         F.sum("entry_count").alias("entries"),
         F.max("fetched_at").alias("fetched_at"),
         F.min_by(first_page, "position").alias("first_page"),
     )
-    so_far = Window.partitionBy("snapshot_id").orderBy("part")
+    so_far = Window.partitionBy("snapshot_id").orderBy("block", "part")
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     envelopes = parts.select(
         *part,
@@ -221,11 +238,10 @@ def assemble_snapshots(pages: DataFrame, reached: DataFrame, pages_per_part: int
     ).select(*part, "first_page.*", RETRIEVED, "row_count", "records_before")
 
     placed = reached.select(*part, "page_id", "position").join(envelopes, list(part))
-    texts = _with_texts(spread_if_small(pages, "page_id")).select("page_id", "texts")
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("position", "texts")))["texts"])
     # Bodies are many times larger than their files, so they must not be the side that is held in memory.
-    joined = texts.join(placed.hint("shuffle_hash"), "page_id")
-    return joined.groupBy(*envelopes.columns).agg(in_order.alias("records")).drop("part")
+    joined = _with_texts(pages.select("page_id", "body").join(placed.hint("shuffle_hash"), "page_id"))
+    return joined.groupBy(*envelopes.columns).agg(in_order.alias("records")).drop("block", "part")
 
 
 def _has_figures_of(slices: Sequence[SeriesSlice]) -> Column:
@@ -234,7 +250,8 @@ def _has_figures_of(slices: Sequence[SeriesSlice]) -> Column:
 
 
 def _fields_of(slices: Sequence[SeriesSlice]) -> list[str]:
-    return [PERIOD_FIELD, *[name for series in slices for name in (*series.codes, *series.fields.values())]]
+    named = [(*series.codes, *series.fields.values(), *(series.kept_fields or ())) for series in slices]
+    return [PERIOD_FIELD, *[name for names in named for name in names]]
 
 
 def _with_texts(pages: DataFrame) -> DataFrame:

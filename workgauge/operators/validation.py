@@ -30,7 +30,7 @@ from workgauge.functions.columns import any_of, first_that_applies, is_true, loo
 from workgauge.functions.json_values import parse_figures
 from workgauge.operators import metadata
 from workgauge.operators.frames import union_all
-from workgauge.operators.records import RECORDS_BEFORE, envelopes, explode_records
+from workgauge.operators.records import READ_FAULT, RECORDS_BEFORE, UNKNOWN_DATASET, envelopes, explode_records
 from workgauge.sources.scratch import materialize
 
 StartPeriods = Mapping[Dataset, str]
@@ -44,7 +44,10 @@ def start_periods(datasets: Sequence[Dataset] = DATASETS) -> dict[Dataset, str]:
 
 
 def record_violations(snapshots: DataFrame, starts: StartPeriods) -> DataFrame:
-    """Every failing record of the datasets in `starts`, whatever the state of its envelope."""
+    """Every failing record of the datasets in `starts`, whatever the state of its envelope.
+
+    A snapshot that could not be read whole is also listed, as record 0.
+    """
     records = _check_singly(snapshots, starts, _period_statuses(snapshots, starts))
     if RECORDS_BEFORE in snapshots.columns:
         # Such a snapshot has no size limit. Repeats are found block by block, and then among what is left.
@@ -53,7 +56,7 @@ def record_violations(snapshots: DataFrame, starts: StartPeriods) -> DataFrame:
         records = flag_duplicate_periods(flag_duplicate_periods(records, block), F.when(settled, block))
     else:
         records = flag_duplicate_periods(records)
-    failing = records.where(F.isnotnull("violation"))
+    failing = union_all([records.where(F.isnotnull("violation")), *_read_faults(snapshots, starts)])
     return failing.select("snapshot_id", "record_number", MARKET, "dataset", "violation", "record_text")
 
 
@@ -63,12 +66,13 @@ def validate_snapshots(snapshots: DataFrame, starts: StartPeriods) -> DataFrame:
     An accepted snapshot has a row per kept record. A rejected one has a single row with the first
     `rule` that it breaks and, if a record is to blame, the `record_number`.
     """
+    unread, snapshots = _read_faults(snapshots, starts), _read_whole(snapshots)
     statuses = _period_statuses(snapshots, starts)
     records = _check_singly(snapshots, starts, statuses).drop("record_text")
     if RECORDS_BEFORE in snapshots.columns:
         records = _deciding_records(records)
     # The envelope takes part as record 0, so its faults come first and every snapshot has a row.
-    headed = union_all([records, _check_envelopes(snapshots, starts, statuses)])
+    headed = union_all([records, _check_envelopes(snapshots, starts, statuses), *unread])
     checked = flag_duplicate_periods(headed.repartition("snapshot_id"))
 
     snapshot = Window.partitionBy("snapshot_id")
@@ -220,11 +224,24 @@ def _check_envelopes(snapshots: DataFrame, starts: StartPeriods, statuses: DataF
     return checked.select("snapshot_id", MARKET, "dataset", F.lit(0).alias("record_number"), violation)
 
 
+def _read_whole(snapshots: DataFrame) -> DataFrame:
+    return snapshots.where(F.isnull(READ_FAULT)) if READ_FAULT in snapshots.columns else snapshots
+
+
+def _read_faults(snapshots: DataFrame, starts: StartPeriods) -> list[DataFrame]:
+    """A record 0 for each snapshot that was not read whole and may belong to one of the datasets."""
+    if READ_FAULT not in snapshots.columns:
+        return []
+    concerned = F.col("dataset").isin(UNKNOWN_DATASET, *[dataset.name for dataset in starts])
+    faulty = snapshots.where(concerned & F.isnotnull(READ_FAULT)).withColumnRenamed(READ_FAULT, "violation")
+    return [faulty.select("snapshot_id", MARKET, "dataset", F.lit(0).alias("record_number"), "violation").distinct()]
+
+
 def _period_statuses(snapshots: DataFrame, starts: StartPeriods) -> DataFrame | None:
     with_status = [dataset for dataset in starts if dataset.has_status]
     if not with_status:
         return None
-    return materialize(metadata.period_statuses(metadata.metadata_snapshots(snapshots, with_status)))
+    return materialize(metadata.period_statuses(metadata.metadata_snapshots(_read_whole(snapshots), with_status)))
 
 
 def _figure_snapshots(snapshots: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:

@@ -58,6 +58,6 @@ def worth_archiving(outcomes: DataFrame, allow_empty: bool) -> DataFrame:
     return outcomes.where(F.col("outcome").isin([WRITTEN, EMPTY] if allow_empty else [WRITTEN]))
 
 
-def archived_snapshots(warehouse: Warehouse) -> DataFrame:
-    """The archive as a table like `raw_snapshots`."""
-    return from_json_lines(warehouse.read(SNAPSHOTS))
+def archived_snapshots(warehouse: Warehouse, links: DataFrame | None = None) -> DataFrame:
+    """The archive as a table like `raw_snapshots`. `links` names the period metadata of downloads."""
+    return from_json_lines(warehouse.read(SNAPSHOTS), links=links)

@@ -4,18 +4,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from workgauge.datasets import DATASETS, FIGURES_RESOURCE, MARKET, METADATA_RESOURCE, RETRIEVED, Dataset
-from workgauge.functions.columns import lookup
+from workgauge.errors import InvalidInput
+from workgauge.functions.columns import first_that_applies, is_true, lookup
 from workgauge.functions.csv_values import typed_field
-from workgauge.functions.json_values import as_text, object_with_list, parse_object
-from workgauge.functions.periods import utc_hour
+from workgauge.functions.json_values import as_text, object_with_list, parse_object, sole_object
+from workgauge.operators.records import READ_FAULT, RECORDS_BEFORE, UNKNOWN_DATASET
 from workgauge.sources import files
 from workgauge.sources.scratch import materialize
+from workgauge.sources.sizes import key_list
 
 # A snapshot needs only `table_id`, `retrieved_at_utc` and `rows`.
 ENVELOPE = (
     "struct<snapshot_id: bigint, market_id: bigint, dataset: string, table_id: variant, resource: string, "
     "retrieved_at_utc: variant, periods_snapshot_id: bigint, row_count: bigint, records_before: bigint, "
-    "rows: variant>"
+    "rows: array<string>>"
 )
 
 
@@ -34,65 +36,129 @@ def to_json_lines(snapshots: DataFrame) -> DataFrame:
     return snapshots.select(object_with_list(envelope, "rows", "records").alias("value"))
 
 
-def from_json_lines(documents: DataFrame, dataset: Dataset | None = None, market_id: int | None = None) -> DataFrame:
+def from_json_lines(
+    documents: DataFrame, dataset: Dataset | None = None, market_id: int | None = None, links: DataFrame | None = None
+) -> DataFrame:
     """A `value` column of JSON snapshots as a table like `raw_snapshots`, parsed once and kept.
 
-    `dataset` and `market_id` stand in where a snapshot tells neither them nor a known table id. A
-    document that cannot be read stays as an empty envelope, so that validation reports it.
+    `dataset` and `market_id` stand in where a snapshot tells neither them nor a known table id. Nothing is dropped:
+    `read_fault` marks an `unreadable` document, an `incomplete` snapshot whose parts do not add up and one of an
+    `unknown_table`, so that validation rejects them.
+
+    Figures get the metadata that `links` (`request_id`, `periods_request_id`) names for them, else that which they
+    name themselves, else that of their table which was fetched nearest in time.
+    """
+    parts = materialize(_parse(documents, dataset, market_id))
+    envelopes = materialize(_envelopes(parts))
+    paired = envelopes.join(_nearest_metadata(envelopes), ["table_id", RETRIEVED], "left")
+    choices = ["periods_snapshot_id", F.when(F.col("resource_name") == FIGURES_RESOURCE, F.col("nearest"))]
+    if links is not None:
+        paired = paired.join(links.withColumnRenamed("request_id", "snapshot_id"), "snapshot_id", "left")
+        choices.insert(0, "periods_request_id")
+    found = materialize(paired.select("snapshot_id", F.coalesce(*choices).alias("periods_snapshot_id"), READ_FAULT))
+    kept = parts.drop("periods_snapshot_id", "readable", "in_parts", "record_count")
+    return kept.join(key_list(found, found.count()), "snapshot_id")
+
+
+def read_snapshot_files(
+    spark: SparkSession,
+    paths: list[str],
+    dataset: Dataset | None = None,
+    market_id: int | None = None,
+    period_metadata: str | None = None,
+) -> DataFrame:
+    """The snapshots in files or folders: one per `.json` file, and one per line of a `.jsonl` or `.txt` file.
+
+    The snapshot in the file `period_metadata` is the metadata of all figures, whatever they name.
     """
+    snapshots = from_json_lines(_documents(spark, paths), dataset, market_id)
+    if period_metadata is None:
+        return snapshots
+    named = from_json_lines(_documents(spark, [period_metadata]), dataset)
+    found = named.select("snapshot_id", READ_FAULT).distinct().take(2)
+    if len(found) != 1 or found[0][READ_FAULT]:
+        raise InvalidInput(f"{period_metadata} must hold exactly one whole snapshot of a known table")
+    named_id = F.lit(found[0].snapshot_id).cast("long")
+    figures = snapshots.where(F.col("snapshot_id") != named_id).withColumn("periods_snapshot_id", named_id)
+    return figures.unionByName(named.withColumn("resource_name", F.lit(METADATA_RESOURCE)))
+
+
+def _documents(spark: SparkSession, paths: list[str]) -> DataFrame:
+    found = [files.require(spark, path) for path in paths]
+
+    def texts(pattern: str, wholetext: bool) -> DataFrame:
+        read = spark.read.text(found, wholetext=wholetext, recursiveFileLookup=True, pathGlobFilter=pattern)
+        return read.select("value", "_metadata.file_path")
+
+    return texts("*.json", wholetext=True).union(texts("*.{jsonl,txt}", wholetext=False).where(F.trim("value") != ""))
+
+
+def _parse(documents: DataFrame, dataset: Dataset | None, market_id: int | None) -> DataFrame:
+    """One row per document. Its list is never held as one variant, which Spark limits to 128 MiB."""
     document, table_id = F.col("document"), as_text(F.col("document.table_id"))
     known = lookup({each.table_id: each.name for each in DATASETS}, table_id)
-    parsed = documents.withColumn("document", parse_object("value", ENVELOPE))
-    # Spark reads objects as text much faster than it prints them, but would drop the quotes of a string.
-    records = F.zip_with(
-        document["rows"].try_cast("array<variant>"),
-        "texts.rows",
+    # Reading rows as text drops the quotes of a string, so a list with more than objects is read a second way.
+    only_objects = sole_object("value", "struct<rows: array<struct<_: string>>>").isNotNull()
+    mixed = F.zip_with(
+        sole_object("value", "struct<rows: array<variant>>")["rows"],
+        document["rows"],
         lambda row, text: F.when(row.try_cast("struct<>").isNotNull(), text).otherwise(F.to_json(row)),
     )
-    snapshots = parsed.withColumn("texts", parse_object("value", "struct<rows: array<string>>")).select(
+    texts = F.when(only_objects, document["rows"]).otherwise(mixed)
+    return documents.withColumn("document", parse_object("value", ENVELOPE)).select(
         F.coalesce(document["snapshot_id"], F.xxhash64(*documents.columns)).alias("snapshot_id"),
         F.coalesce(document[MARKET], F.lit(market_id).cast("long")).alias(MARKET),
-        F.coalesce(document["dataset"], known, F.lit(dataset.name if dataset else "unknown")).alias("dataset"),
+        F.coalesce(document["dataset"], known, F.lit(dataset.name if dataset else UNKNOWN_DATASET)).alias("dataset"),
         F.coalesce(document["resource"], F.lit(FIGURES_RESOURCE)).alias("resource_name"),
         table_id.alias("table_id"),
         typed_field(as_text(document[RETRIEVED]), "timestamp").alias(RETRIEVED),
         "document.periods_snapshot_id",
         "document.row_count",
-        F.zeroifnull(document["records_before"]).alias("records_before"),
-        records.alias("records"),
+        F.zeroifnull(document[RECORDS_BEFORE]).alias(RECORDS_BEFORE),
+        F.transform(texts, lambda text: F.coalesce(text, F.lit("null"))).alias("records"),
+        document.isNotNull().alias("readable"),
+        document[RECORDS_BEFORE].isNotNull().alias("in_parts"),
+        F.zeroifnull(F.array_size(document["rows"])).alias("record_count"),
     )
-    return _pair_with_metadata(materialize(snapshots))
-
-
-def read_snapshot_files(
-    spark: SparkSession, paths: list[str], dataset: Dataset | None = None, market_id: int | None = None
-) -> DataFrame:
-    """The snapshots in files or folders: one per `.json` file, and one per line of a `.jsonl` or `.txt` file."""
-    found = [files.require(spark, path) for path in paths]
 
-    def texts(pattern: str, wholetext: bool) -> DataFrame:
-        read = spark.read.text(found, wholetext=wholetext, recursiveFileLookup=True, pathGlobFilter=pattern)
-        return read.select("value", "_metadata.file_path")
 
-    whole, lines = texts("*.json", wholetext=True), texts("*.{jsonl,txt}", wholetext=False)
-    return from_json_lines(whole.union(lines.where(F.trim("value") != "")), dataset, market_id)
+def _envelopes(parts: DataFrame) -> DataFrame:
+    """One row per snapshot, without its records, and with its `read_fault`."""
+    size, declared = F.col("record_count"), F.max("row_count")
+    start = F.when(size > 0, F.col(RECORDS_BEFORE))
+    adds_up = (F.sum(size) == declared) & (F.max(F.col(RECORDS_BEFORE) + size) == declared)
+    faults = {
+        "unreadable": ~F.bool_and("readable"),
+        "incomplete": F.bool_or("in_parts") & ~is_true(adds_up & (F.count_distinct(start) == F.count(start))),
+        "unknown_table": F.bool_or(F.col("dataset") == UNKNOWN_DATASET),
+    }
+    shared = [F.max(name).alias(name) for name in ("resource_name", "table_id", RETRIEVED, "periods_snapshot_id")]
+    return parts.groupBy("snapshot_id").agg(
+        *shared, F.sum(size).alias("record_count"), first_that_applies(faults).alias(READ_FAULT)
+    )
 
 
-def _pair_with_metadata(snapshots: DataFrame) -> DataFrame:
-    """Give figures that name no metadata the metadata of their table that was fetched nearest in time.
+def _nearest_metadata(envelopes: DataFrame) -> DataFrame:
+    """Per table and retrieval time, the `nearest` whole metadata with records; the earlier if two are as near.
 
-    Pairs are chosen per table and clock hour, so the rows to put in order are bounded by the calendar.
+    Instants are put in order within their minute, and only one row per minute is ordered across the calendar.
     """
-    hourly = snapshots.withColumn("hour", utc_hour(RETRIEVED))
-    candidate = F.when(F.col("resource_name") == METADATA_RESOURCE, F.struct("hour", RETRIEVED, "snapshot_id"))
-    table = Window.partitionBy("table_id")
-    before, after = F.max("last").over(table.orderBy("hour")), F.min("last").over(table.orderBy(F.desc("hour")))
-    later_is_nearer = before.isNull() | (after["hour"] - F.col("hour") < F.col("hour") - before["hour"])
-    nearest = (
-        hourly.groupBy("table_id", "hour")
-        .agg(F.max(candidate).alias("last"))
-        .select("table_id", "hour", F.when(later_is_nearer, after).otherwise(before)["snapshot_id"].alias("nearest"))
+    usable = (F.col("resource_name") == METADATA_RESOURCE) & F.isnull(READ_FAULT) & (F.col("record_count") > 0)
+    instant = F.unix_micros(RETRIEVED)
+    instants = (
+        envelopes.where(F.isnotnull(RETRIEVED))
+        .groupBy("table_id", RETRIEVED, F.floor(instant / 60_000_000).alias("minute"))
+        .agg(F.max(F.when(usable, F.struct(instant.alias("at"), "snapshot_id"))).alias("own"))
+    )
+    minutes, minute = Window.partitionBy("table_id"), Window.partitionBy("table_id", "minute")
+    earlier, later = (
+        minutes.orderBy(order("minute")).rowsBetween(Window.unboundedPreceding, -1) for order in (F.asc, F.desc)
+    )
+    around = instants.groupBy("table_id", "minute").agg(
+        F.max(F.max("own")).over(earlier).alias("earlier"), F.min(F.min("own")).over(later).alias("later")
     )
-    paired = F.coalesce("periods_snapshot_id", F.when(F.col("resource_name") == FIGURES_RESOURCE, F.col("nearest")))
-    joined = hourly.join(materialize(nearest), ["table_id", "hour"], "left")
-    return joined.withColumn("periods_snapshot_id", paired).select(*snapshots.columns)
+    before = F.coalesce(F.max("own").over(minute.orderBy(RETRIEVED)), "earlier")
+    after = F.coalesce(F.min("own").over(minute.orderBy(F.desc(RETRIEVED))), "later")
+    nearest = F.when(before.isNull() | (after["at"] - instant < instant - before["at"]), after).otherwise(before)
+    located = instants.join(around, ["table_id", "minute"])
+    return located.select("table_id", RETRIEVED, nearest["snapshot_id"].alias("nearest"))

@@ -23,6 +23,7 @@ SCHEMAS = {
         "page_id bigint, request_id bigint, market_id bigint, table_id string, resource_name string, "
         "url string, is_first boolean, fetched_at timestamp, body string"
     ),
+    "request_links": "request_id bigint, periods_request_id bigint",
     "raw_snapshots": (
         "snapshot_id bigint, market_id bigint, dataset string, resource_name string, table_id string, "
         "retrieved_at_utc timestamp, periods_snapshot_id bigint, row_count bigint, records array<string>"

@@ -60,6 +60,14 @@ def test_sums_are_exact_for_large_and_for_fine_figures(spark):
     assert evaluate(spark, exact_mean("a"), (0.000000001, 0), (0.000000003, 0)) == [0.000000002]
 
 
+def test_no_digit_is_cut_before_the_result_is_rounded(spark):
+    assert evaluate(spark, rounded_mean("a", 2), (4.0049999999, 0)) == [4.0]
+    assert evaluate(spark, rounded_mean("a", 2), (4.004999999999999, 0), (4.005000000000001, 0)) == [4.01]
+    assert [evaluate(spark, exact_mean("a"), (tiny, 0)) for tiny in (4e-10, 3e-40)] == [[4e-10], [3e-40]]
+    assert evaluate(spark, rounded_difference("a", "b", 2), (4.00499999999, 0)) == [4.0]
+    assert evaluate(spark, exact_difference("a", "b"), (4e-11, 0)) == [4e-11]
+
+
 def test_undefined_ratios_are_null(spark):
     assert evaluate(spark, real_wage_growth("a", "b"), (1, -100), (1, -120), (None, 1), (1, None)) == [None] * 4
     assert evaluate(spark, tightness("a", "b"), (1, 0), (0, 0), (1, -0.0)) == [None] * 3

@@ -6,7 +6,7 @@ summation would decide the last digit. These expressions round the exact decimal
 from zero, so the answer does not depend on how the data is partitioned.
 
 Decimal division is ten times slower than double division, so it runs only for results near a tie.
-Figures too large for a decimal get double precision instead of failing the job.
+A figure is never cut to fit a decimal: one that is too large or too fine gets double precision instead.
 """
 
 from collections.abc import Callable
@@ -20,8 +20,9 @@ _LARGEST_ROUNDED = 1e15
 
 
 def exact(figure: Column | str, precision: int = 30, scale: int = 10) -> Column:
-    """The decimal that a double prints as; null if it does not fit."""
-    return _column(figure).try_cast(f"decimal({precision},{scale})")
+    """The decimal that a double prints as; null if that has too many digits before or after the point."""
+    decimal = _column(figure).try_cast(f"decimal({precision},{scale})")
+    return F.when(decimal.cast("double") == _column(figure), decimal)
 
 
 def rounded_quotient(estimate: Column, numerator: Column, denominator: Column, places: int) -> Column:
@@ -56,16 +57,9 @@ def rounded_difference(left: Column | str, right: Column | str, places: int) ->
 
 
 def decimal_sum(figure: Column | str) -> Column:
-    """Aggregate: the sum as a decimal, exact for figures of up to nine decimals.
-
-    Whole parts and billionths are added as machine numbers, five times faster than decimals would be.
-    """
-    figure = _column(figure)
-    whole = F.rint(figure)
-    # From a million on, a double's own error reaches the billionths.
-    rest = F.when(F.abs(figure) < 1e6, figure - whole).otherwise(exact_difference(figure, whole))
-    billionths = F.try_sum(F.rint(rest * 1e9).try_cast("long"))
-    return exact(F.sum(whole)) + billionths * F.lit(Decimal("0.000000001"))
+    """Aggregate: the sum as a decimal of 18 places, more than a double near any rounding tie has; null from 1e14 on."""
+    coarse, fine = _sum_in_parts(_column(figure))
+    return coarse.try_cast("decimal(23,9)") + fine.try_cast("decimal(24,18)")
 
 
 def rounded_mean(figure: Column | str, places: int) -> Column:
@@ -75,7 +69,8 @@ def rounded_mean(figure: Column | str, places: int) -> Column:
 
 def exact_sum(figure: Column | str) -> Column:
     """Aggregate: the exact sum as a double, which is a figure again and can be summed further."""
-    return F.coalesce(decimal_sum(figure).cast("double"), F.sum(figure))
+    coarse, fine = _sum_in_parts(_column(figure))
+    return F.coalesce(coarse.cast("double") + fine, F.sum(figure))
 
 
 def exact_mean(figure: Column | str) -> Column:
@@ -88,5 +83,26 @@ def exact_difference(left: Column | str, right: Column | str) -> Column:
     return F.coalesce((exact(left) - exact(right)).cast("double"), _column(left) - _column(right))
 
 
+def exact_multiple(figure: Column, factor: int) -> Column:
+    """`figure * factor` as a figure: three times 0.1 is 0.3."""
+    return F.coalesce((exact(figure) * factor).cast("double"), figure * factor)
+
+
+def _sum_in_parts(figure: Column) -> tuple[Column, Column]:
+    """The exact sum of the first nine decimals, and as a double that of the digits beyond, which few figures have.
+
+    Whole parts and billionths are added as machine numbers, five times faster than decimals would be.
+    """
+    whole = F.rint(figure)
+    printed_rest = figure.try_cast("decimal(36,21)") - whole.try_cast("decimal(15,0)")
+    # From a million on, a double's own error reaches the billionths.
+    plain = (F.abs(figure) < 1e6) & (F.rint(figure * 1e9) / 1e9 == figure)
+    billionths = F.rint(F.when(plain, figure - whole).otherwise(F.zeroifnull(printed_rest.cast("double"))) * 1e9)
+    billionths, billionth = billionths.try_cast("int"), F.lit(Decimal("0.000000001"))
+    beyond = F.when(F.abs(figure) < 4e-10, figure).otherwise((printed_rest - billionths * billionth).cast("double"))
+    coarse = F.sum(whole).try_cast("decimal(20,0)") + F.try_sum(billionths) * billionth
+    return coarse, F.sum(F.when(plain, 0.0).otherwise(F.zeroifnull(beyond)))
+
+
 def _column(figure: Column | str) -> Column:
     return F.col(figure) if isinstance(figure, str) else figure

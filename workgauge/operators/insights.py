@@ -16,7 +16,14 @@ from workgauge.datasets import (
     WHOLE_ECONOMY,
 )
 from workgauge.functions.columns import is_true, once
-from workgauge.functions.exact import exact, exact_difference, exact_sum, rounded_difference, rounded_quotient
+from workgauge.functions.exact import (
+    exact,
+    exact_difference,
+    exact_multiple,
+    exact_sum,
+    rounded_difference,
+    rounded_quotient,
+)
 from workgauge.functions.indicators import NOT_AVAILABLE, real_wage_direction
 from workgauge.functions.periods import MONTH, calendar_year, month_start
 from workgauge.operators.frames import align, union_all
@@ -35,11 +42,12 @@ def sector_real_wage_ranking(wages_prices: DataFrame, markets: DataFrame) -> Dat
         .agg(exact_sum(REAL_GROWTH).alias("total"), F.count(REAL_GROWTH).alias("months"))
         .where(F.col("months") > 0)
     )
-    # These widths keep the products within a decimal without losing a digit.
+    # These widths keep the products within a decimal without losing a digit. Wider figures get doubles.
     weight, months = exact("weight", 20, 8), F.col("months").cast("int")
+    product = weight * exact("total", 16, 4)
     mean = rounded_quotient(
         F.sum(F.col("weight") * F.col("total")) / F.sum(F.col("weight") * months),
-        F.try_sum(weight * exact("total", 16, 4)),
+        F.when(F.count(product) == F.count("*"), F.try_sum(product)),
         F.try_sum(weight * months),
         places=2,
     )
@@ -191,7 +199,7 @@ def unemployment_outliers(
             once(F.transform("months.change_pp", lambda change: F.abs(exact_difference(change, "median_change_pp")))),
         )
         .withColumn("mad_pp", once(_median(F.col("distances"))))
-        .withColumn("limit", once((exact(F.greatest("mad_pp", F.lit(least_deviation))) * deviations).cast("double")))
+        .withColumn("limit", once(exact_multiple(F.greatest("mad_pp", F.lit(least_deviation)), deviations)))
     )
     outliers = F.filter("months", lambda _, index: F.get("distances", index) > F.col("limit"))
     return series.select(MARKET, F.inline(outliers), "median_change_pp", "mad_pp")

@@ -137,8 +137,7 @@ def test_the_trend_minimises_the_penalised_error(spark, folder, monkeypatch):
     np.testing.assert_allclose([row[3] for row in rows], [row[3] for row in expected], atol=1e-8, rtol=0)
 
 
-@pytest.mark.parametrize("solver", ["auto", "l-bfgs"])
-def test_wage_effects_match_least_squares_on_the_observations(spark, folder, solver):
+def test_wage_effects_match_least_squares_on_the_observations(spark, folder):
     markets, cells = listed_markets(folder), defaultdict(list)
     for market, own in usable(folder, "current_wages", WAGE_GROWTH).items():
         for day, growth in own.items():
@@ -151,7 +150,7 @@ def test_wage_effects_match_least_squares_on_the_observations(spark, folder, sol
     )[0]
 
     wages = Catalog.of_deliveries(spark, str(folder))[WAGES.table]
-    rows = rows_of(fits.wage_effects(wages, read_table(spark, str(folder), "markets"), solver))
+    rows = rows_of(fits.wage_effects(wages, read_table(spark, str(folder), "markets")))
     assert [row[:4] for row in rows] == [(*cell, len(own)) for cell, own in sorted(cells.items())]
     for row in rows:
         assert row[4:] == pytest.approx((np.mean(cells[row[:3]]), solution @ design[row[:3]]), abs=1e-4)

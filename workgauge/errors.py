@@ -19,5 +19,9 @@ class ChecksFailed(WorkgaugeError):
     """Data failed a check that it had to pass before work could go on."""
 
 
+class NotConverged(WorkgaugeError):
+    """An iterative estimate did not reach the accuracy that it promises."""
+
+
 class PublishConflict(WorkgaugeError):
     """Another job published the same table first. Nothing was changed, and the job can be run again."""

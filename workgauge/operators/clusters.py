@@ -24,11 +24,12 @@ _STARTS = 10
 _FIXED_POINT = 1e12
 
 
-def cluster_paths(paths: DataFrame, clusters: int = 6, most_passes: int = 20, least_gain: float = 1e-3) -> DataFrame:
+def cluster_paths(paths: DataFrame, clusters: int = 6, least_gain: float = 1e-3) -> DataFrame:
     """Assign every market to a cluster, which is named after its lowest market id.
 
     Starting centres come from a small sample. Every pass after that assigns all markets, until one
-    explains less than the share `least_gain` more than the pass before.
+    explains less than the share `least_gain` more than the pass before. That must happen, because what
+    can be explained is bounded.
     """
     paths = materialize(paths)
     _, sample = sample_vectors(paths, "path", _START_SAMPLE, _SEED)
@@ -36,7 +37,7 @@ def cluster_paths(paths: DataFrame, clusters: int = 6, most_passes: int = 20, le
         return paths.sparkSession.createDataFrame([], _SCHEMA)
 
     means, explained = _starting_centres(sample, clusters), 0.0
-    for _ in range(most_passes):
+    while True:
         centres, explained_before = means, explained
         means, sizes, names = _cluster_means(paths, centres)
         explained = sizes @ (means**2).sum(axis=1)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workgauge.datasets import GROWTH, INFLATION, MARKET, OPEN_VACANCIES, UNEMPLOYED, UNEMPLOYMENT_RATE, WAGE_GROWTH
+from workgauge.errors import NotConverged
 from workgauge.functions.exact import exact_sum
 from workgauge.functions.periods import MONTH, calendar_year
 from workgauge.operators.frames import align
@@ -69,11 +70,12 @@ def wage_growth_regression(
     )
 
 
-def wage_effects(wages: DataFrame, markets: DataFrame, solver: str = "auto") -> DataFrame:
+def wage_effects(wages: DataFrame, markets: DataFrame, tolerance: float = 1e-4) -> DataFrame:
     """Mean wage growth per area, sector and year, beside the best fit by one effect for each of the three.
 
-    Cell means weighted by their counts give the same fit as the observations. MLlib solves the normal
-    equations for up to 4,096 effects, and iterates over the cells beyond that.
+    Cell means weighted by their counts give the same fit as the observations. L-BFGS iterates over the cells, for
+    any number of effects. At the best fit, fitted and mean growth balance within every area, sector and year. If
+    they differ by more than `tolerance` anywhere, this raises `NotConverged`.
     """
     factors = ["area_id", "sector_code", "calendar_year"]
     market_years = (
@@ -98,11 +100,17 @@ def wage_effects(wages: DataFrame, markets: DataFrame, solver: str = "auto") ->
         weightCol="observations",
         predictionCol="fitted_growth_pct",
         regParam=1e-10,
-        solver=solver,
-        maxIter=1000,
+        solver="l-bfgs",
+        maxIter=100_000,
         tol=1e-14,
     )
-    return Pipeline(stages=[indicators, regression]).fit(labelled).transform(labelled).drop("effects", "features")
+    fitted = Pipeline(stages=[indicators, regression]).fit(labelled).transform(labelled).drop("features")
+    residual = F.sum(F.col("observations") * (F.col("fitted_growth_pct") - F.col("mean_growth_pct")))
+    by_effect = fitted.withColumn("effect", F.explode("effects")).groupBy("effect")
+    (worst,) = by_effect.agg(F.abs(residual / F.sum("observations")).alias("gap")).agg(F.max("gap")).first()
+    if not worst <= tolerance:
+        raise NotConverged(f"the wage effects are out of balance by {worst} points")
+    return fitted.drop("effects")
 
 
 def _varies(column: str) -> Column:

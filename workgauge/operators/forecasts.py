@@ -104,14 +104,17 @@ def predict_tightening(vacancy_facts: DataFrame, first: date, lags: int = 4) ->
 def prediction_quality(predictions: DataFrame) -> DataFrame:
     """One row with the area under the ROC curve, the Brier score and the accuracy of the predictions."""
     outcome, probability = F.col("tightened"), F.col("probability")
-    # Probabilities are binned to four decimals, which bounds the rows that have to be put in one order.
-    bins = predictions.groupBy(F.rint(probability * 10_000).alias("bin")).agg(
+    levels = predictions.groupBy(F.rint(probability * 10_000).alias("bin"), probability).agg(
         F.count_if(outcome).alias("rose"),
         F.count_if(~outcome).alias("stayed"),
         F.sum(F.pow(probability - outcome.cast("int"), 2)).alias("squared_error"),
         F.count_if((probability > 0.5) == outcome).alias("right"),
     )
-    ranked = bins.withColumn("outranked", F.sum("stayed").over(Window.orderBy("bin")) - F.col("stayed") / 2)
+    # Ranks are exact, but only the totals of the 10,001 bins are put in one order.
+    in_lower_bins = F.sum(F.sum("stayed")).over(Window.orderBy("bin")) - F.sum("stayed")
+    in_own_bin = F.sum("stayed").over(Window.partitionBy("bin").orderBy(probability)) - F.col("stayed") / 2
+    ranked = levels.join(levels.groupBy("bin").agg(in_lower_bins.alias("lower")), "bin")
+    ranked = ranked.withColumn("outranked", F.col("lower") + in_own_bin)
     cases = F.sum("rose") + F.sum("stayed")
     pairs = F.sum("rose").cast("double") * F.sum("stayed")
     return ranked.agg(

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workgauge.datasets import MARKET
+from workgauge.errors import NotConverged
 from workgauge.functions.kernels import as_matrix, best_matches, halve, piece_of
 from workgauge.operators.frames import union_all
 from workgauge.operators.paths import sample_vectors
@@ -37,7 +38,7 @@ def nearest_peers(paths: DataFrame, peers: int = 5, tolerance: float = 0.01, acc
     """For each market, the `peers` others whose standardised path correlates best with its own.
 
     Correlations are exact. Among the probed markets, at least the share `accuracy` of them is within
-    `tolerance` of the true best at the same rank.
+    `tolerance` of the true best at the same rank. If twice the trees bring no progress, this raises `NotConverged`.
     """
     paths, counted = materialize_and_measure(paths, markets=F.count("*"))
     peers = min(peers, counted["markets"] - 1)
@@ -46,14 +47,17 @@ def nearest_peers(paths: DataFrame, peers: int = 5, tolerance: float = 0.01, acc
         return paths.sparkSession.createDataFrame([], schema)
 
     attainable = _probe(paths, peers)
-    found, trees = [], range(_FIRST_TREES)
+    found, trees, reached = [], range(_FIRST_TREES), -math.inf
     while True:
         best = materialize(_rank(union_all([_search(paths, counted["markets"], peers, trees), *found]), peers))
         probed = best.where(F.col(MARKET).isin(list(attainable))).collect()
         close = [row.correlation >= attainable[row[MARKET]][row.peer_rank - 1] - tolerance for row in probed]
         if np.mean(close) >= accuracy:
             return best
-        found, trees = [best], range(trees.stop, 2 * trees.stop)
+        total = math.fsum(row.correlation for row in probed)
+        if total <= reached + 1e-9:
+            raise NotConverged(f"{trees.stop} trees find no better peers than {trees.start}")
+        found, trees, reached = [best], range(trees.stop, 2 * trees.stop), total
 
 
 def _probe(paths: DataFrame, peers: int) -> dict[int, list[float]]:

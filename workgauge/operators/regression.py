@@ -10,6 +10,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from workgauge.errors import NotConverged
+
 _DECIMALS = 6
 
 
@@ -29,8 +31,11 @@ def fit_linear(cases: DataFrame, features: Sequence[str], target: str) -> np.nda
     return np.linalg.lstsq(curvature, slope, rcond=1e-10)[0].round(_DECIMALS)
 
 
-def fit_logistic(cases: DataFrame, features: Sequence[str], label: str, most_passes: int = 25) -> np.ndarray:
-    """Logistic regression by Newton's method, one pass per step. A weak penalty keeps it finite."""
+def fit_logistic(cases: DataFrame, features: Sequence[str], label: str, most_passes: int = 100) -> np.ndarray:
+    """Logistic regression by Newton's method, one pass per step. A weak penalty keeps it finite.
+
+    Raises `NotConverged` if it has not settled after `most_passes`.
+    """
     coefficients, penalty = np.zeros(len(features)), 0.1
     chance = F.col("_chance")
     for _ in range(most_passes):
@@ -39,8 +44,8 @@ def fit_logistic(cases: DataFrame, features: Sequence[str], label: str, most_pas
         step = np.linalg.solve(curvature + penalty * np.eye(len(features)), slope - penalty * coefficients)
         coefficients += step
         if np.abs(step).max() < 0.01:
-            break
-    return coefficients.round(_DECIMALS)
+            return coefficients.round(_DECIMALS)
+    raise NotConverged(f"the logistic fit of {label} has not settled after {most_passes} passes")
 
 
 def _cross_products(

@@ -38,7 +38,8 @@ def require_passed(verdicts: DataFrame, name: Column | str = "check_name") -> No
     failing = verdicts.where(~F.col("passed")).select(name).toDF("name").distinct().orderBy("name")
     names = [row.name for row in failing.take(_NAMES_IN_MESSAGE)]
     if names:
-        raise ChecksFailed(f"failed checks: {', '.join(names)}")
+        unnamed = failing.count() - len(names)
+        raise ChecksFailed(f"failed checks: {', '.join(names)}" + (f" and {unnamed} more" if unnamed else ""))
 
 
 def _publish(report: DataFrame, details: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:

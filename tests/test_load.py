@@ -47,6 +47,13 @@ def test_invalid_files_are_reported_and_leave_the_old_rows(spark, warehouse):
     ]
 
 
+def test_an_older_file_in_a_later_load_changes_nothing(spark, warehouse):
+    load(spark, warehouse, csv_file(1, WAGES, [FEBRUARY], landed_at=LATER))
+    result = load(spark, warehouse, csv_file(2, WAGES, [JANUARY]), csv_file(3, WAGES, [JANUARY], market=2))
+    assert rows_of(result.table, "market_id", "file_id") == [(1, 1), (2, 3)]
+    assert rows_of(result.markets, "file_id") == [(3,)]
+
+
 def test_a_stopped_load_leaves_the_old_table(spark, warehouse, monkeypatch):
     def stop(draft):
         raise KeyboardInterrupt

@@ -12,7 +12,6 @@ from workgauge.datasets import MARKET, STATUSES, Dataset
 from workgauge.functions.columns import all_of, any_of, first_that_applies, is_true, once
 from workgauge.functions.csv_values import split_fields, split_lines, typed_field
 from workgauge.operators.frames import newest, union_all
-from workgauge.operators.skew import spread_if_small
 
 FILE = ["file_id", MARKET, "dataset", "landed_at"]
 BREACHES = ["malformed_lines", "null_lines", "check_lines", "duplicate_dates", "duplicate_source_periods"]
@@ -21,7 +20,7 @@ BREACHES = ["malformed_lines", "null_lines", "check_lines", "duplicate_dates", "
 def data_lines(files: DataFrame) -> DataFrame:
     """The non-empty lines after each file's header. A file without any has one row with a null line."""
     lines = F.filter(split_lines("csv_text"), lambda line, index: (index > 0) & (line != ""))
-    return spread_if_small(files, "file_id").select(*FILE, F.explode_outer(lines).alias("line"))
+    return files.select(*FILE, F.explode_outer(lines).alias("line"))
 
 
 def type_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
@@ -88,10 +87,17 @@ def rejected_files(report: DataFrame) -> DataFrame:
     return report.where(~F.col("loadable")).select(*FILE, "reason", "data_lines", *BREACHES)
 
 
-def files_to_load(report: DataFrame) -> DataFrame:
-    """Each market's newest loadable file, with its number of rows and its first and last date."""
-    chosen = newest(report.where("loadable"), [MARKET], "landed_at", "file_id")
-    return chosen.select(MARKET, "file_id", F.col("data_lines").alias("row_count"), "first_period", "last_period")
+def files_to_load(report: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
+    """Each market's newest loadable file, with its number of rows and its first and last date.
+
+    A file that is older than the one that was `loaded` for its market before is left out.
+    """
+    order = ["landed_at", "file_id"]
+    chosen = newest(report.where("loadable"), [MARKET], *order)
+    if loaded is not None:
+        before = loaded.select(MARKET, F.struct(*order).alias("loaded"))
+        chosen = chosen.join(before, MARKET, "left").where(~is_true(F.col("loaded") > F.struct(*order)))
+    return chosen.select(MARKET, *order, F.col("data_lines").alias("row_count"), "first_period", "last_period")
 
 
 def rows_of_files(typed: DataFrame, chosen: DataFrame, dataset: Dataset) -> DataFrame:

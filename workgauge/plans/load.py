@@ -1,12 +1,14 @@
 """Full refresh of a staging table from CSV."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from workgauge.datasets import MARKET, Dataset
 from workgauge.operators import loading
 from workgauge.operators.frames import union_all
+from workgauge.session import run_together
 from workgauge.sources.scratch import materialize
 from workgauge.sources.warehouse import Warehouse
 
@@ -25,18 +27,20 @@ def load_lines(lines: DataFrame, dataset: Dataset, warehouse: Warehouse, initial
 
     Sources revise old figures, so a file replaces its market's whole history. A market without a valid
     file keeps its rows: those published before or, on the first load, those in `initial`. What was found
-    in every file is published together with the table.
+    in every file is published together with the table, and so is each market's file, so that an older one
+    that comes in a later load changes nothing.
     """
     draft = warehouse.draft()
     typed = materialize(loading.type_lines(lines, dataset))
     report = draft.write(f"{dataset.name}_file_report", loading.contract_report({dataset: typed}))
-    chosen = loading.files_to_load(report)
+    origins = f"{dataset.name}_loaded_files"
+    chosen = loading.files_to_load(report, draft.base.get(origins))
     rows = loading.rows_of_files(typed, chosen, dataset)
     if dataset.table not in draft.base and initial is not None:
         rows = union_all([rows, initial.join(chosen, MARKET, "left_anti")])
-    table = draft.merge(dataset.table, rows, [MARKET])
-    draft.publish()
-    return Loaded(table, chosen, loading.rejected_files(report))
+    changes = {dataset.table: rows, origins: chosen.select(MARKET, "landed_at", "file_id")}
+    run_together(warehouse.spark, {name: partial(draft.merge, name, new, [MARKET]) for name, new in changes.items()})
+    return Loaded(draft.publish()[dataset.table], chosen.drop("landed_at"), loading.rejected_files(report))
 
 
 def load_files(files: DataFrame, dataset: Dataset, warehouse: Warehouse, initial: DataFrame | None = None) -> Loaded:

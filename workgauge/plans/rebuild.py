@@ -20,10 +20,11 @@ def rebuild_warehouse(snapshots: DataFrame, warehouse: Warehouse, run_id: str |
     """Transform, load, check, model and export, and return each market's headline with `checks_failed`.
 
     All tables appear in one release at the very end. If the run stops, start it again on the same
-    snapshots with the same `run_id`, and the tables that it finished are not computed again. Markets with
+    snapshots with the same `run_id`, and the tables that it finished are not computed again. Its folders are named
+    after the content of the snapshots too, so the same id with other snapshots starts afresh. Markets with
     failed checks are in the models, for analysts to inspect, but are held back from the extracts.
     """
-    draft = warehouse.draft(run_id)
+    draft = warehouse.draft(run_id and f"{run_id}-{_digest(snapshots)}")
     staging = _write_staging(draft, snapshots)
     suites = quality.combined_report({dataset: staging[dataset.table] for dataset in DATASETS})
     written = run_together(
@@ -37,6 +38,12 @@ def rebuild_warehouse(snapshots: DataFrame, warehouse: Warehouse, run_id: str |
     return models["dashboard_kpis"].join(verdicts.select(MARKET, "checks_failed"), MARKET)
 
 
+def _digest(rows: DataFrame) -> str:
+    """A hash of a table's rows, whatever their order."""
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(20,0)")
+    return f"{int(rows.agg(F.sum(row_hash)).first()[0] or 0) % 2**64:016x}"
+
+
 def _write_staging(draft: Draft, snapshots: DataFrame) -> dict[str, DataFrame]:
     """Fill the staging tables from each market's newest accepted snapshot, and list the rejected ones."""
     verdicts = draft.write(VERDICTS, validation.validate_snapshots(snapshots, validation.start_periods()))

@@ -98,11 +98,11 @@ def test_suites_count_the_damage(spark, dataset, rows, failures):
 def test_listed_failures_add_up_to_the_counts_of_the_suites(spark, samples):
     folder, listed = str(samples / "sf0.01"), Counter()
     for dataset, market, name, _, copies in rows_of(queries.quality_failures(spark, folder)):
-        if dataset == WAGES.name:
-            listed[market, name] += copies - 1 if name == "duplicate_periods" else max(copies, 1)
+        listed[dataset, market, name] += copies - 1 if name.startswith("duplicate") else max(copies, 1)
     counted = {
-        (market, name): count
-        for market, name, count, passed in rows_of(queries.check_quality_wages(spark, folder))
+        (dataset.name, market, name): count
+        for dataset in (UNEMPLOYMENT, VACANCIES, WAGES, CPI)
+        for market, name, count, passed in rows_of(getattr(queries, f"check_quality_{dataset.name}")(spark, folder))
         if not passed
     }
     assert listed == counted and counted

@@ -3,7 +3,7 @@
 A suite checks one delivery per market, with its repeated rows.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
@@ -67,9 +67,8 @@ def offending_rows(delivery: DataFrame, dataset: Dataset, base_year: int = WAGE_
     """
     distinct = delivery.groupBy(*delivery.columns).agg(F.count("*").alias("copies"))
     checks = {**row_checks(dataset, base_year), _DUPLICATES[dataset.grain]: F.col("copies") > 1}
-    gaps = missing_periods(distinct, dataset.grain).withColumns(
-        {"check_name": F.lit(_GAPS[dataset.grain]), "copies": F.lit(0)}
-    )
+    gaps = missing_periods(distinct, MONTH) if dataset.grain is MONTH else _missing_quarters(distinct)
+    gaps = gaps.withColumns({"check_name": F.lit(_GAPS[dataset.grain]), "copies": F.lit(0)})
     return union_all([failing_rows(distinct, checks, "check_name"), gaps])
 
 
@@ -128,3 +127,15 @@ def check_totals(report: DataFrame) -> DataFrame:
         F.count_if(F.col("failed_rows") > 0).alias("failing_markets"),
         (F.sum("failed_rows") == 0).alias("passed"),
     )
+
+
+def _missing_quarters(rows: DataFrame) -> DataFrame:
+    """The quarters without any row. The check lets each extra date make up for one, so the latest are left out."""
+    date = QUARTER.date_column
+    quarters = rows.groupBy(MARKET, QUARTER.date_of(QUARTER.ordinal(date)).alias("quarter")).agg(
+        (F.count_distinct(date) - 1).alias("extra")
+    )
+    extra = quarters.groupBy(MARKET).agg(F.sum("extra").alias("extra"))
+    absent = missing_periods(quarters.withColumnRenamed("quarter", date), QUARTER).join(extra, MARKET)
+    from_last = F.row_number().over(Window.partitionBy(MARKET).orderBy(F.desc(date)))
+    return absent.withColumn("from_last", from_last).where(F.col("from_last") > F.col("extra")).select(MARKET, date)

@@ -29,13 +29,20 @@ WITH delivered(dataset, market_id, period, a, b, status, is_provisional, source_
     FROM (SELECT *, count(*) AS copies FROM delivered GROUP BY ALL) JOIN dataset_layouts USING (dataset)
 ), spanned AS (
     SELECT dataset, market_id, if(dataset = 'vacancies', 'quarter', 'month') AS unit,
-           to_months(if(dataset = 'vacancies', 3, 1)) AS step, min(period) AS opening, max(period) AS closing
+           to_months(if(dataset = 'vacancies', 3, 1)) AS step, min(period) AS opening, max(period) AS closing,
+           date_diff('quarter', min(period), max(period)) + 1 - count(DISTINCT period) AS lacking
     FROM delivered GROUP BY ALL
 ), calendar AS (
-    SELECT dataset, market_id, 'missing_' || unit || 's' AS check_name,
+    SELECT dataset, market_id, 'missing_' || unit || 's' AS check_name, lacking,
            if(unit = 'month', start::DATE, (start + step)::DATE - 1) AS period
     FROM (SELECT *, unnest(generate_series(date_trunc(unit, opening), closing, step)) AS start FROM spanned)
 )
 SELECT * FROM faults WHERE check_name IS NOT NULL
 UNION ALL
-SELECT *, 0 FROM calendar ANTI JOIN delivered USING (dataset, market_id, period)
+SELECT dataset, market_id, check_name, period, 0
+FROM calendar ANTI JOIN (
+    SELECT dataset, market_id,
+           if(dataset = 'vacancies', last_day(date_trunc('quarter', period) + INTERVAL 2 MONTH), period) AS period
+    FROM delivered
+) present USING (dataset, market_id, period)
+QUALIFY dataset != 'vacancies' OR row_number() OVER (PARTITION BY dataset, market_id ORDER BY period) <= lacking

@@ -8,28 +8,30 @@ from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from workgauge.errors import InvalidInput, NotFound
+from workgauge.plans.catalog import STAGING
 from workgauge.sources import files
 
 _QUOTED_OR_COMMENT = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*+|/\*(?:(?!\*/).)*\*/"""
 _FINAL_SEMICOLON = r";(?=(?:\s|--[^\n]*+|/\*(?:(?!\*/).)*\*/)*\Z)"
+_QUALIFIED_NAME = r"(?<![\w.])(?P<a>`?)(?P<schema>staging|analytics)(?P=a)\s*\.\s*(?P<b>`?)(?P<table>\w+)(?P=b)"
+_BLANK = r"(?:\s|--[^\n]*+|/\*(?:(?!\*/).)*\*/)*+"
 
 
 def run_sql(spark: SparkSession, text: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The result of one query, which may name `tables` plainly or behind `staging.` or `analytics.`.
+    """The result of one query, which may name `tables` plainly, or behind their schema `staging` or `analytics`.
 
-    The text runs in parentheses behind a WITH clause that offers the tables. Only a query parses in that
-    place, so nothing that changes data or tables can run, and the session's own views stay as they are.
-    This prevents accidents; it is not a security boundary.
+    Spark first parses the text as a query, so nothing that changes data or tables can run. It then runs behind a
+    WITH clause that offers the tables, so the session's own views stay as they are. This prevents accidents; it
+    is not a security boundary.
     """
-    named = {name: tables[name] for name in tables if re.search(rf"\b{re.escape(name)}\b", text, re.IGNORECASE)}
-    schema_prefix = rf"\b(?:staging|analytics)\.(?=(?:{'|'.join(map(re.escape, named)) or '(?!)'})\b)"
-    query = re.sub(f"(?is)({_QUOTED_OR_COMMENT})|{schema_prefix}|{_FINAL_SEMICOLON}", r"\1", text)
-    offered = ", ".join(f"`{name}` AS (SELECT * FROM {{table{number}}})" for number, name in enumerate(named))
-    if named:
-        query = f"WITH {offered} ({query.replace('{', '{{').replace('}', '}}')}\n)"
-    else:
-        query = f"({query}\n)"
+    text = re.sub(f"(?s)({_QUOTED_OR_COMMENT})|{_FINAL_SEMICOLON}", r"\1", text)
     try:
+        spark._jsparkSession.sessionState().sqlParser().parseQuery(text)
+        query, named = _bind_names(text, tables)
+        if not named:
+            return spark.sql(query)
+        offered = ", ".join(f"`{name}` AS (SELECT * FROM {{table{number}}})" for number, name in enumerate(named))
+        query = f"WITH {offered} ({query.replace('{', '{{').replace('}', '}}')}\n)"
         return spark.sql(query, **{f"table{number}": rows for number, rows in enumerate(named.values())})
     except ParseException as error:
         raise InvalidInput(f"not a single read-only query: {str(error).strip().splitlines()[0]}") from error
@@ -48,3 +50,22 @@ def run_sql_file(spark: SparkSession, path: str, tables: Mapping[str, DataFrame]
 def bundled_report(name: str) -> str:
     """The text of a report that ships with the library."""
     return resources.files(__package__).joinpath("reports", f"{name}.sql").read_text(encoding="utf-8")
+
+
+def _bind_names(text: str, tables: Mapping[str, DataFrame]) -> tuple[str, dict[str, DataFrame]]:
+    """The query without schemas, and the tables to offer it by name.
+
+    A qualified name becomes the plain one, so that it still qualifies columns. If the query may define a table of
+    that name itself, it becomes a name that cannot be shadowed. A name in the wrong schema stays, and is not found.
+    """
+    named = {name: tables[name] for name in tables if re.search(rf"\b{re.escape(name)}\b", text, re.IGNORECASE)}
+
+    def bind(match: re.Match) -> str:
+        schema, name = (match["schema"] or "").lower(), (match["table"] or "").lower()
+        if name not in named or schema != ("staging" if name in STAGING else "analytics"):
+            return match[0]
+        bound = f"{schema} {name}" if re.search(rf"(?is)\b{name}`?{_BLANK}(?:AS{_BLANK})?\(", text) else name
+        named[bound] = named[name]
+        return f"`{bound}`"
+
+    return re.sub(f"(?is){_QUALIFIED_NAME}|{_QUOTED_OR_COMMENT}", bind, text), named

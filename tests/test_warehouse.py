@@ -132,6 +132,13 @@ def test_a_process_removes_only_its_own_results(spark, monkeypatch):
     assert others.count() == 3
 
 
+def test_temporary_results_go_at_the_end_of_their_block(spark):
+    lasting = scratch.materialize(spark.range(3))
+    with scratch.temporary_results(spark):
+        passing = scratch.materialize(spark.range(3)).inputFiles()
+    assert not any(files.exists(spark, path) for path in passing) and lasting.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

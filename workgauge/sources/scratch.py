@@ -7,7 +7,8 @@ import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from functools import partial
+from contextvars import ContextVar
+from functools import cache, partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -24,6 +25,7 @@ _releasing = threading.Lock()
 
 # Everything that this process writes to the shared folder goes below one folder with this random name.
 _OWN_FOLDER = f"workgauge-{uuid.uuid4().hex}"
+_subfolder = ContextVar("subfolder", default="")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,10 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
             return configured
         if not is_local(spark):
             raise InvalidInput(f"set {SETTING} to a folder that every executor can reach")
-        temporary = tempfile.mkdtemp(prefix="workgauge-")
-        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-        context.setCheckpointDir(temporary)
-        return context.getCheckpointDir()
+        return _single_machine_folder()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -56,6 +55,17 @@ def removing_own_results(spark: SparkSession) -> Iterator[None]:
         file_system.delete(own, True)
 
 
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Put the results that this thread makes inside the block into a new folder, and remove that at the end."""
+    outer = _subfolder.set(f"/temporary-{uuid.uuid4().hex}")
+    try:
+        with removing_own_results(spark):
+            yield
+    finally:
+        _subfolder.reset(outer)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and return them as a written table, for several readers or the next pass.
 
@@ -95,4 +105,11 @@ def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[Data
 
 
 def _own_folder(spark: SparkSession) -> str:
-    return f"{shared_folder(spark).rstrip('/')}/{_OWN_FOLDER}"
+    return f"{shared_folder(spark).rstrip('/')}/{_OWN_FOLDER}{_subfolder.get()}"
+
+
+@cache
+def _single_machine_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="workgauge-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file:{folder}"

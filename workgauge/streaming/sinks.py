@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from workgauge.sources.scratch import temporary_results
 from workgauge.sources.warehouse import Warehouse
 
 
@@ -20,9 +21,16 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str
 def apply_batches(
     stream: DataFrame, apply: Callable[[DataFrame], object], warehouse: Warehouse, name: str, every: str | None
 ) -> StreamingQuery:
-    """Pass each batch's new or updated rows to `apply`. After a stop it may see the last batch again."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
-    return start(writer, warehouse, name, every)
+    """Pass each batch's new or updated rows to `apply`. After a stop it may see the last batch again.
+
+    Intermediate results are removed after each batch, so a stream can run for ever.
+    """
+
+    def run(batch: DataFrame, _: int) -> None:
+        with temporary_results(batch.sparkSession):
+            apply(batch)
+
+    return start(stream.writeStream.outputMode("update").foreachBatch(run), warehouse, name, every)
 
 
 def merge_updates(

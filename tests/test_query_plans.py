@@ -11,7 +11,7 @@ QUERIES = every_query()
 
 @pytest.fixture(scope="module")
 def large(spark):
-    """A session that plans as if every table were too large to broadcast."""
+    """A session that broadcasts nothing but what the library has counted or bounded."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
@@ -48,7 +48,20 @@ def shuffle_keys(plan: str) -> list[str]:
     ],
 )
 def test_work_stays_distributed_and_in_the_jvm(plan, name):
-    assert not re.search("SinglePartition|Broadcast|Cartesian|Python|Arrow", plan(name))
+    explained = plan(name)
+    assert not re.search("SinglePartition|NestedLoop|Cartesian|Python|Arrow", explained)
+    counted_lists = re.findall(r"BroadcastHashJoin \[market_id#\w+, retrieved_at_utc#\w+\].*LeftSemi", explained)
+    assert explained.count("BroadcastExchange") == len(counted_lists)
+
+
+def test_latest_deliveries_are_picked_by_a_bounded_scan_without_a_shuffle(plan):
+    explained = plan("dim_month")
+    assert shuffle_keys(explained) == ["market_id"]
+    assert explained.count("GreaterThanOrEqual(retrieved_at_utc") == 4
+
+
+def test_the_newest_figures_are_found_once(plan):
+    assert not re.search("_monthly|_quarterly", plan("latest_observation"))
 
 
 @pytest.mark.parametrize("name", ["monthly_measures", "revision_history", "rejected_snapshots"])
@@ -79,7 +92,7 @@ def test_filters_reach_the_scan(plan):
 
 def test_top_rows_are_chosen_before_the_shuffle(plan):
     assert re.search("WindowGroupLimit.*3, Partial", plan("tightest_markets_by_area"))
-    assert re.search("WindowGroupLimit.*1, Partial", plan("latest_observation"))
+    assert re.search("WindowGroupLimit.*quarter_end.*2, Partial", plan("dashboard_kpis"))
 
 
 def test_pages_are_parsed_in_one_step_and_not_again_for_filters(plan):

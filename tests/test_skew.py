@@ -49,7 +49,6 @@ def test_a_spread_join_keeps_a_hot_key_out_of_a_single_task(spark):
     ("most_broadcast", "busy_rows", "splits"), [(10**6, 100, False), (3, 10**6, False), (3, 100, True)]
 )
 def test_the_latest_deliveries_of_a_large_table(spark, samples, monkeypatch, capsys, most_broadcast, busy_rows, splits):
-    monkeypatch.setattr(sizes, "SMALL_INPUT_BYTES", 0)
     monkeypatch.setattr(sizes, "MOST_BROADCAST_KEYS", most_broadcast)
     monkeypatch.setattr(deliveries, "BUSY_ROWS", busy_rows)
     monkeypatch.setattr(deliveries, "MAX_HOT_KEYS", 20)
@@ -60,7 +59,6 @@ def test_the_latest_deliveries_of_a_large_table(spark, samples, monkeypatch, cap
 
 
 def test_only_swollen_deliveries_lose_their_copies(spark, monkeypatch):
-    monkeypatch.setattr(sizes, "SMALL_INPUT_BYTES", 0)
     monkeypatch.setattr(deliveries, "BUSY_ROWS", 10)
     rows = [staged(UNEMPLOYMENT, "2024-01-01", 1.0, 4.0, market=market) for market in [1] * 50 + [2] * 2]
     thinned = deliveries.without_mass_copies(frame(spark, UNEMPLOYMENT.table, rows))

@@ -32,28 +32,29 @@ def latest_times(deliveries: DataFrame) -> DataFrame:
 def rows_at(deliveries: DataFrame, times: DataFrame) -> DataFrame:
     """The rows of the deliveries that `times`, some or all of `latest_times`, names.
 
-    For a large table the list is computed and counted first. While it is short it is broadcast, and the
-    table is not shuffled. Beyond that only the busy markets' part is broadcast, so that their rows, be they
-    many deliveries or many copies of one, stay out of the shuffle.
+    The list is computed and counted first. While it is short it is broadcast, and the table is not shuffled.
+    Beyond that only the busy markets' part is broadcast, so that their rows, be they many deliveries or many
+    copies of one, stay out of the shuffle. Deliveries are appended, so a bound on the time lets each scan skip
+    the files that are older than all it looks for.
     """
 
     def keep(rows: DataFrame, named: DataFrame) -> DataFrame:
         return rows.join(named, [MARKET, RETRIEVED], "left_semi").select(*deliveries.columns)
 
-    if sizes.is_small(deliveries):
-        return keep(deliveries, times)
-    is_busy = F.col("stored_rows") > BUSY_ROWS
+    def since(micros: int) -> DataFrame:
+        return deliveries.where(F.col(RETRIEVED) >= F.timestamp_micros(F.lit(micros)))
+
+    is_busy, instant = F.col("stored_rows") > BUSY_ROWS, F.unix_micros(RETRIEVED)
     times, counted = materialize_and_measure(
-        times, markets=F.count("*"), busy_since=F.min(F.when(is_busy, F.unix_micros(RETRIEVED)))
+        times, markets=F.count("*"), since=F.min(instant), busy_since=F.min(F.when(is_busy, instant))
     )
+    rows = since(counted["since"] or 0)
     if counted["markets"] <= sizes.MOST_BROADCAST_KEYS:
-        return keep(deliveries, F.broadcast(times))
+        return keep(rows, F.broadcast(times))
     if counted["busy_since"] is None:
-        return keep(deliveries, times)
+        return keep(rows, times)
     busy = F.broadcast(times.where(is_busy).orderBy(F.desc("stored_rows"), MARKET).limit(MAX_HOT_KEYS))
-    # Deliveries are appended, so this bound lets the second scan skip all but the newest files.
-    recent = deliveries.where(F.col(RETRIEVED) >= F.timestamp_micros(F.lit(counted["busy_since"])))
-    return keep(recent, busy).union(keep(deliveries.join(busy, MARKET, "left_anti"), times))
+    return keep(since(counted["busy_since"]), busy).union(keep(rows.join(busy, MARKET, "left_anti"), times))
 
 
 def latest_rows(deliveries: DataFrame) -> DataFrame:
@@ -68,8 +69,6 @@ def latest_delivery(deliveries: DataFrame, date: str = "period") -> DataFrame:
 
 def without_mass_copies(deliveries: DataFrame) -> DataFrame:
     """The rows, with copies removed from only those deliveries that they have made too large for one task."""
-    if sizes.is_small(deliveries):
-        return deliveries
     delivery = [MARKET, RETRIEVED]
     swollen = hot_keys(deliveries, delivery, BUSY_ROWS)
     thinned = deliveries.join(swollen, delivery, "left_semi").distinct()

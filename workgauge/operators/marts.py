@@ -141,6 +141,12 @@ def fct_vacancies(vacancies: DataFrame, unemployment: DataFrame) -> DataFrame:
     )
 
 
+def last_two_quarters(vacancies: DataFrame) -> DataFrame:
+    """All that `fct_vacancies` needs of each market to get its latest row right."""
+    age = F.row_number().over(Window.partitionBy(MARKET).orderBy(F.desc("quarter_end")))
+    return vacancies.withColumn("age", age).where(F.col("age") <= 2).drop("age")
+
+
 def fct_labour_market_periodic(unemployment: DataFrame, wages: DataFrame, cpi: DataFrame) -> DataFrame:
     """Every unemployment month on the calendar, with wages, prices and real wage growth where they exist."""
     months = _side(unemployment, "unemployment").where(MONTH.on_boundary("period"))

@@ -9,7 +9,9 @@ from workgauge.datasets import FILLED_JOBS, GROWTH, MARKET, OPEN_VACANCIES, RETR
 from workgauge.functions.columns import first_that_applies, is_true
 from workgauge.functions.indicators import percent_change
 from workgauge.functions.periods import MONTH
+from workgauge.operators.deliveries import latest_rows
 from workgauge.operators.frames import align, newest, stack
+from workgauge.sources.scratch import materialize
 
 
 def usable_rates(unemployment: DataFrame) -> DataFrame:
@@ -22,7 +24,7 @@ def latest_observations(deliveries: Mapping[Dataset, DataFrame]) -> DataFrame:
     """The newest headline figure of every series, and how many months it trails its dataset's newest."""
     latest = stack(
         {
-            dataset.name: newest(rows, [MARKET], RETRIEVED, dataset.date).select(
+            dataset.name: newest(latest_rows(rows), [MARKET], dataset.date).select(
                 MARKET,
                 F.col(dataset.date).alias("period"),
                 F.col(dataset.measures[-1].column).alias("figure"),
@@ -33,6 +35,7 @@ def latest_observations(deliveries: Mapping[Dataset, DataFrame]) -> DataFrame:
         },
         "dataset",
     )
+    latest = materialize(latest)
     # One row per dataset.
     fronts = F.broadcast(latest.groupBy("dataset").agg(F.max("period").alias("front")))
     return latest.join(fronts, "dataset").withColumn("months_behind", MONTH.span("period", "front") - 1).drop("front")

@@ -7,23 +7,12 @@ from pyspark.sql import functions as F
 
 from workgauge.datasets import RETRIEVED
 from workgauge.functions.periods import utc_hour
-from workgauge.sources.sizes import is_small
 
 # A key that is not among this many most frequent ones holds less than 0.1 percent of the rows.
 MAX_HOT_KEYS = 1000
 MAX_SLICES = 4096
 
 
-def spread_if_small(documents: DataFrame, key: str) -> DataFrame:
-    """Deal a small table of texts to all cores before it is parsed. A large one is not shuffled.
-
-    Texts compress so well that a few megabytes, which Spark scans in one task, take seconds to parse.
-    """
-    if documents.isStreaming or not is_small(documents):
-        return documents
-    return documents.repartition(documents.sparkSession.sparkContext.defaultParallelism, key)
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_slice: int) -> DataFrame:
     """The keys with more rows than one task should take, and in how many `_slices` to cut each.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from workgauge.datasets import MARKET
 from workgauge.operators import data_tests
 from workgauge.operators.frames import stack
-from workgauge.plans.catalog import BASE_MODELS, DEPENDENT_MODELS, MODELS, STAGING
+from workgauge.plans.catalog import BASE_MODELS, DEPENDENT_MODELS, MODELS, STAGING, Catalog
 from workgauge.plans.gate import require_passed
 from workgauge.sources.warehouse import Draft, Warehouse
 
@@ -16,9 +16,9 @@ from workgauge.sources.warehouse import Draft, Warehouse
 def write_models(draft: Draft, staging: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Write the models into a draft, later ones from the files of earlier ones. Returns them with staging."""
     tables = {name: staging[name] for name in STAGING}
-    for models in (BASE_MODELS, DEPENDENT_MODELS):
-        tables |= draft.write_all({name: model.of(tables) for name, model in models.items()})
-    return tables
+    catalog = staging if isinstance(staging, Catalog) else Catalog(tables)
+    tables |= draft.write_all({name: catalog.derive(name) for name in BASE_MODELS})
+    return tables | draft.write_all({name: model.of(tables) for name, model in DEPENDENT_MODELS.items()})
 
 
 def build_marts(staging: Mapping[str, DataFrame], warehouse: Warehouse, test: bool = False) -> DataFrame:

@@ -4,7 +4,7 @@ from collections import ChainMap
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,8 @@ from workgauge.datasets import CPI, DATASETS, MARKET, UNEMPLOYMENT, VACANCIES, W
 from workgauge.errors import NotFound
 from workgauge.operators import marts
 from workgauge.operators.deliveries import latest_rows, retrieved_before
-from workgauge.sources.scratch import materialize_all
+from workgauge.session import run_together
+from workgauge.sources.scratch import materialize, materialize_all
 from workgauge.sources.tables import read_table
 
 STAGING = {dataset.table: dataset for dataset in DATASETS}
@@ -87,21 +88,38 @@ class Catalog(Mapping[str, DataFrame]):
         self._stored.update(materialize_all({name: self[name] for name in names if name not in self._stored}))
         return self
 
-    def _derive(self, name: str) -> DataFrame:
+    def pinned(self) -> "Catalog":
+        """A catalog whose latest deliveries are picked out and written once, for jobs that read each several times.
+
+        That takes no shuffle. Copies are dropped later, in the shuffle by which each model joins anyway.
+        """
+        if not self._delivered:
+            return self
+        writes = {name: lambda name=name: materialize(self._delivered(name)) for name in STAGING}
+        return Catalog({}, run_together(SparkSession.active(), writes).get)
+
+    def derive(self, name: str) -> DataFrame:
+        """A table from its inputs, whether or not it is stored itself."""
         if name in STAGING and self._delivered:
             return self._delivered(name).dropDuplicates([MARKET, STAGING[name].date])
         if name not in MODELS:
             raise NotFound(f"table {name} has not been published")
         model = MODELS[name]
+        if self._delivered:
+            # Finding a table's latest deliveries is a job of its own, so those of all sources run side by side.
+            run_together(SparkSession.active(), {table: partial(self._delivered, table) for table in _sources(name)})
         if model.ignores_copies and not all(table in self._stored for table in model.inputs):
             return model.build(*map(self.as_delivered, model.inputs))
+        if name == "dashboard_kpis" and "fct_vacancies" not in self._stored:
+            closing = marts.fct_vacancies(marts.last_two_quarters(self[VACANCIES.table]), self[UNEMPLOYMENT.table])
+            return model.of(ChainMap({"fct_vacancies": closing}, self))
         return model.of(self)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._stored:
             return self._stored[name]
         if name not in self._derived:
-            self._derived[name] = self._derive(name)
+            self._derived[name] = self.derive(name)
         return self._derived[name]
 
     def __contains__(self, name: object) -> bool:
@@ -112,3 +130,8 @@ class Catalog(Mapping[str, DataFrame]):
 
     def __len__(self) -> int:
         return len(STAGING) + len(MODELS)
+
+
+def _sources(name: str) -> set[str]:
+    """The staging tables that a table is built from in the end."""
+    return {name} if name in STAGING else set().union(*map(_sources, MODELS[name].inputs))

@@ -2,31 +2,38 @@
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from workgauge.datasets import CPI, MARKET, WAGES, Dataset
+from workgauge.datasets import CPI, MARKET, RETRIEVED, WAGES, Dataset
 from workgauge.operators.deliveries import latest_delivery, latest_times, rows_at, standing_rows
 from workgauge.operators.frames import stack, union_all
 from workgauge.operators.marts import fct_wages_prices
 from workgauge.session import run_together
 from workgauge.sources.scratch import materialize, materialize_and_measure
 from workgauge.sources.sizes import key_list
-from workgauge.sources.warehouse import REMOVED, Warehouse
+from workgauge.sources.warehouse import REMOVED, Draft, Warehouse
 
 WAGE_PRICE_MART = "wage_price_mart"
 WAGE_PRICE_INPUTS = "wage_price_mart_inputs"
+WAGE_PRICE_FILES = "wage_price_mart_files"
 
 
-def refresh_wage_price_mart(wages: DataFrame, cpi: DataFrame, warehouse: Warehouse) -> DataFrame:
+def refresh_wage_price_mart(
+    wages: DataFrame, cpi: DataFrame, warehouse: Warehouse, track_files: bool = False
+) -> DataFrame:
     """Bring the published wage and price mart in line with the deliveries, and return it.
 
     The first run builds it whole. Beside it is kept how many rows each market had in each table and the
     newest retrieval time. Later runs rebuild only markets for which that differs, which also catches
     the late half of a delivery, and mark their rows as `refreshed`. Without changes nothing is published.
+
+    If both are whole Parquet tables whose files never change, `track_files` makes the cost follow the change: only
+    the files that are new since the last run are searched for changed markets.
     """
-    draft = warehouse.draft()
-    inputs = materialize(stack({WAGES.name: latest_times(wages), CPI.name: latest_times(cpi)}, "dataset"))
+    draft, deliveries = warehouse.draft(), {WAGES.name: wages, CPI.name: cpi}
+    inputs = materialize(_inputs_from_new_files(draft, deliveries) if track_files else _inputs(deliveries))
     if WAGE_PRICE_MART not in draft.base:
         draft.write_all({WAGE_PRICE_MART: _mart(wages, cpi, inputs, refreshed=False), WAGE_PRICE_INPUTS: inputs})
         return draft.publish()[WAGE_PRICE_MART]
@@ -82,6 +89,28 @@ def _merge_markets(
     return draft.publish()[name]
 
 
+def _inputs(deliveries: dict[str, DataFrame]) -> DataFrame:
+    return stack({name: latest_times(rows) for name, rows in deliveries.items()}, "dataset")
+
+
+def _inputs_from_new_files(draft: Draft, deliveries: dict[str, DataFrame]) -> DataFrame:
+    """`_inputs` as the last run's plus those of the files added since. If a file is gone, all are read again."""
+    present = {name: set(rows.inputFiles()) for name, rows in deliveries.items()}
+    everything = set().union(*present.values())
+    seen = set(draft.base[WAGE_PRICE_FILES].toArrow()["path"].to_pylist()) if WAGE_PRICE_FILES in draft.base else None
+    if seen != everything:
+        listing = pa.table({"path": pa.array(sorted(everything), pa.string())})
+        draft.write(WAGE_PRICE_FILES, draft.spark.createDataFrame(listing))
+    if seen is None or not seen <= everything:
+        return _inputs(deliveries)
+    added = {
+        name: draft.spark.read.schema(rows.schema).parquet(*sorted(present[name] - seen))
+        for name, rows in deliveries.items()
+    }
+    both = draft.base[WAGE_PRICE_INPUTS].unionByName(_inputs(added)).groupBy("dataset", MARKET)
+    return both.agg(F.max(RETRIEVED).alias(RETRIEVED), F.sum("stored_rows").alias("stored_rows"))
+
+
 def _mart(wages: DataFrame, cpi: DataFrame, latest: DataFrame, refreshed: bool) -> DataFrame:
     """The mart of the deliveries that `latest` names."""
     current = [

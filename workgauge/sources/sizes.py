@@ -1,4 +1,4 @@
-"""Choices that depend on how large a table is.
+"""Broadcasting by counted rows.
 
 Spark guesses a table's size from that of its files. Series compress to a few bytes per row, so that guess is far
 too low for the rows themselves and far too high for anything that has one row per market.
@@ -7,16 +7,10 @@ too low for the rows themselves and far too high for anything that has one row p
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SMALL_INPUT_BYTES = 16 * 1024 * 1024
 # About 100 MB as a hash table.
 MOST_BROADCAST_KEYS = 2_000_000
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the files behind `rows` are so small that planning around their size is not worth a job."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SMALL_INPUT_BYTES
-
-
 def key_list(keys: DataFrame, count: int) -> DataFrame:
     """A list of at most `count` keys as the right side of a join: broadcast if that is few, else shuffled."""
     return F.broadcast(keys) if count <= MOST_BROADCAST_KEYS else keys.hint("merge")

@@ -71,6 +71,34 @@ def test_a_single_national_series_is_read_from_single_files(run, tmp_path):
     assert "1\t2015\t1\t130.0\t130.0\t130.0\tFalse" in run("summary", "vacancies")
 
 
+def test_named_metadata_wins_and_a_transforms_csv_loads_as_files(run, warehouse, tmp_path):
+    envelope = {"table_id": VACANCIES.table_id, "retrieved_at_utc": NOON.isoformat()}
+    documents = {
+        "figures.json": {**envelope, "rows": [record(VACANCIES, "2026KW02", 374.8)]},
+        "nearest.json": {**envelope, "resource": "Periods", "rows": [{"Key": "2026KW02", "Status": "Voorlopig"}]},
+        "named.json": {"table_id": VACANCIES.table_id, "rows": [{"Key": "2026KW02", "Status": "Definitief"}]},
+    }
+    (tmp_path / "raw").mkdir()
+    for name, document in documents.items():
+        (tmp_path / "raw" / name).write_text(json.dumps(document))
+    named = ["--period-metadata", tmp_path / "raw/named.json"]
+    run("transform", "vacancies", "--snapshots", tmp_path / "raw", *named, "--market-id", 4)
+    run("load", "vacancies", "--files", *warehouse.current().folders("vacancies_staging_csv"))
+    assert rows_of(warehouse.read(VACANCIES.table), "market_id", "status") == [(4, "final")]
+
+
+def test_codes_and_fields_are_chosen_by_options(run, warehouse, tmp_path):
+    entries = [record(UNEMPLOYMENT, "2026MM06", 400.0, 3.9), record(UNEMPLOYMENT, "2026MM06", 190.0, 4.1, Sex="4000")]
+    land(tmp_path, "api_pages", [page(1, 1, "start", entries, table_id=UNEMPLOYMENT.table_id)])
+    assert "breakdown\t1" in run("inventory", "--tables", tmp_path)
+    chosen = ["--series", "unemployment", "--code", "Sex=4000", "--field", "SeasonallyAdjusted_8"]
+    assert "need --series" in run("fetch", "--tables", tmp_path, *chosen[2:], status=2)
+    run("fetch", "--tables", tmp_path, *chosen)
+    ((line,),) = rows_of(warehouse.read("snapshots"))
+    kept = {"Sex": "4000", "Age": "52052   ", "Periods": "2026MM06", "SeasonallyAdjusted_8": 4.1}
+    assert json.loads(line)["rows"] == [kept]
+
+
 def test_failed_checks_end_with_status_one(run, warehouse, tmp_path):
     land(tmp_path, CPI.table, [staged(CPI, "2020-01-01", 88.2, 1.8), staged(CPI, "2020-03-01", 88.4, 1.6)])
     assert "failed checks: cpi.missing_months" in run("check-quality", "--only", "cpi", "--tables", tmp_path, status=1)

@@ -8,6 +8,7 @@ import argparse
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,15 +16,18 @@ from pyspark.sql import functions as F
 
 from workgauge.datasets import CPI, DATASETS, MARKET, UNEMPLOYMENT, VACANCIES, WAGES, Dataset
 from workgauge.errors import ChecksFailed, InvalidInput, WorkgaugeError
-from workgauge.operators import data_tests, loading, marts, summaries
-from workgauge.operators.pages import TOTALS
+from workgauge.operators import data_tests, inventory, loading, marts, summaries
+from workgauge.operators.pages import TOTALS, SeriesSlice
 from workgauge.plans import build, export, fetch, forecast, gate, incremental, load, rebuild, sql_report, transform
 from workgauge.plans.catalog import MODELS, STAGING, Catalog
+from workgauge.plans.release import refresh_from_downloads
 from workgauge.session import build_session, running_session
+from workgauge.sources import files
 from workgauge.sources.pages import read_page_folder
+from workgauge.sources.report_folder import ReportFolder
 from workgauge.sources.scratch import materialize, removing_own_results
 from workgauge.sources.snapshots import read_snapshot_files
-from workgauge.sources.staging_csv import read_csv_folder, read_transformed_lines
+from workgauge.sources.staging_csv import read_landed_lines, read_transformed_lines
 from workgauge.sources.tables import read_table, stream_table
 from workgauge.sources.warehouse import Warehouse
 from workgauge.streaming import deliveries as delivery_streams
@@ -63,6 +67,11 @@ _OPTIONS = {
     "--files": {"metavar": "PATH", "help": "a staging CSV file, or a folder of them"},
     "--market-id": {"type": int, "help": "the market of files that do not name one"},
     "--totals-only": {"action": "store_true", "help": "keep only the total series of unfiltered tables"},
+    "--series": {"choices": _DATASETS, "help": "the dataset that --code and --field are for; others keep their total"},
+    "--code": {"metavar": "DIMENSION=CODE", "action": "append", "help": "keep this code instead of the total's"},
+    "--field": {"action": "append", "help": "keep only these fields besides period and codes; may be repeated"},
+    "--period-metadata": {"metavar": "FILE", "help": "the metadata snapshot that goes with --snapshots"},
+    "--output": {"metavar": "DIR", "help": "keep each extract at the fixed path DIR/<name>"},
     "--allow-empty": {"action": "store_true", "help": "also archive downloads without rows"},
     "--start-period": {"help": "first period to keep, like 2020MM01 or 2015KW01"},
     "--strict": {"action": "store_true", "help": "fail on the earliest bad record"},
@@ -78,20 +87,36 @@ _OPTIONS = {
 
 def fetch_command(options: Options, warehouse: Warehouse) -> None:
     """Archive complete downloads as raw snapshots."""
-    if options.pages:
-        pages = read_page_folder(warehouse.spark, options.pages)
-    else:
-        pages = _table(options, warehouse, "api_pages")
-    outcomes = fetch.fetch_snapshots(pages, warehouse, options.allow_empty, TOTALS if options.totals_only else ())
+    slices = _slices(options) or (TOTALS if options.totals_only else ())
+    outcomes = fetch.fetch_snapshots(_pages(options, warehouse), warehouse, options.allow_empty, slices)
     _print(outcomes.groupBy("outcome").agg(F.count("*").alias("requests")).orderBy("outcome"))
     if fetch.worth_archiving(outcomes, options.allow_empty).isEmpty():
         raise InvalidInput("no download was complete and had rows, so no snapshot was written")
 
 
+def inventory_command(options: Options, warehouse: Warehouse) -> None:
+    """Publish the series that the downloads hold, with their codes, spans and gaps."""
+    draft = warehouse.draft()
+    series = draft.write("source_series", inventory.series_inventory(_pages(options, warehouse)))
+    draft.publish()
+    _print(series.groupBy("table_id", "series_kind").count().orderBy("table_id", "series_kind"))
+
+
+def update_command(options: Options, warehouse: Warehouse) -> None:
+    """Carry landed pages into the four staging tables, keeping the old rows where a download fails."""
+    linked = options.tables and files.exists(warehouse.spark, f"{options.tables}/request_links.parquet")
+    links = _table(options, warehouse, "request_links") if linked else None
+    initial = _catalog(options, warehouse) if options.tables else None
+    result = refresh_from_downloads(_pages(options, warehouse), warehouse, links, initial, _slices(options) or TOTALS)
+    _print(result.refused.groupBy("reason").agg(F.count("*").alias("downloads")).orderBy("reason"))
+    sizes = result.loaded.groupBy("dataset").agg(F.count("*").alias("markets"), F.sum("row_count").alias("rows"))
+    _print(sizes.orderBy("dataset"))
+
+
 def transform_command(options: Options, warehouse: Warehouse) -> None:
     """Validate a dataset's raw snapshots and publish staging CSV."""
     dataset = _DATASETS[options.dataset]
-    snapshots = _snapshots(options, warehouse, dataset)
+    snapshots = _snapshots(options, warehouse, dataset, options.period_metadata)
     result = transform.transform_snapshots(snapshots, dataset, warehouse, options.start_period)
     _print(result.rejected.groupBy("rule").agg(F.count("*").alias("rejected_snapshots")).orderBy("rule"))
     if not result.row_count:
@@ -109,7 +134,7 @@ def load_command(options: Options, warehouse: Warehouse) -> None:
     """Refresh a staging table from each market's newest valid CSV file."""
     spark, dataset = warehouse.spark, _DATASETS[options.dataset]
     if options.files:
-        lines = loading.data_lines(read_csv_folder(spark, options.files, dataset, options.market_id))
+        lines = read_landed_lines(spark, options.files, dataset, options.market_id)
     elif options.tables:
         lines = loading.data_lines(_table(options, warehouse, "staging_files"))
     else:
@@ -139,7 +164,7 @@ def check_quality_command(options: Options, warehouse: Warehouse) -> None:
 
 def build_marts_command(options: Options, warehouse: Warehouse) -> None:
     """Build and publish the eight models."""
-    summary = build.build_marts(_catalog(options, warehouse).materialize(STAGING), warehouse, options.test)
+    summary = build.build_marts(_catalog(options, warehouse).pinned(), warehouse, options.test)
     sizes = summary.groupBy("model").agg(F.count("*").alias("markets"), F.sum("row_count").alias("rows"))
     _print(sizes.orderBy("model"))
 
@@ -167,14 +192,15 @@ def summary_command(options: Options, warehouse: Warehouse) -> None:
 def export_command(options: Options, warehouse: Warehouse) -> None:
     """Export the four report datasets, or the result of a SQL file, as CSV."""
     tables = _catalog(options, warehouse)
+    target = ReportFolder(warehouse.spark, options.output) if options.output else warehouse
     if options.sql:
         rows = sql_report.run_sql_file(warehouse.spark, options.sql, tables)
-        result = export.export_result(rows, options.name, warehouse)
+        result = export.export_result(rows, options.name, target)
         print(f"exported {result.row_count} rows of {result.column_count} columns: {result.folder}")
         return
-    _print(export.export_extracts(tables.materialize(export.EXTRACTS.values()), warehouse))
+    _print(export.export_extracts(tables.materialize(export.EXTRACTS.values()), target))
     for name in export.EXTRACTS:
-        print(f"{name}:", *warehouse.current().folders(export.extract_table(name)))
+        print(f"{name}:", export.extract_folder(name, target))
 
 
 def rebuild_command(options: Options, warehouse: Warehouse) -> None:
@@ -186,7 +212,7 @@ def rebuild_command(options: Options, warehouse: Warehouse) -> None:
 def refresh_command(options: Options, warehouse: Warehouse) -> None:
     """Update the wage and price mart for the markets with new deliveries."""
     wages, cpi = (_table(options, warehouse, dataset.table) for dataset in (WAGES, CPI))
-    incremental.refresh_wage_price_mart(wages, cpi, warehouse)
+    incremental.refresh_wage_price_mart(wages, cpi, warehouse, track_files=True)
 
 
 def merge_command(options: Options, warehouse: Warehouse) -> None:
@@ -216,8 +242,10 @@ def stream_command(options: Options, warehouse: Warehouse) -> None:
 
 # Each command and its options besides --warehouse and --tables.
 _COMMANDS: Mapping[str, tuple[Callable[[Options, Warehouse], None], list[str]]] = {
-    "fetch": (fetch_command, ["--pages", "--totals-only", "--allow-empty"]),
-    "transform": (transform_command, ["dataset", "--snapshots", "--market-id", "--start-period"]),
+    "fetch": (fetch_command, ["--pages", "--totals-only", "--series", "--code", "--field", "--allow-empty"]),
+    "inventory": (inventory_command, ["--pages"]),
+    "update": (update_command, ["--pages", "--series", "--code", "--field"]),
+    "transform": (transform_command, ["dataset", "--snapshots", "--period-metadata", "--market-id", "--start-period"]),
     "quarantine": (quarantine_command, ["--snapshots", "--market-id", "--strict"]),
     "load": (load_command, ["dataset", "--files", "--market-id"]),
     "check-quality": (check_quality_command, ["--only", "--sql"]),
@@ -225,7 +253,7 @@ _COMMANDS: Mapping[str, tuple[Callable[[Options, Warehouse], None], list[str]]]
     "test-marts": (test_marts_command, []),
     "sql": (sql_command, ["query"]),
     "summary": (summary_command, ["summary"]),
-    "export": (export_command, ["--sql", "--name"]),
+    "export": (export_command, ["--sql", "--name", "--output"]),
     "rebuild": (rebuild_command, ["--snapshots", "--market-id", "--run-id"]),
     "refresh": (refresh_command, []),
     "merge": (merge_command, ["dataset"]),
@@ -272,9 +300,31 @@ def _catalog(options: Options, warehouse: Warehouse) -> Catalog:
     return Catalog(warehouse.current())
 
 
-def _snapshots(options: Options, warehouse: Warehouse, dataset: Dataset | None = None) -> DataFrame:
+def _pages(options: Options, warehouse: Warehouse) -> DataFrame:
+    if options.pages:
+        return read_page_folder(warehouse.spark, options.pages)
+    return _table(options, warehouse, "api_pages")
+
+
+def _slices(options: Options) -> list[SeriesSlice]:
+    """The totals, with the chosen codes and fields for the dataset of --series; none without that option."""
+    pairs = [code.split("=", 1) for code in options.code or ()]
+    if any(len(pair) != 2 for pair in pairs) or ((pairs or options.field) and not options.series):
+        raise InvalidInput("--code takes DIMENSION=CODE, and both it and --field need --series")
+    if not options.series:
+        return []
+    total = SeriesSlice.total_of(_DATASETS[options.series])
+    chosen = replace(total, codes={**total.codes, **dict(pairs)}, kept_fields=options.field)
+    return [chosen if series == total else series for series in TOTALS]
+
+
+def _snapshots(
+    options: Options, warehouse: Warehouse, dataset: Dataset | None = None, period_metadata: str | None = None
+) -> DataFrame:
     if options.snapshots:
-        return read_snapshot_files(warehouse.spark, options.snapshots, dataset, options.market_id)
+        return read_snapshot_files(warehouse.spark, options.snapshots, dataset, options.market_id, period_metadata)
+    if period_metadata:
+        raise InvalidInput("--period-metadata needs --snapshots")
     return _table(options, warehouse, "raw_snapshots") if options.tables else fetch.archived_snapshots(warehouse)
 
 

@@ -3,13 +3,16 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from workgauge.datasets import MARKET
 from workgauge.errors import InvalidInput
-from workgauge.operators.frames import stack
-from workgauge.plans.catalog import MODELS
+from workgauge.plans.catalog import MODELS, STAGING, Catalog
+from workgauge.sources.csv_format import read_csv
+from workgauge.sources.report_folder import ReportFolder
+from workgauge.sources.tables import SCHEMAS
 from workgauge.sources.warehouse import Draft, Warehouse
 
 # Each extract and the model that it holds.
@@ -37,37 +40,63 @@ def extract_table(extract: str) -> str:
 
 def write_extracts(draft: Draft, tables: Mapping[str, DataFrame]) -> None:
     """Write the four extracts into a draft, ordered by market and date."""
-    ordered = {
-        extract_table(name): tables[model].orderBy(MARKET, MODELS[model].date) for name, model in EXTRACTS.items()
-    }
-    draft.write_all(ordered, "csv")
+    draft.write_all({extract_table(name): _ordered(tables, model) for name, model in EXTRACTS.items()}, "csv")
 
 
-def export_extracts(tables: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
-    """Publish the four extracts of stored models together, and describe each one."""
-    draft = warehouse.draft()
-    write_extracts(draft, tables)
-    draft.publish()
-    return stack({name: _describe(tables[model]) for name, model in EXTRACTS.items()}, "extract_name")
+def export_extracts(tables: Mapping[str, DataFrame], target: Warehouse | ReportFolder) -> DataFrame:
+    """Publish the four extracts, in a warehouse or at fixed paths, and describe the rows as they are written."""
+    observations = {name: Observation() for name in EXTRACTS}
+    extracts = {name: _ordered(tables, model, observations[name]) for name, model in EXTRACTS.items()}
+    _publish(extracts, target)
+    described = [{"extract_name": name, **observation.get} for name, observation in observations.items()]
+    return target.spark.createDataFrame(pa.Table.from_pylist(described))
 
 
-def export_result(result: DataFrame, name: str, warehouse: Warehouse) -> Exported:
+def export_result(result: DataFrame, name: str, target: Warehouse | ReportFolder) -> Exported:
     """Publish any query result as an extract. It may have no rows, but it needs columns."""
     if not result.columns:
         raise InvalidInput("a result without columns cannot be exported")
-    draft, observation = warehouse.draft(), Observation()
-    draft.write(extract_table(name), result.observe(observation, F.count("*").alias("rows")), "csv")
-    (folder,) = draft.publish().folders(extract_table(name))
-    return Exported(folder, observation.get["rows"], len(result.columns))
-
-
-def _describe(extract: DataFrame) -> DataFrame:
-    filled = [F.nullif(name, F.lit("")) if sql_type == "string" else name for name, sql_type in extract.dtypes]
-    markets = extract.groupBy(MARKET).agg(F.count("*").alias("rows"), sum(map(F.count, filled)).alias("filled"))
-    rows, columns = F.zeroifnull(F.sum("rows")), F.lit(len(filled)).cast("long")
-    return markets.agg(
-        rows.alias("row_count"),
-        columns.alias("column_count"),
-        F.count("*").alias("markets"),
-        (rows * columns - F.zeroifnull(F.sum("filled"))).alias("empty_fields"),
+    observation = Observation()
+    _publish({name: result.observe(observation, F.count("*").alias("rows"))}, target)
+    return Exported(extract_folder(name, target), observation.get["rows"], len(result.columns))
+
+
+def extract_folder(name: str, target: Warehouse | ReportFolder) -> str:
+    """Where the CSV files of a published extract are."""
+    return target.path(name) if isinstance(target, ReportFolder) else target.current().folders(extract_table(name))[0]
+
+
+def import_extracts(folder: ReportFolder) -> dict[str, DataFrame]:
+    """The four extracts as the report reads them: from their fixed paths, with the models' column types."""
+    spark = folder.spark
+    shapes = Catalog({name: spark.createDataFrame([], SCHEMAS[name]) for name in STAGING})
+    return {name: read_csv(spark, folder.path(name), shapes[model].schema) for name, model in EXTRACTS.items()}
+
+
+def _publish(extracts: Mapping[str, DataFrame], target: Warehouse | ReportFolder) -> None:
+    if isinstance(target, ReportFolder):
+        target.replace(extracts)
+    else:
+        draft = target.draft()
+        draft.write_all({extract_table(name): rows for name, rows in extracts.items()}, "csv")
+        draft.publish()
+
+
+def _ordered(tables: Mapping[str, DataFrame], model: str, observation: Observation | None = None) -> DataFrame:
+    """A model in order of market and date. A market's rows, which the calendar bounds, stay in one file."""
+    date = MODELS[model].date
+    rows = tables[model].repartitionByRange(MARKET).sortWithinPartitions(MARKET, date)
+    if observation is None:
+        return rows
+    fields = [F.nullif(name, F.lit("")) if sql_type == "string" else name for name, sql_type in rows.dtypes]
+    return (
+        rows.withColumn("_first", F.row_number().over(Window.partitionBy(MARKET).orderBy(date)) == 1)
+        .observe(
+            observation,
+            F.count("*").alias("row_count"),
+            F.lit(len(fields)).alias("column_count"),
+            F.count_if("_first").alias("markets"),
+            (F.count("*") * len(fields) - sum(map(F.count, fields))).alias("empty_fields"),
+        )
+        .drop("_first")
     )

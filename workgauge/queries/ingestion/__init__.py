@@ -1,10 +1,12 @@
 """From service pages through raw snapshots and CSV to staging tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from workgauge.datasets import CPI, DATASETS, UNEMPLOYMENT, VACANCIES, WAGES, Dataset
-from workgauge.operators import loading, metadata, pages, records, validation
-from workgauge.plans import fetch, load, transform
+from workgauge.datasets import CPI, DATASETS, MARKET, RETRIEVED, UNEMPLOYMENT, VACANCIES, WAGES, Dataset
+from workgauge.operators import inventory, loading, metadata, pages, records, validation
+from workgauge.operators.frames import stack
+from workgauge.plans import fetch, load, release, transform
 from workgauge.plans.catalog import Catalog
 from workgauge.sources.tables import read_table
 from workgauge.sources.warehouse import Warehouse
@@ -25,10 +27,37 @@ def download_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Gives what each download would add to staging, or the rule for which it has to be fetched again.
     """
-    warehouse = Warehouse.scratch(spark)
-    fetch.fetch_snapshots(read_table(spark, data_dir, "api_pages"), warehouse, slices=pages.TOTALS)
-    verdicts = validation.validate_snapshots(fetch.archived_snapshots(warehouse), validation.start_periods())
-    return validation.snapshot_summary(verdicts).withColumnRenamed("snapshot_id", "request_id")
+    warehouse, landed = Warehouse.scratch(spark), read_table(spark, data_dir, "api_pages")
+    outcomes = fetch.fetch_snapshots(landed, warehouse, allow_empty=True, slices=pages.TOTALS)
+    snapshots = fetch.archived_snapshots(warehouse, read_table(spark, data_dir, "request_links"))
+    summary = validation.snapshot_summary(validation.validate_snapshots(snapshots, validation.start_periods()))
+    return (
+        summary.withColumnRenamed("snapshot_id", "request_id")
+        .join(outcomes.select("request_id", "outcome"), "request_id")
+        .withColumn("rule", F.when(F.col("outcome") == pages.EMPTY, pages.EMPTY).otherwise(F.col("rule")))
+        .drop("outcome")
+    )
+
+
+def audit_source_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series in every complete download, breakdowns included, with its exact codes, span and gaps."""
+    return inventory.series_inventory(read_table(spark, data_dir, "api_pages"))
+
+
+def refresh_from_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the landed downloads into the four staging tables, and give all their rows in one layout."""
+    landed, links = (read_table(spark, data_dir, name) for name in ("api_pages", "request_links"))
+    stored = Catalog.of_deliveries(spark, data_dir)
+    tables = release.refresh_from_downloads(landed, Warehouse.scratch(spark), links, stored).tables
+    measures = ["first_measure", "second_measure"]
+
+    def common(dataset: Dataset) -> DataFrame:
+        names = dict(zip([measure.column for measure in dataset.measures], measures))
+        return tables[dataset].withColumnsRenamed({dataset.date: "period", "file_id": "request_id", **names})
+
+    provenance = ["status", "source_status", "is_provisional", "source_table_id", RETRIEVED, "request_id"]
+    stacked = stack({dataset.name: common(dataset) for dataset in DATASETS}, "dataset")
+    return stacked.select("dataset", MARKET, "period", "source_period", *measures, *provenance)
 
 
 def snapshot_envelope_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from workgauge.datasets import CPI, INFLATION, MARKET, REAL_GROWTH, WAGE_GROWTH, WAGES
 from workgauge.operators.deliveries import retrieved_before, retrieved_from
+from workgauge.operators.relationships import unrelated_rows
 from workgauge.plans import build, export, incremental, rebuild, sql_report
-from workgauge.plans.catalog import STAGING, Catalog
+from workgauge.plans.catalog import Catalog
+from workgauge.sources.report_folder import ReportFolder
+from workgauge.sources.scratch import new_folder
 from workgauge.sources.tables import read_table
 from workgauge.sources.warehouse import Warehouse
 
@@ -17,7 +20,7 @@ PREVIOUS_RUN = datetime(2026, 9, 10, tzinfo=UTC)
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the eight models, and give each one's size and date range per market."""
-    return build.build_marts(Catalog.of_deliveries(spark, data_dir).materialize(STAGING), Warehouse.scratch(spark))
+    return build.build_marts(Catalog.of_deliveries(spark, data_dir).pinned(), Warehouse.scratch(spark))
 
 
 def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,10 +36,17 @@ def run_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the four report datasets as CSV, and tell what was written."""
-    tables = Catalog.of_deliveries(spark, data_dir).materialize(STAGING).materialize(export.EXTRACTS.values())
+    tables = Catalog.of_deliveries(spark, data_dir).materialize(export.EXTRACTS.values())
     return export.export_extracts(tables, Warehouse.scratch(spark))
 
 
+def import_report_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the extracts to fixed paths, read them as the report does, and count what its calendar cannot reach."""
+    folder = ReportFolder(spark, new_folder(spark, "report"))
+    export.export_extracts(Catalog.of_deliveries(spark, data_dir).materialize(export.EXTRACTS.values()), folder)
+    return unrelated_rows(export.import_extracts(folder))
+
+
 def refresh_changed_markets(spark: SparkSession, data_dir: str, previous_run: datetime = PREVIOUS_RUN) -> DataFrame:
     """Publish the wage and price mart as of the previous run, then refresh the markets delivered since."""
     warehouse = Warehouse.scratch(spark)

@@ -3,6 +3,8 @@
 UTF-8 with a header, doubled quotes, ISO dates, UTC instants, nothing trimmed and null as an empty field.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -18,9 +20,13 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write part files into a new folder. Sorted rows stay sorted when the parts are read by name."""
-    rows.write.options(**_DIALECT, dateFormat="yyyy-MM-dd", timestampFormat=INSTANT_FORMAT).csv(folder)
+def write_csv(rows: DataFrame, folder: str, by: Sequence[str] = ()) -> None:
+    """Write part files into a new folder. Sorted rows stay sorted when the parts are read by name.
+
+    The columns `by` go into the names of subfolders instead of into the files.
+    """
+    writer = rows.write.options(**_DIALECT, dateFormat="yyyy-MM-dd", timestampFormat=INSTANT_FORMAT)
+    writer.partitionBy(list(by)).csv(folder)
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Paths and small files on any file system that Spark can reach."""
 
+import re
 import threading
 import uuid
 
@@ -7,7 +8,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from workgauge.errors import NotFound
+from workgauge.errors import InvalidInput, NotFound
 
 _renaming = threading.Lock()
 
@@ -53,6 +54,21 @@ def create_text(spark: SparkSession, path: str, text: str) -> bool:
     return False
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or a folder a path that is not yet taken."""
+    (file_system, old), (_, new) = locate(spark, source), locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def folder_name(text: str) -> str:
+    """Return `text`, or refuse it if it is not safe as the name of one folder."""
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", text):
+        raise InvalidInput(f"{text!r} must consist of letters, digits, dots, dashes and underscores")
+    return text
+
+
 def path_label(path: str, name: str, default: object = None) -> Column:
     """The value of the folder `<name>=<value>` in a column of paths. Without one or a default, fail."""
     label = F.nullif(F.regexp_extract(path, f".*/{name}=([^/]*)/", 1), F.lit(""))

@@ -5,19 +5,23 @@ from pyspark.sql import functions as F
 
 from workgauge.datasets import MARKET, Dataset
 from workgauge.functions.csv_values import typed_field
+from workgauge.operators import loading
 from workgauge.sources import files
+from workgauge.sources.csv_format import write_csv
+
+_IDS_HEADER = f"snapshot_id,{MARKET},"
 
 
 def read_csv_folder(spark: SparkSession, folder: str, dataset: Dataset, market_id: int | None = None) -> DataFrame:
     """The `.csv` files below a folder as a table like `staging_files`.
 
     Each file holds one market's history. A folder `market_id=<id>` on its path, or else the argument,
-    says whose, and its modification time says when it landed.
+    says whose, and its modification time says when it landed. A transform's files are passed over.
     """
     landed = spark.read.format("binaryFile").load(
         files.require(spark, folder), recursiveFileLookup=True, pathGlobFilter="*.csv"
     )
-    return landed.select(
+    return landed.where(~F.col("content").cast("string").startswith(_IDS_HEADER)).select(
         F.xxhash64("path").alias("file_id"),
         files.path_label("path", MARKET, market_id).cast("long").alias(MARKET),
         F.lit(dataset.name).alias("dataset"),
@@ -32,10 +36,38 @@ def read_transformed_lines(spark: SparkSession, folders: list[str], dataset: Dat
     These lines carry the snapshot and market ids in front of the staging columns. Snapshots that belong
     to no market cannot replace any market's rows and are left out.
     """
+    return _transformed_lines(spark.read.text(folders), dataset)
+
+
+def read_landed_lines(spark: SparkSession, path: str, dataset: Dataset, market_id: int | None = None) -> DataFrame:
+    """The data lines of all `.csv` files at a path, be they single-market files or a transform's. Headers tell."""
+    single = loading.data_lines(read_csv_folder(spark, path, dataset, market_id))
+    text = _csv_text(spark, path)
+    transformed = text.where(F.col("value").startswith(_IDS_HEADER)).select("file_path")
+    return single.unionByName(_transformed_lines(text.join(transformed, "file_path", "left_semi"), dataset))
+
+
+def write_market_files(rows: DataFrame, dataset: Dataset, folder: str) -> DataFrame:
+    """Write staging rows with a `file_id` as single-market files in a new folder, and give their data lines.
+
+    The files have exactly the staging columns, and count as landed when their rows were retrieved.
+    """
+    ordered = rows.select(MARKET, "file_id", *dataset.columns).repartition(MARKET)
+    write_csv(ordered.sortWithinPartitions(MARKET, "file_id", dataset.date), folder, by=[MARKET, "file_id"])
+    ids = [files.path_label("file_path", name) for name in ("file_id", MARKET)]
+    data = _csv_text(rows.sparkSession, folder).where(F.col("value") != ",".join(dataset.columns))
+    return _transformed_lines(data.select(F.concat_ws(",", *ids, "value").alias("value")), dataset)
+
+
+def _csv_text(spark: SparkSession, path: str) -> DataFrame:
+    text = spark.read.text(path, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    return text.select("value", "_metadata.file_path")
+
+
+def _transformed_lines(text: DataFrame, dataset: Dataset) -> DataFrame:
     parts = F.split("value", ",", 3)
     return (
-        spark.read.text(folders)
-        .select(
+        text.select(
             F.get(parts, 0).try_cast("long").alias("file_id"),
             F.get(parts, 1).try_cast("long").alias(MARKET),
             F.lit(dataset.name).alias("dataset"),

@@ -13,7 +13,6 @@ to one warehouse if the file system refuses a rename onto an existing file, as H
 
 import itertools
 import json
-import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -149,7 +148,7 @@ class Draft:
         self.spark = warehouse.spark
         self.base = warehouse.current()
         self._warehouse = warehouse
-        self._run_id = _folder_name(run_id)
+        self._run_id = files.folder_name(run_id)
         self._changed: dict[str, Table] = {}
 
     def write(self, name: str, rows: DataFrame, format: str = "parquet") -> DataFrame:
@@ -206,7 +205,7 @@ class Draft:
         if name in self._changed:
             raise InvalidInput(f"table {name} is already part of this release")
         for attempt in itertools.count(1):
-            folder = f"{_folder_name(name)}/{prefix}{self._run_id}-{attempt}"
+            folder = f"{files.folder_name(name)}/{prefix}{self._run_id}-{attempt}"
             path = self._warehouse.path(folder)
             if not files.exists(self.spark, path):
                 break
@@ -217,9 +216,3 @@ class Draft:
         else:
             rows.write.format(format).save(path)
         return folder
-
-
-def _folder_name(text: str) -> str:
-    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", text):
-        raise InvalidInput(f"{text!r} must consist of letters, digits, dots, dashes and underscores")
-    return text

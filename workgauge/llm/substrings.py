@@ -146,11 +146,17 @@ def _pack(
 
 
 def _minimisers(words: Words, window: int, minimiser_words: int, is_frequent: np.ndarray) -> np.ndarray:
-    """The minimiser of the window at each word. A window with only frequent ones goes by its own hash."""
+    """The minimiser of the window at each word.
+
+    A window with only frequent ones goes by the least and the greatest hash of its longer runs. Few other windows
+    share both, but those of a phrase that is repeated over and over do, and so still travel as one string.
+    """
     hashes = words.hashes(minimiser_words)
     hashes[is_frequent[_slots(hashes)]] = _NO_MINIMISER
     least = sliding_minimum(hashes, window - minimiser_words + 1)
-    return np.where(least == _NO_MINIMISER, words.hashes(window), least)
+    longer = (window + minimiser_words) // 2
+    hashes, width = words.hashes(longer), window - longer + 1
+    return np.where(least == _NO_MINIMISER, sliding_minimum(hashes, width) + ~sliding_minimum(~hashes, width), least)
 
 
 def _count_buckets(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

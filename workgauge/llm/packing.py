@@ -24,7 +24,7 @@ from workgauge.llm.tokens import SEQUENCE_LENGTH
 from workgauge.operators.frames import union_all
 from workgauge.sources.scratch import materialize
 
-_FEWEST_SHARDS, _MOST_SHARDS, _ROWS_PER_SHARD = 16, 1024, 1_000_000
+_FEWEST_SHARDS, _MOST_SHARDS, _ROWS_PER_SHARD = 64, 1024, 1_000_000
 _RANGE = ["size", "is_gap", "shard"]
 
 

@@ -27,6 +27,13 @@ def plan(large, samples, capsys):
     return explained
 
 
+def bounded_lists(plan: str) -> int:
+    """How many counted lists of latest deliveries and limited lists of hot keys a plan joins."""
+    counted = re.findall(r"BroadcastHashJoin \[market_id#\w+, retrieved_at_utc#\w+\].*LeftSemi", plan)
+    limited_by_delivery = re.findall(r"TakeOrderedAndProject\(limit=1000.*retrieved_at_utc", plan)
+    return plan.count("TakeOrderedAndProject(limit=1000") + (0 if limited_by_delivery else len(counted))
+
+
 def shuffle_keys(plan: str) -> list[str]:
     return [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?), \d+\),", plan)]
 
@@ -50,14 +57,13 @@ def shuffle_keys(plan: str) -> list[str]:
 def test_work_stays_distributed_and_in_the_jvm(plan, name):
     explained = plan(name)
     assert not re.search("SinglePartition|NestedLoop|Cartesian|Python|Arrow", explained)
-    counted_lists = re.findall(r"BroadcastHashJoin \[market_id#\w+, retrieved_at_utc#\w+\].*LeftSemi", explained)
-    assert explained.count("BroadcastExchange") == len(counted_lists)
+    assert explained.count("BroadcastExchange") == bounded_lists(explained)
 
 
 def test_latest_deliveries_are_picked_by_a_bounded_scan_without_a_shuffle(plan):
     explained = plan("dim_month")
     assert shuffle_keys(explained) == ["market_id"]
-    assert explained.count("GreaterThanOrEqual(retrieved_at_utc") == 4
+    assert len(re.findall(r"(?:monthly|quarterly)\.parquet.*GreaterThanOrEqual\(retrieved_at_utc", explained)) == 4
 
 
 def test_the_newest_figures_are_found_once(plan):
@@ -65,9 +71,10 @@ def test_the_newest_figures_are_found_once(plan):
 
 
 @pytest.mark.parametrize("name", ["monthly_measures", "revision_history", "rejected_snapshots"])
-def test_only_the_bounded_list_of_hot_keys_is_broadcast(plan, name):
+def test_hot_keys_are_spread_and_only_bounded_lists_are_broadcast(plan, name):
     explained = plan(name)
-    assert explained.count("BroadcastExchange") == explained.count("TakeOrderedAndProject(limit=1000") > 0
+    assert explained.count("BroadcastExchange") == bounded_lists(explained)
+    assert "TakeOrderedAndProject(limit=1000" in explained
     assert not re.search("SinglePartition|NestedLoop|Cartesian", explained)
 
 

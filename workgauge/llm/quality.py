@@ -1,6 +1,7 @@
 """Quality rules for documents, and verdicts on the hosts that they come from. Only built-in Spark functions run."""
 
 from collections.abc import Mapping
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -62,7 +63,7 @@ def drop_low_quality(docs: DataFrame) -> DataFrame:
     """The rows of `docs` that `judge_documents` keeps, unchanged."""
     rejected = judge_documents(docs).where(~F.col("kept"))
     listed = rejected.select("doc_id", "text_hash", F.xxhash64("source").alias("source_hash"))
-    return filter_by_list(docs, listed.distinct(), "left_anti")
+    return filter_by_list(docs, listed, "left_anti")
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -140,10 +141,22 @@ def _repeated_words(words: Column) -> Column:
         added = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    def count(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda one, at: F.struct(one.alias("window"), at.alias("start")))
-        any_repeated = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(any_repeated, bind(bind(F.sort_array(numbered), repeated_starts), covered)).otherwise(0)
+    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
+    windows = F.transform(starts, lambda start: F.struct(window(start).alias("window"), start.alias("start")))
+    count = bind(bind(F.sort_array(windows), repeated_starts), covered)
+    return F.when(_may_repeat(words), count).otherwise(0)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window)
-    return F.when(F.size(words) > REPEAT_WINDOW, bind(windows, count)).otherwise(0)
+
+def _may_repeat(words: Column) -> Column:
+    """Whether two windows have the same rolling hash. Most texts have none, and need not spell their windows."""
+
+    def doubled(hashes: Column, reach: int) -> Column:
+        def combine(shorter: Column) -> Column:
+            ahead = F.slice(shorter, reach + 1, F.size(shorter))
+            return F.zip_with(shorter, ahead, lambda left, right: F.shiftleft(left, reach).bitwiseXOR(right))
+
+        return bind(hashes, combine)
+
+    windows = F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0))
+    hashes = reduce(doubled, (1, 2, 4), F.transform(words, lambda word: F.xxhash64(word)))
+    return F.size(F.array_distinct(F.slice(hashes, 1, windows))) < windows

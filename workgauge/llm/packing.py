@@ -47,8 +47,12 @@ def pack(
         )
     )
     shards = min(max(count // _ROWS_PER_SHARD, _FEWEST_SHARDS), _MOST_SHARDS)
-    is_full = F.col("size") == capacity
-    state = stored.where(~is_full).select("size", F.lit(False).alias("is_gap"), "key", "tie")
+    size, key = F.col("size"), F.col("key")
+    # No two pieces of over half the capacity fit together, so each starts a sequence without a step. These
+    # sequences get the even ids.
+    is_long = size.between(capacity // 2 + 1, capacity)
+    first_gaps = stored.where(is_long & (size < capacity)).select(capacity - size, F.lit(True), 2 * key, "tie")
+    state = stored.where(~is_long).select(size, F.lit(False).alias("is_gap"), key, "tie").union(first_gaps)
     placed, opened = [], 0
     while not (ranges := _count_ranges(state, shards, capacity)).empty:
         fresh = range(opened, opened + _sequences_to_open(ranges, capacity))
@@ -58,9 +62,9 @@ def pack(
         state = step.where(F.isnull("sequence_id")).select("size", "is_gap", "key", "tie")
         opened = fresh.stop
 
-    alone = stored.where(is_full).select("row", (F.col("key") + opened).alias("sequence_id"), F.lit(0).alias("offset"))
-    shared = [stored.where(~is_full).join(union_all(placed), "key")] if placed else []
-    return union_all([alone, *shared]).select("row.*", "sequence_id", F.col("offset").cast("long"))
+    leading = stored.where(is_long).select("row", (2 * key).alias("sequence_id"), F.lit(0).alias("offset"))
+    others = [stored.where(~is_long).join(union_all(placed), "key")] if placed else []
+    return union_all([leading, *others]).select("row.*", "sequence_id", F.col("offset").cast("long"))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -107,8 +111,9 @@ def _sequences_to_open(ranges: pd.DataFrame, capacity: int) -> int:
 def _open_sequences(
     state: DataFrame, ranges: pd.DataFrame, ids: range, shards: int, capacity: int
 ) -> tuple[DataFrame, pd.DataFrame]:
-    """Add empty sequences, as gaps of the whole capacity, to the rows and to their counts."""
-    gaps = state.sparkSession.range(ids.start, ids.stop).select(F.lit(capacity), F.lit(True), "id", "id")
+    """Add empty sequences with odd ids, as gaps of the whole capacity, to the rows and to their counts."""
+    numbers = state.sparkSession.range(ids.start, ids.stop)
+    gaps = numbers.select(F.lit(capacity), F.lit(True), 2 * F.col("id") + 1, "id")
     counts = [(capacity, True, first % shards, len(ids[at::shards])) for at, first in enumerate(ids[:shards])]
     added = pd.DataFrame(counts, columns=ranges.columns).astype(ranges.dtypes)
     return state.union(gaps), pd.concat([ranges, added], ignore_index=True)

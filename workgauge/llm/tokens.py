@@ -1,9 +1,9 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
+import codecs
 import os
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -72,9 +72,8 @@ class Encoder:
         )
         # Byte-level vocabularies write the bytes that do not print as the characters from U+0100 on.
         unprintable = sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet())))
-        self._alphabet = list(range(256))
-        for at, byte in enumerate(unprintable):
-            self._alphabet[byte] = 256 + at
+        stand_ins = {byte: 256 + at for at, byte in enumerate(unprintable)}
+        self._alphabet = "".join(chr(stand_ins.get(byte, byte)) for byte in range(256))
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -111,21 +110,20 @@ class Encoder:
         for chosen, encode in ((new[plain], self._encode_plain_words), (new[~plain], self._encode_texts)):
             place[chosen] = len(self._known) + np.arange(len(chosen))
             fresh = words.take(chosen)
-            ids = pa.array(encode(fresh.to_numpy(zero_copy_only=False).tolist()), _IDS)
+            calls = (fresh[at : at + _TEXTS_PER_CALL] for at in range(0, len(fresh), _TEXTS_PER_CALL))
+            ids = [pa.array(encode(call.to_numpy(zero_copy_only=False).tolist()), _IDS) for call in calls]
             self._known = pa.concat_arrays([self._known, fresh])
-            self._known_ids = pa.concat_arrays([self._known_ids, ids])
+            self._known_ids = pa.concat_arrays([self._known_ids, *ids])
         return self._known_ids.take(place)
 
     def _encode_plain_words(self, words: list[str]) -> list[list[int]]:
         """A run of letters needs no further splitting, and goes straight to the tokenizer's model."""
         tokenize = self._tokenizer.model.tokenize
-        spelled = (word.encode().decode("latin-1").translate(self._alphabet) for word in words)
-        return [[token.id for token in tokenize(word)] for word in spelled]
+        spelled, _ = codecs.charmap_decode(",".join(words).encode(), "strict", self._alphabet)
+        return [[token.id for token in tokenize(word)] for word in spelled.split(",")]
 
     def _encode_texts(self, texts: list[str]) -> list[list[int]]:
-        calls = (texts[at : at + _TEXTS_PER_CALL] for at in range(0, len(texts), _TEXTS_PER_CALL))
-        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        return [encoding.ids for encoding in chain.from_iterable(map(encode, calls))]
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _forget(self) -> None:
         self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], _IDS)
@@ -147,6 +145,8 @@ def _cut(
         encoder = encoder or Encoder(definition)
         for portion in portions(batch["text"], _PORTION_BYTES):
             ids, bounds = encoder.encode(batch["text"][portion])
+            # The encoder's tables are copied as they grow, and Arrow would keep the space of every old copy.
+            pa.default_memory_pool().release_unused()
             ids, totals = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False), np.diff(bounds) + 1
             counts = -(-totals // sequence_length)
             text, piece = np.repeat(np.arange(len(totals)), counts), ranges(0, counts)

@@ -17,7 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = _written(links, F.col("a"), F.col("b"))
     while True:
         both_ways = links.toDF("node", "other").union(links.select("low", "high"))
-        hubs = materialize(both_ways.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("degree")))
+        hubs = both_ways.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("degree"))
         inside_a_chain = (F.col("least") < F.col("node")) & (F.col("degree") > 1)
         unsettled, ends = hubs.agg(F.count_if(inside_a_chain), F.sum("degree")).first()
         roots = hubs.select("node", F.least("node", "least").alias("root"))

@@ -73,7 +73,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The rows of `docs` in which `find_contamination` finds nothing, unchanged."""
     contaminated = find_contamination(docs, benchmark, window).where(F.col("n_hit") > 0)
-    return filter_by_list(docs, contaminated.select("doc_id", "text_hash").distinct(), "left_anti")
+    return filter_by_list(docs, contaminated.select("doc_id", "text_hash"), "left_anti")
 
 
 def _item_prints(benchmark: DataFrame, window: int, gram: int) -> DataFrame:

@@ -8,10 +8,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from workgauge.datasets import Dataset
+from workgauge.datasets import DATASETS, Dataset
 from workgauge.sources.tables import SCHEMAS
 
 NOON = datetime(2026, 9, 9, 12, tzinfo=UTC)
+DAY_BEFORE = NOON - timedelta(days=1)
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -45,6 +46,15 @@ def land(folder: Path, name: str, rows: list | pa.Table) -> None:
     pq.write_table(rows if isinstance(rows, pa.Table) else arrow(name, rows), part)
 
 
+def data_folder(folder: Path, *rows: dict, **other_tables: list) -> str:
+    """A folder of input tables: the four staging tables, each with its own among `rows`, and any others by name."""
+    for dataset in DATASETS:
+        land(folder, dataset.table, [row for row in rows if row["source_table_id"] == dataset.table_id])
+    for name, table in other_tables.items():
+        land(folder, name, table)
+    return str(folder)
+
+
 def month(year: int, number: int) -> date:
     """The first day of a month; `number` may run past 12."""
     return date(year + (number - 1) // 12, (number - 1) % 12 + 1, 1)

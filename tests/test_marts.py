@@ -2,17 +2,15 @@
 
 from datetime import date, timedelta
 
-from tests.builders import NOON, land, staged
+from tests.builders import NOON, data_folder, staged
 from tests.support import rows_of
-from workgauge.datasets import CPI, DATASETS, REAL_GROWTH, TIGHTNESS, UNEMPLOYMENT, VACANCIES, WAGES
+from workgauge.datasets import CPI, REAL_GROWTH, TIGHTNESS, UNEMPLOYMENT, VACANCIES, WAGES
 from workgauge.operators import report, series
 from workgauge.plans.catalog import Catalog
 
 
 def catalog(spark, folder, *rows) -> Catalog:
-    for dataset in DATASETS:
-        land(folder, dataset.table, [row for row in rows if row["source_table_id"] == dataset.table_id])
-    return Catalog.of_deliveries(spark, str(folder))
+    return Catalog.of_deliveries(spark, data_folder(folder, *rows))
 
 
 def test_real_wage_growth_uses_only_the_latest_delivery(spark, tmp_path):

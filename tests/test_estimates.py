@@ -1,7 +1,7 @@
 """Estimates against brute-force versions and held-out figures."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date
 
 import numpy as np
@@ -23,7 +23,7 @@ from workgauge.datasets import (
     WAGE_GROWTH,
     WAGES,
 )
-from workgauge.operators import fits, forecasts, paths, trend
+from workgauge.operators import fits, forecasts, paths, peers, trend
 from workgauge.operators.clusters import cluster_paths
 from workgauge.operators.peers import nearest_peers
 from workgauge.plans.catalog import Catalog
@@ -217,6 +217,33 @@ def test_the_forest_grows_until_it_copes_with_paths_that_are_pure_noise(spark):
     assert_near_best_peers(nearest_peers(paths_frame(spark, made)), made)
 
 
+@pytest.fixture
+def small_cells(monkeypatch):
+    """Makes some thousands of markets take two levels of cuts, each in several slices."""
+    monkeypatch.setattr(peers, "_CELL_SIZE", 128)
+    monkeypatch.setattr(peers, "_FAN_OUT", 8)
+    monkeypatch.setattr(peers, "_SLICE_SIZE", 500)
+
+
+def test_cells_keep_their_size_among_identical_paths_and_ignore_partitioning(spark, small_cells):
+    made = random_paths(6000)
+    made |= dict.fromkeys(range(2000), made[0])
+    table = paths_frame(spark, made)
+    one, other = (
+        rows_of(peers.deal_into_cells(dealt, len(made), range(2)), "tree", MARKET, "cell")
+        for dealt in (table.coalesce(1), table.repartition(7))
+    )
+    assert one == other
+    assert [row[:2] for row in one] == [(tree, market) for tree in range(2) for market in sorted(made)]
+    sizes = Counter((tree, cell) for tree, _, cell in one).values()
+    assert 16 <= min(sizes) and max(sizes) <= 8 * 128
+
+
+def test_peers_are_found_through_several_levels_of_cuts(spark, small_cells):
+    made = random_paths(3000)
+    assert_near_best_peers(nearest_peers(paths_frame(spark, made)), made)
+
+
 def test_only_whole_moving_paths_are_compared(spark):
     rates = {1: [1.0, 2.0, 3.0], 2: [4.1, 4.1, 4.1], 3: [1.0, None, 3.0], 4: [1.0, 100.1, 3.0], 5: [1.0, 2.0]}
     rows = [
@@ -234,6 +261,14 @@ def test_clusters_explain_most_of_the_sample(spark, samples):
     assert left <= 0.25 * len(made) * np.var(list(made.values()), axis=0).sum()
 
 
+def test_a_lone_market_unlike_all_others_gets_its_own_cluster(spark):
+    shapes = np.linalg.qr(np.random.default_rng(3).normal(size=(24, 6)))[0].T * math.sqrt(24)
+    noise = np.random.default_rng(4).normal(scale=0.001, size=(20_000, 24))
+    made = {market: shapes[market % 5] + own for market, own in enumerate(noise)} | {20_000: shapes[5]}
+    found = cluster_paths(paths_frame(spark, made)).select("cluster_id", "cluster_size").distinct()
+    assert rows_of(found) == [*[(first, 4000) for first in range(5)], (20_000, 1)]
+
+
 def test_clusters_do_not_depend_on_partitioning(spark):
     table = paths_frame(spark, random_paths(1500))
     assert_same(cluster_paths(table.coalesce(1)), cluster_paths(table.repartition(7)), tolerance=0)

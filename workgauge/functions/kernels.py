@@ -15,9 +15,14 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
+def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """A row for each centre, with its squared distance to every point."""
+    return np.array([((points - centre) ** 2).sum(axis=1) for centre in centres])
+
+
 def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """For each point, the index of the closest centre."""
-    return np.argmin([((points - centre) ** 2).sum(axis=1) for centre in centres], axis=0)
+    return squared_distances(points, centres).argmin(axis=0)
 
 
 def smooth(series: np.ndarray, lengths: np.ndarray, smoothing: float) -> np.ndarray:

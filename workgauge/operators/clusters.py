@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workgauge.datasets import MARKET
-from workgauge.functions.kernels import as_matrix, nearest_centre
+from workgauge.functions.kernels import as_matrix, nearest_centre, squared_distances
 from workgauge.operators.paths import sample_vectors
 from workgauge.sources.scratch import materialize
 
 _SCHEMA = f"{MARKET} bigint, cluster_id bigint, cluster_size bigint, squared_distance double"
 
 _SEED = 7
-_START_SAMPLE = 512
+_DRAWS, _PATHS_PER_DRAW = 2, 32
 _STARTS = 10
 _FIXED_POINT = 1e12
 
@@ -27,16 +27,20 @@ _FIXED_POINT = 1e12
 def cluster_paths(paths: DataFrame, clusters: int = 6, least_gain: float = 1e-3) -> DataFrame:
     """Assign every market to a cluster, which is named after its lowest market id.
 
-    Starting centres come from a small sample. Every pass after that assigns all markets, until one
-    explains less than the share `least_gain` more than the pass before. That must happen, because what
-    can be explained is bounded.
+    The start is that of k-means|| (Bahmani et al., 2012): all markets are gathered into some dozens of
+    groups, and those are clustered. Every pass after that assigns all markets, until one explains less
+    than the share `least_gain` more than the pass before. That must happen, because what can be
+    explained is bounded.
     """
     paths = materialize(paths)
-    _, sample = sample_vectors(paths, "path", _START_SAMPLE, _SEED)
-    if not len(sample):
+    _, candidates = sample_vectors(paths, "path", _PATHS_PER_DRAW, _SEED)
+    if not len(candidates):
         return paths.sparkSession.createDataFrame([], _SCHEMA)
+    for draw in range(_DRAWS):
+        candidates = np.vstack([candidates, *_draw_far_paths(paths, candidates, draw)])
 
-    means, explained = _starting_centres(sample, clusters), 0.0
+    groups, sizes, _ = _cluster_means(paths, candidates)
+    means, explained = _starting_centres(groups[sizes > 0], sizes[sizes > 0], clusters), 0.0
     while True:
         centres, explained_before = means, explained
         means, sizes, names = _cluster_means(paths, centres)
@@ -60,23 +64,37 @@ def cluster_paths(paths: DataFrame, clusters: int = 6, least_gain: float = 1e-3)
     return paths.mapInArrow(assign, _SCHEMA)
 
 
-def _starting_centres(sample: np.ndarray, clusters: int) -> np.ndarray:
-    """The best of several k-means++ starts, each settled on the sample."""
+def _draw_far_paths(paths: DataFrame, candidates: np.ndarray, draw: int) -> list[list[float]]:
+    """Draw from all markets, each with a chance that follows its squared distance from the nearest candidate."""
+
+    @F.arrow_udf("double")
+    def distance(vectors: pa.Array) -> pa.Array:
+        return pa.array(squared_distances(as_matrix(vectors), candidates).min(axis=0))
+
+    uniform = (F.shiftrightunsigned(F.xxhash64(MARKET, F.lit(draw)), 12) + 0.5) / 2.0**52
+    raced = paths.withColumn("speed", distance("path") / -F.log(uniform))
+    return [row.path for row in raced.orderBy(F.desc("speed"), MARKET).take(_PATHS_PER_DRAW) if row.speed]
+
+
+def _starting_centres(groups: np.ndarray, sizes: np.ndarray, clusters: int) -> np.ndarray:
+    """The best of several k-means++ starts, each settled on the mean paths of groups of `sizes` markets."""
     random = np.random.default_rng(_SEED)
 
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample - centres[nearest_centre(sample, centres)]) ** 2).sum(axis=1)
+    def costs(centres: np.ndarray) -> np.ndarray:
+        return sizes * squared_distances(groups, centres).min(axis=0)
 
     def start() -> np.ndarray:
-        centres = random.choice(sample, 1)
-        while len(centres) < clusters and (weights := distances(centres)).any():
-            centres = np.vstack([centres, random.choice(sample, p=weights / weights.sum())])
-        for _ in range(15):
-            members = nearest_centre(sample, centres)
-            centres = np.array([sample[members == cluster].mean(axis=0) for cluster in np.unique(members)])
+        centres = random.choice(groups, 1, p=sizes / sizes.sum())
+        while len(centres) < clusters and (weights := costs(centres)).any():
+            centres = np.vstack([centres, random.choice(groups, p=weights / weights.sum())])
+        least = np.inf
+        while (cost := costs(centres).sum()) < least:
+            nearest, least = nearest_centre(groups, centres), cost
+            members = [nearest == cluster for cluster in np.unique(nearest)]
+            centres = np.array([np.average(groups[own], axis=0, weights=sizes[own]) for own in members])
         return centres
 
-    return min((start() for _ in range(_STARTS)), key=lambda centres: distances(centres).sum())
+    return min((start() for _ in range(_STARTS)), key=lambda centres: costs(centres).sum())
 
 
 def _cluster_means(paths: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

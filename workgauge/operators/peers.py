@@ -1,8 +1,8 @@
 """Each market's nearest peers, without comparing all pairs.
 
-The search is a random projection forest. A tree deals the markets into cells of about equal size that
-hold similar paths. Spark shuffles by cell, and a task cuts its cell further into leaves of a few hundred
-markets, which alone are compared. Work per market and tree is therefore constant.
+The search is a random projection forest. A tree deals the markets into cells of a fixed size that hold
+similar paths; each shuffle cuts every cell into some hundreds, so a billion markets take three. A task then
+cuts its cell further into leaves of a few hundred markets, which alone are compared.
 
 A peer may be a close second to the true one. How often that happens depends on the data, so the job
 finds the true peers of a few markets and adds trees until the forest does well enough on those.
@@ -10,10 +10,11 @@ finds the true peers of a few markets and adds trees until the forest does well
 
 import math
 from collections.abc import Iterator
+from itertools import count, pairwise, takewhile
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from workgauge.datasets import MARKET
@@ -27,9 +28,12 @@ PEER = "peer_market_id"
 
 _FIRST_TREES = 4
 _PROBES = 400
-# A sample of this many paths per cell places the cuts, for at most 2**14 cells.
+# Cells end up with one to two times this many markets, whose cuts a sample of so many paths per cell places.
+_CELL_SIZE = 4096
 _SAMPLE_PER_CELL = 16
-_MOST_CUTS = 14
+# In one shuffle a cell is cut into about this many, and a task takes about so many of its markets at a time.
+_FAN_OUT = 256
+_SLICE_SIZE = 65_536
 _LEAF_SIZE = 256
 _TREES_PER_CELL = 2
 
@@ -78,33 +82,60 @@ def _probe(paths: DataFrame, peers: int) -> dict[int, list[float]]:
     return dict(others.agg(F.sort_array(F.collect_list("correlation"), asc=False)).collect())
 
 
-def _search(paths: DataFrame, markets: int, peers: int, trees: range) -> DataFrame:
-    """Each market's best peers within its cell of each tree."""
-    sample_per_cell = max(_SAMPLE_PER_CELL, peers + 1)
-    cells = min(math.sqrt(markets) / 8, markets / sample_per_cell)
-    cuts = min(int(math.log2(max(cells, 1))), _MOST_CUTS)
+def deal_into_cells(paths: DataFrame, markets: int, trees: range, fewest: int = 2) -> DataFrame:
+    """Each of the `markets` paths once per `tree`, with its `cell` there. No cut leaves fewer than `fewest` in one."""
+    root = F.lit(0).cast("long").alias("cell")
+    cells = paths.select(MARKET, "path", F.explode(F.lit(list(trees))).alias("tree"), root)
+    sizes = list(takewhile(lambda size: 2 * size <= markets, (_CELL_SIZE * _FAN_OUT**level for level in count())))
+    for before, after in pairwise([markets, *reversed(sizes)]):
+        cells = _cut_cells(materialize(cells), before, after, max(_SAMPLE_PER_CELL, fewest))
+    return cells
+
 
-    # A trace of noise lets the cuts separate identical paths, which would otherwise crowd one cell.
-    shaken = F.transform("path", lambda value, month: value + F.xxhash64(MARKET, month) / 2.0**63 * 1e-4)
-    located = paths.withColumn("location", shaken)
-    _, sample = sample_vectors(located, "location", sample_per_cell * 2**cuts, seed=trees.start)
-    forest = [halve(sample, cuts, np.random.default_rng(tree))[0] for tree in trees]
+def _cut_cells(cells: DataFrame, before: int, after: int, sample_per_cell: int) -> DataFrame:
+    """Cut cells of about `before` markets into cells of about `after`.
 
-    @F.arrow_udf("array<bigint>")
-    def cells_of(locations: pa.Array) -> pa.Array:
-        points = as_matrix(locations)
-        return pa.array(np.column_stack([piece_of(points, planes) for planes in forest]).tolist())
+    A cell is dealt into slices, and every slice gets the same sample of it, so all of them place the same cuts.
+    """
+
+    def cut(key: tuple, members: pa.Table, sample: pa.Table) -> pa.Table:
+        tree, cell, _ = (part.as_py() for part in key)
+        pieces = np.zeros(members.num_rows, np.int64)
+        if members.num_rows and (cuts := int(math.log2(max(sample.num_rows / sample_per_cell, 1)))):
+            random = np.random.default_rng([tree, abs(cell)])
+            planes, _ = halve(as_matrix(sample.sort_by(MARKET)["location"]), cuts, random)
+            pieces = piece_of(as_matrix(members["location"]), planes)
+        return members.select([MARKET, "path", "tree", "cell"]).append_column("piece", pa.array(pieces))
+
+    def sliced(rows: DataFrame, number: Column) -> GroupedData:
+        # A trace of noise lets the cuts separate identical paths, which would otherwise crowd one cell.
+        shaken = F.transform("path", lambda value, month: value + F.xxhash64(MARKET, month) / 2.0**63 * 1e-4)
+        return rows.withColumn("location", shaken).withColumn("slice", number).groupBy("tree", "cell", "slice")
+
+    slices = math.ceil(before / _SLICE_SIZE)
+    sampled = F.xxhash64(MARKET, "tree", "cell") % max(after // sample_per_cell, 1) == 0
+    members = sliced(cells, F.pmod(F.hash(MARKET), F.lit(slices)))
+    samples = sliced(cells.toDF(*cells.columns).where(sampled), F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+    return (
+        members.cogroup(samples)
+        .applyInArrow(cut, f"{MARKET} bigint, path array<double>, tree int, cell bigint, piece bigint")
+        .select(MARKET, "path", "tree", F.xxhash64("cell", "piece").alias("cell"))
+    )
+
+
+def _search(paths: DataFrame, markets: int, peers: int, trees: range) -> DataFrame:
+    """Each market's best peers within its cell of each tree."""
 
     def search_cell(key: tuple, cell: pa.Table) -> pa.Table:
         cell = cell.sort_by(MARKET)
         ids, points = cell[MARKET].to_numpy(), as_matrix(cell["path"])
-        random = np.random.default_rng([trees.start, *[part.as_py() for part in key]])
+        random = np.random.default_rng([abs(part.as_py()) for part in key])
         matches, scores = best_matches(points, peers, _LEAF_SIZE, _TREES_PER_CELL, random)
         correlations = (scores / points.shape[1]).clip(-1, 1).ravel()
         return pa.table({MARKET: np.repeat(ids, peers), PEER: ids[matches].ravel(), "correlation": correlations})
 
     return (
-        located.select(MARKET, "path", F.posexplode(cells_of("location")).alias("tree", "cell"))
+        deal_into_cells(paths, markets, trees, fewest=peers + 1)
         .groupBy("tree", "cell")
         .applyInArrow(search_cell, f"{MARKET} bigint, {PEER} bigint, correlation double")
     )

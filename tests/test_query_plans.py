@@ -78,13 +78,26 @@ def test_hot_keys_are_spread_and_only_bounded_lists_are_broadcast(plan, name):
     assert not re.search("SinglePartition|NestedLoop|Cartesian", explained)
 
 
-def test_series_are_joined_on_the_partitioning_they_already_have(plan):
-    assert shuffle_keys(plan("fct_labour_market_periodic")).count("market_id, period") == 3
+@pytest.mark.parametrize(
+    "name",
+    [
+        "fct_wages_prices",
+        "fct_vacancies",
+        "fct_labour_market_periodic",
+        "agg_wages_prices_annual",
+        "dashboard_monthly_trends",
+        "dashboard_quarterly_tightness",
+        "labour_market_annual_summary",
+        "vacancy_tightness_annual_summary",
+        "real_wage_squeezes",
+    ],
+)
+def test_sources_are_shuffled_together_once_and_stay_partitioned_by_market(plan, name):
+    assert shuffle_keys(plan(name)) == ["market_id"]
 
 
-def test_the_monthly_chart_data_shuffles_its_four_sources_together_once(plan):
-    keys = shuffle_keys(plan("dashboard_monthly_trends"))
-    assert (keys.count("market_id, period"), keys.count("market_id, quarter_end")) == (1, 0)
+def test_the_headline_figures_are_joined_on_the_partitioning_they_already_have(plan):
+    assert shuffle_keys(plan("dashboard_kpis")) == ["market_id"] * 4
 
 
 def test_only_needed_columns_are_read(plan):

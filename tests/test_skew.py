@@ -6,14 +6,15 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import NOON, frame, land, month, staged
+from tests.builders import DAY_BEFORE, NOON, data_folder, frame, land, month, staged
 from tests.support import assert_same, defined, rows_of
-from workgauge.datasets import UNEMPLOYMENT
+from workgauge.datasets import CPI, UNEMPLOYMENT, WAGES
 from workgauge.operators import deliveries
 from workgauge.operators.chains import chain_ends, walk
 from workgauge.operators.hierarchy import enclosing_areas
 from workgauge.operators.revisions import revision_history
 from workgauge.operators.skew import hot_keys, spread_join, with_neighbours
+from workgauge.plans.catalog import Catalog
 from workgauge.sources import sizes
 from workgauge.sources.tables import read_table
 
@@ -65,6 +66,21 @@ def test_only_swollen_deliveries_lose_their_copies(spark, monkeypatch):
     assert rows_of(thinned) == [tuple(row.values()) for row in rows[-3:]]
 
 
+@pytest.mark.parametrize("most_broadcast", [10**6, 0])
+@pytest.mark.parametrize(("copied_delivery", "shuffles"), [(DAY_BEFORE, 1), (NOON, 2)])
+def test_only_a_swollen_latest_delivery_is_thinned_before_the_shuffle_by_market(
+    spark, tmp_path, monkeypatch, capsys, most_broadcast, copied_delivery, shuffles
+):
+    monkeypatch.setattr(sizes, "MOST_BROADCAST_KEYS", most_broadcast)
+    monkeypatch.setattr(deliveries, "BUSY_ROWS", 10)
+    wages = [staged(WAGES, "2025-12-01", 126.7, 4.6, at=at) for at in [NOON, *[copied_delivery] * 50]]
+    folder = data_folder(tmp_path, *wages, staged(CPI, "2025-12-01", 100.7, 2.9))
+    annual = Catalog.of_deliveries(spark, folder).pinned()["agg_wages_prices_annual"]
+    annual.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == shuffles
+    assert rows_of(annual) == [(1, 2025, 1, 4.6, 2.9, 1.65, 1, False)]
+
+
 def test_neighbours_are_found_within_and_across_hours(spark):
     chance = random.Random(4)
     minutes = {1: sorted(chance.sample(range(600), 40)), 2: [0], 3: [0, 1, 500]}

@@ -2,12 +2,14 @@
 
 A delivery is one market's history as it was published at one retrieval time. Stored tables keep
 every delivery, and a market that is polled around the clock may hold a large share of all rows.
-Nothing here groups those rows by market alone. What `latest_delivery` returns has one row per market
-and date, so later windows over a market are bounded by the calendar.
+Nothing here groups those rows by market alone. One delivery is bounded by the calendar, unless copies
+have swollen it, so what `latest_delivery` and `Chosen.thinned` return may be shuffled by market.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +26,30 @@ FIRST_RETRIEVED = "first_retrieved_at_utc"
 BUSY_ROWS = 1_000_000
 
 
+@dataclass(frozen=True)
+class Chosen:
+    """The `rows` of one delivery per market, repeated ones included, and the busy markets' part of them, if any."""
+
+    rows: DataFrame
+    of_busy_markets: DataFrame | None = None
+
+    @cached_property
+    def swollen(self) -> bool:
+        """Whether copies make any market's delivery too large for one task."""
+        return self.of_busy_markets is not None and not hot_keys(self.of_busy_markets, [MARKET], BUSY_ROWS).isEmpty()
+
+    def thinned(self, date: str = "period") -> DataFrame:
+        """The rows with so few copies that a task can take a whole market. Usually that needs no shuffle."""
+        return self.rows.dropDuplicates([MARKET, date]) if self.swollen else self.rows
+
+
 def latest_times(deliveries: DataFrame) -> DataFrame:
     """Per market, the retrieval time of its latest delivery and its number of `stored_rows` in all."""
     return deliveries.groupBy(MARKET).agg(F.max(RETRIEVED).alias(RETRIEVED), F.count("*").alias("stored_rows"))
 
 
-def rows_at(deliveries: DataFrame, times: DataFrame) -> DataFrame:
-    """The rows of the deliveries that `times`, some or all of `latest_times`, names.
+def choose(deliveries: DataFrame, times: DataFrame) -> Chosen:
+    """The deliveries that `times`, some or all of `latest_times`, names.
 
     The list is computed and counted first. While it is short it is broadcast, and the table is not shuffled.
     Beyond that only the busy markets' part is broadcast, so that their rows, be they many deliveries or many
@@ -48,18 +67,25 @@ def rows_at(deliveries: DataFrame, times: DataFrame) -> DataFrame:
     times, counted = materialize_and_measure(
         times, markets=F.count("*"), since=F.min(instant), busy_since=F.min(F.when(is_busy, instant))
     )
-    rows = since(counted["since"] or 0)
-    if counted["markets"] <= sizes.MOST_BROADCAST_KEYS:
-        return keep(rows, F.broadcast(times))
+    rows, is_short = since(counted["since"] or 0), counted["markets"] <= sizes.MOST_BROADCAST_KEYS
+    chosen = keep(rows, F.broadcast(times) if is_short else times)
     if counted["busy_since"] is None:
-        return keep(rows, times)
+        return Chosen(chosen)
     busy = F.broadcast(times.where(is_busy).orderBy(F.desc("stored_rows"), MARKET).limit(MAX_HOT_KEYS))
-    return keep(since(counted["busy_since"]), busy).union(keep(rows.join(busy, MARKET, "left_anti"), times))
+    of_busy_markets = keep(since(counted["busy_since"]), busy)
+    if not is_short:
+        chosen = of_busy_markets.union(keep(rows.join(busy, MARKET, "left_anti"), times))
+    return Chosen(chosen, of_busy_markets)
+
+
+def choose_latest(deliveries: DataFrame) -> Chosen:
+    """Each market's latest delivery."""
+    return choose(deliveries, latest_times(deliveries))
 
 
 def latest_rows(deliveries: DataFrame) -> DataFrame:
     """The rows of each market's latest delivery, repeated rows included."""
-    return rows_at(deliveries, latest_times(deliveries))
+    return choose_latest(deliveries).rows
 
 
 def latest_delivery(deliveries: DataFrame, date: str = "period") -> DataFrame:

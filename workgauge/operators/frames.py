@@ -28,6 +28,17 @@ def align(left: DataFrame, right: DataFrame, date: str = "period", how: str = "i
     return left.join(right.hint("merge"), [MARKET, date], how)
 
 
+def side_by_side(*series: DataFrame) -> DataFrame:
+    """One row per market and `period` of any of the series, with the columns of all; null where one has no row.
+
+    A single shuffle drops copies and does the work of the joins. It is by market alone, so later windows and groups
+    within a market need no other. The series must not share further columns that are used afterwards.
+    """
+    keys, stacked = [MARKET, "period"], union_all(series)
+    values = [F.first(name, ignorenulls=True).alias(name) for name in stacked.columns if name not in keys]
+    return stacked.repartition(MARKET).groupBy(*keys).agg(*values)
+
+
 def newest(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """The row that comes last in `order`, per key. Spark keeps one row per key before it shuffles."""
     latest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))

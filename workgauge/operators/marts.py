@@ -1,7 +1,8 @@
 """The analytical and dashboard models.
 
-Inputs are current staging tables, with one row per market and date. Only equal dates are compared,
-published rates are preferred to recomputed ones, and no figure is ever filled in across a gap.
+Inputs are current staging tables, in which rows of equal market and date are copies and count once. Only
+equal dates are compared, published rates are preferred to recomputed ones, and no figure is ever filled in
+across a gap. Each model shuffles its sources together, once and by market.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -38,15 +39,15 @@ from workgauge.functions.periods import (
     month_start,
     year_month,
 )
-from workgauge.operators.frames import align, newest, union_all
+from workgauge.operators.frames import newest, side_by_side, union_all
 
 # Columns that several staging tables have, and that take the name of their side in a join.
 _SHARED_COLUMNS = ("source_period", "status", "source_status", "is_provisional", "source_table_id", RETRIEVED)
 
 
-def wages_with_prices(wages: DataFrame, cpi: DataFrame, how: str = "inner") -> DataFrame:
+def wages_with_prices(wages: DataFrame, cpi: DataFrame) -> DataFrame:
     """Wage and price rows of equal market and month, side by side."""
-    return align(_side(wages, "wage"), _side(cpi, "cpi"), how=how)
+    return side_by_side(_side(wages, "wage"), _side(cpi, "cpi")).where(F.col("has_wage") & F.col("has_cpi"))
 
 
 def vacancies_with_unemployment(vacancies: DataFrame, unemployment: DataFrame) -> DataFrame:
@@ -54,9 +55,13 @@ def vacancies_with_unemployment(vacancies: DataFrame, unemployment: DataFrame) -
 
     Vacancies are a stock at the end of the quarter, so no other month stands in for a missing one.
     """
-    quarters = vacancies.withColumn("period", month_start("quarter_end"))
     months = _side(unemployment, "unemployment").withColumn("unemployment_period", F.col("period"))
-    return align(quarters, months, how="left").withColumn(TIGHTNESS, tightness(OPEN_VACANCIES, UNEMPLOYED))
+    stocks = vacancies.withColumn("period", F.col("quarter_end"))
+    dates = side_by_side(stocks, months.where(MONTH.on_boundary("period")))
+    same_month = Window.partitionBy(MARKET, month_start("period")).orderBy("period")
+    first_day = {name: F.first(name).over(same_month) for name in months.drop(MARKET, "period").columns}
+    quarters = dates.withColumns(first_day).where(F.isnotnull("quarter_end")).drop("period")
+    return quarters.withColumn(TIGHTNESS, tightness(OPEN_VACANCIES, UNEMPLOYED))
 
 
 def dim_month(unemployment: DataFrame, vacancies: DataFrame, wages: DataFrame, cpi: DataFrame) -> DataFrame:
@@ -143,14 +148,14 @@ def fct_vacancies(vacancies: DataFrame, unemployment: DataFrame) -> DataFrame:
 
 def last_two_quarters(vacancies: DataFrame) -> DataFrame:
     """All that `fct_vacancies` needs of each market to get its latest row right."""
-    age = F.row_number().over(Window.partitionBy(MARKET).orderBy(F.desc("quarter_end")))
+    age = F.dense_rank().over(Window.partitionBy(MARKET).orderBy(F.desc("quarter_end")))
     return vacancies.withColumn("age", age).where(F.col("age") <= 2).drop("age")
 
 
 def fct_labour_market_periodic(unemployment: DataFrame, wages: DataFrame, cpi: DataFrame) -> DataFrame:
     """Every unemployment month on the calendar, with wages, prices and real wage growth where they exist."""
     months = _side(unemployment, "unemployment").where(MONTH.on_boundary("period"))
-    joined = align(align(months, _side(wages, "wage"), how="left"), _side(cpi, "cpi"), how="left")
+    joined = side_by_side(months, _side(wages, "wage"), _side(cpi, "cpi")).where("has_unemployment")
     return joined.withColumn(REAL_GROWTH, real_wage_growth(WAGE_GROWTH, INFLATION)).select(
         MARKET,
         "period",
@@ -202,7 +207,8 @@ def dashboard_monthly_trends(
     figures = sources.columns[2:]
     market, month = Window.partitionBy(MARKET), F.col("month")
     dates = (
-        sources.groupBy(MARKET, "period")
+        sources.repartition(MARKET)
+        .groupBy(MARKET, "period")
         .agg(*[F.max(name).alias(name) for name in figures])
         .withColumn("month", MONTH.ordinal("period"))
         .withColumn("before", F.lag(month).over(market.orderBy("period")))
@@ -292,4 +298,5 @@ def dashboard_kpis(unemployment: DataFrame, vacancy_facts: DataFrame, wages_pric
 
 
 def _side(staging: DataFrame, side: str) -> DataFrame:
-    return staging.withColumnsRenamed({name: f"{side}_{name}" for name in _SHARED_COLUMNS})
+    renamed = staging.withColumnsRenamed({name: f"{side}_{name}" for name in _SHARED_COLUMNS})
+    return renamed.withColumn(f"has_{side}", F.lit(True))

@@ -2,7 +2,7 @@
 
 from collections import ChainMap
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cache, partial
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from workgauge.datasets import CPI, DATASETS, MARKET, UNEMPLOYMENT, VACANCIES, WAGES
 from workgauge.errors import NotFound
 from workgauge.operators import marts
-from workgauge.operators.deliveries import latest_rows, retrieved_before
+from workgauge.operators.deliveries import Chosen, choose_latest, retrieved_before
 from workgauge.session import run_together
 from workgauge.sources.scratch import materialize, materialize_all
 from workgauge.sources.tables import read_table
@@ -21,15 +21,11 @@ STAGING = {dataset.table: dataset for dataset in DATASETS}
 
 @dataclass(frozen=True)
 class Model:
-    """A derived table: its operator, the tables passed to it and a SQL expression that dates its rows.
-
-    An operator that `ignores_copies` is spared the shuffle that would remove them from its inputs.
-    """
+    """A derived table: its operator, the tables passed to it and a SQL expression that dates its rows."""
 
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     date: str
-    ignores_copies: bool = False
 
     def of(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """The model over the given tables."""
@@ -38,13 +34,13 @@ class Model:
 
 # Models that need only staging.
 BASE_MODELS = {
-    "dim_month": Model(marts.dim_month, tuple(STAGING), "month_start", ignores_copies=True),
+    "dim_month": Model(marts.dim_month, tuple(STAGING), "month_start"),
     "fct_wages_prices": Model(marts.fct_wages_prices, (WAGES.table, CPI.table), "period"),
     "fct_vacancies": Model(marts.fct_vacancies, (VACANCIES.table, UNEMPLOYMENT.table), "quarter_end"),
     "fct_labour_market_periodic": Model(
         marts.fct_labour_market_periodic, (UNEMPLOYMENT.table, WAGES.table, CPI.table), "period"
     ),
-    "dashboard_monthly_trends": Model(marts.dashboard_monthly_trends, tuple(STAGING), "period", ignores_copies=True),
+    "dashboard_monthly_trends": Model(marts.dashboard_monthly_trends, tuple(STAGING), "period"),
 }
 
 # Models that also need those above.
@@ -64,7 +60,7 @@ MODELS = {**BASE_MODELS, **DEPENDENT_MODELS}
 class Catalog(Mapping[str, DataFrame]):
     """Staging tables and models as DataFrames. What is not stored is derived when it is first asked for."""
 
-    def __init__(self, stored: Mapping[str, DataFrame], delivered: Callable[[str], DataFrame] | None = None):
+    def __init__(self, stored: Mapping[str, DataFrame], delivered: Callable[[str], Chosen] | None = None):
         self._stored = ChainMap({}, stored)
         self._delivered = delivered and cache(delivered)
         self._derived: dict[str, DataFrame] = {}
@@ -73,15 +69,15 @@ class Catalog(Mapping[str, DataFrame]):
     def of_deliveries(cls, spark: SparkSession, folder: str, before: datetime | None = None) -> "Catalog":
         """Staging is each market's latest delivery in `folder`, optionally as it stood before an instant."""
 
-        def delivered(name: str) -> DataFrame:
+        def delivered(name: str) -> Chosen:
             deliveries = read_table(spark, folder, name)
-            return latest_rows(retrieved_before(deliveries, before) if before else deliveries)
+            return choose_latest(retrieved_before(deliveries, before) if before else deliveries)
 
         return cls({}, delivered)
 
     def as_delivered(self, name: str) -> DataFrame:
         """A staging table with its repeated rows, as the checks have to see it."""
-        return self._delivered(name) if self._delivered else self[name]
+        return self._delivered(name).rows if self._delivered else self[name]
 
     def materialize(self, names: Iterable[str]) -> "Catalog":
         """Compute these tables now, so that everything asked for later shares them. Returns the catalog."""
@@ -95,25 +91,33 @@ class Catalog(Mapping[str, DataFrame]):
         """
         if not self._delivered:
             return self
-        writes = {name: lambda name=name: materialize(self._delivered(name)) for name in STAGING}
-        return Catalog({}, run_together(SparkSession.active(), writes).get)
+
+        def pin(name: str) -> Chosen:
+            return replace(self._delivered(name), rows=materialize(self.as_delivered(name)))
+
+        return Catalog({}, run_together(SparkSession.active(), {name: partial(pin, name) for name in STAGING}).get)
 
     def derive(self, name: str) -> DataFrame:
         """A table from its inputs, whether or not it is stored itself."""
         if name in STAGING and self._delivered:
-            return self._delivered(name).dropDuplicates([MARKET, STAGING[name].date])
+            return self.as_delivered(name).dropDuplicates([MARKET, STAGING[name].date])
         if name not in MODELS:
             raise NotFound(f"table {name} has not been published")
         model = MODELS[name]
         if self._delivered:
             # Finding a table's latest deliveries is a job of its own, so those of all sources run side by side.
             run_together(SparkSession.active(), {table: partial(self._delivered, table) for table in _sources(name)})
-        if model.ignores_copies and not all(table in self._stored for table in model.inputs):
-            return model.build(*map(self.as_delivered, model.inputs))
         if name == "dashboard_kpis" and "fct_vacancies" not in self._stored:
-            closing = marts.fct_vacancies(marts.last_two_quarters(self[VACANCIES.table]), self[UNEMPLOYMENT.table])
-            return model.of(ChainMap({"fct_vacancies": closing}, self))
-        return model.of(self)
+            unemployment = self.thinned(UNEMPLOYMENT.table)
+            closing = marts.fct_vacancies(marts.last_two_quarters(self.thinned(VACANCIES.table)), unemployment)
+            return model.build(unemployment, closing, self["fct_wages_prices"])
+        return model.build(*map(self.thinned, model.inputs))
+
+    def thinned(self, name: str) -> DataFrame:
+        """A table as the models take it. They drop copies in their own shuffle, so staging is spared one."""
+        if self._delivered and name in STAGING and name not in self._stored:
+            return self._delivered(name).thinned(STAGING[name].date)
+        return self[name]
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._stored:

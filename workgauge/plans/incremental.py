@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workgauge.datasets import CPI, MARKET, RETRIEVED, WAGES, Dataset
-from workgauge.operators.deliveries import latest_delivery, latest_times, rows_at, standing_rows
+from workgauge.operators.deliveries import choose, latest_delivery, latest_times, standing_rows
 from workgauge.operators.frames import stack, union_all
 from workgauge.operators.marts import fct_wages_prices
 from workgauge.session import run_together
@@ -114,7 +114,7 @@ def _inputs_from_new_files(draft: Draft, deliveries: dict[str, DataFrame]) -> Da
 def _mart(wages: DataFrame, cpi: DataFrame, latest: DataFrame, refreshed: bool) -> DataFrame:
     """The mart of the deliveries that `latest` names."""
     current = [
-        rows_at(rows, latest.where(F.col("dataset") == dataset.name)).dropDuplicates([MARKET, "period"])
+        choose(rows, latest.where(F.col("dataset") == dataset.name)).thinned()
         for dataset, rows in ((WAGES, wages), (CPI, cpi))
     ]
     return fct_wages_prices(*current).withColumn("refreshed", F.lit(refreshed))

@@ -9,7 +9,6 @@ from workgauge.operators import audits, checks, data_tests, quality
 from workgauge.operators.deliveries import latest_rows
 from workgauge.operators.frames import stack, union_all
 from workgauge.plans.catalog import BASE_MODELS, DEPENDENT_MODELS, STAGING, Catalog
-from workgauge.sources.scratch import materialize_all
 from workgauge.sources.tables import read_deliveries, read_table
 
 # The audits take as their stored model the one that a build at this instant would have left.
@@ -54,10 +53,8 @@ def quality_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the models and report the failures of each of the 63 declared data tests."""
-    tables = Catalog.of_deliveries(spark, data_dir)
-    delivered = materialize_all({name: tables.as_delivered(name) for name in STAGING})
-    models = Catalog({}, delivered.get).materialize(BASE_MODELS).materialize(DEPENDENT_MODELS)
-    return data_tests.report({**models, **delivered})
+    tables = Catalog.of_deliveries(spark, data_dir).pinned().materialize(BASE_MODELS).materialize(DEPENDENT_MODELS)
+    return data_tests.report({**tables, **{name: tables.as_delivered(name) for name in STAGING}})
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,13 +97,13 @@ def check_alignment(spark: SparkSession, data_dir: str, stored_at: datetime = ST
 def check_real_wage_formula(spark: SparkSession, data_dir: str, stored_at: datetime = STORED_AT) -> DataFrame:
     """Stored real wage growth that no longer follows from the published rates."""
     today, stored = (Catalog.of_deliveries(spark, data_dir, at) for at in (None, stored_at))
-    return audits.stale_real_growth(stored["fct_wages_prices"], today[WAGES.table], today[CPI.table])
+    return audits.stale_real_growth(stored["fct_wages_prices"], today.thinned(WAGES.table), today.thinned(CPI.table))
 
 
 def check_tightness_formula(spark: SparkSession, data_dir: str, stored_at: datetime = STORED_AT) -> DataFrame:
     """Stored tightness that no longer follows from the published counts."""
     today, stored = (Catalog.of_deliveries(spark, data_dir, at) for at in (None, stored_at))
-    return audits.stale_tightness(stored["fct_vacancies"], today[VACANCIES.table], today[UNEMPLOYMENT.table])
+    return audits.stale_tightness(stored["fct_vacancies"], today[VACANCIES.table], today.thinned(UNEMPLOYMENT.table))
 
 
 def check_single_row(spark: SparkSession, data_dir: str) -> DataFrame:

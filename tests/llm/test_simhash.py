@@ -10,7 +10,7 @@ import pytest
 from tests.llm import plain
 from tests.llm.corpora import collected, documents, in_order, odd_rows, prose, sample_rows, with_clashes
 from workgauge.errors import InvalidInput
-from workgauge.llm import golay, queries
+from workgauge.llm import golay, queries, simhash
 from workgauge.llm.components import connected_components
 from workgauge.llm.simhash import close_links, drop_near_duplicates, near_duplicate_groups
 
@@ -83,7 +83,9 @@ def test_components_of_a_chain_a_hub_and_repeated_links(spark):
     assert dict(collected(found)) == plain.components({node for link in links for node in link}, links)
 
 
-def test_groups_of_copies_and_odd_rows(spark, tiny_batches):
+@pytest.mark.parametrize("wide_keys_from", [simhash.WIDE_KEYS_FROM, 0])
+def test_groups_of_copies_and_odd_rows(spark, tiny_batches, monkeypatch, wide_keys_from):
+    monkeypatch.setattr(simhash, "WIDE_KEYS_FROM", wide_keys_from)
     base = prose("base", 900)
     rows = [(at, f"{base} {prose(at, at % 5)}") for at in range(10, 25)] + [(None, base), (3, base.upper())]
     rows += [(30, "É a"), (31, "é A"), (32, "a b c d e"), *odd_rows()]

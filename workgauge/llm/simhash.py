@@ -23,20 +23,22 @@ from workgauge.sources.sizes import key_list
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 BLOCK_ROWS = 32_768
+# From this many documents on, narrow keys would have each fingerprint meet some 20,000 strangers.
+WIDE_KEYS_FROM = 2_000_000_000
 
 _SEED = 42
 _SAMPLED_PER_BLOCK = 256
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, wide_keys: bool = False
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `text_hash`, `fingerprint`, `component_id` and `is_leader`.
 
     Fingerprints that differ in at most `max_distance` bits are linked, and none of those links is missed.
     `component_id` is the least `doc_id` that a document reaches through links, and that document is the group's
-    leader. Equal fingerprints are searched once, so copies cost no more than one document. `wide_keys` gives the
-    same result, and is faster from some billions of documents on.
+    leader. Equal fingerprints are searched once, so copies cost no more than one document. From `WIDE_KEYS_FROM`
+    documents on, the search takes more keys with smaller buckets, which finds the same groups.
 
     Texts without words, null ones too, have fingerprint zero and are linked like any other. A null id comes after
     all others. Between texts with the same id, `text_hash` picks the leader; repeated rows get equal results. An
@@ -47,7 +49,7 @@ def near_duplicate_groups(
     seniority = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(seniority).alias("first")))
 
-    roots = connected_components(close_links(distinct, max_distance, wide_keys))
+    roots = connected_components(close_links(distinct, max_distance, wide_keys=rows >= WIDE_KEYS_FROM))
     linked = materialize(distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint"))
     leaders = linked.groupBy("root").agg(F.min("first").alias("leader"))
     led = attach(linked, leaders, ["root"], spread_by="fingerprint", rows=rows).select("fingerprint", "leader")

@@ -1,8 +1,10 @@
 """The recommended Spark session, and a way to run independent Spark actions together."""
 
 import re
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -45,6 +47,8 @@ CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_changing = threading.RLock()
+
 
 def running_session() -> SparkSession | None:
     """The session of this process, whichever thread started it; None if there is none."""
@@ -72,6 +76,21 @@ def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+@contextmanager
+def changed_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting another value inside the block. Threads take turns, so the session always ends as it began."""
+    with _changing:
+        before = spark.conf.get(name, None)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            if before is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before)
+
+
 def run_together(spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
     """Run independent actions at once, so that the tail of one job does not idle the cluster."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

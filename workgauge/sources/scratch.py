@@ -14,14 +14,13 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from workgauge.errors import InvalidInput
-from workgauge.session import is_local, run_together
+from workgauge.session import changed_setting, is_local, run_together
 from workgauge.sources import files
 
 SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _choosing = threading.Lock()
-_releasing = threading.Lock()
 
 # Everything that this process writes to the shared folder goes below one folder with this random name.
 _OWN_FOLDER = f"workgauge-{uuid.uuid4().hex}"
@@ -79,14 +78,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_and_release(rows: DataFrame) -> DataFrame:
     """Like `materialize`, and have Spark drop the step's shuffle files at once instead of at some later time."""
-    settings = rows.sparkSession.conf
-    with _releasing:
-        before = settings.get(_RELEASE_SHUFFLES)
-        settings.set(_RELEASE_SHUFFLES, "true")
-        try:
-            return materialize(rows)
-        finally:
-            settings.set(_RELEASE_SHUFFLES, before)
+    with changed_setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
+        return materialize(rows)
 
 
 def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 
 from workgauge import queries
 from workgauge.queries.definitions import definition
-from workgauge.sources.tables import SCHEMAS
 
 
 def every_query() -> dict[str, Callable]:
@@ -31,9 +30,8 @@ def connect(folder: Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
-        if (path := Path(folder) / f"{name}.parquet").exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 

@@ -87,3 +87,11 @@ def test_the_report_on_the_samples(spark, samples):
     expected = (plain.span_report(*row, BASE) for row in sample_rows(samples, "documents", "doc_id", "text"))
     assert collected(report.drop("spans")) == in_order(expected)
     assert not re.search("Python|Arrow|Exchange", report._jdf.queryExecution().executedPlan().toString())
+
+
+def test_the_length_follows_a_masked_text(spark):
+    # The address is made up for the test.
+    docs = with_clashes(documents(spark, [(1, "ask nobody.at.all@example.org"), (2, "plain"), (3, None)]))
+    result = redact_personal_data(docs, "#")
+    assert result.dtypes == docs.dtypes
+    assert collected(result, "doc_id", "text", "n_chars") == [(1, "ask #", 5), (2, "plain", 5), (3, None, None)]

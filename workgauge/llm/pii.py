@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from workgauge.functions.columns import bind, is_true, once
 from workgauge.llm.batches import whole_text
-from workgauge.llm.spans import MASK, masked, running
+from workgauge.llm.spans import MASK, redacted, running
 
 MIN_SCORE = 0.5
 CONTEXT_CHARACTERS = 40
@@ -143,8 +143,11 @@ def find_personal_data(
 
 
 def redact_personal_data(docs: DataFrame, mask: str = MASK) -> DataFrame:
-    """`docs` with `mask` in place of the personal data in `text`. A null text stays null."""
-    return docs.withColumn("text", bind(personal_spans("text"), lambda spans: masked(F.col("text"), spans, mask)))
+    """`docs` with `mask` in place of the personal data in `text`. A null text stays null.
+
+    Where a text changes, `n_chars` follows it, if there is such a column.
+    """
+    return redacted(docs, personal_spans("text"), mask)
 
 
 def personal_spans(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workgauge.llm.batches import map_texts
-from workgauge.llm.spans import MASK, masked
+from workgauge.llm.spans import MASK, redacted
 
 
 class KnownPattern(NamedTuple):
@@ -83,14 +83,7 @@ def redact_secrets(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST, mask
 
     Where a text changes, `n_chars` follows it, if there is such a column.
     """
-    unused_name = "_" * (1 + max(map(len, docs.columns)))
-    spans = F.col(unused_name)
-    found = docs.withColumn(unused_name, secret_spans("text", allow_list))
-    redacted = found.withColumn("text", masked(F.col("text"), spans, mask))
-    if "n_chars" in docs.columns:
-        length = F.when(F.size(spans) > 0, F.length("text")).otherwise(F.col("n_chars"))
-        redacted = redacted.withColumn("n_chars", length)
-    return redacted.drop(unused_name)
+    return redacted(docs, secret_spans("text", allow_list), mask)
 
 
 def secret_spans(

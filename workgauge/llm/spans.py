@@ -7,7 +7,7 @@ arguments more than once.
 from codecs import BOM_UTF32_BE
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workgauge.functions.columns import bind
@@ -71,6 +71,19 @@ def masked(text: Column, spans: Column, mask: str = MASK) -> Column:
     return F.when(F.size(spans) > 0, F.array_join(bind(F.encode(text, "UTF-32"), visible), mask)).otherwise(text)
 
 
+def redacted(docs: DataFrame, spans: Column, mask: str = MASK) -> DataFrame:
+    """`docs` with its `text` `masked` at `spans`, which may be costly and is evaluated once.
+
+    Where a text changes, `n_chars` follows it, if there is such a column.
+    """
+    unused_name = "_" * (1 + max(map(len, docs.columns)))
+    found = F.col(unused_name)
+    changed = docs.withColumn(unused_name, spans).withColumn("text", masked(F.col("text"), found, mask))
+    if "n_chars" in docs.columns:
+        changed = changed.withColumn("n_chars", F.when(F.size(found) > 0, F.length("text")).otherwise(F.col("n_chars")))
+    return changed.drop(unused_name)
+
+
 def listed(spans: Column) -> Column:
     """Spans that also have a `kind` as text: `kind:start:end`, joined by commas."""
     return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")

@@ -7,6 +7,7 @@ table passes through every stage.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from workgauge.llm.batches import small_batches
 from workgauge.llm.decontamination import drop_contaminated
 from workgauge.llm.quality import drop_low_quality
 from workgauge.llm.queries import packing_manifest
@@ -23,12 +24,14 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of exact and near copies, that with the least id. Repeated rows become one."""
-    return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
+    with small_batches(spark):
+        return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that share ten consecutive words with a benchmark item, or hold all of a shorter one."""
-    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"), window=10)
+    with small_batches(spark):
+        return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"), window=10)
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +41,8 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise every row, and say where each of its pieces lies in sequences of 1,024 tokens."""
-    return packing_manifest(docs)
+    with small_batches(spark):
+        return packing_manifest(docs)
 
 
 STAGES = [

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm import plain
 from tests.llm.corpora import collected
-from workgauge.llm.batches import portions
+from workgauge.llm.batches import SMALL_BATCH_BYTES, portions, small_batches
 from workgauge.llm.spans import masked, merged
 from workgauge.llm.words import VERBATIM, Words
 
@@ -33,6 +33,20 @@ def test_portions_cover_a_batch_and_exceed_their_size_by_at_most_one_text():
     assert not list(portions(pa.array([], pa.string())))
 
 
+def test_small_batches_exceed_their_size_by_at_most_one_whole_text(spark):
+    def lengths(batches):
+        for batch in batches:
+            yield pa.record_batch({"lengths": [[len(text) for text in batch["text"].to_pylist()]]})
+
+    sizes = [100_000] * 50 + [2 * SMALL_BATCH_BYTES] + [100_000] * 30
+    texts = spark.createDataFrame([(size,) for size in sizes], "size int").coalesce(1)
+    with small_batches(spark):
+        measured = texts.select(F.repeat(F.lit("x"), "size").alias("text")).mapInArrow(lengths, "lengths array<long>")
+        batches = [row.lengths for row in measured.collect()]
+    assert sorted(size for batch in batches for size in batch) == sorted(sizes)
+    assert all(sum(batch[:-1]) <= SMALL_BATCH_BYTES for batch in batches)
+
+
 def test_overlapping_nested_and_touching_spans_become_one(spark):
     cases = [
         (1, "😀bcdefgh", [(0, 5), (1, 2), (4, 6)], [(0, 6)], "#gh"),

@@ -1,15 +1,19 @@
 """Feeding Arrow batches to NumPy in portions, so that a task's memory follows the longest text, not the batch."""
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from workgauge.session import changed_setting
+
 PORTION_BYTES = 1 << 20
+SMALL_BATCH_BYTES = 2 << 20
 
 Kernel = Callable[[pa.Array], pa.Array]
 
@@ -19,6 +23,14 @@ def whole_text(text: Column | str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Jobs that run inside this block hand Python about `SMALL_BATCH_BYTES` at a time. No text is split.
+
+    A batch is held twice outside the executor's heap and once more in Python, so its size counts threefold.
+    """
+    return changed_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(SMALL_BATCH_BYTES))
+
+
 def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
     """Consecutive slices that cover `texts`, each of at most `size` bytes plus one text."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)

@@ -3,13 +3,18 @@
 from datetime import timedelta
 from pathlib import Path
 
-from tests.builders import NOON, frame, land, page, record, staged
+import pytest
+from pyspark.sql import functions as F
+
+from tests.builders import NOON, frame, land, month, page, record, staged
 from tests.support import rows_of
 from workgauge.cli import main
 from workgauge.datasets import CPI, UNEMPLOYMENT, VACANCIES, WAGES
 from workgauge.operators.inventory import series_inventory
+from workgauge.operators.loading import type_lines
 from workgauge.plans import release
 from workgauge.queries.ingestion import refresh_from_downloads
+from workgauge.sources import sizes, staging_csv
 
 
 def download(request, market, hours, entries, dataset=CPI, **changes):
@@ -61,6 +66,31 @@ def test_refusals_are_reported_and_a_second_run_changes_nothing(spark, warehouse
     assert rows_of(warehouse.read(CPI.table)) == before and warehouse.read(release.LOADED).isEmpty()
 
 
+def histories(spark, markets, **changes):
+    rows = [
+        staged(CPI, month(2020, number), 90.0 + market, float(number), market=market, **changes)
+        for market in markets
+        for number in range(1, 2 + market % 4)
+    ]
+    return frame(spark, CPI.table, rows).withColumn("file_id", 1000 - F.col("market_id")).repartition(5)
+
+
+@pytest.mark.parametrize(("lines_per_bundle", "bundles"), [(1000, 1), (40, 4)])
+def test_markets_share_csv_files_and_get_their_own_lines_back(spark, tmp_path, monkeypatch, lines_per_bundle, bundles):
+    monkeypatch.setattr(staging_csv, "LINES_PER_BUNDLE", lines_per_bundle)
+    monkeypatch.setattr(sizes, "ROWS_PER_TASK", lines_per_bundle)
+    rows = histories(spark, range(-10, 50))
+    lines = staging_csv.write_market_files(rows, CPI, str(tmp_path))
+    assert [path.read_text().splitlines()[0] for path in tmp_path.rglob("*.csv")] == [",".join(CPI.columns)] * bundles
+    assert rows_of(type_lines(lines, CPI), *rows.columns) == rows_of(rows)
+
+
+def test_a_bundle_that_does_not_match_its_index_is_refused(spark, tmp_path):
+    lines = staging_csv.write_market_files(histories(spark, [1, 2], source_status="two\nlines"), CPI, str(tmp_path))
+    with pytest.raises(Exception, match="does not match its index"):
+        lines.collect()
+
+
 def test_the_inventory_tells_totals_from_near_totals_and_finds_gaps(spark):
     entries = [record(CPI, key, 90.0, 2.0) for key in ("2020MM11", "2021MM02", "2021MM02", "2020JJ00", "2020MM13")]
     entries += [record(CPI, "2020KW01", "90", ExpenditureCategories=code) for code in ("T001112", 7)]

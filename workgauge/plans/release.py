@@ -46,7 +46,8 @@ def refresh_from_downloads(
     `initial`. Loaded rows have their request as `file_id`. `links` names the period metadata of downloads.
     """
     outcomes = fetch.fetch_snapshots(pages, warehouse, slices=slices)
-    snapshots = fetch.archived_snapshots(warehouse, links)
+    # Validation reads the snapshots several times, and the archive's JSON need only be parsed once.
+    snapshots = materialize(fetch.archived_snapshots(warehouse, links))
     verdicts = materialize(validation.validate_snapshots(snapshots, validation.start_periods()))
     loads = run_together(
         warehouse.spark, {dataset: partial(_load, verdicts, dataset, warehouse, initial) for dataset in DATASETS}

@@ -20,12 +20,12 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str, by: Sequence[str] = ()) -> None:
+def write_csv(rows: DataFrame, folder: str, by: Sequence[str] = (), **options: str) -> None:
     """Write part files into a new folder. Sorted rows stay sorted when the parts are read by name.
 
     The columns `by` go into the names of subfolders instead of into the files.
     """
-    writer = rows.write.options(**_DIALECT, dateFormat="yyyy-MM-dd", timestampFormat=INSTANT_FORMAT)
+    writer = rows.write.options(**_DIALECT, **options, dateFormat="yyyy-MM-dd", timestampFormat=INSTANT_FORMAT)
     writer.partitionBy(list(by)).csv(folder)
 
 

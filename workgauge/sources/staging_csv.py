@@ -1,13 +1,18 @@
 """Staging CSV: single-market files that have landed, and the many-market files that a transform writes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from workgauge.datasets import MARKET, Dataset
-from workgauge.functions.csv_values import typed_field
+from workgauge.functions.columns import once
+from workgauge.functions.csv_values import split_lines, typed_field
 from workgauge.operators import loading
-from workgauge.sources import files
+from workgauge.sources import files, sizes
 from workgauge.sources.csv_format import write_csv
+from workgauge.sources.scratch import materialize_and_measure
+
+# About 4 MB of text, since a bundle is read in one piece to number its lines.
+LINES_PER_BUNDLE = 50_000
 
 _IDS_HEADER = f"snapshot_id,{MARKET},"
 
@@ -48,19 +53,49 @@ def read_landed_lines(spark: SparkSession, path: str, dataset: Dataset, market_i
 
 
 def write_market_files(rows: DataFrame, dataset: Dataset, folder: str) -> DataFrame:
-    """Write staging rows with a `file_id` as single-market files in a new folder, and give their data lines.
+    """Write staging rows with a `file_id` as CSV in a new folder, and give the data lines that were written.
+
+    The CSV has exactly the staging columns. A file per market would take longer to create and list than its few
+    lines take to load, so whole markets follow each other in bundles, and an index tells whose lines are where:
 
-    The files have exactly the staging columns, and count as landed when their rows were retrieved.
+        <folder>/lines/bundle=<number>/part-....csv
+        <folder>/index/part-....parquet    bundle, market_id, file_id, first_line, last_line; the header is line 0
     """
-    ordered = rows.select(MARKET, "file_id", *dataset.columns).repartition(MARKET)
-    write_csv(ordered.sortWithinPartitions(MARKET, "file_id", dataset.date), folder, by=[MARKET, "file_id"])
-    ids = [files.path_label("file_path", name) for name in ("file_id", MARKET)]
-    data = _csv_text(rows.sparkSession, folder).where(F.col("value") != ",".join(dataset.columns))
-    return _transformed_lines(data.select(F.concat_ws(",", *ids, "value").alias("value")), dataset)
+    rows, counted = materialize_and_measure(rows.select(MARKET, "file_id", *dataset.columns), lines=F.count("*"))
+    bundles, ids = counted["lines"] // LINES_PER_BUNDLE + 1, [MARKET, "file_id"]
+    bundled = rows.withColumn("bundle", F.pmod(F.xxhash64(*ids), F.lit(bundles)))
+    ordered = bundled.repartition(bundles, "bundle").sortWithinPartitions("bundle", *ids, dataset.date)
+    write_csv(ordered.drop(*ids), f"{folder}/lines", by=["bundle"], maxRecordsPerFile="0")
+
+    last = F.sum("count").over(Window.partitionBy("bundle").orderBy(*ids))
+    span = {"first_line": last - F.col("count") + 1, "last_line": last}
+    bundled.groupBy("bundle", *ids).count().withColumns(span).drop("count").write.parquet(f"{folder}/index")
+    return read_market_files(rows.sparkSession, folder, dataset, sizes.partitions_for(counted["lines"]))
+
+
+def read_market_files(spark: SparkSession, folder: str, dataset: Dataset, partitions: int | None = None) -> DataFrame:
+    """The data lines in a folder of `write_market_files`. They count as landed when their rows were retrieved.
+
+    A bundle with more or fewer lines than the index says is an error, because lines would go to the wrong market.
+    """
+    place = ["bundle", "number"]
+    lines = _csv_text(spark, f"{folder}/lines", wholetext=True).select(
+        files.path_label("file_path", "bundle").cast("long").alias("bundle"), "value"
+    )
+    numbered = lines.select("bundle", F.posexplode(split_lines("value")).alias("number", "line"))
+    data = numbered.where((F.col("number") > 0) & (F.col("line") != ""))
+    owners = spark.read.parquet(f"{folder}/index").select(
+        "bundle", F.explode(F.sequence("first_line", "last_line")).alias("number"), "file_id", MARKET
+    )
+    data, owners = (sizes.split_large(side, partitions, *place) for side in (data, owners))
+    mismatch = F.raise_error(F.format_string("bundle %d in %s does not match its index", "bundle", F.lit(folder)))
+    labelled = F.format_string("%d,%d,%s", "file_id", MARKET, "line")
+    value = once(F.when(F.isnull("line") | F.isnull("file_id"), mismatch).otherwise(labelled))
+    return _transformed_lines(data.join(owners, place, "full").select(value.alias("value")), dataset)
 
 
-def _csv_text(spark: SparkSession, path: str) -> DataFrame:
-    text = spark.read.text(path, recursiveFileLookup=True, pathGlobFilter="*.csv")
+def _csv_text(spark: SparkSession, path: str, wholetext: bool = False) -> DataFrame:
+    text = spark.read.text(path, wholetext, recursiveFileLookup=True, pathGlobFilter="*.csv")
     return text.select("value", "_metadata.file_path")
 
 

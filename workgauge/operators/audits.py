@@ -23,24 +23,26 @@ def tightness_deviates(stored: str = TIGHTNESS) -> Column:
     return checks.deviates(stored, tightness_terms, OPEN_VACANCIES, UNEMPLOYED, tolerance=Decimal("0.01"))
 
 
-def stale_real_growth(stored: DataFrame, wages: DataFrame, cpi: DataFrame) -> DataFrame:
+def stale_real_growth(stored: DataFrame, wages: DataFrame, cpi: DataFrame, partitions: int | None = None) -> DataFrame:
     """The rows of a stored `fct_wages_prices` whose real growth no longer follows from staging."""
     figures = stored.select(MARKET, "period", F.col(REAL_GROWTH).alias("stored_pct"))
-    stale = align(figures, marts.fct_wages_prices(wages, cpi)).where(real_growth_deviates("stored_pct"))
+    stale = align(figures, marts.fct_wages_prices(wages, cpi, partitions)).where(real_growth_deviates("stored_pct"))
     return stale.select(MARKET, "period", "stored_pct", F.col(REAL_GROWTH).alias("recomputed_pct"))
 
 
-def stale_tightness(stored: DataFrame, vacancies: DataFrame, unemployment: DataFrame) -> DataFrame:
+def stale_tightness(
+    stored: DataFrame, vacancies: DataFrame, unemployment: DataFrame, partitions: int | None = None
+) -> DataFrame:
     """The rows of a stored `fct_vacancies` whose tightness no longer follows from staging."""
     figures = stored.select(MARKET, "quarter_end", F.col(TIGHTNESS).alias("stored_tightness"))
-    recomputed = marts.vacancies_with_unemployment(align(figures, vacancies, "quarter_end"), unemployment)
+    recomputed = marts.vacancies_with_unemployment(align(figures, vacancies, "quarter_end"), unemployment, partitions)
     stale = recomputed.where(tightness_deviates("stored_tightness"))
     return stale.select(MARKET, "quarter_end", "stored_tightness", F.col(TIGHTNESS).alias("recomputed_tightness"))
 
 
-def unaligned_months(wages: DataFrame, cpi: DataFrame) -> DataFrame:
+def unaligned_months(wages: DataFrame, cpi: DataFrame, partitions: int | None = None) -> DataFrame:
     """The months that are missing inside each market's `fct_wages_prices`, with the `reason`."""
-    missing = checks.missing_periods(marts.fct_wages_prices(wages, cpi), MONTH)
+    missing = checks.missing_periods(marts.fct_wages_prices(wages, cpi, partitions), MONTH)
     published = wages.select(MARKET, "period", F.isnotnull(WAGE_GROWTH).alias("has_growth"))
     reason = first_that_applies(
         {"no_wage_row": F.isnull("has_growth"), "no_wage_growth": ~F.col("has_growth"), "no_cpi_row": F.lit(True)}

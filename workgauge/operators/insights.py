@@ -130,12 +130,12 @@ def real_wage_squeezes(wages_prices: DataFrame) -> DataFrame:
     )
 
 
-def purchasing_power(wages: DataFrame, cpi: DataFrame) -> DataFrame:
+def purchasing_power(wages: DataFrame, cpi: DataFrame, partitions: int | None = None) -> DataFrame:
     """Wages over prices as an index from each market's first month, and where it stands against its peak."""
     so_far = Window.partitionBy(MARKET).orderBy("period").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ratio, power = F.col(WAGE_INDEX) / F.col(PRICE_INDEX), F.col("purchasing_power")
     return (
-        wages_with_prices(wages.where(F.col(WAGE_INDEX) > 0), cpi.where(F.col(PRICE_INDEX) > 0))
+        wages_with_prices(wages.where(F.col(WAGE_INDEX) > 0), cpi.where(F.col(PRICE_INDEX) > 0), partitions)
         .select(
             MARKET,
             "period",

@@ -69,7 +69,7 @@ def extract_folder(name: str, target: Warehouse | ReportFolder) -> str:
 def import_extracts(folder: ReportFolder) -> dict[str, DataFrame]:
     """The four extracts as the report reads them: from their fixed paths, with the models' column types."""
     spark = folder.spark
-    shapes = Catalog({name: spark.createDataFrame([], SCHEMAS[name]) for name in STAGING})
+    shapes = Catalog({name: spark.createDataFrame([], SCHEMAS[name]).limit(0) for name in STAGING})
     return {name: read_csv(spark, folder.path(name), shapes[model].schema) for name, model in EXTRACTS.items()}
 
 

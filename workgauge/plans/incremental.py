@@ -12,7 +12,7 @@ from workgauge.operators.frames import stack, union_all
 from workgauge.operators.marts import fct_wages_prices
 from workgauge.session import run_together
 from workgauge.sources.scratch import materialize, materialize_and_measure
-from workgauge.sources.sizes import key_list
+from workgauge.sources.sizes import key_list, partitions_for
 from workgauge.sources.warehouse import REMOVED, Draft, Warehouse
 
 WAGE_PRICE_MART = "wage_price_mart"
@@ -114,7 +114,9 @@ def _inputs_from_new_files(draft: Draft, deliveries: dict[str, DataFrame]) -> Da
 def _mart(wages: DataFrame, cpi: DataFrame, latest: DataFrame, refreshed: bool) -> DataFrame:
     """The mart of the deliveries that `latest` names."""
     current = [
-        choose(rows, latest.where(F.col("dataset") == dataset.name)).thinned()
+        choose(rows, latest.where(F.col("dataset") == dataset.name))
         for dataset, rows in ((WAGES, wages), (CPI, cpi))
     ]
-    return fct_wages_prices(*current).withColumn("refreshed", F.lit(refreshed))
+    partitions = partitions_for(sum(chosen.row_count for chosen in current))
+    mart = fct_wages_prices(*[chosen.thinned() for chosen in current], partitions)
+    return mart.withColumn("refreshed", F.lit(refreshed))

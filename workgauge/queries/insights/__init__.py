@@ -34,7 +34,8 @@ def real_wage_squeezes(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchasing_power_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's cumulative purchasing power, and how it stands against its earlier peak."""
     tables = Catalog.of_deliveries(spark, data_dir)
-    return insights.purchasing_power(tables.thinned(WAGES.table), tables.thinned(CPI.table))
+    sources = WAGES.table, CPI.table
+    return insights.purchasing_power(*map(tables.thinned, sources), tables.partitions(*sources))
 
 
 def wage_inflation_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,6 +79,7 @@ def test_no_task_gets_a_large_share_of_a_large_model(spark, folder, monkeypatch,
     [
         ("check_continuity", 3),
         ("check_single_row", 2),
+        ("load_unemployment", 1),
     ],
 )
 def test_many_rows_are_split_over_more_tasks_with_the_same_result(spark, folder, monkeypatch, name, monthly_sources):

@@ -68,13 +68,14 @@ def contract_report(typed: dict[Dataset, DataFrame]) -> DataFrame:
         )
         for dataset, rows in typed.items()
     )
+    # Two distinct counts would triple the lines and shuffle them all; the sets are no larger than their one file.
     counts = lines.groupBy(*FILE).agg(
         F.count("well_formed").alias("data_lines"),
         F.count_if(~sound).alias("malformed_lines"),
         F.count_if("has_null").alias("null_lines"),
         F.count_if("fails_check").alias("check_lines"),
-        (F.count("date") - F.count_distinct("date")).alias("duplicate_dates"),
-        (F.count("source_period") - F.count_distinct("source_period")).alias("duplicate_source_periods"),
+        (F.count("date") - F.size(F.collect_set("date"))).alias("duplicate_dates"),
+        (F.count("source_period") - F.size(F.collect_set("source_period"))).alias("duplicate_source_periods"),
         F.min("date").alias("first_period"),
         F.max("date").alias("last_period"),
     )

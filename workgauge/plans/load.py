@@ -4,12 +4,14 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from workgauge.datasets import MARKET, Dataset
 from workgauge.operators import loading
 from workgauge.operators.frames import union_all
 from workgauge.session import run_together
-from workgauge.sources.scratch import materialize
+from workgauge.sources import sizes
+from workgauge.sources.scratch import materialize_and_measure
 from workgauge.sources.warehouse import Warehouse
 
 
@@ -31,7 +33,8 @@ def load_lines(lines: DataFrame, dataset: Dataset, warehouse: Warehouse, initial
     that comes in a later load changes nothing.
     """
     draft = warehouse.draft()
-    typed = materialize(loading.type_lines(lines, dataset))
+    typed, counted = materialize_and_measure(loading.type_lines(lines, dataset), lines=F.count("*"))
+    typed = sizes.split_large(typed, sizes.partitions_for(counted["lines"]), "file_id")
     report = draft.write(f"{dataset.name}_file_report", loading.contract_report({dataset: typed}))
     origins = f"{dataset.name}_loaded_files"
     chosen = loading.files_to_load(report, draft.base.get(origins))

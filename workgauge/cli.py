@@ -173,7 +173,7 @@ def test_marts_command(options: Options, warehouse: Warehouse) -> None:
     """Run the declared data tests on the published models, and fail if any test does."""
     staging, release = _catalog(options, warehouse), warehouse.current()
     tables = {name: staging.as_delivered(name) for name in STAGING} | {name: release[name] for name in MODELS}
-    report = materialize(data_tests.report(tables))
+    report = materialize(data_tests.report(tables, staging.partitions_as_delivered()))
     _print(report.orderBy("table_name", "test_name"))
     build.require_tests_passed(report)
 

@@ -17,8 +17,9 @@ def write_models(draft: Draft, staging: Mapping[str, DataFrame]) -> dict[str, Da
     """Write the models into a draft, later ones from the files of earlier ones. Returns them with staging."""
     tables = {name: staging[name] for name in STAGING}
     catalog = staging if isinstance(staging, Catalog) else Catalog(tables)
-    tables |= draft.write_all({name: catalog.derive(name) for name in BASE_MODELS})
-    return tables | draft.write_all({name: model.of(tables) for name, model in DEPENDENT_MODELS.items()})
+    base = draft.write_all({name: catalog.derive(name) for name in BASE_MODELS})
+    written = catalog.with_stored(base)
+    return tables | base | draft.write_all({name: written.derive(name) for name in DEPENDENT_MODELS})
 
 
 def build_marts(staging: Mapping[str, DataFrame], warehouse: Warehouse, test: bool = False) -> DataFrame:
@@ -30,7 +31,7 @@ def build_marts(staging: Mapping[str, DataFrame], warehouse: Warehouse, test: bo
     draft = warehouse.draft()
     tables = write_models(draft, staging)
     if test:
-        require_tests_passed(data_tests.report(tables))
+        require_tests_passed(data_tests.report(tables, Catalog(tables).partitions_as_delivered()))
     return model_summary(draft.publish())
 
 

@@ -93,6 +93,7 @@ def test_no_task_gets_a_large_share_of_a_large_model(spark, folder, monkeypatch,
         ("beveridge_curve_fit", 1),
         ("tightest_markets_by_area", 1),
         ("area_tightness_rollup", 1),
+        ("check_accepted_values", 2),
     ],
 )
 def test_many_rows_are_split_over_more_tasks_with_the_same_result(spark, folder, monkeypatch, name, monthly_sources):

@@ -67,10 +67,13 @@ def metadata_faults(statuses: DataFrame) -> DataFrame:
     return snapshots.agg(*[F.bool_or(name).alias(name) for name in RECORD_FAULTS])
 
 
-def join_metadata(rows: DataFrame, facts: DataFrame, snapshots: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
+def join_metadata(
+    rows: DataFrame, facts: DataFrame, snapshots: DataFrame, also_on: Sequence[str] = (), partitions: int | None = None
+) -> DataFrame:
     """Left-join rows that stem from `snapshots` to facts about their metadata snapshot."""
     hot = hot_keys(snapshots, [METADATA_ID], SNAPSHOTS_PER_SLICE)
-    return spread_join(rows, facts, [METADATA_ID, *also_on], "left", hot=hot, spread_by="snapshot_id")
+    on = [METADATA_ID, *also_on]
+    return spread_join(rows, facts, on, "left", hot=hot, spread_by="snapshot_id", partitions=partitions)
 
 
 def provenance_rules() -> dict[str, Column]:

@@ -31,6 +31,7 @@ from workgauge.functions.json_values import parse_figures
 from workgauge.operators import metadata
 from workgauge.operators.frames import union_all
 from workgauge.operators.records import READ_FAULT, RECORDS_BEFORE, UNKNOWN_DATASET, envelopes, explode_records
+from workgauge.sources import sizes
 from workgauge.sources.scratch import materialize
 
 StartPeriods = Mapping[Dataset, str]
@@ -48,14 +49,15 @@ def record_violations(snapshots: DataFrame, starts: StartPeriods) -> DataFrame:
 
     A snapshot that could not be read whole is also listed, as record 0.
     """
-    records = _check_singly(snapshots, starts, _period_statuses(snapshots, starts))
+    partitions = sizes.partitions_for(_record_count(snapshots, starts))
+    records = _check_singly(snapshots, starts, _period_statuses(snapshots, starts, partitions), partitions)
     if RECORDS_BEFORE in snapshots.columns:
         # Such a snapshot has no size limit. Repeats are found block by block, and then among what is left.
         block = F.floor(F.col("record_number") / RECORDS_PER_BLOCK)
         settled = ~F.col("in_scope") | (F.col("violation") == "duplicate_period")
         records = flag_duplicate_periods(flag_duplicate_periods(records, block), F.when(settled, block))
     else:
-        records = flag_duplicate_periods(records)
+        records = flag_duplicate_periods(sizes.split_large(records, partitions, "snapshot_id"))
     failing = union_all([records.where(F.isnotnull("violation")), *_read_faults(snapshots, starts)])
     return failing.select("snapshot_id", "record_number", MARKET, "dataset", "violation", "record_text")
 
@@ -67,13 +69,14 @@ def validate_snapshots(snapshots: DataFrame, starts: StartPeriods) -> DataFrame:
     `rule` that it breaks and, if a record is to blame, the `record_number`.
     """
     unread, snapshots = _read_faults(snapshots, starts), _read_whole(snapshots)
-    statuses = _period_statuses(snapshots, starts)
-    records = _check_singly(snapshots, starts, statuses).drop("record_text")
+    partitions = sizes.partitions_for(_record_count(snapshots, starts))
+    statuses = _period_statuses(snapshots, starts, partitions)
+    records = _check_singly(snapshots, starts, statuses, partitions).drop("record_text")
     if RECORDS_BEFORE in snapshots.columns:
         records = _deciding_records(records)
     # The envelope takes part as record 0, so its faults come first and every snapshot has a row.
     headed = union_all([records, _check_envelopes(snapshots, starts, statuses), *unread])
-    checked = flag_duplicate_periods(headed.repartition("snapshot_id"))
+    checked = flag_duplicate_periods(sizes.shuffle_by(headed, partitions, "snapshot_id"))
 
     snapshot = Window.partitionBy("snapshot_id")
     failed_at = F.when(F.isnotnull("violation"), F.col("record_number"))
@@ -171,11 +174,13 @@ def check_measures(records: DataFrame, datasets: Sequence[Dataset]) -> DataFrame
     )
 
 
-def attach_status(records: DataFrame, statuses: DataFrame, snapshots: DataFrame) -> DataFrame:
+def attach_status(
+    records: DataFrame, statuses: DataFrame, snapshots: DataFrame, partitions: int | None = None
+) -> DataFrame:
     """Add each period's `source_status`, and set `violation` where one is needed but missing or unknown."""
     listed = statuses.select(metadata.METADATA_ID, "source_period", "source_status", "metadata_found")
     return _apply_in_scope(
-        metadata.join_metadata(records, listed, snapshots, ["source_period"]),
+        metadata.join_metadata(records, listed, snapshots, ["source_period"], partitions),
         missing_metadata=metadata.needs_metadata() & F.isnull("metadata_found"),
         unknown_status=metadata.needs_metadata() & ~is_true(F.col("source_status").isin(*STATUSES)),
     )
@@ -194,14 +199,16 @@ def map_status(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"status": status, "is_provisional": status == PROVISIONAL})
 
 
-def _check_singly(snapshots: DataFrame, starts: StartPeriods, statuses: DataFrame | None) -> DataFrame:
+def _check_singly(
+    snapshots: DataFrame, starts: StartPeriods, statuses: DataFrame | None, partitions: int | None = None
+) -> DataFrame:
     """Apply every rule that does not compare one record with another."""
     datasets = list(starts)
     identified = check_identity(read_figures(snapshots, datasets), datasets)
     records = check_measures(apply_cutoff(identified, starts), datasets).drop("record")
     if statuses is None:
         return records.withColumn("source_status", F.lit(None).cast("string"))
-    return attach_status(records, statuses, _figure_snapshots(snapshots, datasets))
+    return attach_status(records, statuses, _figure_snapshots(snapshots, datasets), partitions)
 
 
 def _deciding_records(records: DataFrame) -> DataFrame:
@@ -237,11 +244,18 @@ def _read_faults(snapshots: DataFrame, starts: StartPeriods) -> list[DataFrame]:
     return [faulty.select("snapshot_id", MARKET, "dataset", F.lit(0).alias("record_number"), "violation").distinct()]
 
 
-def _period_statuses(snapshots: DataFrame, starts: StartPeriods) -> DataFrame | None:
+def _record_count(snapshots: DataFrame, starts: StartPeriods) -> int:
+    concerned = snapshots.where(F.col("dataset").isin([dataset.name for dataset in starts]))
+    return concerned.agg(F.sum(F.array_size("records"))).first()[0] or 0
+
+
+def _period_statuses(snapshots: DataFrame, starts: StartPeriods, partitions: int | None = None) -> DataFrame | None:
     with_status = [dataset for dataset in starts if dataset.has_status]
     if not with_status:
         return None
-    return materialize(metadata.period_statuses(metadata.metadata_snapshots(_read_whole(snapshots), with_status)))
+    listings = metadata.metadata_snapshots(_read_whole(snapshots), with_status)
+    row = [name for name in ("snapshot_id", RECORDS_BEFORE) if name in snapshots.columns]
+    return materialize(metadata.period_statuses(sizes.split_large(listings, partitions, *row)))
 
 
 def _figure_snapshots(snapshots: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:

@@ -95,6 +95,7 @@ def test_no_task_gets_a_large_share_of_a_large_model(spark, folder, monkeypatch,
         ("area_tightness_rollup", 1),
         ("check_accepted_values", 2),
         ("rejected_snapshots", 1),
+        ("load_wages", 1),
     ],
 )
 def test_many_rows_are_split_over_more_tasks_with_the_same_result(spark, folder, monkeypatch, name, monthly_sources):

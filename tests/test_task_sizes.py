@@ -107,3 +107,18 @@ def test_many_rows_are_split_over_more_tasks_with_the_same_result(spark, folder,
     assert max(tasks) >= math.ceil(monthly_sources * len(MARKETS) * len(MONTHS) / ROWS_PER_TASK)
     assert whole.num_rows
     assert_same(split, whole)
+
+
+def largest_share(rows):
+    """The share of the rows that the fullest task holds."""
+    counts = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(counts) / sum(counts)
+
+
+def test_deliveries_of_too_many_markets_to_broadcast_are_picked_in_small_tasks(spark, folder, monkeypatch):
+    whole = Catalog.of_deliveries(spark, folder).as_delivered(WAGES.table)
+    monkeypatch.setattr(sizes, "ROWS_PER_TASK", ROWS_PER_TASK)
+    monkeypatch.setattr(sizes, "MOST_BROADCAST_KEYS", 0)
+    split = Catalog.of_deliveries(spark, folder).as_delivered(WAGES.table)
+    assert largest_share(split) <= 1 / 4
+    assert_same(split, whole)

@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 import uuid
 from contextlib import contextmanager
 from datetime import timedelta
@@ -122,3 +123,22 @@ def test_deliveries_of_too_many_markets_to_broadcast_are_picked_in_small_tasks(s
     split = Catalog.of_deliveries(spark, folder).as_delivered(WAGES.table)
     assert largest_share(split) <= 1 / 4
     assert_same(split, whole)
+
+
+def assert_joined_in_counted_partitions(spark, folder, monkeypatch, capsys, name, key):
+    """The query's shuffles by market and `key` state their partitions, which Spark then cannot merge."""
+    query = every_query()[name]
+    whole = query(spark, folder).toArrow()
+    monkeypatch.setattr(sizes, "ROWS_PER_TASK", ROWS_PER_TASK)
+    split = query(spark, folder)
+    split.explain()
+    shuffle = rf"Exchange hashpartitioning\(market_id#\w+, {key}#\w+, \d+\), (\w+)"
+    assert set(re.findall(shuffle, capsys.readouterr().out)) == {"REPARTITION_BY_NUM"}
+    assert_same(split, whole)
+
+
+@pytest.mark.parametrize(
+    "name", ["monthly_measures", "quarterly_measures", "real_wage_outcomes", "coverage_notes", "slice_report"]
+)
+def test_selections_meet_large_charts_in_counted_partitions(spark, folder, monkeypatch, capsys, name):
+    assert_joined_in_counted_partitions(spark, folder, monkeypatch, capsys, name, "_slice")

@@ -3,6 +3,7 @@
 A selection's years filter both charts, its direction of real wage growth filters only the monthly
 one, and nothing filters the headline. Most readers look at the same few markets, so the charts are
 first totalled per market and year, and the selections of a popular market are spread over tasks.
+Large inputs should state the number of `partitions` in which selections meet their markets' figures.
 """
 
 from collections.abc import Mapping
@@ -42,7 +43,9 @@ def selectable_quarters(quarterly: DataFrame, unemployment: DataFrame) -> DataFr
     return quarterly.join(openings.hint("merge"), MARKET, "left").withColumn("calendar_year", year).drop("opening")
 
 
-def slice_report(selections: DataFrame, monthly: DataFrame, quarterly: DataFrame, kpis: DataFrame) -> DataFrame:
+def slice_report(
+    selections: DataFrame, monthly: DataFrame, quarterly: DataFrame, kpis: DataFrame, partitions: int | None = None
+) -> DataFrame:
     """The monthly rows, `selectable_quarters` and headline row that each selection keeps."""
     parts = stack(
         {
@@ -61,13 +64,13 @@ def slice_report(selections: DataFrame, monthly: DataFrame, quarterly: DataFrame
     part = F.col("report_part")
     kept = (part == "headline") | (_in_years() & ((part == "quarterly") | _in_direction()))
     return (
-        _join(selections, parts, "inner")
+        _join(selections, parts, "inner", partitions)
         .where(kept)
         .select("selection_id", "report_part", "period", MARKET, UNEMPLOYMENT_RATE, REAL_GROWTH, TIGHTNESS)
     )
 
 
-def monthly_measures(selections: DataFrame, monthly: DataFrame) -> DataFrame:
+def monthly_measures(selections: DataFrame, monthly: DataFrame, partitions: int | None = None) -> DataFrame:
     """Each selection's means over its months, with rates as fractions."""
     rates = {
         "unemployment_rate": UNEMPLOYMENT_RATE,
@@ -85,19 +88,20 @@ def monthly_measures(selections: DataFrame, monthly: DataFrame) -> DataFrame:
             **{name: _mean(column) / (1 if column == UNEMPLOYED else 100) for name, column in rates.items()},
             "months_with_real_wage_data": _count(f"{REAL_GROWTH}.count"),
         },
+        partitions,
     )
 
 
-def quarterly_measures(selections: DataFrame, quarterly: DataFrame) -> DataFrame:
+def quarterly_measures(selections: DataFrame, quarterly: DataFrame, partitions: int | None = None) -> DataFrame:
     """Each selection's means over its `selectable_quarters`. Tightness is a mean of ratios, not a ratio of sums."""
     columns = [TIGHTNESS, OPEN_VACANCIES, "tightness_change_qoq"]
     years = quarterly.groupBy(MARKET, "calendar_year")
     totals = years.agg(F.count("*").alias("quarters"), *map(_total, columns))
     measures = {"quarters_selected": _count("quarters"), **{column: _mean(column) for column in columns}}
-    return _evaluate(selections, totals, _in_years(), measures)
+    return _evaluate(selections, totals, _in_years(), measures, partitions)
 
 
-def real_wage_outcomes(selections: DataFrame, monthly: DataFrame) -> DataFrame:
+def real_wage_outcomes(selections: DataFrame, monthly: DataFrame, partitions: int | None = None) -> DataFrame:
     """How each selection's months split by the sign of real wage growth.
 
     This is the chart on which a direction is picked, so the selection's own direction does not filter it.
@@ -106,7 +110,8 @@ def real_wage_outcomes(selections: DataFrame, monthly: DataFrame) -> DataFrame:
     years = _with_direction(monthly).groupBy(MARKET, "calendar_year")
     direction = F.col("real_wage_direction")
     totals = years.agg(*[F.count_if(direction == label).alias(name) for label, name in classes.items()])
-    counted = _evaluate(selections, totals, _in_years(), {label: _count(name) for label, name in classes.items()})
+    measures = {label: _count(name) for label, name in classes.items()}
+    counted = _evaluate(selections, totals, _in_years(), measures, partitions)
     return (
         counted.withColumn("months_with_data", F.col(NON_NEGATIVE) + F.col(NEGATIVE))
         .unpivot([*SELECTION, "months_with_data"], list(classes), "real_wage_direction", "month_count")
@@ -122,7 +127,7 @@ def real_wage_outcomes(selections: DataFrame, monthly: DataFrame) -> DataFrame:
     )
 
 
-def coverage_notes(selections: DataFrame, monthly: DataFrame) -> DataFrame:
+def coverage_notes(selections: DataFrame, monthly: DataFrame, partitions: int | None = None) -> DataFrame:
     """Which wage and price data each selection covers, and from when its market has such data at all."""
     series = {"cpi": INFLATION, "wage_growth": WAGE_GROWTH, "real_growth": REAL_GROWTH}
     starts = _month_groups(monthly).agg(
@@ -138,18 +143,21 @@ def coverage_notes(selections: DataFrame, monthly: DataFrame) -> DataFrame:
             "wage_inflation_coverage": F.when(wages | real, "full").when(prices, "cpi_only").otherwise("none"),
             **{f"{name}_from": F.min(name) for name in series},
         },
+        partitions,
     )
 
 
-def _evaluate(selections: DataFrame, totals: DataFrame, selected: Column, measures: Mapping[str, Column]) -> DataFrame:
+def _evaluate(
+    selections: DataFrame, totals: DataFrame, selected: Column, measures: Mapping[str, Column], partitions: int | None
+) -> DataFrame:
     """One row per selection, with aggregates over its market's totals, which are flagged as `selected`."""
-    flagged = _join(selections, totals, "left").withColumn("selected", is_true(selected))
+    flagged = _join(selections, totals, "left", partitions).withColumn("selected", is_true(selected))
     return flagged.groupBy(*SELECTION).agg(*[value.alias(name) for name, value in measures.items()])
 
 
-def _join(selections: DataFrame, market_rows: DataFrame, how: str) -> DataFrame:
+def _join(selections: DataFrame, market_rows: DataFrame, how: str, partitions: int | None) -> DataFrame:
     hot = hot_keys(selections, [MARKET], SELECTIONS_PER_SLICE)
-    return spread_join(selections, market_rows, [MARKET], how, hot=hot, spread_by="selection_id")
+    return spread_join(selections, market_rows, [MARKET], how, hot=hot, spread_by="selection_id", partitions=partitions)
 
 
 def _with_direction(monthly: DataFrame) -> DataFrame:

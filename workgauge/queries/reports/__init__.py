@@ -35,36 +35,41 @@ def slice_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report rows that each saved selection keeps."""
     saved, tables = _selections_and_tables(spark, data_dir)
     tables.materialize(STAGING)
-    return selections.slice_report(saved, tables[_MONTHLY], _quarters(tables), tables[_KPIS])
+    partitions = _partitions(saved, tables, _MONTHLY)
+    return selections.slice_report(saved, tables[_MONTHLY], _quarters(tables), tables[_KPIS], partitions)
 
 
 def monthly_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly averages under each saved selection."""
     saved, tables = _selections_and_tables(spark, data_dir)
-    return selections.monthly_measures(saved, tables[_MONTHLY])
+    return selections.monthly_measures(saved, tables[_MONTHLY], _partitions(saved, tables, _MONTHLY))
 
 
 def quarterly_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tightness gauge and the other quarterly averages under each saved selection."""
     saved, tables = _selections_and_tables(spark, data_dir)
-    return selections.quarterly_measures(saved, _quarters(tables))
+    return selections.quarterly_measures(saved, _quarters(tables), _partitions(saved, tables, _QUARTERLY))
 
 
 def real_wage_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shares of months with non-negative and negative real wage growth under each saved selection."""
     saved, tables = _selections_and_tables(spark, data_dir)
-    return selections.real_wage_outcomes(saved, tables[_MONTHLY])
+    return selections.real_wage_outcomes(saved, tables[_MONTHLY], _partitions(saved, tables, _MONTHLY))
 
 
 def coverage_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which wage and price data each saved selection covers."""
     saved, tables = _selections_and_tables(spark, data_dir)
-    return selections.coverage_notes(saved, tables[_MONTHLY])
+    return selections.coverage_notes(saved, tables[_MONTHLY], _partitions(saved, tables, _MONTHLY))
 
 
 def _quarters(tables: Catalog) -> DataFrame:
     return selections.selectable_quarters(tables[_QUARTERLY], tables[UNEMPLOYMENT.table])
 
 
+def _partitions(saved: DataFrame, tables: Catalog, chart: str) -> int | None:
+    return tables.partitions(chart, other_rows=saved.count())
+
+
 def _selections_and_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Catalog]:
     return read_table(spark, data_dir, "report_selections"), Catalog.of_deliveries(spark, data_dir)

@@ -5,7 +5,7 @@ import math
 import re
 import uuid
 from contextlib import contextmanager
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.builders import NOON, data_folder, month, period_key, record, staged
 from tests.support import assert_same, every_query
 from workgauge.datasets import CPI, UNEMPLOYMENT, VACANCIES, WAGES
+from workgauge.operators.forecasts import forecast_rates
 from workgauge.plans.catalog import Catalog
 from workgauge.sources import sizes
 
@@ -46,6 +47,11 @@ def folder(tmp_path_factory):
         markets=[(market, 1, "C", "Industry", 10.0, None) for market in MARKETS],
         areas=[(1, None, "country", "NL", "Netherlands")],
         report_selections=[(market, market, [2024], None) for market in MARKETS],
+        filled_jobs_quarterly=[
+            (market, date(year, 3, 31), f"{year}KW01", 900.0, "T", NOON)
+            for market in MARKETS
+            for year in (2023, 2024, 2025)
+        ],
         raw_snapshots=list(map(snapshot, MARKETS)),
         staging_files=[
             (1, 1, "unemployment", NOON, "header\n2020-01-01,2020MM01,300,4,T,2026-01-01T00:00Z"),
@@ -142,3 +148,28 @@ def assert_joined_in_counted_partitions(spark, folder, monkeypatch, capsys, name
 )
 def test_selections_meet_large_charts_in_counted_partitions(spark, folder, monkeypatch, capsys, name):
     assert_joined_in_counted_partitions(spark, folder, monkeypatch, capsys, name, "_slice")
+
+
+@pytest.mark.parametrize(
+    ("name", "key"),
+    [
+        ("labour_market_regimes", "period"),
+        ("check_alignment", "period"),
+        ("check_real_wage_formula", "period"),
+        ("check_tightness_formula", "quarter_end"),
+        ("list_missing_periods", "period"),
+        ("vacancy_rate", "quarter_end"),
+        ("wage_growth_regression", "period"),
+    ],
+)
+def test_large_series_are_aligned_in_counted_partitions(spark, folder, monkeypatch, capsys, name, key):
+    assert_joined_in_counted_partitions(spark, folder, monkeypatch, capsys, name, key)
+
+
+def test_forecasts_meet_the_published_rates_in_small_tasks(spark, folder, monkeypatch):
+    unemployment = Catalog.of_deliveries(spark, folder)[UNEMPLOYMENT.table]
+    whole = forecast_rates(unemployment, date(2025, 7, 1))
+    monkeypatch.setattr(sizes, "ROWS_PER_TASK", ROWS_PER_TASK)
+    split = forecast_rates(unemployment, date(2025, 7, 1))
+    assert largest_share(split) <= 1 / 4
+    assert_same(split, whole)

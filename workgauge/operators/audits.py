@@ -26,7 +26,8 @@ def tightness_deviates(stored: str = TIGHTNESS) -> Column:
 def stale_real_growth(stored: DataFrame, wages: DataFrame, cpi: DataFrame, partitions: int | None = None) -> DataFrame:
     """The rows of a stored `fct_wages_prices` whose real growth no longer follows from staging."""
     figures = stored.select(MARKET, "period", F.col(REAL_GROWTH).alias("stored_pct"))
-    stale = align(figures, marts.fct_wages_prices(wages, cpi, partitions)).where(real_growth_deviates("stored_pct"))
+    recomputed = marts.fct_wages_prices(wages, cpi, partitions)
+    stale = align(figures, recomputed, partitions=partitions).where(real_growth_deviates("stored_pct"))
     return stale.select(MARKET, "period", "stored_pct", F.col(REAL_GROWTH).alias("recomputed_pct"))
 
 
@@ -35,7 +36,8 @@ def stale_tightness(
 ) -> DataFrame:
     """The rows of a stored `fct_vacancies` whose tightness no longer follows from staging."""
     figures = stored.select(MARKET, "quarter_end", F.col(TIGHTNESS).alias("stored_tightness"))
-    recomputed = marts.vacancies_with_unemployment(align(figures, vacancies, "quarter_end"), unemployment, partitions)
+    quarters = align(figures, vacancies, "quarter_end", partitions=partitions)
+    recomputed = marts.vacancies_with_unemployment(quarters, unemployment, partitions)
     stale = recomputed.where(tightness_deviates("stored_tightness"))
     return stale.select(MARKET, "quarter_end", "stored_tightness", F.col(TIGHTNESS).alias("recomputed_tightness"))
 
@@ -47,7 +49,7 @@ def unaligned_months(wages: DataFrame, cpi: DataFrame, partitions: int | None =
     reason = first_that_applies(
         {"no_wage_row": F.isnull("has_growth"), "no_wage_growth": ~F.col("has_growth"), "no_cpi_row": F.lit(True)}
     )
-    return align(missing, published, how="left").select(MARKET, "period", reason.alias("reason"))
+    return align(missing, published, how="left", partitions=partitions).select(MARKET, "period", reason.alias("reason"))
 
 
 def markets_without_headline(

@@ -38,7 +38,12 @@ def beveridge_curves(vacancy_facts: DataFrame, least_pairs: int = 8) -> DataFram
 
 
 def wage_growth_regression(
-    wages: DataFrame, cpi: DataFrame, unemployment: DataFrame, markets: DataFrame, least_observations: int = 30
+    wages: DataFrame,
+    cpi: DataFrame,
+    unemployment: DataFrame,
+    markets: DataFrame,
+    least_observations: int = 30,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Per sector, the least-squares fit of wage growth on inflation a year earlier and on unemployment.
 
@@ -47,7 +52,8 @@ def wage_growth_regression(
     year_old = cpi.where(MONTH.on_boundary("period") & GROWTH.holds(INFLATION)).select(
         MARKET, F.add_months("period", 12).alias("period"), INFLATION
     )
-    observations = align(align(wages.where(GROWTH.holds(WAGE_GROWTH)), usable_rates(unemployment)), year_old)
+    months = align(wages.where(GROWTH.holds(WAGE_GROWTH)), usable_rates(unemployment), partitions=partitions)
+    observations = align(months, year_old, partitions=partitions)
     sectors = markets.where(F.isnotnull("sector_code")).select(MARKET, "sector_code")
 
     # w is wage growth, p the earlier rise in prices and u unemployment.

@@ -11,7 +11,8 @@ from workgauge.functions.periods import QUARTER
 from workgauge.operators.frames import align
 from workgauge.operators.regression import fit_linear, fit_logistic, linear, logistic
 from workgauge.operators.series import usable_rates
-from workgauge.sources.scratch import materialize
+from workgauge.sources.scratch import materialize, materialize_and_measure
+from workgauge.sources.sizes import partitions_for
 
 # Moves beyond these are faulty figures more often than not, and count as no move.
 LARGEST_MONTHLY_MOVE_PP = 2.0
@@ -27,7 +28,7 @@ def forecast_rates(unemployment: DataFrame, first: date, horizon: int = 6) -> Da
     in_time = Window.partitionBy(MARKET).orderBy("month")
     rate, month = F.col(UNEMPLOYMENT_RATE), F.col("month")
     moves = [f"move_{lag}" for lag in range(12)]
-    history = materialize(
+    history, counted = materialize_and_measure(
         usable_rates(unemployment)
         .withColumn("move", _plausible(rate - F.lag(rate).over(in_time), LARGEST_MONTHLY_MOVE_PP))
         .select(
@@ -37,7 +38,8 @@ def forecast_rates(unemployment: DataFrame, first: date, horizon: int = 6) -> Da
             *[F.lag("move", lag).over(in_time).alias(name) for lag, name in enumerate(moves)],
             (F.lag(month, 11).over(in_time) == month - 11).alias("ends_full_year"),
             (F.lag(month, 12).over(in_time) == month - 12).alias("follows_full_year"),
-        )
+        ),
+        months=F.count("*"),
     )
     weights = fit_linear(history.where(F.col("follows_full_year") & (F.col("period") < first)), moves[1:], moves[0])
 
@@ -54,7 +56,7 @@ def forecast_rates(unemployment: DataFrame, first: date, horizon: int = 6) -> Da
         rate.alias("naive_pct"),
     )
     published = history.where(F.col("period") >= first).select(MARKET, "period", rate.alias("actual_pct"))
-    return align(forecasts, published, how="left")
+    return align(forecasts, published, how="left", partitions=partitions_for(counted["months"]))
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:

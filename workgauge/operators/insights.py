@@ -81,13 +81,13 @@ def tightest_markets(tightness: DataFrame, markets: DataFrame, top: int = 3) ->
     )
 
 
-def regimes(vacancy_facts: DataFrame, wages_prices: DataFrame) -> DataFrame:
+def regimes(vacancy_facts: DataFrame, wages_prices: DataFrame, partitions: int | None = None) -> DataFrame:
     """Per quarter, how many markets tightened or loosened while wages led or trailed prices, with subtotals."""
     direction, outcome = "tightness_direction_qoq", "wage_outcome"
     quarters = vacancy_facts.withColumn("period", month_start("quarter_end"))
     earnings = wages_prices.select(MARKET, "period", REAL_GROWTH, F.col("is_provisional").alias("pay_is_provisional"))
     cells = (
-        align(quarters, earnings, how="left")
+        align(quarters, earnings, how="left", partitions=partitions)
         .withColumn(outcome, F.coalesce(real_wage_direction(F.col(REAL_GROWTH)), F.lit(NOT_AVAILABLE)))
         .groupBy("quarter_end", direction, outcome)
         .agg(

@@ -60,7 +60,7 @@ def year_over_year(series: DataFrame, dataset: Dataset) -> DataFrame:
     )
 
 
-def vacancy_rates(vacancies: DataFrame, filled_jobs: DataFrame) -> DataFrame:
+def vacancy_rates(vacancies: DataFrame, filled_jobs: DataFrame, partitions: int | None = None) -> DataFrame:
     """Open vacancies in percent of all jobs, open and filled, or the `violation` that allows no rate."""
     unfilled, filled = F.col(OPEN_VACANCIES), F.col(FILLED_JOBS)
     violation = first_that_applies(
@@ -70,7 +70,8 @@ def vacancy_rates(vacancies: DataFrame, filled_jobs: DataFrame) -> DataFrame:
             "zero_total": unfilled + filled == 0,
         }
     )
-    jobs = align(vacancies, filled_jobs.select(MARKET, "quarter_end", FILLED_JOBS), "quarter_end")
+    counts = filled_jobs.select(MARKET, "quarter_end", FILLED_JOBS)
+    jobs = align(vacancies, counts, "quarter_end", partitions=partitions)
     return jobs.select(
         MARKET,
         "quarter_end",

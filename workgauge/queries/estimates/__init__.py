@@ -54,8 +54,9 @@ def beveridge_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def wage_growth_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sector, how wage growth responds to earlier inflation and to unemployment."""
     tables = Catalog.of_deliveries(spark, data_dir)
-    series = [tables[dataset.table] for dataset in (WAGES, CPI, UNEMPLOYMENT)]
-    return fits.wage_growth_regression(*series, read_table(spark, data_dir, "markets"))
+    names = WAGES.table, CPI.table, UNEMPLOYMENT.table
+    series, markets = [tables[name] for name in names], read_table(spark, data_dir, "markets")
+    return fits.wage_growth_regression(*series, markets, partitions=tables.partitions(*names))
 
 
 def forecast_unemployment_rate(spark: SparkSession, data_dir: str, first: date = date(2026, 1, 1)) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from workgauge.datasets import CPI, UNEMPLOYMENT, WAGES
+from workgauge.datasets import CPI, UNEMPLOYMENT, VACANCIES, WAGES
 from workgauge.operators import hierarchy, insights
 from workgauge.plans.catalog import Catalog
 from workgauge.sources.tables import read_table
@@ -23,7 +23,8 @@ def tightest_markets_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 def labour_market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per quarter, how many markets tightened or loosened while wages led or trailed prices."""
     tables = Catalog.of_deliveries(spark, data_dir)
-    return insights.regimes(tables["fct_vacancies"], tables["fct_wages_prices"])
+    facts = tables["fct_vacancies"], tables["fct_wages_prices"]
+    return insights.regimes(*facts, tables.partitions(VACANCIES.table, WAGES.table))
 
 
 def real_wage_squeezes(spark: SparkSession, data_dir: str) -> DataFrame:

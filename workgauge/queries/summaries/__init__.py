@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from workgauge.datasets import CPI, DATASETS, UNEMPLOYMENT, VACANCIES, WAGES
 from workgauge.operators import series, summaries
-from workgauge.operators.deliveries import latest_delivery
+from workgauge.operators.deliveries import choose_latest
 from workgauge.operators.frames import stack
 from workgauge.plans.catalog import Catalog
 from workgauge.sources.tables import read_deliveries, read_table
@@ -54,5 +54,7 @@ def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vacancy_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open vacancies as a share of all jobs."""
-    filled_jobs = latest_delivery(read_table(spark, data_dir, "filled_jobs_quarterly"), "quarter_end")
-    return series.vacancy_rates(Catalog.of_deliveries(spark, data_dir)[VACANCIES.table], filled_jobs)
+    filled_jobs = choose_latest(read_table(spark, data_dir, "filled_jobs_quarterly"))
+    tables = Catalog.of_deliveries(spark, data_dir)
+    partitions = tables.partitions(VACANCIES.table, other_rows=filled_jobs.row_count)
+    return series.vacancy_rates(tables[VACANCIES.table], filled_jobs.without_copies("quarter_end"), partitions)

@@ -15,7 +15,9 @@ from tests.support import assert_same, every_query
 from workgauge.datasets import CPI, UNEMPLOYMENT, VACANCIES, WAGES
 from workgauge.operators.forecasts import forecast_rates
 from workgauge.plans.catalog import Catalog
+from workgauge.session import changed_setting
 from workgauge.sources import sizes
+from workgauge.sources.warehouse import Draft
 
 MARKETS, MONTHS = range(1, 41), range(1, 37)
 ROWS_PER_TASK = 100
@@ -173,3 +175,21 @@ def test_forecasts_meet_the_published_rates_in_small_tasks(spark, folder, monkey
     split = forecast_rates(unemployment, date(2025, 7, 1))
     assert largest_share(split) <= 1 / 4
     assert_same(split, whole)
+
+
+def test_loaded_and_kept_rows_are_picked_without_being_sorted(spark, folder, monkeypatch, capsys):
+    write = Draft.write
+
+    def explained(draft, name, rows):
+        if name == WAGES.table:
+            rows.explain()
+        return write(draft, name, rows)
+
+    query = every_query()["load_wages"]
+    whole = query(spark, folder)
+    monkeypatch.setattr(Draft, "write", explained)
+    with changed_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        loaded = query(spark, folder)
+    joins = re.findall(r"(\w+Join) \[(\w+)#\w+\].*Left(?:Semi|Anti)", capsys.readouterr().out)
+    assert joins == [("BroadcastHashJoin", "file_id"), ("BroadcastHashJoin", "market_id")]
+    assert_same(loaded, whole)

@@ -34,13 +34,16 @@ def load_lines(lines: DataFrame, dataset: Dataset, warehouse: Warehouse, initial
     """
     draft = warehouse.draft()
     typed, counted = materialize_and_measure(loading.type_lines(lines, dataset), lines=F.count("*"))
-    typed = sizes.split_large(typed, sizes.partitions_for(counted["lines"]), "file_id")
+    partitions = sizes.partitions_for(counted["lines"])
+    typed = sizes.split_large(typed, partitions, "file_id")
     report = draft.write(f"{dataset.name}_file_report", loading.contract_report({dataset: typed}))
     origins = f"{dataset.name}_loaded_files"
-    chosen = loading.files_to_load(report, draft.base.get(origins))
-    rows = loading.rows_of_files(typed, chosen, dataset)
+    chosen, listed = materialize_and_measure(loading.files_to_load(report, draft.base.get(origins)), files=F.count("*"))
+    # Spark moves a semi join below the shuffle of the lines, so a long list has to set the number of partitions.
+    by_file = sizes.key_list(sizes.split_large(chosen, partitions, "file_id"), listed["files"])
+    rows = loading.rows_of_files(typed, by_file, dataset)
     if dataset.table not in draft.base and initial is not None:
-        rows = union_all([rows, initial.join(chosen, MARKET, "left_anti")])
+        rows = union_all([rows, initial.join(sizes.key_list(chosen, listed["files"]), MARKET, "left_anti")])
     changes = {dataset.table: rows, origins: chosen.select(MARKET, "landed_at", "file_id")}
     run_together(warehouse.spark, {name: partial(draft.merge, name, new, [MARKET]) for name, new in changes.items()})
     return Loaded(draft.publish()[dataset.table], chosen.drop("landed_at"), loading.rejected_files(report))

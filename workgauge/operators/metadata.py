@@ -5,15 +5,18 @@ One metadata snapshot may serve a large share of all figure snapshots, so joins
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from workgauge.datasets import DATASETS, FIGURES_RESOURCE, METADATA_RESOURCE, RETRIEVED, STATUSES, Dataset
-from workgauge.functions.columns import all_that_apply, is_true
+from workgauge.functions.columns import all_that_apply, first_that_applies, is_true, lookup
 from workgauge.functions.json_values import as_text, parse_object, untyped_fields
+from workgauge.functions.periods import MONTH, QUARTER
+from workgauge.operators.frames import union_all
 from workgauge.operators.records import envelopes, explode_records
 from workgauge.operators.skew import hot_keys, spread_join
 from workgauge.sources.scratch import materialize
+from workgauge.sources.sizes import shuffle_by
 
 METADATA_ID = "periods_snapshot_id"
 RECORD_FAULTS = ("bad_metadata_record", "duplicate_key", "unknown_status")
@@ -76,6 +79,52 @@ def join_metadata(
     return spread_join(rows, facts, on, "left", hot=hot, spread_by="snapshot_id", partitions=partitions)
 
 
+def status_spells(statuses: DataFrame) -> DataFrame:
+    """Per snapshot of `period_statuses` and `grain`, the unbroken spells of periods that have one status.
+
+    A spell runs from `date` to `spell_end`. Old figures are final and recent ones are not, so there are usually few.
+    """
+    dates = {grain: grain.decode(F.col("source_period")) for grain in (MONTH, QUARTER)}
+    periods = statuses.select(
+        METADATA_ID,
+        first_that_applies({grain.name: F.isnotnull(date) for grain, date in dates.items()}).alias("grain"),
+        F.col("source_status").alias("spell_status"),
+        F.coalesce(*dates.values()).alias("date"),
+    ).where(F.isnotnull("date"))
+    alike = [METADATA_ID, "grain", "spell_status"]
+    ordinal = F.when(F.col("grain") == MONTH.name, MONTH.ordinal("date")).otherwise(QUARTER.ordinal("date"))
+    return (
+        periods.withColumn("spell", ordinal - F.dense_rank().over(Window.partitionBy(*alike).orderBy("date")))
+        .groupBy(*alike, "spell")
+        .agg(F.min("date").alias("date"), F.max("date").alias("spell_end"))
+        .drop("spell")
+    )
+
+
+def gather_with_statuses(
+    records: DataFrame, statuses: DataFrame, snapshots: DataFrame, partitions: int | None = None
+) -> DataFrame:
+    """The records of `snapshots`, partitioned by snapshot, with each date's `source_status` and `metadata_found`.
+
+    A join would shuffle the records by period. Instead each snapshot's `status_spells` are sorted in among its
+    records, and a record takes the status of the last spell before it, unless that has ended.
+    """
+    series = ["snapshot_id", "dataset", METADATA_ID]
+    grain = lookup({dataset.name: dataset.grain.name for dataset in DATASETS}, F.col("dataset"))
+    naming = snapshots.select(*series, grain.alias("grain"))
+    spells = join_metadata(naming, status_spells(statuses), snapshots, ["grain"]).where(F.isnotnull("date"))
+    stacked = shuffle_by(union_all([records, spells.drop("grain")]), partitions, "snapshot_id")
+
+    is_spell = F.isnotnull("spell_end")
+    in_time = Window.partitionBy(*series).orderBy("date", F.asc_nulls_last("spell_end"))
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spell = F.last(F.when(is_spell, F.struct("spell_status", "spell_end")), ignorenulls=True).over(so_far)
+    listed = F.col("date") <= F.col("spell.spell_end")
+    found = {"source_status": F.when(listed, F.col("spell.spell_status")), "metadata_found": F.when(listed, True)}
+    carried = stacked.withColumn("spell", spell).where(~is_spell)
+    return carried.withColumns(found).drop("spell", "spell_status", "spell_end")
+
+
 def provenance_rules() -> dict[str, Column]:
     """The faults of an envelope that does not say where or when its records were retrieved."""
     return {"no_table_id": ~is_true(F.col("table_id") != ""), "no_retrieval_time": F.isnull(RETRIEVED)}

@@ -69,14 +69,21 @@ def validate_snapshots(snapshots: DataFrame, starts: StartPeriods) -> DataFrame:
     `rule` that it breaks and, if a record is to blame, the `record_number`.
     """
     unread, snapshots = _read_faults(snapshots, starts), _read_whole(snapshots)
-    partitions = sizes.partitions_for(_record_count(snapshots, starts))
+    count = _record_count(snapshots, starts)
+    partitions = sizes.partitions_for(count)
     statuses = _period_statuses(snapshots, starts, partitions)
-    records = _check_singly(snapshots, starts, statuses, partitions).drop("record_text")
+    records = _check_singly(snapshots, starts, statuses=None).drop("record_text")
     if RECORDS_BEFORE in snapshots.columns:
         records = _deciding_records(records)
     # The envelope takes part as record 0, so its faults come first and every snapshot has a row.
     headed = union_all([records, _check_envelopes(snapshots, starts, statuses), *unread])
-    checked = flag_duplicate_periods(sizes.shuffle_by(headed, partitions, "snapshot_id"))
+    if statuses is None:
+        gathered = sizes.shuffle_by(headed, partitions, "snapshot_id")
+    else:
+        # A task then sorts wider rows, and sorts them twice, so it takes a third as many.
+        figures = _figure_snapshots(snapshots, list(starts))
+        gathered = attach_status(headed, statuses, figures, sizes.partitions_for(3 * count), gather=True)
+    checked = flag_duplicate_periods(gathered)
 
     snapshot = Window.partitionBy("snapshot_id")
     failed_at = F.when(F.isnotnull("violation"), F.col("record_number"))
@@ -175,12 +182,19 @@ def check_measures(records: DataFrame, datasets: Sequence[Dataset]) -> DataFrame
 
 
 def attach_status(
-    records: DataFrame, statuses: DataFrame, snapshots: DataFrame, partitions: int | None = None
+    records: DataFrame, statuses: DataFrame, snapshots: DataFrame, partitions: int | None = None, gather: bool = False
 ) -> DataFrame:
-    """Add each period's `source_status`, and set `violation` where one is needed but missing or unknown."""
-    listed = statuses.select(metadata.METADATA_ID, "source_period", "source_status", "metadata_found")
+    """Add each period's `source_status`, and set `violation` where one is needed but missing or unknown.
+
+    Where each snapshot's records fit in a task, `gather` leaves them partitioned by snapshot for the steps that follow.
+    """
+    if gather:
+        with_status = metadata.gather_with_statuses(records, statuses, snapshots, partitions)
+    else:
+        listed = statuses.select(metadata.METADATA_ID, "source_period", "source_status", "metadata_found")
+        with_status = metadata.join_metadata(records, listed, snapshots, ["source_period"], partitions)
     return _apply_in_scope(
-        metadata.join_metadata(records, listed, snapshots, ["source_period"], partitions),
+        with_status,
         missing_metadata=metadata.needs_metadata() & F.isnull("metadata_found"),
         unknown_status=metadata.needs_metadata() & ~is_true(F.col("source_status").isin(*STATUSES)),
     )
@@ -202,7 +216,7 @@ def map_status(rows: DataFrame) -> DataFrame:
 def _check_singly(
     snapshots: DataFrame, starts: StartPeriods, statuses: DataFrame | None, partitions: int | None = None
 ) -> DataFrame:
-    """Apply every rule that does not compare one record with another."""
+    """Apply every rule that does not compare one record with another; those on status only if there are `statuses`."""
     datasets = list(starts)
     identified = check_identity(read_figures(snapshots, datasets), datasets)
     records = check_measures(apply_cutoff(identified, starts), datasets).drop("record")

@@ -4,13 +4,15 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.builders import DAY_BEFORE, frame, metadata, record, snapshot
-from tests.support import rows_of
-from workgauge.datasets import CPI, MARKET, UNEMPLOYMENT, VACANCIES
+from tests.builders import DAY_BEFORE, data_folder, frame, metadata, record, snapshot, staged
+from tests.support import assert_same, rows_of
+from workgauge.datasets import CPI, MARKET, UNEMPLOYMENT, VACANCIES, WAGES
 from workgauge.operators import validation
-from workgauge.plans import rebuild
-from workgauge.plans.catalog import STAGING
+from workgauge.plans import export, rebuild
+from workgauge.plans.catalog import STAGING, Catalog
+from workgauge.queries.warehouse import import_report_model
 from workgauge.sources.warehouse import Draft
 
 FINAL, PROVISIONAL = "Definitief", "Voorlopig"
@@ -134,3 +136,49 @@ def test_staging_rows_are_not_shuffled_to_meet_a_short_list_of_snapshots(spark,
     assert len(plans) == len(STAGING) and not any("Exchange hashpartitioning" in plan for plan in plans)
     assert rows_of(warehouse.read(UNEMPLOYMENT.table), MARKET, "unemployment_rate_pct") == [(1, 2.0)]
     assert rows_of(warehouse.read(CPI.table), MARKET, "period") == [(1, date(2020, 2, 1))]
+
+
+@pytest.fixture(scope="module")
+def deliveries(tmp_path_factory):
+    """Markets with a superseded delivery, copies, nulls and missing sources, and rows without a market."""
+
+    def history(market, unemployed=300.0, inflation=2.0):
+        for day, quarter_end, vacancies in (("2024-03-01", "2024-03-31", 150.0), ("2024-06-01", "2024-06-30", 180.0)):
+            yield staged(UNEMPLOYMENT, day, unemployed, 4.0, market=market)
+            yield staged(VACANCIES, quarter_end, vacancies, market=market)
+            yield staged(WAGES, day, 110.0, 3.0, market=market)
+            yield staged(CPI, day, 105.0, inflation, market=market)
+
+    return data_folder(
+        tmp_path_factory.mktemp("deliveries"),
+        *history(1),
+        staged(UNEMPLOYMENT, "2023-01-01", None, None, at=DAY_BEFORE),
+        *[*history(2, unemployed=None, inflation=None)] * 2,
+        *history(None, unemployed=None),
+        staged(VACANCIES, "2024-03-31", None, market=3),
+    )
+
+
+def test_the_report_model_picks_each_delivery_once_and_computes_tightness_once(spark, deliveries, monkeypatch, plan_of):
+    parquet, import_extracts, written, imported = DataFrameWriter.parquet, export.import_extracts, [], {}
+
+    def write(writer, path):
+        written.append(writer._df)
+        return parquet(writer, path)
+
+    def read(folder):
+        imported.update(import_extracts(folder))
+        return imported
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    monkeypatch.setattr(export, "import_extracts", read)
+    found = import_report_model(spark, deliveries)
+    plans = "".join(map(plan_of, written))
+    assert len(re.findall(r"Join \[market_id, retrieved_at_utc\].*LeftSemi", plans)) == len(STAGING)
+    assert plans.count("lag(unfilled_vacancies_thousands") == 1
+    assert rows_of(found, MARKET, "calendar_rows", "headline_rows", "unrelated_quarters") == [
+        (1, 4, 1, 0),
+        (2, 4, 1, 0),
+        (3, 0, 0, 1),
+    ]
+    assert_same(imported["headline_kpis"], Catalog.of_deliveries(spark, deliveries)["dashboard_kpis"])

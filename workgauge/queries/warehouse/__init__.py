@@ -43,7 +43,10 @@ def export_dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_report_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the extracts to fixed paths, read them as the report does, and count what its calendar cannot reach."""
     folder = ReportFolder(spark, new_folder(spark, "report"))
-    export.export_extracts(Catalog.of_deliveries(spark, data_dir).materialize(export.EXTRACTS.values()), folder)
+    # The headline comes last, so that it takes its quarter from the finished chart data.
+    charts = [model for model in export.EXTRACTS.values() if model != "dashboard_kpis"]
+    tables = Catalog.of_deliveries(spark, data_dir).pinned().materialize(charts).materialize(["dashboard_kpis"])
+    export.export_extracts(tables, folder)
     return unrelated_rows(export.import_extracts(folder))
 
 

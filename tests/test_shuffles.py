@@ -9,10 +9,12 @@ from pyspark.sql import DataFrameWriter
 from tests.builders import DAY_BEFORE, data_folder, frame, metadata, record, snapshot, staged
 from tests.support import assert_same, rows_of
 from workgauge.datasets import CPI, MARKET, UNEMPLOYMENT, VACANCIES, WAGES
-from workgauge.operators import validation
+from workgauge.operators import data_tests, validation
 from workgauge.plans import export, rebuild
 from workgauge.plans.catalog import STAGING, Catalog
+from workgauge.queries.quality import check_not_null
 from workgauge.queries.warehouse import import_report_model
+from workgauge.sources import scratch, sizes
 from workgauge.sources.warehouse import Draft
 
 FINAL, PROVISIONAL = "Definitief", "Voorlopig"
@@ -182,3 +184,22 @@ def test_the_report_model_picks_each_delivery_once_and_computes_tightness_once(s
         (3, 0, 0, 1),
     ]
     assert_same(imported["headline_kpis"], Catalog.of_deliveries(spark, deliveries)["dashboard_kpis"])
+
+
+def test_nulls_are_found_with_one_shuffle_per_staging_table(spark, deliveries, monkeypatch, plan_of):
+    materialize, written = scratch.materialize, []
+
+    def noted(rows, *buckets):
+        written.append(rows)
+        return materialize(rows, *buckets)
+
+    monkeypatch.setattr(scratch, "materialize", noted)
+    monkeypatch.setattr(sizes, "ROWS_PER_TASK", 10)
+    found = check_not_null(spark, deliveries)
+    plans = [plan for plan in map(plan_of, [*written, found]) if "latest_rows" not in plan]
+    assert re.findall(r"Exchange hashpartitioning\((.*?), \d+\),", "".join(plans)) == [MARKET] * len(STAGING)
+    assert not spark.catalog.listTables(pattern="workgauge_*")
+    nulls = rows_of(found)
+    assert {market for _, _, market, _ in nulls} == {2, 3}
+    assert (UNEMPLOYMENT.table, "unemployed_thousands", 2, 2) in nulls
+    assert nulls == rows_of(data_tests.null_measures(Catalog.of_deliveries(spark, deliveries)))
